@@ -52,3 +52,23 @@ def total_negative_votes() -> Column:
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
+
+
+def rating_sum() -> Column:
+    """Aggregate: the sum of the ratings, from which means of larger groups can be formed."""
+    return F.sum("rating").alias("rating_sum")
+
+
+def unique_products() -> Column:
+    """Aggregate: the exact number of distinct products."""
+    return F.count_distinct("asin").alias("unique_products")
+
+
+def unique_users() -> Column:
+    """Aggregate: the exact number of distinct reviewers."""
+    return F.count_distinct("user_id").alias("unique_users")
+
+
+def sums(*columns: str) -> list[Column]:
+    """Aggregates: the sum of each column, under its own name."""
+    return [F.sum(column).alias(column) for column in columns]

@@ -1,8 +1,8 @@
 """Strict JSON-lines parsing on top of Spark's lenient `from_json`.
 
-Two gaps need closing. `from_json` stops after the first value, so it accepts trailing content;
-`parse_guarded` and `is_intact` catch that. And it reads any value into a string field, so the
-number 5 looks like the string "5"; `mark_strings` and `json_type` tell them apart.
+`from_json` stops after the first value, so it accepts a line with trailing content. Here a line
+is parsed as the middle element of an array instead. Its two neighbours come out in their places
+only if the line is exactly one value.
 """
 
 import secrets
@@ -11,78 +11,60 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What `mark_strings` puts at the start of every string, field names included.
-MARK = " "
-
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-# A field name that no line can know, and therefore none can forge.
+# The only field of the neighbours. No line can know its name, so none can forge them.
 _GUARD = f"g{secrets.token_hex(8)}"
 
 
-def struct_of(fields: Mapping[str, str]) -> str:
-    """The `object_type` of an object with the given field names and types."""
-    members = (f"`{name}`: {kind}" for name, kind in {**fields, _GUARD: "string"}.items())
-    return f"struct<{', '.join(members)}>"
-
-
-def parse_guarded(line: Column, object_type: str) -> Column:
-    """Parse a line as the middle one of three array elements.
-
-    Both neighbours survive only if the line is exactly one value. `object_type` is a map of
-    strings or comes from `struct_of`.
-    """
-    guard = f'{{"{_GUARD}":""}}'
+def parse_object(line: Column, fields: Mapping[str, str]) -> Column:
+    """Parse a line as an object with the given field types, for `is_intact` and `fields_of`."""
+    members = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, _GUARD: "int"}.items())
+    guard = f'{{"{_GUARD}":0}}'
     document = F.concat(F.lit(f'{{"items":[{guard},'), line, F.lit(f",{guard}]}}"))
-    return F.from_json(document, f"items array<{object_type}>, damage string", _STRICT)
+    return F.from_json(document, f"items array<struct<{members}>>, damage string", _STRICT)
 
 
-def readable_fields(parsed: Column) -> Column:
-    """What `parse_guarded` could read of a line, with null for a field of the wrong type."""
+def fields_of(parsed: Column) -> Column:
+    """The fields that `parse_object` read."""
     return F.get(parsed["items"], 1)
 
 
 def is_intact(parsed: Column) -> Column:
-    """Whether the line given to `parse_guarded` was exactly one strict object of its type."""
-    items = parsed["items"]
+    """Whether `parse_object` found exactly one strict object whose fields have their types."""
+    guards = parsed["items"][_GUARD]
     return (
         parsed["damage"].isNull()
-        & F.get(items, 0)[_GUARD].isNotNull()
-        & F.get(items, 1).isNotNull()
-        & F.get(items, 2)[_GUARD].isNotNull()
+        & F.get(guards, 0).isNotNull()
+        & fields_of(parsed).isNotNull()
+        & F.get(guards, 2).isNotNull()
     )
 
 
-def mark_strings(line: Column) -> Column:
-    """Put a space after every quote. The JSON stays as valid as it was."""
-    return F.replace(line, F.lit('"'), F.lit(f'"{MARK}'))
+def is_one_object(line: Column) -> Column:
+    """Whether a line is exactly one strict JSON object, whatever its fields hold."""
+    # Going through a one-element array lets the four checks share a single parse.
+    return F.exists(F.array(parse_object(line, {})), is_intact)
 
 
-def unmark(name: Column) -> Column:
-    """A field name as it was before `mark_strings`."""
-    return F.replace(F.substr(name, F.lit(2)), F.lit(f'"{MARK}'), F.lit('"'))
+def field_types(line: Column) -> Column:
+    """The (field, json_type) of each top-level member of an object, in order and with repeats."""
+    # Read as text, 5 and "5" look alike. With a space after every quote, strings stand out.
+    marked = F.from_json(F.replace(line, F.lit('"'), F.lit('" ')), "map<string, string>")
+    types = F.transform(F.map_values(marked), _type_of_marked)
+    return F.arrays_zip(F.json_object_keys(line).alias("field"), types.alias("json_type"))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a value that was read as a string from a marked line."""
+def _type_of_marked(value: Column) -> Column:
     start = F.substring(value, 1, 1)
     return (
         F.when(start.isNull(), "null")
-        .when(start == MARK, "string")
+        .when(start == " ", "string")
         .when(start == "[", "array")
         .when(start == "{", "object")
         .when(start.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-
-
-def once(value: Column) -> Column:
-    """Select a costly value so that it is computed once per row.
-
-    The optimizer copies an ordinary column's expression into every filter that uses it, but it
-    does not move filters past a generator.
-    """
-    return F.explode(F.array(value))

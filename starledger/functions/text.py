@@ -14,3 +14,8 @@ def terms(text: Column | str) -> Column:
 def distinct_terms(text: Column | str) -> Column:
     """The terms of a text, each once."""
     return F.array_distinct(terms(text))
+
+
+def term_pairs(words: Column) -> Column:
+    """Each of some terms joined with the one after it. The last one stays as it is."""
+    return F.transform(words, lambda word, index: F.concat_ws(" ", word, F.get(words, index + 1)))

@@ -4,7 +4,7 @@ Both sources go through the same rules. A bad record never raises and never affe
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from starledger.schemas import KEY, REVIEW_FEED, require_columns
 
 MAX_RATING = 255
 # Timestamps are epoch milliseconds from 1970 up to, but not including, this.
-END_OF_RANGE_MILLIS = int(datetime(2106, 1, 1, tzinfo=timezone.utc).timestamp()) * 1000
+END_OF_RANGE_MILLIS = int(datetime(2106, 1, 1, tzinfo=UTC).timestamp()) * 1000
 PARAGRAPH_TAG = "<br /><br />"
 
 

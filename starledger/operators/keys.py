@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.cleaning import or_empty
 from starledger.schemas import KEY
 
 
@@ -11,13 +12,23 @@ def distinct_keys(rows: DataFrame) -> DataFrame:
     return rows.select(KEY).distinct()
 
 
+def feed_keys(feed: DataFrame) -> DataFrame:
+    """Each key of the raw feed records once, valid or not, with '' for a missing id."""
+    return feed.select(*(or_empty(name) for name in KEY)).distinct()
+
+
 def shared_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The keys of a batch with one row per key that also occur in `stored`, each once.
 
-    The store is the probed side, so when Spark finds the batch small enough to broadcast, the
-    store's key columns are scanned but not shuffled.
+    When Spark knows the batch to be small, it filters the store's scan with it and shuffles
+    only the matches. Otherwise the copies of a stored key are collapsed before the join.
     """
-    return distinct_keys(stored.join(batch.select(KEY), KEY, "left_semi"))
+    return distinct_keys(stored).join(batch.select(KEY), KEY, "left_semi")
+
+
+def unknown_to(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a batch with one row per key whose key does not occur in `stored`."""
+    return batch.join(shared_keys(stored, batch), KEY, "left_anti")
 
 
 def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
@@ -27,5 +38,5 @@ def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 
 
 def flag_images(reviews: DataFrame, images: DataFrame) -> DataFrame:
-    """Add `has_image` to current reviews."""
+    """Add `has_image` to current reviews. The join reuses their partitioning by key."""
     return flag_keys(reviews, distinct_keys(images), "has_image")

@@ -1,113 +1,90 @@
 """From dump lines to raw records: strict JSON, with every known field of its declared type."""
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.strict_json import (
-    MARK,
-    is_intact,
-    json_type,
-    mark_strings,
-    once,
-    parse_guarded,
-    readable_fields,
-    struct_of,
-)
+from starledger.functions.strict_json import fields_of, is_intact, is_one_object, parse_object
 from starledger.schemas import IMAGE_FIELDS, KEY
 
 _STRING_FIELDS = [*KEY, "title", "text"]
-# Images are read as maps because a missing key is an error there, while a null value is not.
-_IMAGES = "array<map<string, string>>"
+# The declared schema of a dump record. Spark reads any value into a string, so those fields are
+# variants: these remember their JSON type, and they tell a null from an absent key.
 RECORD_FIELDS = {
-    **dict.fromkeys(_STRING_FIELDS, "string"),
+    **dict.fromkeys(_STRING_FIELDS, "variant"),
     "rating": "double",
-    "helpful_vote": "string",
+    "helpful_vote": "variant",
     "verified_purchase": "boolean",
-    "timestamp": "bigint",
-    "images": _IMAGES,
+    "timestamp": "variant",
+    "images": f"array<struct<{', '.join(f'{name}: variant' for name in IMAGE_FIELDS)}>>",
 }
-_MARKED_FIELDS = {MARK + name: _IMAGES if name == "images" else "string" for name in RECORD_FIELDS}
-
-# How a value of another JSON type can begin once it has been read into a string field.
-_MAYBE_NO_STRING = r'\A(?:[-0-9\[{"]|true\z|false\z)'
-_MAYBE_NO_SCALAR = r"\A(?:[\[{]|true\z|false\z)"
 _LARGEST_BIGINT = 2**63 - 1
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of a feed record to dump lines, and a `defect`: bad_json, bad_type or null.
 
-    Nearly all lines are settled by one typed parse. Only those that fail it, or hold a string
-    that could have been another type, are parsed again to see how each value was written. Of
-    the images just the first is kept, and it is null if it lacks a key.
+    A sound line is parsed once; only one that fails is parsed again, to tell the two defects
+    apart. Of the images just the first is kept, and it is null if it lacks a key.
     """
-    line, record, spelled = F.col("line"), F.col("record"), F.col("spelled")
-    typed = lines.withColumn("parsed", once(parse_guarded(line, struct_of(RECORD_FIELDS))))
-    records = typed.withColumn("record", readable_fields(F.col("parsed")))
-    in_doubt = ~is_intact(F.col("parsed")) | _may_be_mistyped(record)
-    second_look = F.when(in_doubt, parse_guarded(mark_strings(line), struct_of(_MARKED_FIELDS)))
-    checked = records.withColumn("spelled", once(second_look))
-
+    line, parsed = F.col("line"), F.col("parsed")
+    # Later filters cannot be pushed past a generator, so none of them repeats the parse.
+    parse_once = F.explode(F.array(parse_object(line, RECORD_FIELDS)))
+    records = lines.withColumn("parsed", parse_once).select(
+        *lines.columns,
+        is_intact(parsed).alias("intact"),
+        *(fields_of(parsed)[name].alias(name) for name in RECORD_FIELDS),
+    )
     defect = (
-        F.when(spelled.isNull(), None)
-        .when(~is_intact(spelled), "bad_json")
-        .when(~_well_typed(readable_fields(spelled)), "bad_type")
+        F.when(F.col("intact"), F.when(_has_wrong_type(), "bad_type"))
+        .when(is_one_object(line), "bad_type")
+        .otherwise("bad_json")
+    )
+    return records.select(
+        *lines.columns,
+        *(F.col(name).cast("string") for name in _STRING_FIELDS),
+        "rating",
+        _vote_text(F.col("helpful_vote")).alias("helpful_vote"),
+        "verified_purchase",
+        _epoch_millis(F.col("timestamp")).alias("timestamp"),
+        _first_image(F.col("images")).alias("images"),
+        defect.alias("defect"),
     )
-    # An integer beyond 64 bits has the right type. It is refused later, for its range.
-    too_large = F.when(readable_fields(spelled)[f"{MARK}timestamp"].isNotNull(), _LARGEST_BIGINT)
-    fields = {name: record[name] for name in RECORD_FIELDS} | {
-        "timestamp": F.coalesce(record["timestamp"], too_large),
-        "images": _first_image(record["images"]),
-        "defect": defect,
-    }
-    return checked.select(*lines.columns, *(value.alias(name) for name, value in fields.items()))
-
-
-def flag_malformed(lines: DataFrame) -> DataFrame:
-    """Add `malformed`: the line is not exactly one strict JSON object, whatever its fields hold."""
-    parsed = lines.withColumn("parsed", once(parse_guarded(F.col("line"), struct_of({}))))
-    return parsed.select(*lines.columns, (~is_intact(F.col("parsed"))).alias("malformed"))
 
 
-def _may_be_mistyped(record: Column) -> Column:
-    def doubtful(holder: Column, names: list[str]) -> Column:
-        return reduce(or_, (holder[name].rlike(_MAYBE_NO_STRING) for name in names))
+def _has_wrong_type() -> Column:
+    def any_is_no_string(values: list[Column]) -> Column:
+        return reduce(or_, (~F.schema_of_variant(v).isin("STRING", "VOID") for v in values))
 
+    timestamp = F.col("timestamp")
     return (
-        doubtful(record, _STRING_FIELDS)
-        | record["helpful_vote"].rlike(_MAYBE_NO_SCALAR)
-        | F.exists(record["images"], lambda image: doubtful(image, IMAGE_FIELDS))
+        any_is_no_string([F.col(name) for name in _STRING_FIELDS])
+        | F.schema_of_variant(F.col("helpful_vote")).rlike("^(BOOLEAN|ARRAY|OBJECT)")
+        | ~(F.schema_of_variant(timestamp).isin("BIGINT", "VOID") | _is_huge_integer(timestamp))
+        | F.exists("images", lambda image: any_is_no_string([image[n] for n in IMAGE_FIELDS]))
     )
 
 
-def _well_typed(marked: Column) -> Column:
-    def is_a(holder: Column, name: str, *types: str) -> Column:
-        return json_type(holder[MARK + name]).isin("null", *types)
+def _is_huge_integer(value: Column) -> Column:
+    return F.schema_of_variant(value).like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
 
-    def are_strings(holder: Column, names: list[str]) -> Column:
-        starts = (F.coalesce(holder[MARK + name], F.lit(MARK)) for name in names)
-        return reduce(and_, (value.startswith(MARK) for value in starts))
 
-    timestamp, images = marked[f"{MARK}timestamp"], marked[f"{MARK}images"]
-    return (
-        are_strings(marked, _STRING_FIELDS)
-        & is_a(marked, "rating", "number")
-        & is_a(marked, "helpful_vote", "number", "string")
-        & is_a(marked, "verified_purchase", "boolean")
-        & (timestamp.isNull() | timestamp.rlike(r"\A-?[0-9]+\z"))
-        & (images.isNull() | F.forall(images, lambda image: are_strings(image, IMAGE_FIELDS)))
-    )
+def _epoch_millis(value: Column) -> Column:
+    # An integer beyond 64 bits has the right type. It is refused later, for its range.
+    return F.coalesce(value.try_cast("bigint"), F.when(_is_huge_integer(value), _LARGEST_BIGINT))
+
+
+def _vote_text(value: Column) -> Column:
+    # A variant prints 3.0 as "3", which would pass for an integer.
+    has_point = F.schema_of_variant(value).startswith("DECIMAL")
+    with_point = value.try_cast("double").cast("string")
+    return F.when(has_point, with_point).otherwise(value.cast("string"))
 
 
 def _first_image(images: Column) -> Column:
-    def as_struct(image: Column) -> Column:
-        # Searched from the end, so that a repeated key counts with its last value.
-        keys, values = F.reverse(F.map_keys(image)), F.reverse(F.map_values(image))
-        places = {name: (F.array_position(keys, name) - 1).cast("int") for name in IMAGE_FIELDS}
-        fields = (F.get(values, place).alias(name) for name, place in places.items())
-        return F.when(F.least(*places.values()) >= 0, F.struct(*fields))
-
-    return F.when(F.size(images) > 0, F.array(as_struct(F.get(images, 0))))
+    values = {name: F.get(images, 0)[name] for name in IMAGE_FIELDS}
+    lacks_key = reduce(or_, (value.isNull() for value in values.values()))
+    image = F.struct(*(value.cast("string").alias(name) for name, value in values.items()))
+    return F.when(F.size(images) > 0, F.array(F.when(~lacks_key, image)))

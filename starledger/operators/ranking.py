@@ -34,7 +34,9 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(places))
-    sizes = placed.groupBy("_partition").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    sizes = placed.groupBy("_partition").agg(
+        F.count("*").alias("size"), F.max("_place").alias("last")
+    )
     rows_up_to_here = F.sum("size").over(Window.orderBy("_partition"))
     offsets = sizes.select("_partition", (rows_up_to_here - F.col("last")).alias("_offset"))
     return placed.join(F.broadcast(offsets), "_partition").select(

@@ -1,38 +1,58 @@
 """Tools for keys that hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A group with more rows than this is too large to leave to one task.
-ROWS_PER_TASK = 200_000
+# A group with no more rows than this is always left to one task.
+ROWS_PER_TASK = 25_000
 
-_SLOTS = 2**16
+_SLOTS = 2**14
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with hot keys to a table of figures per key, in a way that Spark can split.
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with hot keys to a table with few rows per key, in a way that Spark can split.
 
     Adaptive execution broadcasts the lookup if it measures it as small, and otherwise spreads an
-    oversized join partition over many tasks. It does the latter only when both sides come
-    straight from a shuffle, which a lookup that was just aggregated by the key does not. Joining
-    on the key's hash as well gives the lookup a shuffle of its own.
+    oversized join partition over many tasks. It splits only if neither the step before the join
+    nor the one after it shares the join's partitioning, as an aggregate by the same key would.
+    Joining on the key's hash as well gives the join a partitioning of its own.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash = F.hash(*on)
     left, right = rows.withColumn("_hash", key_hash), lookup.withColumn("_hash", key_hash)
     return left.join(right, ["_hash", *on], how).drop("_hash")
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> Column | None:
-    """A condition that holds for every oversized key and few others; None if there is none.
+def by_group_size(
+    rows: DataFrame,
+    key: Sequence[str],
+    ordinary: Transform,
+    oversized: Transform,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Apply a cheap per-group plan to most groups, and one that splits them to the hot ones.
 
-    Rows are counted in a fixed number of hash slots, which takes one scan and next to no shuffle.
-    A slot is hot if it is too large for a task and holds several times its fair share.
+    Both plans must give the same result for any group. Hot groups are found by counting rows in
+    a fixed number of hash slots, which takes one scan of the key and next to no shuffle. A slot
+    is hot if it is too large for a task and holds several times its fair share.
     """
     slot = F.pmod(F.xxhash64(*key), F.lit(_SLOTS))
     counts = rows.groupBy(slot).count()
     crowded = dict(counts.where(F.col("count") > rows_per_task).collect())
     fair_share = sum(crowded.values()) / _SLOTS
-    hot = [number for number, count in crowded.items() if count > 4 * fair_share]
-    return slot.isin(hot) if hot else None
+    hot_slots = [number for number, count in crowded.items() if count > 3 * fair_share]
+    if not hot_slots:
+        return ordinary(rows)
+    is_hot = slot.isin(hot_slots)
+    return ordinary(rows.where(~is_hot)).unionByName(oversized(rows.where(is_hot)))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Repartition few rows that will cause much work, which adaptive execution would merge."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *key)

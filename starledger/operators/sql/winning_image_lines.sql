@@ -1,0 +1,6 @@
+-- Per key, the last valid dump line that has an image.
+SELECT * FROM cleaned_lines
+WHERE reason IS NULL AND has_image
+QUALIFY row_number() OVER (
+    PARTITION BY asin, user_id, parent_asin ORDER BY file_path DESC, line_no DESC
+) = 1

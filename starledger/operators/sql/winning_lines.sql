@@ -1,0 +1,7 @@
+-- Per key, the valid dump line that is stored: the latest, then the last by file and line.
+SELECT * FROM cleaned_lines
+WHERE reason IS NULL
+QUALIFY row_number() OVER (
+    PARTITION BY asin, user_id, parent_asin
+    ORDER BY timestamp DESC NULLS LAST, file_path DESC, line_no DESC
+) = 1

@@ -20,7 +20,11 @@ def version_order(log: DataFrame) -> list[str]:
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest by `order`, nulls being smallest."""
+    """The row of each key that is greatest by `order`, nulls being smallest.
+
+    It takes one shuffle, to which each map task sends at most one row per key, and only the
+    columns that are used afterwards.
+    """
     newest_first = [F.desc_nulls_last(column) for column in order]
     return top_per_group(rows, key, newest_first, 1).drop("rank")
 
@@ -35,6 +39,15 @@ def current_images(log: DataFrame) -> DataFrame:
     return latest_per_key(log, KEY, insert_order(log))
 
 
+def current_with_length(log: DataFrame) -> DataFrame:
+    """Current reviews with `text_length`, measured first so that no text has to be shuffled."""
+    return current_reviews(log.withColumn("text_length", F.length("text")))
+
+
 def dated(reviews: DataFrame) -> DataFrame:
     """The reviews whose time of writing is known."""
     return reviews.where(F.col("timestamp").isNotNull())
+
+
+# How each log is reduced to one row per review key.
+RESOLVERS = {"reviews": current_reviews, "review_images": current_images}

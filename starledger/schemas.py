@@ -19,9 +19,11 @@ REVIEW_FIELDS = ["title", "text", "rating", "helpful_vote", "verified_purchase",
 IMAGE_URLS = ["small_image_url", "medium_image_url", "large_image_url"]
 IMAGE_FIELDS = [*IMAGE_URLS, "attachment_type"]
 
-# The order in which stored rows count as inserted: by load, then by file, then by the place in
-# their source (line number, feed sequence number, or position in an imported log).
-INSERT_ORDER = ["load_no", "source_file", "insert_seq"]
+# The order in which stored rows count as inserted: by load, then by source, then by the place in
+# that source (line number, feed sequence number, or position in an imported log).
+INSERT_ORDER = ["load_no", "source", "insert_seq"]
+# What a load counts for each dump file.
+LOAD_COUNTS = ["lines_read", "total_inserted", "images_processed", "errors"]
 
 
 def _struct(*bases: StructType, **columns: DataType) -> StructType:
@@ -31,8 +33,9 @@ def _struct(*bases: StructType, **columns: DataType) -> StructType:
 
 _IDS = _struct(**dict.fromkeys(KEY, StringType()))
 _IMAGE = _struct(**dict.fromkeys(IMAGE_FIELDS, StringType()))
+_COUNTS = _struct(**dict.fromkeys(LOAD_COUNTS, LongType()))
 _POSITION = _struct(insert_seq=LongType())
-_ORIGIN = _struct(load_no=LongType(), source_file=StringType())
+_ORIGIN = _struct(load_no=LongType(), source=StringType())
 
 REVIEWS = _struct(
     _POSITION,
@@ -81,7 +84,7 @@ STORE_TABLES = {
     "review_images": _struct(REVIEW_IMAGES, _ORIGIN),
     "rejected_lines": _struct(DUMP_LINES, reason=StringType(), ingest_ts=TimestampType()),
     "rejected_records": _struct(REVIEW_FEED, reason=StringType(), ingest_ts=TimestampType()),
-    "ingested_files": _struct(DUMP_FILES, ingested_at=TimestampType()),
+    "ingested_files": _struct(DUMP_FILES, _COUNTS, load_no=LongType(), ingested_at=TimestampType()),
 }
 
 

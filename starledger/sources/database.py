@@ -1,23 +1,24 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes every change to a new subfolder. It becomes visible only when a small numbered commit
-file lists it, so a reader never sees half a load and a stopped job can simply be run again.
-Nothing is ever overwritten or deleted.
+Spark writes every change to a new subfolder. It becomes visible only when a small numbered file
+lists it, so a reader never sees half a load and a stopped job can simply be run again. Nothing
+is ever overwritten or deleted.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.schemas import require_columns
 from starledger.session import run_together
-from starledger.sources.filesystem import FileSystem
+from starledger.sources.filesystem import FileSystem, literal_path
 from starledger.sources.scratch import scratch_path
 
 
@@ -26,14 +27,14 @@ class MissingTableError(LookupError):
 
 
 class ConflictError(RuntimeError):
-    """Another writer changed what a transaction relied on. Running it again is safe."""
+    """Another writer changed what this one relied on. Running the job again is safe."""
 
 
 @dataclass
-class Snapshot:
-    """The content of one commit: each table's schema and folders, and the writers' bookmarks."""
+class Version:
+    """One state of a database: each table's schema and folders, and the streams' bookmarks."""
 
-    version: int = 0
+    number: int = 0
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     bookmarks: dict[str, int] = field(default_factory=dict)
@@ -48,126 +49,115 @@ class Database:
         self.files = FileSystem(spark, path)
         self.path = self.files.qualified(path)
 
-    def snapshot(self) -> Snapshot:
-        """The latest commit, found by doubling and halving since commits are numbered densely."""
-        version, step = 0, 1
+    def latest(self) -> Version:
+        """The newest version, found by doubling and halving since versions are numbered densely."""
+        number, step = 0, 1
         while step:
-            if self.files.exists(self._commit_file(version + step)):
-                version, step = version + step, step * 2
+            if self.files.exists(self._version_file(number + step)):
+                number, step = number + step, step * 2
             else:
                 step //= 2
-        if not version:
-            return Snapshot()
-        return Snapshot(**json.loads(self.files.read_text(self._commit_file(version))))
+        if not number:
+            return Version()
+        return Version(**json.loads(self.files.read_text(self._version_file(number))))
 
-    def locations(self, table: str, snapshot: Snapshot | None = None) -> list[str]:
+    def locations(self, table: str, version: Version | None = None) -> list[str]:
         """The Parquet folders that make up a table, for tools that read them directly."""
-        snapshot = snapshot or self.snapshot()
-        if table not in snapshot.schemas:
+        version = version or self.latest()
+        if table not in version.schemas:
             raise MissingTableError(f"there is no table {table!r} in {self.path}")
-        folders = snapshot.folders.get(table, [])
+        folders = version.folders[table]
         return [folder if ":" in folder else f"{self.path}/{folder}" for folder in folders]
 
-    def read(self, table: str, snapshot: Snapshot | None = None) -> DataFrame:
-        """A table as it is now, or in `snapshot`. Later commits do not affect the result."""
-        snapshot = snapshot or self.snapshot()
-        locations = self.locations(table, snapshot)
-        return _read_parquet(self.spark, StructType.fromJson(snapshot.schemas[table]), locations)
-
-    def transaction(self) -> "Transaction":
-        """Begin a change. As a context manager it commits unless the block raises."""
-        return Transaction(self)
-
-    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def read(self, table: str, version: Version | None = None) -> DataFrame:
+        """A table as it is now, or in `version`. Later changes do not affect the result."""
+        version = version or self.latest()
+        locations = self.locations(table, version)
+        return _read_parquet(self.spark, StructType.fromJson(version.schemas[table]), *locations)
+
+    @contextmanager
+    def change(self) -> Iterator["Change"]:
+        """Gather writes and make them visible in one step, unless the block raises."""
+        latest = self.latest()
+        change = Change(self, latest)
+        yield change
+        while not change.is_empty():
+            version = change.applied_to(latest)
+            if self.files.claim(self._version_file(version.number), json.dumps(asdict(version))):
+                return
+            latest = self.latest()
+
+    def create_table(self, table: str, schema: StructType | str) -> None:
+        """Create an empty table from a schema or its DDL, if absent."""
+        with self.change() as change:
+            change.create(table, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+    def publish(self, table: str, rows: DataFrame, **options: Any) -> DataFrame:
         """Make `rows` the content of a table and return them as written."""
-        with self.transaction() as change:
-            return change.replace(table, rows, partition_by)
-
-    def try_commit(self, snapshot: Snapshot) -> bool:
-        """Record a snapshot, unless another writer has taken its version number."""
-        return self.files.claim(self._commit_file(snapshot.version), json.dumps(asdict(snapshot)))
+        with self.change() as change:
+            return change.replace(table, rows, **options)
 
-    def _commit_file(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}/tables.json"
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}/tables.json"
 
 
-class Transaction:
-    """Writes to several tables and bookmarks that become visible in one step."""
+class Change:
+    """Writes that are not visible yet. Their `options` are those of `DataFrameWriter.save`."""
 
-    def __init__(self, database: Database) -> None:
+    def __init__(self, database: Database, base: Version) -> None:
         self.database = database
-        self.base = database.snapshot()
-        self.bookmarks = dict(self.base.bookmarks)
-        self._schemas = dict(self.base.schemas)
+        self.base = base
+        self.number = base.number + 1
+        self.bookmarks = dict(base.bookmarks)
+        self._schemas = dict(base.schemas)
         self._added: dict[str, list[str]] = {}
         self._replaced: dict[str, set[str]] = {}
 
-    def __enter__(self) -> "Transaction":
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
-        if error is None:
-            self.commit()
-
     def create(self, table: str, schema: StructType) -> None:
         """Declare a table, if absent."""
         self._schemas.setdefault(table, schema.jsonValue())
 
     def read(self, table: str) -> DataFrame:
-        """A table as it was when the transaction began, with the transaction's writes so far."""
-        return self.database.read(table, self._applied_to(self.base))
+        """A table as it was when the change began, with the change's writes so far."""
+        return self.database.read(table, self.applied_to(self.base))
 
     def attach(self, table: str, path: str) -> None:
         """Add existing Parquet data to a table where it lies. Columns it lacks read as null."""
         location = FileSystem(self.database.spark, path).qualified(path)
         self._added.setdefault(table, []).append(location)
 
-    def append(self, table: str, rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, **options: Any) -> DataFrame:
         """Add rows to a table and return them as written."""
-        return self._write(table, rows, (), max_rows_per_file)
-
-    def append_all(
-        self, tables: Mapping[str, DataFrame], max_rows_per_file: int = 0
-    ) -> dict[str, DataFrame]:
-        """Append to several tables at once and return the rows as written."""
-        writes = [partial(self.append, *entry, max_rows_per_file) for entry in tables.items()]
-        return dict(zip(tables, run_together(self.database.spark, writes)))
+        return self._write(table, "added", rows, options)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, **options: Any) -> DataFrame:
         """Swap what the table held for `rows`. What others append meanwhile is kept."""
         self._replaced[table] = set(self.base.folders.get(table, []))
         self._added[table] = []
-        return self._write(table, rows, partition_by, 0)
+        return self._write(table, "whole", rows, options)
 
-    def commit(self) -> None:
-        """Make all writes visible, on top of whatever other writers have committed meanwhile."""
-        latest = self.base
-        while self._changes_anything() and not self.database.try_commit(self._applied_to(latest)):
-            latest = self.database.snapshot()
+    def append_all(self, tables: Mapping[str, DataFrame], **options: Any) -> dict[str, DataFrame]:
+        """`append` to several tables at the same time."""
+        writes = [partial(self.append, *entry, **options) for entry in tables.items()]
+        return dict(zip(tables, run_together(self.database.spark, writes)))
 
-    def _changes_anything(self) -> bool:
-        declared = (self._schemas, self.bookmarks)
-        return bool(self._added) or declared != (self.base.schemas, self.base.bookmarks)
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`replace` several tables at the same time."""
+        writes = [partial(self.replace, *entry) for entry in tables.items()]
+        return dict(zip(tables, run_together(self.database.spark, writes)))
 
-    def _write(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], max_rows_per_file: int
-    ) -> DataFrame:
-        self.create(table, rows.schema)
-        schema = StructType.fromJson(self._schemas[table])
-        require_columns(rows.schema, schema, table)
-        folder = f"{table}/{self.base.version + 1:010d}-{uuid.uuid4().hex}"
-        location = f"{self.database.path}/{folder}"
-        writer = rows.select(schema.names).write.option("maxRecordsPerFile", max_rows_per_file)
-        writer.parquet(location, partitionBy=list(partition_by))
-        self._added.setdefault(table, []).append(folder)
-        return _read_parquet(self.database.spark, schema, [location])
+    def is_empty(self) -> bool:
+        """Whether nothing has been written, declared or bookmarked."""
+        declared = (self._schemas, self.bookmarks)
+        return not self._added and declared == (self.base.schemas, self.base.bookmarks)
 
-    def _applied_to(self, latest: Snapshot) -> Snapshot:
+    def applied_to(self, latest: Version) -> Version:
+        """The version that follows `latest`, which other writers may have made meanwhile."""
         moved = dict(self.bookmarks.items() - self.base.bookmarks.items())
         for name in moved:
             if latest.bookmarks.get(name) != self.base.bookmarks.get(name):
                 raise ConflictError(f"another writer moved {name!r} in {self.database.path}")
-        schemas = {**self._schemas, **latest.schemas}
+        schemas = self._schemas | latest.schemas
         folders = {}
         for table in schemas:
             live, replaced = latest.folders.get(table, []), self._replaced.get(table, set())
@@ -175,11 +165,23 @@ class Transaction:
                 raise ConflictError(f"another writer rewrote {table!r} in {self.database.path}")
             kept = [folder for folder in live if folder not in replaced]
             folders[table] = kept + self._added.get(table, [])
-        return Snapshot(latest.version + 1, schemas, folders, {**latest.bookmarks, **moved})
+        return Version(latest.number + 1, schemas, folders, latest.bookmarks | moved)
+
+    def _write(self, table: str, kind: str, rows: DataFrame, options: dict[str, Any]) -> DataFrame:
+        self.create(table, rows.schema)
+        schema = StructType.fromJson(self._schemas[table])
+        require_columns(rows.schema, schema, table)
+        folder = f"{table}/{self.number:010d}-{uuid.uuid4().hex}-{kind}"
+        location = f"{self.database.path}/{folder}"
+        rows.select(schema.names).write.save(location, format="parquet", **options)
+        self._added.setdefault(table, []).append(folder)
+        return _read_parquet(self.database.spark, schema, location)
+
+
+def is_freshly_replaced(version: Version, table: str) -> bool:
+    """Whether nothing has been appended to a table since it was last replaced."""
+    return all(folder.endswith("-whole") for folder in version.folders[table])
 
 
-def _read_parquet(spark: SparkSession, schema: StructType, locations: Sequence[str]) -> DataFrame:
-    if not locations:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return spark.range(1).select(nulls).limit(0)
-    return spark.read.schema(schema).parquet(*locations).select(schema.names)
+def _read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(literal_path, locations)).select(schema.names)

@@ -1,28 +1,68 @@
-"""A folder tree of review dumps: gzip-compressed files with one JSON object per line."""
+"""Review dumps: gzip-compressed files with one JSON object per line.
 
-import math
+They come either as a folder tree or, already unpacked, as a pair of archive tables. Both offer a
+listing and the numbered lines of chosen files, so every load works on either.
+"""
+
+import itertools
 import re
-from collections.abc import Iterable, Mapping
-from functools import cached_property
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.schemas import DUMP_LINES
-from starledger.sources.filesystem import FileSystem
-from starledger.sources.scratch import scratch_path
+from starledger.functions.digests import bag_fingerprint
+from starledger.operators.skew import lookup_join
+from starledger.sources.filesystem import FileSystem, literal_path
+from starledger.sources.scratch import materialize
 
 DUMP_SUFFIX = ".jsonl.gz"
-# Packed bytes that one task should parse. The lines of larger files are spread over more tasks.
-PACKED_BYTES_PER_TASK = 64 * 2**20
+# Files that one load takes from a folder. It bounds the work that a stop can undo.
+FILES_PER_LOAD = 10_000
+# A file of up to this packed size is always parsed by the task that unpacks it.
+PACKED_BYTES_PER_TASK = 4 * 2**20
 
 _ALL_DUMPS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DUMP_SUFFIX}"}
 _TEXT_SCHEMA = "line string"
+_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.")
+
+
+def is_dump() -> Column:
+    """Whether `file_path` names a dump."""
+    return F.col("file_path").endswith(DUMP_SUFFIX)
+
+
+class DumpArchive:
+    """Dumps kept as two tables: the listing of their folder, and their lines."""
+
+    def __init__(self, files: DataFrame, lines: DataFrame) -> None:
+        self._files = files
+        self._lines = lines
+
+    def listing(self) -> DataFrame:
+        """One row per dump."""
+        return self._files.where(is_dump())
+
+    def portions(self, files: DataFrame) -> Iterator[DataFrame]:
+        """All files at once, since every portion would scan the table of lines again."""
+        if not files.isEmpty():
+            yield files
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The (file_path, line_no, line) of the given files."""
+        return lookup_join(self._lines, files.select("file_path"), ["file_path"], "left_semi")
 
+    def with_checksums(self, files: DataFrame) -> DataFrame:
+        """The files as they are: the listing has the checksums that their file store reported."""
+        return files
 
-def only_dumps(rows: DataFrame) -> DataFrame:
-    """The listed files or lines whose `file_path` names a dump."""
-    return rows.where(F.col("file_path").endswith(DUMP_SUFFIX))
+    def unreadable_file(self, error: Exception) -> str | None:
+        """None: the lines are unpacked already, so no single dump can be to blame for an error."""
+        return None
 
 
 class DumpFolder:
@@ -32,17 +72,21 @@ class DumpFolder:
     seen.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, files_per_load: int = FILES_PER_LOAD
+    ) -> None:
         files = FileSystem(spark, path)
         if not files.exists(path):
             raise FileNotFoundError(f"the data folder {path} does not exist")
         self.spark = spark
         self.path = files.qualified(path).rstrip("/")
+        self.files_per_load = files_per_load
+        self._prefix = re.sub(_SCHEME_AND_HOST, "", f"{self.path}/")
 
     def listing(self) -> DataFrame:
         """One row per dump, from file metadata alone; `checksum` is therefore null."""
-        found = self.spark.read.format("binaryFile").options(**_ALL_DUMPS).load(_literal(self.path))
-        return found.select(
+        reader = self.spark.read.format("binaryFile").options(**_ALL_DUMPS)
+        return reader.load(literal_path(self.path)).select(
             self._relative_path(),
             F.substring_index(self._relative_path(), "/", -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
@@ -50,111 +94,80 @@ class DumpFolder:
             F.col("modificationTime").alias("arrived_at"),
         )
 
-    def read(self, sizes: Mapping[str, int] | None = None) -> DataFrame:
-        """The numbered lines of all dumps, or of those given as path and packed size.
-
-        Only one task can unpack a gzip file. Where sizes are known, the lines of oversized files
-        are spread out afterwards, so that parsing, the costly part, runs in parallel.
-        """
-        if sizes is None:
-            return number_lines(self._text)
-        large = {path: size for path, size in sizes.items() if size > PACKED_BYTES_PER_TASK}
-        lines = self._lines_of(sizes.keys() - large.keys())
-        if not large:
-            return lines
-        tasks = math.ceil(sum(large.values()) / PACKED_BYTES_PER_TASK)
-        return lines.unionByName(self._lines_of(large).repartition(tasks, "file_path", "line_no"))
-
-    def watch(self, max_files_per_batch: int) -> DataFrame:
+    def portions(self, files: DataFrame) -> Iterator[DataFrame]:
+        """Listed files in path order, `files_per_load` at a time."""
+        paths = (row.file_path for row in files.orderBy("file_path").toLocalIterator())
+        bounds = [(some[0], some[-1]) for some in itertools.batched(paths, self.files_per_load)]
+        return (files.where(F.col("file_path").between(first, last)) for first, last in bounds)
+
+    def lines(self, files: DataFrame, **read_options: str) -> DataFrame:
+        """The (file_path, line_no, line) of one portion of files. No other file is opened."""
+        sizes = dict(files.select("file_path", "size_bytes").collect())
+        reader = self.spark.read.schema(_TEXT_SCHEMA).options(lineSep="\n", **read_options)
+        text = reader.text([literal_path(f"{self.path}/{path}") for path in sizes])
+        fair_share = sum(sizes.values()) // self.spark.sparkContext.defaultParallelism
+        return self._numbered(text, max(fair_share, PACKED_BYTES_PER_TASK))
+
+    def with_checksums(self, files: DataFrame) -> DataFrame:
+        """Listed files with the fingerprint of their lines as `checksum`; '' without any."""
+        known = files.select("file_path", "checksum").limit(0)
+        for portion in self.portions(files):
+            by_file = self.lines(portion, ignoreCorruptFiles="true").groupBy("file_path")
+            known = known.union(materialize(by_file.agg(bag_fingerprint("line").alias("checksum"))))
+        return files.drop("checksum").join(known, "file_path", "left").fillna({"checksum": ""})
+
+    def watch(self) -> DataFrame:
         """A stream of the numbered lines of every dump, present or still to come."""
         reader = self.spark.readStream.schema(_TEXT_SCHEMA).options(lineSep="\n", **_ALL_DUMPS)
-        text = reader.option("maxFilesPerTrigger", max_files_per_batch).text(_literal(self.path))
-        return number_lines(text.select(self._relative_path(), "line"))
+        reader = reader.option("maxFilesPerTrigger", self.files_per_load)
+        return self._numbered(reader.text(literal_path(self.path)), PACKED_BYTES_PER_TASK)
+
+    def unreadable_file(self, error: Exception) -> str | None:
+        """The dump that Spark failed to unpack, if that is what the error reports."""
+        named = _READ_FAILURE.search(str(error))
+        path = unquote(re.sub(_SCHEME_AND_HOST, "", named[1])) if named else ""
+        is_own_dump = path.startswith(self._prefix) and path.endswith(DUMP_SUFFIX)
+        return path.removeprefix(self._prefix) if is_own_dump else None
+
+    def _numbered(self, text: DataFrame, bytes_per_task: int) -> DataFrame:
+        """Add path and line number to a scan.
+
+        Only one task can unpack a gzip file. The lines of oversized files are spread out
+        afterwards, so that parsing, the costly part, runs in parallel. Spark tests file sizes
+        while planning, so each file is still read once.
+        """
 
-    @cached_property
-    def _text(self) -> DataFrame:
-        reader = self.spark.read.schema(_TEXT_SCHEMA).options(lineSep="\n", **_ALL_DUMPS)
-        return reader.text(_literal(self.path)).select(self._relative_path(), "line")
+        def number(files: Column) -> DataFrame:
+            line_no = _running_count(F.xxhash64("_metadata.file_path")).alias("line_no")
+            return text.where(files).select(self._relative_path(), line_no, "line")
 
-    def _lines_of(self, paths: Iterable[str]) -> DataFrame:
-        # The path comes from file metadata, so Spark skips the other files without opening them.
-        wanted = ", ".join(f"X'{path.encode().hex()}'" for path in paths) or "NULL"
-        return number_lines(self._text.where(f"binary(file_path) IN ({wanted})"))
+        is_oversized = F.col("_metadata.file_size") > bytes_per_task
+        return number(~is_oversized).union(number(is_oversized).repartition("line_no"))
 
     def _relative_path(self) -> Column:
-        scheme_and_host = r"^[^/]*:(//[^/]*)?"
-        encoded = F.regexp_replace("_metadata.file_path", scheme_and_host, "")
+        encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        prefix = re.sub(scheme_and_host, "", f"{self.path}/")
-        return F.substr(decoded, F.lit(len(prefix) + 1)).alias("file_path")
+        return F.substr(decoded, F.lit(len(self._prefix) + 1)).alias("file_path")
 
 
-def _literal(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+DumpSource = DumpArchive | DumpFolder
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Add `line_no` to (file_path, line) rows that come straight from a scan of gzip files.
+def _running_count(file_id: Column) -> Column:
+    """Number the rows of each file as they leave the scan.
 
-    Such a file is read front to back by one task, so a running count needs no shuffle.
+    One task reads a gzip file from front to back, so this needs no shuffle. Only the file's id
+    goes to Python; the lines stay in the JVM.
     """
 
-    def count_along(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        current, seen = None, 0
-        for batch in batches:
-            runs = pc.run_end_encode(batch["file_path"])
-            numbers, start = np.empty(batch.num_rows, np.int64), 0
-            for path, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                before = seen if path == current else 0
-                current, seen = path, before + end - start
-                numbers[start:end] = np.arange(before + 1, seen + 1)
-                start = end
-            yield batch.add_column(1, "line_no", pa.array(numbers))
-
-    return text.mapInArrow(count_along, DUMP_LINES)
-
-
-def restore_dump_folder(lines: DataFrame, listing: DataFrame | None = None) -> DumpFolder:
-    """Lay a table of archived lines out as gzip files in a new scratch folder.
-
-    Files of `listing` that have no lines are written empty. Executors stream each file to a
-    hidden name and then rename it, so a retried task cannot leave half a file.
-    """
-    spark = lines.sparkSession
-    root = scratch_path(spark, "dumps")
-    files = FileSystem(spark, root)
-    files.make_folder(root)
-    target = re.sub(r"^s3a:", "s3:", files.uri(root))
-
-    def write_files(batches):
-        import gzip
-        import itertools
-        import posixpath
-        import uuid
-
-        import pyarrow.fs
-
-        storage, base = pyarrow.fs.FileSystem.from_uri(target)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, content in itertools.groupby(rows, key=lambda row: row[0]):
-            if any(not part or part[0] in "._" for part in path.split("/")):
-                raise ValueError(f"{path!r} is hidden or lies outside the data folder")
-            folder = posixpath.dirname(f"{base}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            storage.create_dir(folder)
-            with storage.open_output_stream(draft) as raw:
-                with gzip.open(raw, "wt", compresslevel=1, encoding="utf-8", newline="") as packed:
-                    packed.writelines(f"{line}\n" for _, line in content if line is not None)
-            storage.move(draft, f"{base}/{path}")
-        return iter(())
-
-    if listing is not None:
-        lines = lines.unionByName(listing.select("file_path"), allowMissingColumns=True)
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    written = ordered.select("file_path", "line").mapInArrow(write_files, "file_path string")
-    written.write.format("noop").mode("append").save()
-    return DumpFolder(spark, root)
+    @F.pandas_udf("bigint")
+    def count_along(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        last_id, last_number = None, 0
+        for ids in batches:
+            carried = np.where(ids == last_id, last_number, 0)
+            numbers = ids.groupby(ids, sort=False).cumcount() + 1 + carried
+            last_id, last_number = ids.iloc[-1], numbers.iloc[-1]
+            yield numbers
+
+    # The count depends on the rows before, so no filter may be moved in front of it.
+    return count_along.asNondeterministic()(file_id)

@@ -1,11 +1,19 @@
 """The few file operations that Spark has no DataFrame API for, on any Hadoop file system."""
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which would take it for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
     """The file system that holds `location`, with the session's credentials and settings."""
 
@@ -21,26 +29,10 @@ class FileSystem:
         """The path made absolute, with its scheme and authority."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def uri(self, path: str) -> str:
-        """The path as an escaped URI, for libraries other than Hadoop."""
-        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
-
-    def make_folder(self, path: str) -> None:
-        """Create a folder and its parents, if absent."""
-        self._fs.mkdirs(self._path(path))
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder."""
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"cannot move {source} to {target}")
-
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def claim(self, path: str, text: str) -> bool:
         """Create a small file together with its folder, unless another writer was first.
@@ -50,10 +42,17 @@ class FileSystem:
         """
         folder, name = posixpath.split(path)
         draft = posixpath.join(posixpath.dirname(folder), f".{uuid.uuid4().hex}")
-        stream = self._fs.create(self._path(posixpath.join(draft, name)), False)
-        try:
+        with closing(self._fs.create(self._path(posixpath.join(draft, name)), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self._fs.rename(self._path(draft), self._path(folder))
         return self.read_text(path) == text
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a random name below `parent`, and remove it after the block."""
+        folder = f"{parent}/scope-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)

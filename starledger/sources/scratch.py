@@ -2,34 +2,61 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.sources.filesystem import FileSystem
 
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
-    return context.getCheckpointDir()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in this application's folder below `spark.checkpoint.dir`."""
-    application = spark.sparkContext.applicationId
-    return f"{_scratch_root(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = _scope_folder.get() or f"{_shared_root(spark)}/{spark.sparkContext.applicationId}"
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch data in a new folder, and remove that folder when it ends."""
+    parent = _scope_folder.get() or _shared_root(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into scratch Parquet and read them back.
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into scratch Parquet and read them back, through `spark` if given.
 
     This cuts the lineage like a checkpoint, and later readers also get column pruning and true
     sizes for choosing a join strategy.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint. Unlike `materialize`, it keeps the row order and takes any schema."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
+    return context.getCheckpointDir()

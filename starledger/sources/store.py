@@ -1,53 +1,34 @@
 """The review store: two append logs, their quarantines, and the manifest of loaded files.
 
-Loads only append, so they cost what the batch costs however large the store is. Duplicates are
-resolved when the logs are read, and removed for good by compaction.
+Loads only append, so they cost what the batch costs however large the store is. Duplicates
+across loads are resolved when a log is read, and removed for good by compaction.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from typing import Self
 
-from starledger.operators.versions import current_images, current_reviews
-from starledger.schemas import STORE_TABLES
-from starledger.sources.database import Database
-from starledger.sources.tables import read_table, table_path
+from pyspark.sql import DataFrame
 
-# How each log is reduced to one row per review key.
-RESOLVERS = {"reviews": current_reviews, "review_images": current_images}
+from starledger.operators.versions import RESOLVERS
+from starledger.schemas import STORE_TABLES
+from starledger.sources.database import Database, is_freshly_replaced
 
 
 class ReviewStore(Database):
     """A database with the tables of `STORE_TABLES`."""
 
-    def create(self) -> "ReviewStore":
+    def create(self) -> Self:
         """Create the folder and whichever tables are absent."""
-        with self.transaction() as change:
+        with self.change() as change:
             for table, schema in STORE_TABLES.items():
                 change.create(table, schema)
         return self
 
     def current(self, table: str) -> DataFrame:
-        """`reviews` or `review_images` with one row per review key."""
-        return RESOLVERS[table](self.read(table))
-
-
-def store_over(spark: SparkSession, tables_dir: str, *tables: str) -> ReviewStore:
-    """A new scratch store that starts from input tables without copying or ever changing them."""
-    store = ReviewStore(spark).create()
-    with store.transaction() as change:
-        for table in tables:
-            change.attach(table, table_path(tables_dir, table))
-    return store
-
-
-def store_copied_from(spark: SparkSession, tables_dir: str, *tables: str) -> ReviewStore:
-    """A new scratch store that starts from its own copy of input tables."""
-    copies = {}
-    for table in tables:
-        rows = read_table(spark, tables_dir, table)
-        absent = [column for column in STORE_TABLES[table] if column.name not in rows.columns]
-        copies[table] = rows.withColumns({c.name: F.lit(None).cast(c.dataType) for c in absent})
-    store = ReviewStore(spark).create()
-    with store.transaction() as change:
-        change.append_all(copies)
-    return store
+        """`reviews` or `review_images` with one row per review key.
+
+        A log is only ever replaced by resolved rows, so after a compaction or merge this is a
+        plain scan without a shuffle.
+        """
+        version = self.latest()
+        log = self.read(table, version)
+        return log if is_freshly_replaced(version, table) else RESOLVERS[table](log)

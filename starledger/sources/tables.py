@@ -1,21 +1,74 @@
-"""Reading the input tables from a folder that holds one `<name>.parquet` for each."""
+"""Reading the input tables of a job.
+
+`tables_dir` is a folder with one `<name>.parquet` file or folder per table. Jobs that only read
+the reviews and their images also take the folder of a review store.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.versions import current_reviews
-from starledger.schemas import INPUT_TABLES
-
-
-def table_path(tables_dir: str, name: str) -> str:
-    """The Parquet file or folder of an input table."""
-    return f"{tables_dir}/{name}.parquet"
+from starledger.schemas import INPUT_TABLES, STORE_TABLES
+from starledger.sources.filesystem import literal_path
+from starledger.sources.store import ReviewStore
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(tables_dir, name))
+    store = ReviewStore(spark, tables_dir)
+    if store.latest().number:
+        return store.read(name)
+    return spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(_path(tables_dir, name)))
 
 
 def read_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review log with its duplicates resolved: what nearly every analysis starts from."""
+    store = ReviewStore(spark, tables_dir)
+    if store.latest().number:
+        return store.current("reviews")
     return current_reviews(read_table(spark, tables_dir, "reviews"))
+
+
+def follow_table(
+    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """An input table as a stream of the Parquet files that it has and that are added to it.
+
+    By default a batch takes all waiting files, so their order among each other does not matter.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream accepts a single file only when a pattern names it.
+    return reader.parquet(_path(literal_path(tables_dir), f"{{{name}}}"))
+
+
+def store_over(
+    spark: SparkSession, tables_dir: str, *tables: str, path: str | None = None
+) -> ReviewStore:
+    """The store at `path`. If new, it starts from input tables, which it reads where they lie."""
+    store = ReviewStore(spark, path).create()
+    with store.change() as change:
+        for table in tables:
+            if not change.base.folders[table]:
+                change.attach(table, _path(tables_dir, table))
+    return store
+
+
+def store_copied_from(
+    spark: SparkSession, tables_dir: str, *tables: str, path: str | None = None
+) -> ReviewStore:
+    """The store at `path`. If new, it starts from its own copy of input tables."""
+
+    def with_store_columns(table: str) -> DataFrame:
+        location = literal_path(_path(tables_dir, table))
+        return spark.read.schema(STORE_TABLES[table]).parquet(location)
+
+    store = ReviewStore(spark, path).create()
+    with store.change() as change:
+        empty = [table for table in tables if not change.base.folders[table]]
+        change.append_all({table: with_store_columns(table) for table in empty})
+    return store
+
+
+def _path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir}/{name}.parquet"
