@@ -4,7 +4,7 @@ A job that writes a table puts it into the database at `output_dir`, by default
 and returns the rows as written.
 """
 
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +21,15 @@ from starledger.analytics import (
     wording,
 )
 from starledger.operators.keys import flag_images
-from starledger.operators.versions import current_with_length
+from starledger.operators.versions import current_reviews, current_with_length
 from starledger.sources.database import Database
-from starledger.sources.tables import read_current_reviews, read_table
+from starledger.sources.tables import read_current_reviews, read_recent_log, read_table
+
+HALVES_OF_2024 = product_trends.Periods(
+    start=datetime(2024, 1, 1, tzinfo=UTC),
+    turn=datetime(2024, 7, 1, tzinfo=UTC),
+    end=datetime(2025, 1, 1, tzinfo=UTC),
+)
 
 
 def data_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,10 +104,11 @@ def top_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_products(
-    spark: SparkSession, tables_dir: str, recent_from: date = date(2024, 7, 1)
+    spark: SparkSession, tables_dir: str, periods: product_trends.Periods = HALVES_OF_2024
 ) -> DataFrame:
     """The 100 products whose review volume grew most from one half-year to the next."""
-    return product_trends.trending_products(read_current_reviews(spark, tables_dir), recent_from)
+    reviews = current_reviews(read_recent_log(spark, tables_dir, periods.start))
+    return product_trends.trending_products(reviews, periods)
 
 
 def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:

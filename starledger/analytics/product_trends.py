@@ -1,17 +1,26 @@
 """How attention to single products changes over time. Every function takes current reviews."""
 
-from datetime import date
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions import measures as m
-from starledger.functions.times import utc_day, utc_month
+from starledger.functions.times import instant, utc_day, utc_month
 from starledger.operators.ranking import top_overall, top_per_group
 from starledger.operators.versions import dated
 from starledger.sources.scratch import materialize
 
 
+class Periods(NamedTuple):
+    """Two consecutive periods: from `start` to `turn`, and from there to just before `end`."""
+
+    start: datetime
+    turn: datetime
+    end: datetime
+
+
 def top_products_per_month(reviews: DataFrame, top: int = 10) -> DataFrame:
     """Each month's most reviewed products, with their share and their rank a month earlier.
 
@@ -42,15 +51,15 @@ def top_products_per_month(reviews: DataFrame, top: int = 10) -> DataFrame:
 
 
 def trending_products(
-    reviews: DataFrame, recent_from: date, months: int = 6, min_recent: int = 3, top: int = 100
+    reviews: DataFrame, periods: Periods, min_recent: int = 3, top: int = 100
 ) -> DataFrame:
-    """The products whose reviews grew most from the `months` before `recent_from` to those after.
+    """The products whose number of reviews grew most from one period to the next.
 
     Both counts are raised by one, so that a newcomer has a finite `growth`.
     """
-    day, turn = utc_day("timestamp"), F.lit(recent_from)
-    in_range = (day >= F.add_months(turn, -months)) & (day < F.add_months(turn, months))
-    prior, recent = day < turn, day >= turn
+    written = F.col("timestamp")
+    start, turn, end = map(instant, periods)
+    in_range, prior, recent = (written >= start) & (written < end), written < turn, written >= turn
     products = (
         reviews.where(in_range)
         .groupBy("asin")

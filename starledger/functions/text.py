@@ -3,19 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEPARATOR = r"<[bB][rR] />|[^\p{L} ]"
+# Anything but a letter or a space, and with a "<" the rest of a line-break tag.
+_SEPARATOR = r"[^ \p{L}](?:(?<=<)[bB][rR] />)?"
 
 
 def terms(text: Column | str) -> Column:
     """The lower-cased runs of letters in a text, in order. Line-break tags count as spaces."""
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, _SEPARATOR, " ")), " "), "")
+    return F.array_remove(_pieces(text), "")
 
 
 def distinct_terms(text: Column | str) -> Column:
     """The terms of a text, each once."""
-    return F.array_distinct(terms(text))
+    return F.array_remove(F.array_distinct(_pieces(text)), "")
 
 
 def term_pairs(words: Column) -> Column:
     """Each of some terms joined with the one after it. The last one stays as it is."""
     return F.transform(words, lambda word, index: F.concat_ws(" ", word, F.get(words, index + 1)))
+
+
+def _pieces(text: Column | str) -> Column:
+    return F.split(F.lower(F.regexp_replace(text, _SEPARATOR, " ")), " ")

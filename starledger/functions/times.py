@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 HOUR = 3_600
 DAY = 86_400
+# Microseconds in a second.
+MICROS = 1_000_000
 
 
 def instant(moment: datetime) -> Column:

@@ -1,6 +1,6 @@
 """Logistic regressions that learn from earlier current reviews and score later ones."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starledger.functions import measures as m
 from starledger.functions.text import term_pairs, terms
 from starledger.schemas import KEY
-from starledger.sources.scratch import materialize
+from starledger.sources.scratch import materialize, scratch_path
 
 _HASHED_FEATURES = 2**17
 
@@ -22,7 +22,7 @@ def predict_sentiment(training: DataFrame, later: DataFrame) -> DataFrame:
     needs no vocabulary and keeps the model's size fixed.
     """
     polar = training.where(m.is_low_rated() | m.is_high_rated())
-    examples = _with_wording(polar).select("features", m.is_high_rated().alias("label"))
+    examples = _with_wording(polar).withColumns({"label": m.is_high_rated(), "count": F.lit(1)})
     learner = LogisticRegression(maxIter=25, regParam=1e-4, standardization=False)
     scored = _learn_and_score(learner, examples, _with_wording(later), "p_positive")
     return scored.select(*KEY, "rating", "p_positive")
@@ -31,11 +31,13 @@ def predict_sentiment(training: DataFrame, later: DataFrame) -> DataFrame:
 def predict_helpful(training: DataFrame, later: DataFrame) -> DataFrame:
     """The chance that each later review gets helpful votes, from what is known when it is posted.
 
-    Both tables need `text_length` and `has_image`.
+    Both tables need `text_length` and `has_image`. Reviews of the same form are counted and not
+    repeated, so the learner's input stays small however many there are.
     """
     helpful = F.col("helpful_vote") > 0
     voted = training.where(helpful.isNotNull())
-    examples = _with_form(voted).select("features", helpful.alias("label"))
+    form = ["text_length", "has_image", "verified_purchase", "rating"]
+    examples = _with_form(voted.groupBy(*form, helpful.alias("label")).count())
     learner = LogisticRegression(maxIter=25, regParam=1e-3, tol=1e-5)
     scored = _learn_and_score(learner, examples, _with_form(later), "p_helpful")
     return scored.select(*KEY, helpful.alias("helpful"), "p_helpful")
@@ -44,12 +46,19 @@ def predict_helpful(training: DataFrame, later: DataFrame) -> DataFrame:
 def _learn_and_score(
     learner: LogisticRegression, examples: DataFrame, rows: DataFrame, chance: str
 ) -> DataFrame:
-    """Add the column `chance`. Without examples of both labels it is their smoothed share."""
-    examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
-    total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    """Learn from (features, label, count) examples and add the column `chance` to the rows.
+
+    Without examples of both labels, the chance is the smoothed share of the positive ones.
+    """
+    examples = materialize(examples.select("features", F.col("label").cast("int"), "count"))
+    totals = (m.or_zero(F.sum(F.col("count") * factor)) for factor in (1, F.col("label")))
+    total, positive = examples.agg(*totals).first()
     if positive in (0, total):
         return rows.withColumn(chance, F.lit((positive + 1) / (total + 2)))
-    model = learner.fit(examples).setRawPredictionCol("").setPredictionCol("")
+    # A freshly fitted model refers to the session, which cannot always be sent to the executors.
+    path = scratch_path(rows.sparkSession, "model")
+    learner.setWeightCol("count").fit(examples).save(path)
+    model = LogisticRegressionModel.load(path).setRawPredictionCol("").setPredictionCol("")
     return model.transform(rows).withColumn(chance, vector_to_array("probability")[1])
 
 

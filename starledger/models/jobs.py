@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from starledger.functions.times import instant
 from starledger.models import classifiers, offsets, recommender, segments, suspicion, topics
 from starledger.operators.keys import flag_images
-from starledger.operators.versions import current_with_length
-from starledger.sources.tables import read_current_reviews, read_table
+from starledger.operators.skew import Transform
+from starledger.operators.versions import current_reviews, current_with_length
+from starledger.sources.tables import read_current_reviews, read_recent_log, read_table
 
 TRAIN_UNTIL = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -27,31 +28,30 @@ def predict_ratings(
     spark: SparkSession, tables_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """The rating that a user is expected to give a product."""
-    return offsets.predict_ratings(*_split(read_current_reviews(spark, tables_dir), train_until))
+    return offsets.predict_ratings(*_split(spark, tables_dir, train_until))
 
 
 def predict_sentiment(
     spark: SparkSession, tables_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """How positive each newer review is, judged by its words alone."""
-    reviews = read_current_reviews(spark, tables_dir)
-    return classifiers.predict_sentiment(*_split(reviews, train_until))
+    return classifiers.predict_sentiment(*_split(spark, tables_dir, train_until))
 
 
 def predict_helpful_reviews(
     spark: SparkSession, tables_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """How likely each newer review is to be found helpful, to order it before anyone has voted."""
-    reviews = current_with_length(read_table(spark, tables_dir, "reviews"))
-    reviews = flag_images(reviews, read_table(spark, tables_dir, "review_images"))
-    return classifiers.predict_helpful(*_split(reviews, train_until))
+    images = read_table(spark, tables_dir, "review_images")
+    training, later = _split(spark, tables_dir, train_until, current_with_length)
+    return classifiers.predict_helpful(flag_images(training, images), flag_images(later, images))
 
 
 def recommend_products(
     spark: SparkSession, tables_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """Ten product families for every known reviewer."""
-    training, _ = _split(read_current_reviews(spark, tables_dir), train_until)
+    training, _ = _split(spark, tables_dir, train_until)
     return recommender.recommend(training)
 
 
@@ -71,7 +71,10 @@ def suspicious_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suspicion.suspicion_scores(read_table(spark, tables_dir, "reviews"), images)
 
 
-def _split(reviews: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """The reviews written before a moment, and those written since. Undated ones are in neither."""
-    is_earlier = F.col("timestamp") < instant(moment)
-    return reviews.where(is_earlier), reviews.where(~is_earlier)
+def _split(
+    spark: SparkSession, tables_dir: str, moment: datetime, resolve: Transform = current_reviews
+) -> tuple[DataFrame, DataFrame]:
+    """The current reviews written before a moment, and those since. Undated ones are in neither."""
+    current = resolve(read_table(spark, tables_dir, "reviews"))
+    earlier = current.where(F.col("timestamp") < instant(moment))
+    return earlier, resolve(read_recent_log(spark, tables_dir, moment))

@@ -19,7 +19,7 @@ DAMPING = 5
 # What is predicted when there is nothing to learn from: the middle of the scale.
 NEUTRAL_RATING = 3.0
 # Passes that share one query plan, and with it their shuffles of the ratings.
-_PASSES_PER_PLAN = 2
+_PASSES_PER_PLAN = 4
 
 
 class Offsets(NamedTuple):

@@ -6,6 +6,7 @@ than others do, and those descriptions are clustered. Each review then joins the
 own words are closest to.
 """
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
@@ -17,45 +18,56 @@ from starledger.operators.ranking import top_per_group
 from starledger.operators.skew import lookup_join
 from starledger.sources.scratch import materialize
 
-KEYWORDS_PER_FAMILY = 12
+# Words that describe a family, that the model knows, and that name a topic.
+KEYWORDS = 12
 VOCABULARY_SIZE = 5_000
 LEADING_WORDS = 8
 # A word describes a family only if the family uses it at least this many times the usual rate.
 MIN_LIFT = 3
+# The share of its uses that a word must have in the families it describes.
+MIN_FOCUS = 0.3
 # The topic of reviews that use no word of any topic.
 NO_TOPIC = -1
 
 
-def review_topics(reviews: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
+def review_topics(reviews: DataFrame, topics: int = 16, seed: int = 0) -> DataFrame:
     """One row per topic of current reviews: leading words, review count, share and mean rating."""
     worded = materialize(
         reviews.select("parent_asin", "rating", distinct_terms("text").alias("terms"))
     )
-    families = materialize(_family_keywords(worded))
-    vocabulary = _shared_keywords(families)
-    leading_words = F.lit(None).cast("string")
+    typical = materialize(_typical_words(worded))
+    vocabulary = _subject_words(typical)
     if vocabulary:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-        has_known_word = F.size(F.unwrap_udt(F.col("features"))["values"]) > 0
-        k_means = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic")
-        model = k_means.fit(encoder.transform(families).where(has_known_word))
-
-        encoded = encoder.transform(worded)
-        assigned = model.transform(encoded.where(has_known_word)).union(
-            encoded.where(~has_known_word).withColumn("topic", F.lit(NO_TOPIC))
-        )
-        labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
-        leading_words = F.get(F.lit(labels), F.col("topic"))
+        best = top_per_group(typical, ["parent_asin"], [F.desc("surprise"), "term"], KEYWORDS)
+        families = best.groupBy("parent_asin").agg(F.collect_list("term").alias("terms"))
+        k_means = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-3)
+        assigned = _assign_topics(worded, materialize(families), vocabulary, k_means)
     else:
-        assigned = worded.withColumn("topic", F.lit(NO_TOPIC))
-
-    return assigned.groupBy("topic", leading_words.alias("leading_words")).agg(
+        assigned = worded.withColumns({"topic": F.lit(NO_TOPIC), "leading_words": F.lit("")})
+    return assigned.groupBy("topic", "leading_words").agg(
         m.review_count(), (F.count("*") / worded.count()).alias("review_share"), m.avg_rating()
     )
 
 
-def _family_keywords(worded: DataFrame) -> DataFrame:
-    """Each family's most over-represented words, as `terms`."""
+def _assign_topics(
+    worded: DataFrame, families: DataFrame, vocabulary: list[str], k_means: KMeans
+) -> DataFrame:
+    """Cluster the families, and add the nearest cluster's `topic` and `leading_words` to reviews."""
+    # The cosine of an empty vector is undefined, so every review is given one filler word.
+    filler = ""
+    encoder = CountVectorizerModel.from_vocabulary([*vocabulary, filler], "terms", "features")
+    known_words = F.size(F.unwrap_udt(F.col("features"))["values"])
+    model = k_means.fit(encoder.transform(families).where(known_words > 0))
+    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
+
+    encoded = encoder.transform(worded.withColumn("terms", F.array_append("terms", filler)))
+    topic = F.when(known_words > 1, F.col("prediction")).otherwise(NO_TOPIC)
+    leading_words = F.coalesce(F.get(F.lit(labels), topic), F.lit(""))
+    return model.transform(encoded).withColumns({"topic": topic, "leading_words": leading_words})
+
+
+def _typical_words(worded: DataFrame) -> DataFrame:
+    """The words that a family uses far above the usual rate, with their `count` and `surprise`."""
     mentions = worded.select("parent_asin", F.explode("terms").alias("term"))
     uses = materialize(mentions.groupBy("parent_asin", "term").count())
     used = F.col("count")
@@ -66,19 +78,21 @@ def _family_keywords(worded: DataFrame) -> DataFrame:
 
     usual_rate = F.col("term_total") / uses.agg(F.sum(used)).scalar()
     lifted = compared.withColumn("lift", used / F.col("parent_asin_total") / usual_rate)
-    surprise = used * F.ln("lift")
-    typical = lifted.where(F.col("lift") >= MIN_LIFT)
-    best = top_per_group(typical, ["parent_asin"], [surprise.desc(), "term"], KEYWORDS_PER_FAMILY)
-    return best.groupBy("parent_asin").agg(F.collect_list("term").alias("terms"))
+    return lifted.where(F.col("lift") >= MIN_LIFT).withColumn("surprise", used * F.ln("lift"))
+
 
+def _subject_words(typical: DataFrame) -> list[str]:
+    """The words that are typical of several families and much used by those.
 
-def _shared_keywords(families: DataFrame) -> list[str]:
-    """The words that describe most families. One that describes only one cannot link any."""
-    counts = families.select(F.explode("terms").alias("term")).groupBy("term").count()
-    shared = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "term")
-    return [row.term for row in shared.take(VOCABULARY_SIZE)]
+    A stock phrase stands out in a small family now and then, but most of its uses are elsewhere.
+    """
+    words = typical.groupBy("term").agg(
+        F.count("*").alias("families"), (F.sum("count") / F.max("term_total")).alias("focus")
+    )
+    subjects = words.where((F.col("families") > 1) & (F.col("focus") >= MIN_FOCUS))
+    return [row.term for row in subjects.orderBy(F.desc("families"), "term").take(VOCABULARY_SIZE)]
 
 
-def _label(centre, vocabulary: list[str]) -> str:
+def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
     heaviest = sorted(zip(-centre, vocabulary))[:LEADING_WORDS]
     return ", ".join(word for weight, word in heaviest if weight)

@@ -5,6 +5,7 @@ Both sources go through the same rules. A bad record never raises and never affe
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,11 +63,15 @@ def written_at() -> Column:
 
 
 def _clean(raw: DataFrame, carried: Sequence[str], defect: Column) -> DataFrame:
+    return raw.select(*carried, *_cleaned_columns(), F.coalesce(defect, _refusal()).alias("reason"))
+
+
+@cache
+def _cleaned_columns() -> list[Column]:
     text = F.coalesce("text", F.lit(""))
     # Paragraph tags have only ever been replaced in reviews with images; stored texts rely on it.
     paragraphs = F.when(_has_images(), F.replace(text, F.lit(PARAGRAPH_TAG), F.lit("\n")))
-    return raw.select(
-        *carried,
+    return [
         *(or_empty(name) for name in [*KEY, "title"]),
         paragraphs.otherwise(text).alias("text"),
         _stars().alias("rating"),
@@ -74,10 +79,10 @@ def _clean(raw: DataFrame, carried: Sequence[str], defect: Column) -> DataFrame:
         F.coalesce("verified_purchase", F.lit(False)).alias("verified_purchase"),
         written_at().alias("timestamp"),
         F.get("images", 0).alias("image"),
-        F.coalesce(defect, _refusal()).alias("reason"),
-    )
+    ]
 
 
+@cache
 def _refusal() -> Column:
     no_votes = F.col("helpful_vote").rlike(r"\A(?:\p{IsWhite_Space}*|(?i:null))\z")
     return (

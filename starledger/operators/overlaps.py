@@ -22,8 +22,9 @@ from starledger.operators.ranking import top_per_group
 from starledger.operators.skew import lookup_join, spread
 from starledger.sources.scratch import materialize
 
-_OWNERS_PER_GRID_LINE = 500
-_MAX_GRID_LINES = 64
+# The grid of an item has as many rows and columns as it takes to keep its cells this small.
+OWNERS_PER_GRID_LINE = 500
+MAX_GRID_LINES = 64
 
 
 class Overlaps(NamedTuple):
@@ -91,7 +92,7 @@ def _pair_up(heads: DataFrame) -> DataFrame:
 
     `left` is the owner whose tail begins first, so whatever else they share is in that tail.
     """
-    lines = F.least(F.ceil(F.col("weight") / _OWNERS_PER_GRID_LINE), F.lit(_MAX_GRID_LINES))
+    lines = F.least(F.ceil(F.col("weight") / OWNERS_PER_GRID_LINE), F.lit(MAX_GRID_LINES))
 
     def side(name: str, own_axis: str, other_axis: str, *carried: str) -> DataFrame:
         placed = heads.select(

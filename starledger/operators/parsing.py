@@ -1,6 +1,6 @@
 """From dump lines to raw records: strict JSON, with every known field of its declared type."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,29 +29,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A sound line is parsed once; only one that fails is parsed again, to tell the two defects
     apart. Of the images just the first is kept, and it is null if it lacks a key.
     """
+    parse_once, as_parsed, as_record = _parsing_steps()
+    return (
+        lines.withColumn("parsed", parse_once)
+        .select(*lines.columns, *as_parsed)
+        .select(*lines.columns, *as_record)
+    )
+
+
+@cache
+def _parsing_steps() -> tuple[Column, list[Column], list[Column]]:
+    """The expressions of `parse_lines`. They take thousands of calls to the JVM to put together."""
     line, parsed = F.col("line"), F.col("parsed")
     # Later filters cannot be pushed past a generator, so none of them repeats the parse.
     parse_once = F.explode(F.array(parse_object(line, RECORD_FIELDS)))
-    records = lines.withColumn("parsed", parse_once).select(
-        *lines.columns,
-        is_intact(parsed).alias("intact"),
-        *(fields_of(parsed)[name].alias(name) for name in RECORD_FIELDS),
-    )
+    fields = fields_of(parsed)
+    as_parsed = [is_intact(parsed).alias("intact"), *(fields[n].alias(n) for n in RECORD_FIELDS)]
     defect = (
         F.when(F.col("intact"), F.when(_has_wrong_type(), "bad_type"))
         .when(is_one_object(line), "bad_type")
         .otherwise("bad_json")
     )
-    return records.select(
-        *lines.columns,
+    as_record = [
         *(F.col(name).cast("string") for name in _STRING_FIELDS),
-        "rating",
+        F.col("rating"),
         _vote_text(F.col("helpful_vote")).alias("helpful_vote"),
-        "verified_purchase",
+        F.col("verified_purchase"),
         _epoch_millis(F.col("timestamp")).alias("timestamp"),
         _first_image(F.col("images")).alias("images"),
         defect.alias("defect"),
-    )
+    ]
+    return parse_once, as_parsed, as_record
 
 
 def _has_wrong_type() -> Column:

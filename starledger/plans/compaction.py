@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from starledger.operators.skew import ROWS_PER_TASK, by_group_size
 from starledger.operators.versions import RESOLVERS
 from starledger.schemas import KEY
 from starledger.sources.store import ReviewStore
@@ -11,14 +12,19 @@ from starledger.sources.store import ReviewStore
 logger = logging.getLogger(__name__)
 
 
-def compact(store: ReviewStore, table: str) -> DataFrame:
+def compact(store: ReviewStore, table: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Rewrite `reviews` or `review_images` with one row per key, in key order.
 
     Readers see the old table until the new one is complete, and rows that are appended meanwhile
     stay. Files hold ranges of the whole key, so a hot product is spread over several of them and
     a filter on `asin` skips all others.
     """
+    resolve = RESOLVERS[table]
     with store.change() as change:
-        compacted = change.replace(table, RESOLVERS[table](change.read(table)).orderBy(*KEY))
+        # One range shuffle both sorts the table and gathers each key. Only keys with too many
+        # copies for one task are collapsed beforehand.
+        thinned = by_group_size(change.read(table), KEY, lambda rows: rows, resolve, rows_per_task)
+        in_key_order = resolve(thinned.repartitionByRange(*KEY)).sortWithinPartitions(KEY)
+        compacted = change.replace(table, in_key_order)
     logger.info("compacted %s in %s", table, store.path)
     return compacted

@@ -5,12 +5,12 @@ Each cleans the records, quarantines the invalid ones, and takes effect whole or
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.entries import FEED_SOURCE, feed_entries
+from starledger.operators.entries import FEED_SOURCE, feed_entries, without_duplicates
 from starledger.operators.keys import feed_keys, flag_keys, shared_keys, unknown_to
-from starledger.operators.versions import RESOLVERS, current_images, current_reviews
+from starledger.operators.versions import RESOLVERS
 from starledger.schemas import KEY
 from starledger.sources.scratch import materialize
 from starledger.sources.store import ReviewStore
@@ -55,18 +55,17 @@ def upsert(store: ReviewStore, feed: DataFrame, table: str) -> DataFrame:
 
 def insert_new(store: ReviewStore, feed: DataFrame) -> DataFrame:
     """Insert the latest record of each key that is not stored yet, and return those rows."""
-    offered = Observation()
     with store.change() as change:
-        entries = feed_entries(feed, change.number)
-        valid = entries["reviews"].observe(offered, F.count("*").alias("records"))
-        new = unknown_to(change.read("reviews"), materialize(current_reviews(valid)))
-        inserted = change.append("reviews", new)
-        images = current_images(entries["review_images"]).join(inserted, KEY, "left_semi")
-        change.append_all({"review_images": images, "rejected_records": entries["rejected_records"]})
+        entries = without_duplicates(feed_entries(feed, change.number))
+        offered = materialize(entries.pop("reviews"))
+        inserted = change.append("reviews", unknown_to(change.read("reviews"), offered))
+        entries["review_images"] = entries["review_images"].join(inserted, KEY, "left_semi")
+        rejected = change.append_all(entries)["rejected_records"]
         # Two such loads at once could both find a key missing. This makes the later one fail.
         change.bookmarks["insert_new"] = change.number
-    count = inserted.count()
-    logger.info("inserted %d reviews, skipped %d records", count, offered.get["records"] - count)
+    new, invalid = inserted.count(), rejected.count()
+    skipped = feed.count() - new - invalid
+    logger.info("inserted %d reviews, skipped %d, quarantined %d", new, skipped, invalid)
     return inserted
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.digests import digest
 from starledger.functions.measures import or_zero, sums
-from starledger.functions.times import DAY, utc_day
+from starledger.functions.times import DAY, MICROS, utc_day
 from starledger.operators.keys import distinct_keys, flag_keys
 from starledger.operators.quantiles import values_at_ranks
 from starledger.operators.skew import lookup_join
@@ -99,7 +99,7 @@ def daily_loads(log: DataFrame) -> DataFrame:
     volume = rows.groupBy("load_date").agg(
         F.count_distinct("ingest_ts").alias("batches"),
         F.count("*").alias("rows_inserted"),
-        F.count_if(F.col("lag") > LATE_AFTER_SECONDS * 10**6).alias("late_rows"),
+        F.count_if(F.col("lag") > LATE_AFTER_SECONDS * MICROS).alias("late_rows"),
     )
     keys = rows.groupBy(KEY).agg(
         F.min_by("load_date", F.struct(*insert_order(log))).alias("new_keys"),
@@ -112,7 +112,7 @@ def daily_loads(log: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.col("role") == role).alias(role) for role in roles))
     )
     middle = {"lower": lambda size: F.ceil(size / 2), "upper": lambda size: F.floor(size / 2) + 1}
-    lags = values_at_ranks(rows, ["load_date"], "lag", middle, bucket_width=DAY * 10**6)
+    lags = values_at_ranks(rows, ["load_date"], "lag", middle, bucket_width=DAY * MICROS)
     days = volume.join(key_counts, "load_date", "left").join(lags, "load_date", "left")
     return days.fillna(0, roles).select(
         "load_date",
@@ -120,7 +120,7 @@ def daily_loads(log: DataFrame) -> DataFrame:
         "rows_inserted",
         *roles,
         "late_rows",
-        ((F.col("lower") + F.col("upper")) / (2 * 10**6)).alias("median_lag_seconds"),
+        ((F.col("lower") + F.col("upper")) / (2 * MICROS)).alias("median_lag_seconds"),
     )
 
 

@@ -11,8 +11,9 @@ from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starledger.functions.digests import bag_fingerprint
 from starledger.operators.skew import lookup_join
@@ -21,12 +22,11 @@ from starledger.sources.scratch import materialize
 
 DUMP_SUFFIX = ".jsonl.gz"
 # Files that one load takes from a folder. It bounds the work that a stop can undo.
-FILES_PER_LOAD = 10_000
+FILES_PER_LOAD = 50_000
 # A file of up to this packed size is always parsed by the task that unpacks it.
 PACKED_BYTES_PER_TASK = 4 * 2**20
 
 _ALL_DUMPS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DUMP_SUFFIX}"}
-_TEXT_SCHEMA = "line string"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 _READ_FAILURE = re.compile(r"\[FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.")
 
@@ -102,11 +102,12 @@ class DumpFolder:
 
     def lines(self, files: DataFrame, **read_options: str) -> DataFrame:
         """The (file_path, line_no, line) of one portion of files. No other file is opened."""
-        sizes = dict(files.select("file_path", "size_bytes").collect())
-        reader = self.spark.read.schema(_TEXT_SCHEMA).options(lineSep="\n", **read_options)
-        text = reader.text([literal_path(f"{self.path}/{path}") for path in sizes])
+        sizes = dict(files.select(F.xxhash64("file_path"), "size_bytes").collect())
         fair_share = sum(sizes.values()) // self.spark.sparkContext.defaultParallelism
-        return self._numbered(text, max(fair_share, PACKED_BYTES_PER_TASK))
+        text = self._scan(self.spark.read.options(**read_options))
+        # Naming the files to the reader instead would cost one listing task for each.
+        wanted = text.where(f"file_id IN ({', '.join(map(str, sizes)) or 'NULL'})")
+        return _numbered(wanted, max(fair_share, PACKED_BYTES_PER_TASK))
 
     def with_checksums(self, files: DataFrame) -> DataFrame:
         """Listed files with the fingerprint of their lines as `checksum`; '' without any."""
@@ -118,9 +119,8 @@ class DumpFolder:
 
     def watch(self) -> DataFrame:
         """A stream of the numbered lines of every dump, present or still to come."""
-        reader = self.spark.readStream.schema(_TEXT_SCHEMA).options(lineSep="\n", **_ALL_DUMPS)
-        reader = reader.option("maxFilesPerTrigger", self.files_per_load)
-        return self._numbered(reader.text(literal_path(self.path)), PACKED_BYTES_PER_TASK)
+        text = self._scan(self.spark.readStream.option("maxFilesPerTrigger", self.files_per_load))
+        return _numbered(text, PACKED_BYTES_PER_TASK)
 
     def unreadable_file(self, error: Exception) -> str | None:
         """The dump that Spark failed to unpack, if that is what the error reports."""
@@ -129,20 +129,15 @@ class DumpFolder:
         is_own_dump = path.startswith(self._prefix) and path.endswith(DUMP_SUFFIX)
         return path.removeprefix(self._prefix) if is_own_dump else None
 
-    def _numbered(self, text: DataFrame, bytes_per_task: int) -> DataFrame:
-        """Add path and line number to a scan.
-
-        Only one task can unpack a gzip file. The lines of oversized files are spread out
-        afterwards, so that parsing, the costly part, runs in parallel. Spark tests file sizes
-        while planning, so each file is still read once.
-        """
-
-        def number(files: Column) -> DataFrame:
-            line_no = _running_count(F.xxhash64("_metadata.file_path")).alias("line_no")
-            return text.where(files).select(self._relative_path(), line_no, "line")
-
-        is_oversized = F.col("_metadata.file_size") > bytes_per_task
-        return number(~is_oversized).union(number(is_oversized).repartition("line_no"))
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """All lines with their file's metadata. A filter on that skips files while planning."""
+        reader = reader.schema("line string").options(lineSep="\n", **_ALL_DUMPS)
+        return reader.text(literal_path(self.path)).select(
+            self._relative_path(),
+            F.xxhash64(self._relative_path()).alias("file_id"),
+            "_metadata.file_size",
+            "line",
+        )
 
     def _relative_path(self) -> Column:
         encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
@@ -153,6 +148,18 @@ class DumpFolder:
 DumpSource = DumpArchive | DumpFolder
 
 
+def _numbered(text: DataFrame, bytes_per_task: int) -> DataFrame:
+    """A scan as (file_path, line_no, line).
+
+    Only one task can unpack a gzip file. The lines of oversized files are spread out afterwards,
+    so that parsing, the costly part, runs in parallel.
+    """
+    columns = ["file_path", _running_count(F.col("file_id")).alias("line_no"), "line"]
+    is_oversized = F.col("file_size") > bytes_per_task
+    spread_out = text.where(is_oversized).select(columns).repartition("line_no")
+    return text.where(~is_oversized).select(columns).union(spread_out)
+
+
 def _running_count(file_id: Column) -> Column:
     """Number the rows of each file as they leave the scan.
 

@@ -4,8 +4,12 @@
 the reviews and their images also take the folder of a review store.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starledger.functions.times import instant
 from starledger.operators.versions import current_reviews
 from starledger.schemas import INPUT_TABLES, STORE_TABLES
 from starledger.sources.filesystem import literal_path
@@ -28,6 +32,15 @@ def read_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_reviews(read_table(spark, tables_dir, "reviews"))
 
 
+def read_recent_log(spark: SparkSession, tables_dir: str, since: datetime) -> DataFrame:
+    """The log rows written `since` a moment. Among them, the same rows are current as in the log.
+
+    An older row never displaces a newer one, so this filter may go before the duplicates are
+    resolved. It then reaches the scan, and the older rows are not shuffled.
+    """
+    return read_table(spark, tables_dir, "reviews").where(F.col("timestamp") >= instant(since))
+
+
 def follow_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.measures import sums
-from starledger.functions.times import DAY, utc_hour
+from starledger.functions.times import DAY, MICROS, utc_hour
 from starledger.operators.cleaning import clean_feed
 from starledger.operators.versions import version_order
 from starledger.plans import running_totals
@@ -51,7 +51,7 @@ def monitor_feed(job: StreamJob, feed: DataFrame) -> StreamingQuery:
         "feed_seq",
         utc_hour("received_at").alias("hour_start"),
         is_valid.alias("valid"),
-        (is_valid & (delay > LATE_AFTER_SECONDS * 10**6)).alias("late"),
+        (is_valid & (delay > LATE_AFTER_SECONDS * MICROS)).alias("late"),
         (is_valid & F.col("image").isNotNull()).alias("has_image"),
     )
     counters = ", ".join(f"{name} bigint" for name in _COUNTERS)

@@ -1,58 +1,91 @@
-"""Following both logs at once, to pair each image row with the review rows loaded with it."""
+"""Following both logs at once, to pair each image row with the review rows loaded with it.
+
+A stream-stream join would put every review row into the state store, although few have an image,
+and would leave all rows of a much-replayed key to one task. Here each batch is an ordinary join,
+which Spark can split, and only the rows that may still find a partner are carried over.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starledger.functions.times import HOUR, period_number
+from starledger.functions.times import HOUR, MICROS
+from starledger.operators.skew import lookup_join
 from starledger.schemas import KEY
 from starledger.sources.database import Change
 from starledger.streaming.runner import StreamJob
 
 IMAGE_PAIRS = "image_review_pairs"
+WAITING_ROWS = "image_review_pairs_waiting"
+
+_PAIRS_SCHEMA = (
+    "image_seq bigint, review_seq bigint, asin string, user_id string, parent_asin string,"
+    " large_image_url string, rating smallint"
+)
 
 
 def pair_images_with_reviews(
-    job: StreamJob, images: DataFrame, reviews: DataFrame, within: int = HOUR, salts: int = 2
+    job: StreamJob, images: DataFrame, reviews: DataFrame, within_seconds: int = HOUR
 ) -> StreamingQuery:
-    """Append to `image_review_pairs` the rows of a key loaded at most `within` seconds apart.
-
-    Both streams must arrive in `ingest_ts` order, give or take `within`. An image without a
-    partner is written once, with nulls, as soon as none can come any more.
+    """Append to `image_review_pairs` the rows of a key loaded at most `within_seconds` apart.
 
-    So that a much-replayed key does not fill one task, its review rows are spread by time slot
-    and salt. Each of the far fewer image rows is sent to all places where a partner could be.
+    Each stream must arrive in `ingest_ts` order, but one may run ahead of the other. An image is
+    settled once the reviews have moved past its reach. Without a partner it is written with nulls.
     """
-    reach, slot_seconds = F.expr(f"INTERVAL {within} SECONDS"), 2 * within
-    image_ts, review_ts = F.col("image_ts"), F.col("review_ts")
-
-    pictures = images.select("insert_seq", "ingest_ts", *KEY, "large_image_url")
-    pictures = pictures.withColumnsRenamed({"insert_seq": "image_seq", "ingest_ts": "image_ts"})
-    first_slot = period_number(image_ts - reach, slot_seconds)
-    left = (
-        job.with_watermark(pictures, "image_ts", within)
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    ratings = reviews.select("insert_seq", "ingest_ts", *KEY, "rating")
-    ratings = ratings.withColumnsRenamed({"insert_seq": "review_seq", "ingest_ts": "review_ts"})
-    right = (
-        job.with_watermark(ratings, "review_ts", within)
-        .withColumn("slot", period_number(review_ts, slot_seconds))
-        .withColumn("salt", F.pmod(F.hash("review_seq"), F.lit(salts)))
-    )
-    same_place = [left[name] == right[name] for name in [*KEY, "slot", "salt"]]
-    close_in_time = review_ts.between(image_ts - reach, image_ts + reach)
-    joined = left.join(right, [*same_place, close_in_time], "left").select(
-        "image_seq", "review_seq", *(left[name] for name in KEY), "large_image_url", "rating"
+    reach, loaded = within_seconds * MICROS, F.unix_micros("ingest_ts")
+    is_image = F.col("image_seq").isNotNull()
+
+    def side(log: DataFrame, seq_name: str, value: str) -> DataFrame:
+        rows = log.select(F.col("insert_seq").alias(seq_name), *KEY, value, "ingest_ts")
+        return job.with_end_marker(rows, "ingest_ts")
+
+    def settle(change: Change, arrivals: DataFrame) -> None:
+        images_front, reviews_front = _advance_fronts(change, job.name, arrivals)
+        rows = change.read(WAITING_ROWS).unionByName(arrivals)
+        settled_before = reviews_front - reach
+        due = rows.where(is_image & (loaded < settled_before))
+        _append_pairs(change, due, rows.where(~is_image), reach)
+        needed_from = F.when(is_image, settled_before).otherwise(
+            min(images_front, settled_before) - reach
+        )
+        change.replace(WAITING_ROWS, rows.where(loaded >= needed_from))
+
+    both = side(images, "image_seq", "large_image_url").unionByName(
+        side(reviews, "review_seq", "rating"), allowMissingColumns=True
     )
+    job.database.create_table(IMAGE_PAIRS, _PAIRS_SCHEMA)
+    job.database.create_table(WAITING_ROWS, both.schema)
+    return job.start(both, settle)
+
 
-    def append_pairs(change: Change, rows: DataFrame) -> None:
-        # All copies of an image expire in the same batch. It is alone if every one of them was.
-        is_alone = F.col("review_seq").isNull()
-        misses = rows.where(is_alone).groupBy(rows.columns).count()
-        unpaired = misses.where(F.col("count") == 2 * salts).drop("count")
-        change.append(IMAGE_PAIRS, rows.where(~is_alone).union(unpaired))
+def _advance_fronts(change: Change, name: str, arrivals: DataFrame) -> list[int]:
+    """Bookmark and return the latest load time that each stream has shown, in microseconds."""
+    loaded, sides = F.unix_micros("ingest_ts"), ["image_seq", "review_seq"]
+    newest = arrivals.agg(*(F.max(F.when(F.col(seq).isNotNull(), loaded)) for seq in sides)).first()
+    fronts = {
+        f"{name}.{seq}": max(change.bookmarks.get(f"{name}.{seq}", 0), seen or 0)
+        for seq, seen in zip(sides, newest)
+    }
+    change.bookmarks |= fronts
+    return list(fronts.values())
 
-    job.database.create_table(IMAGE_PAIRS, joined.schema)
-    return job.start(joined, append_pairs)
+
+def _append_pairs(change: Change, images: DataFrame, reviews: DataFrame, reach: int) -> None:
+    # With slots twice as long as the reach, an image's partners lie in exactly two of them. Rows
+    # of a key that are far apart in time therefore never meet.
+    loaded = F.unix_micros("ingest_ts")
+    first_slot = F.floor((loaded - reach) / (2 * reach))
+    pictures = images.select(
+        "image_seq",
+        *KEY,
+        "large_image_url",
+        loaded.alias("image_loaded"),
+        F.explode(F.array(first_slot, first_slot + 1)).alias("slot"),
+    )
+    slot = F.floor(loaded / (2 * reach)).alias("slot")
+    ratings = reviews.select("review_seq", *KEY, "rating", "ingest_ts", slot)
+    near = lookup_join(ratings, pictures, [*KEY, "slot"])
+    matches = near.where(F.abs(loaded - F.col("image_loaded")) <= reach)
+    pairs = change.append(IMAGE_PAIRS, matches.drop("slot", "ingest_ts", "image_loaded"))
+    unpaired = images.join(pairs.select("image_seq").distinct(), "image_seq", "left_anti")
+    change.append(IMAGE_PAIRS, unpaired.drop("ingest_ts"))

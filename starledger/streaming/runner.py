@@ -72,11 +72,14 @@ class StreamJob:
 
     def with_watermark(self, stream: DataFrame, column: str, delay_seconds: int) -> DataFrame:
         """`withWatermark`, except that `declare_end` moves the watermark past every row."""
+        timed = self.with_end_marker(stream, column).withWatermark(column, f"{delay_seconds} seconds")
+        return timed.where(F.col(column) < instant(_END_OF_TIME))
+
+    def with_end_marker(self, stream: DataFrame, column: str) -> DataFrame:
+        """The stream, joined after `declare_end` by one row whose time `column` is far ahead."""
         signal = self.database.spark.readStream.text(f"{literal_path(self._folder)}/{{end}}")
         fillers = [F.lit(0).cast(field.dataType).alias(field.name) for field in stream.schema]
-        marker = signal.select(fillers).withColumn(column, instant(_END_OF_TIME))
-        timed = stream.union(marker).withWatermark(column, f"{delay_seconds} seconds")
-        return timed.where(F.col(column) < instant(_END_OF_TIME))
+        return stream.union(signal.select(fillers).withColumn(column, instant(_END_OF_TIME)))
 
     def declare_end(self) -> None:
         """State that the next batch is the last, so that all open windows close after it."""

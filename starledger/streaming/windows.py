@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starledger.functions.times import DAY, period_number
+from starledger.functions.times import DAY, MICROS, period_number
 from starledger.operators.cleaning import or_empty, written_at
 from starledger.operators.skew import lookup_join
 from starledger.sources.database import Change
@@ -91,7 +91,7 @@ def _with_counts(sessions: DataFrame, feed: DataFrame, gap_seconds: int) -> Data
 
 def _fresh(feed: DataFrame) -> DataFrame:
     delay = F.unix_micros("received_at") - F.unix_micros(written_at())
-    return feed.where(delay.between(0, FRESH_SECONDS * 10**6)).select(
+    return feed.where(delay.between(0, FRESH_SECONDS * MICROS)).select(
         "feed_seq",
         or_empty("asin"),
         or_empty("user_id"),

@@ -1,13 +1,15 @@
-"""Comparing a DataFrame with other rows, or with what a DuckDB query returns."""
+"""Looking at a DataFrame's rows and plan, and comparing it with what a DuckDB query returns."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starledger.schemas import INPUT_TABLES
 
@@ -38,6 +40,26 @@ def assert_matches_sql(frame: DataFrame, query: str, tables_dir: str) -> None:
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan; after an action, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
