@@ -111,6 +111,14 @@ def trending_products(
     return product_trends.trending_products(reviews, periods)
 
 
+def product_rating_shifts(
+    spark: SparkSession, tables_dir: str, periods: product_trends.Periods = HALVES_OF_2024
+) -> DataFrame:
+    """The products whose rating clearly rose or fell from one half-year to the next."""
+    reviews = current_reviews(read_recent_log(spark, tables_dir, periods.start))
+    return product_trends.rating_shifts(reviews, periods)
+
+
 def review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The days on which a product got ten times its usual number of reviews."""
     return product_trends.review_bursts(read_current_reviews(spark, tables_dir))

@@ -76,6 +76,37 @@ def trending_products(
     return ranked.select("rank", *products.columns)
 
 
+def rating_shifts(
+    reviews: DataFrame, periods: Periods, min_each: int = 5, min_t: float = 2.0
+) -> DataFrame:
+    """The products whose mean stars moved between two periods by more than chance explains.
+
+    `t_score` is the change in standard errors (Welch). Each period's variance is raised by that
+    of rounding to whole stars, 1/12, so that unanimous reviews do not give an infinite score.
+    """
+    written = F.col("timestamp")
+    start, turn, end = map(instant, periods)
+    stars = {
+        "prior": F.when(written < turn, F.col("rating")),
+        "recent": F.when(written >= turn, F.col("rating")),
+    }
+    prior_error, recent_error = (
+        F.try_divide(F.var_samp(values) + 1 / 12, F.count(values)) for values in stars.values()
+    )
+    shift = F.avg(stars["recent"]) - F.avg(stars["prior"])
+    products = (
+        reviews.where(m.has_star_rating() & (written >= start) & (written < end))
+        .groupBy("asin")
+        .agg(
+            *(F.count(values).alias(f"{period}_count") for period, values in stars.items()),
+            *(F.avg(values).alias(f"{period}_avg_rating") for period, values in stars.items()),
+            (shift / F.sqrt(prior_error + recent_error)).alias("t_score"),
+        )
+    )
+    well_reviewed = F.least("prior_count", "recent_count") >= min_each
+    return products.where(well_reviewed & (F.round(F.abs("t_score"), 9) >= min_t))
+
+
 def review_bursts(
     reviews: DataFrame, min_reviews: int = 5, factor: int = 10, baseline_days: int = 28
 ) -> DataFrame:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from starledger.operators.entries import FEED_SOURCE, feed_entries, without_duplicates
 from starledger.operators.keys import feed_keys, flag_keys, shared_keys, unknown_to
+from starledger.operators.skew import lookup_join
 from starledger.operators.versions import RESOLVERS
 from starledger.schemas import KEY
+from starledger.sources.database import Change
 from starledger.sources.scratch import materialize
 from starledger.sources.store import ReviewStore
 
@@ -43,7 +45,7 @@ def upsert(store: ReviewStore, feed: DataFrame, table: str) -> DataFrame:
         merged_before = stored.where(F.col("source") == FEED_SOURCE).select("insert_seq").distinct()
         incoming = resolve(entries[table]).join(merged_before, "insert_seq", "left_anti")
         merged = change.replace(table, resolve(stored.unionByName(incoming)))
-        change.append("rejected_records", entries["rejected_records"])
+        _quarantine_once(change, entries["rejected_records"])
 
     has_won = F.col("load_no").eqNullSafe(change.number)
     winners = merged.where(has_won)
@@ -57,15 +59,14 @@ def insert_new(store: ReviewStore, feed: DataFrame) -> DataFrame:
     """Insert the latest record of each key that is not stored yet, and return those rows."""
     with store.change() as change:
         entries = without_duplicates(feed_entries(feed, change.number))
-        offered = materialize(entries.pop("reviews"))
-        inserted = change.append("reviews", unknown_to(change.read("reviews"), offered))
-        entries["review_images"] = entries["review_images"].join(inserted, KEY, "left_semi")
-        rejected = change.append_all(entries)["rejected_records"]
+        new = unknown_to(change.read("reviews"), materialize(entries["reviews"]))
+        inserted = change.append("reviews", new)
+        change.append("review_images", entries["review_images"].join(inserted, KEY, "left_semi"))
+        _quarantine_once(change, entries["rejected_records"])
         # Two such loads at once could both find a key missing. This makes the later one fail.
         change.bookmarks["insert_new"] = change.number
-    new, invalid = inserted.count(), rejected.count()
-    skipped = feed.count() - new - invalid
-    logger.info("inserted %d reviews, skipped %d, quarantined %d", new, skipped, invalid)
+    count = inserted.count()
+    logger.info("inserted %d reviews, skipped %d records", count, feed.count() - count)
     return inserted
 
 
@@ -75,3 +76,8 @@ def existing_keys(feed: DataFrame, reviews: DataFrame, images: DataFrame) -> Dat
     in_reviews = shared_keys(reviews, batch).withColumn("in_reviews", F.lit(True))
     in_images = shared_keys(images, batch).withColumn("in_review_images", F.lit(True))
     return in_reviews.join(in_images, KEY, "full").fillna(False)
+
+
+def _quarantine_once(change: Change, rejected: DataFrame) -> None:
+    known = change.read("rejected_records").select("feed_seq").distinct()
+    change.append("rejected_records", lookup_join(rejected, known, ["feed_seq"], "left_anti"))

@@ -48,6 +48,12 @@ def detect_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("file_path", "status", "due", "last_ingested_at")
 
 
+def manifest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which loaded files could be loaded again, and which have changed or left the folder."""
+    listing = read_table(spark, tables_dir, "dump_files")
+    return manifest.audit(listing, read_table(spark, tables_dir, "ingested_files"))
+
+
 def ingest_new_files(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:

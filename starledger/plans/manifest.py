@@ -14,6 +14,37 @@ def not_yet_loaded(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     return listing.join(manifest, ["file_path", "size_bytes", "arrived_at"], "left_anti")
 
 
+def audit(listing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per file name in the manifest: its loads and versions, and what has become of it.
+
+    `state` is 'gone' if the folder no longer has the name, 'present' if it has a version that was
+    loaded, 'unverifiable' if no load recorded a checksum, and otherwise 'changed'.
+    """
+    listed = listing.groupBy(_IDENTITY).agg(F.lit(True).alias("listed"))
+    versions = manifest.groupBy(_IDENTITY).agg(
+        F.count("*").alias("loads"), F.max("ingested_at").alias("last_ingested_at")
+    )
+    is_listed, is_loaded = F.col("listed").isNotNull(), F.col("loads").isNotNull()
+    checksums = F.count_if(is_loaded & F.col("checksum").isNotNull())
+    state = (
+        F.when(~F.bool_or(is_listed), "gone")
+        .when(F.bool_or(is_listed & is_loaded), "present")
+        .when(checksums == 0, "unverifiable")
+        .otherwise("changed")
+    )
+    names = (
+        versions.join(listed, _IDENTITY, "full")
+        .groupBy("file_name")
+        .agg(
+            F.sum("loads").alias("loads"),
+            checksums.alias("checksums"),
+            F.max("last_ingested_at").alias("last_ingested_at"),
+            state.alias("state"),
+        )
+    )
+    return names.where(is_loaded)
+
+
 def with_status(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     """Add `status`, `due` and `last_ingested_at`, judging files by their name and checksum.
 

@@ -44,7 +44,7 @@ class Database:
     """The tables below `path`; without a path, a new database in scratch space."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        path = path or scratch_path(spark, "tables")
+        path = str(path or scratch_path(spark, "tables"))
         self.spark = spark
         self.files = FileSystem(spark, path)
         self.path = self.files.qualified(path)

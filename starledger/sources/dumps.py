@@ -4,7 +4,7 @@ They come either as a folder tree or, already unpacked, as a pair of archive tab
 listing and the numbered lines of chosen files, so every load works on either.
 """
 
-import itertools
+import math
 import re
 from collections.abc import Iterator
 from urllib.parse import unquote
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starledger.functions.digests import bag_fingerprint
+from starledger.operators.ranking import rank_all
 from starledger.operators.skew import lookup_join
 from starledger.sources.filesystem import FileSystem, literal_path
 from starledger.sources.scratch import materialize
@@ -47,10 +48,9 @@ class DumpArchive:
         """One row per dump."""
         return self._files.where(is_dump())
 
-    def portions(self, files: DataFrame) -> Iterator[DataFrame]:
+    def portions(self, files: DataFrame) -> list[DataFrame]:
         """All files at once, since every portion would scan the table of lines again."""
-        if not files.isEmpty():
-            yield files
+        return [] if files.isEmpty() else [files]
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The (file_path, line_no, line) of the given files."""
@@ -94,11 +94,14 @@ class DumpFolder:
             F.col("modificationTime").alias("arrived_at"),
         )
 
-    def portions(self, files: DataFrame) -> Iterator[DataFrame]:
+    def portions(self, files: DataFrame) -> list[DataFrame]:
         """Listed files in path order, `files_per_load` at a time."""
-        paths = (row.file_path for row in files.orderBy("file_path").toLocalIterator())
-        bounds = [(some[0], some[-1]) for some in itertools.batched(paths, self.files_per_load)]
-        return (files.where(F.col("file_path").between(first, last)) for first, last in bounds)
+        count = math.ceil(files.count() / self.files_per_load)
+        if count <= 1:
+            return [files] * count
+        ranked = materialize(rank_all(files, ["file_path"]))
+        portion = F.ceil(F.col("rank") / self.files_per_load)
+        return [ranked.where(portion == number).drop("rank") for number in range(1, count + 1)]
 
     def lines(self, files: DataFrame, **read_options: str) -> DataFrame:
         """The (file_path, line_no, line) of one portion of files. No other file is opened."""

@@ -4,15 +4,18 @@
 the reviews and their images also take the folder of a review store.
 """
 
+import posixpath
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starledger.functions.times import instant
 from starledger.operators.versions import current_reviews
 from starledger.schemas import INPUT_TABLES, STORE_TABLES
-from starledger.sources.filesystem import literal_path
+from starledger.sources.database import MissingTableError
+from starledger.sources.filesystem import FileSystem, literal_path
 from starledger.sources.store import ReviewStore
 
 
@@ -21,7 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     store = ReviewStore(spark, tables_dir)
     if store.latest().number:
         return store.read(name)
-    return spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(_path(tables_dir, name)))
+    return _read_parquet(spark, tables_dir, name, INPUT_TABLES[name])
 
 
 def read_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +55,8 @@ def follow_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only when a pattern names it.
-    return reader.parquet(_path(literal_path(tables_dir), f"{{{name}}}"))
+    folder, file = posixpath.split(_locate(spark, tables_dir, name))
+    return reader.parquet(f"{literal_path(folder)}/{{{file}}}")
 
 
 def store_over(
@@ -63,7 +67,7 @@ def store_over(
     with store.change() as change:
         for table in tables:
             if not change.base.folders[table]:
-                change.attach(table, _path(tables_dir, table))
+                change.attach(table, _locate(spark, tables_dir, table))
     return store
 
 
@@ -71,17 +75,23 @@ def store_copied_from(
     spark: SparkSession, tables_dir: str, *tables: str, path: str | None = None
 ) -> ReviewStore:
     """The store at `path`. If new, it starts from its own copy of input tables."""
-
-    def with_store_columns(table: str) -> DataFrame:
-        location = literal_path(_path(tables_dir, table))
-        return spark.read.schema(STORE_TABLES[table]).parquet(location)
-
     store = ReviewStore(spark, path).create()
     with store.change() as change:
-        empty = [table for table in tables if not change.base.folders[table]]
-        change.append_all({table: with_store_columns(table) for table in empty})
+        copies = {
+            table: _read_parquet(spark, tables_dir, table, STORE_TABLES[table])
+            for table in tables
+            if not change.base.folders[table]
+        }
+        change.append_all(copies)
     return store
 
 
-def _path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir}/{name}.parquet"
+def _read_parquet(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(literal_path(_locate(spark, tables_dir, name)))
+
+
+def _locate(spark: SparkSession, tables_dir: str, name: str) -> str:
+    path = f"{tables_dir}/{name}.parquet"
+    if not FileSystem(spark, path).exists(path):
+        raise MissingTableError(f"there is no table {name!r}: {path} does not exist")
+    return path

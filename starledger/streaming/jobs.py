@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.operators.entries import FEED_SOURCE
 from starledger.plans.running_totals import MONTHLY_TRENDS, PRODUCT_TOTALS
 from starledger.schemas import KEY
 from starledger.sources.database import Database
@@ -25,7 +26,7 @@ def stream_upsert_reviews(
     store = store_copied_from(spark, tables_dir, "reviews", path=store_dir)
     feed = follow_table(spark, tables_dir, "review_feed")
     loads.upsert_feed(StreamJob(store, "upsert_feed"), feed).awaitTermination()
-    feed_seq = F.when(F.col("source").isNotNull(), F.col("insert_seq")).alias("feed_seq")
+    feed_seq = F.when(F.col("source") == FEED_SOURCE, F.col("insert_seq")).alias("feed_seq")
     return store.current("reviews").select(*KEY, "rating", "helpful_vote", "timestamp", feed_seq)
 
 

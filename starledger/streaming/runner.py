@@ -1,6 +1,7 @@
 """Running a streaming query so that each of its batches changes a database exactly once."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -28,6 +29,7 @@ STREAM_SETTINGS = {
 }
 
 _END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
+_starting = threading.Lock()
 
 
 class StreamJob:
@@ -63,7 +65,7 @@ class StreamJob:
             logger.info("%s: batch %d is done", self.name, batch_no)
 
         writer = stream.writeStream.foreachBatch(apply).trigger(**self._trigger)
-        with _default_settings(spark):
+        with _starting, _default_settings(spark):
             return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
 
     def load_no(self, change: Change) -> int:
