@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM dated_reviews
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM dated_reviews
 ), echoes AS (
     SELECT day + age::INT AS day, age, rating, user_id FROM dated_reviews, range(28) AS ages(age)
 )

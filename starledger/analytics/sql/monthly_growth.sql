@@ -9,7 +9,8 @@ WITH marked AS (
     GROUP BY month
 )
 SELECT m.month, m.n AS review_count, (sum(m.n) OVER (ORDER BY m.month))::BIGINT AS cumulative_count,
-       m.n / last_month.n AS month_ratio, m.n / last_year.n AS year_ratio, m.new_users, m.new_products
+       m.n / last_month.n AS month_ratio, m.n / last_year.n AS year_ratio,
+       m.new_users, m.new_products
 FROM months m
 LEFT JOIN months last_month ON last_month.month = m.month - INTERVAL 1 MONTH
 LEFT JOIN months last_year ON last_year.month = m.month - INTERVAL 1 YEAR

@@ -8,7 +8,8 @@ WITH counts AS (
 )
 SELECT parent_asin,
        (row_number() OVER (
-           PARTITION BY parent_asin ORDER BY round(review_count * ln(rarity), 9) DESC, term))::INT AS rank,
+           PARTITION BY parent_asin
+           ORDER BY round(review_count * ln(rarity), 9) DESC, term))::INT AS rank,
        term, review_count, review_count * ln(rarity) AS score
 FROM counts
 WHERE review_count >= 2 AND rarity > 1

@@ -4,6 +4,7 @@ SELECT asin, day, count(*) AS review_count,
 FROM dated_reviews
 GROUP BY asin, day
 WINDOW four_weeks AS (
-    PARTITION BY asin ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+    PARTITION BY asin ORDER BY day
+    RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
 )
 QUALIFY review_count >= 5 AND 28 * review_count >= 10 * prior_count

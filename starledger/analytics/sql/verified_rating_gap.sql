@@ -1,6 +1,7 @@
 WITH products AS (
     SELECT asin,
-           count(*) FILTER (verified_purchase) AS v, sum(rating) FILTER (verified_purchase) AS v_sum,
+           count(*) FILTER (verified_purchase) AS v,
+           sum(rating) FILTER (verified_purchase) AS v_sum,
            count(*) - v AS u, sum(rating) - v_sum AS u_sum
     FROM current_reviews
     GROUP BY asin

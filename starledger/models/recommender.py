@@ -59,7 +59,8 @@ def _catalogue(visits: DataFrame) -> DataFrame:
 
 
 def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each family's best (neighbour, affinity, popularity). An overlong history is dealt into parts."""
+    """Each family's best (neighbour, affinity, popularity)."""
+    # A history too long to sort in one task is dealt into parts, each linked on its own.
     part = F.pmod(F.xxhash64("parent_asin"), "parts")
     in_order = Window.partitionBy("user_id", part).orderBy("timestamp", "parent_asin")
     following = [F.lead("parent_asin", step).over(in_order) for step in range(1, REACH + 1)]

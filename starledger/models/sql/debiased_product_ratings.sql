@@ -8,7 +8,8 @@ WITH RECURSIVE starred AS (
     SELECT pass + 1, asin, user_id, rating, mean, new_offset,
            sum(rating - mean - new_offset) OVER author / (count(*) OVER author + 5)
     FROM (
-        SELECT *, sum(rating - mean - user_offset) OVER product / (count(*) OVER product + 5) AS new_offset
+        SELECT *, sum(rating - mean - user_offset) OVER product / (count(*) OVER product + 5)
+                  AS new_offset
         FROM fitted
         WHERE pass < 10
         WINDOW product AS (PARTITION BY asin)

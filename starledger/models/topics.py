@@ -52,7 +52,7 @@ def review_topics(reviews: DataFrame, topics: int = 16, seed: int = 0) -> DataFr
 def _assign_topics(
     worded: DataFrame, families: DataFrame, vocabulary: list[str], k_means: KMeans
 ) -> DataFrame:
-    """Cluster the families, and add the nearest cluster's `topic` and `leading_words` to reviews."""
+    """Cluster the families, and give each review the nearest `topic` and its `leading_words`."""
     # The cosine of an empty vector is undefined, so every review is given one filler word.
     filler = ""
     encoder = CountVectorizerModel.from_vocabulary([*vocabulary, filler], "terms", "features")

@@ -2,7 +2,8 @@
 WITH fields AS (
     SELECT *,
            coalesce(len(images) > 0, false) AS has_image,
-           try_cast(if(regexp_full_match(helpful_vote, '-?[0-9]+'), helpful_vote, NULL) AS BIGINT) AS votes,
+           try_cast(if(regexp_full_match(helpful_vote, '-?[0-9]+'), helpful_vote, NULL) AS BIGINT)
+               AS votes,
            make_timestamp(if(timestamp >= 0 AND timestamp < epoch_ms(TIMESTAMP '2106-01-01'),
                              timestamp // 1000 * 1000000, NULL)) AS written_at
     FROM review_feed

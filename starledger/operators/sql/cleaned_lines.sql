@@ -2,7 +2,8 @@
 WITH fields AS (
     SELECT *,
            ['asin', 'user_id', 'parent_asin', 'title', 'text'] AS string_keys,
-           ['small_image_url', 'medium_image_url', 'large_image_url', 'attachment_type'] AS image_keys,
+           ['small_image_url', 'medium_image_url', 'large_image_url', 'attachment_type']
+               AS image_keys,
            try_cast(record ->> 'rating' AS DOUBLE) AS stars,
            try_cast(record ->> 'timestamp' AS HUGEINT) AS millis,
            record ->> 'helpful_vote' AS votes,
@@ -36,7 +37,8 @@ SELECT file_path, line_no, line, has_image,
              OR json_type(record, 'images') NOT IN ('ARRAY', 'NULL')
              OR list_bool_or([
                     json_type(image) NOT IN ('OBJECT', 'NULL')
-                    OR list_bool_or([json_type(image, k) NOT IN ('VARCHAR', 'NULL') FOR k IN image_keys])
+                    OR list_bool_or([json_type(image, k) NOT IN ('VARCHAR', 'NULL')
+                                     FOR k IN image_keys])
                     FOR image IN images])
                THEN 'bad_type'
            WHEN stars IS NULL OR stars NOT BETWEEN 0 AND 255 THEN 'bad_rating'

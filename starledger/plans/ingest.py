@@ -44,7 +44,11 @@ def ingest(source: DumpSource, store: ReviewStore, skip_copies: bool = False) ->
     """
     started, version_before = time.monotonic(), store.latest().number
     logger.info("ingest into %s started", store.path)
-    for portion in source.portions(_due_files(source, store, skip_copies)):
+    listing = source.listing()
+    portions = source.portions(_due_files(source, listing, store, skip_copies))
+    if not portions and listing.isEmpty():
+        logger.warning("there are no %s files to load", DUMP_SUFFIX)
+    for portion in portions:
         _load_readable_files(source, store, portion)
 
     loaded = store.read("ingested_files").where(F.col("load_no") > version_before)
@@ -86,10 +90,10 @@ def log_stats(stats: DataFrame, started: float) -> None:
     logger.info("finished in %.1f s", time.monotonic() - started)
 
 
-def _due_files(source: DumpSource, store: ReviewStore, skip_copies: bool) -> DataFrame:
-    listing, loaded = source.listing(), store.read("ingested_files")
-    if listing.isEmpty():
-        logger.warning("there are no %s files to load", DUMP_SUFFIX)
+def _due_files(
+    source: DumpSource, listing: DataFrame, store: ReviewStore, skip_copies: bool
+) -> DataFrame:
+    loaded = store.read("ingested_files")
     due = materialize(manifest.not_yet_loaded(listing, loaded))
     if not skip_copies:
         return due
@@ -98,18 +102,17 @@ def _due_files(source: DumpSource, store: ReviewStore, skip_copies: bool) -> Dat
 
 
 def _load_readable_files(source: DumpSource, store: ReviewStore, files: DataFrame) -> None:
-    while True:
+    while not files.isEmpty():
         try:
-            return _load_files(source, store, files)
+            _load_files(source, store, files)
+            break
         except Exception as error:
             unreadable = source.unreadable_file(error)
             if unreadable is None:
                 logger.error("a load into %s failed and stored nothing", store.path)
                 raise
-        logger.error("%s cannot be unpacked and is left out", unreadable)
-        files = files.where(F.col("file_path") != unreadable)
-        if files.isEmpty():
-            return None
+            logger.error("%s cannot be unpacked and is left out", unreadable)
+            files = files.where(F.col("file_path") != unreadable)
 
 
 def _load_files(source: DumpSource, store: ReviewStore, files: DataFrame) -> None:

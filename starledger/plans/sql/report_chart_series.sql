@@ -1,5 +1,6 @@
 WITH products AS (
-    SELECT asin, count(*) AS n, avg(rating) AS mean, row_number() OVER (ORDER BY n DESC, asin) AS place
+    SELECT asin, count(*) AS n, avg(rating) AS mean,
+           row_number() OVER (ORDER BY n DESC, asin) AS place
     FROM current_reviews GROUP BY asin HAVING n >= 5
 ), months AS (
     SELECT month::VARCHAR AS label, count(*) AS n, avg(rating) AS mean

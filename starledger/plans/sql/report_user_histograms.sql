@@ -1,5 +1,6 @@
 WITH users AS (
-    SELECT user_id, count(*)::HUGEINT AS n, sum(rating) AS stars, count_if(verified_purchase) AS bought
+    SELECT user_id, count(*)::HUGEINT AS n,
+           sum(rating) AS stars, count_if(verified_purchase) AS bought
     FROM current_reviews GROUP BY user_id HAVING n >= 3 ORDER BY n DESC, user_id LIMIT 1000
 ), fractions AS (
     SELECT 'total_reviews' AS measure, 30 AS bins, n AS p, 1 AS q FROM users

@@ -180,7 +180,8 @@ class Change:
 
 def is_freshly_replaced(version: Version, table: str) -> bool:
     """Whether nothing has been appended to a table since it was last replaced."""
-    return all(folder.endswith("-whole") for folder in version.folders[table])
+    folders = version.folders[table]
+    return len(folders) == 1 and folders[0].endswith("-whole")
 
 
 def _read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:

@@ -18,13 +18,16 @@ from starledger.sources.tables import follow_table, read_table, store_copied_fro
 from starledger.streaming import live_tables, loads, pairing, windows
 from starledger.streaming.runner import StreamJob
 
+# Where the order of arrival does not matter, a backlog is worked off in batches of this size.
+FILES_PER_BATCH = 20_000
+
 
 def stream_upsert_reviews(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep the reviews up to date from the feed, whatever its redeliveries and disorder."""
     store = store_copied_from(spark, tables_dir, "reviews", path=store_dir)
-    feed = follow_table(spark, tables_dir, "review_feed")
+    feed = follow_table(spark, tables_dir, "review_feed", FILES_PER_BATCH)
     loads.upsert_feed(StreamJob(store, "upsert_feed"), feed).awaitTermination()
     feed_seq = F.when(F.col("source") == FEED_SOURCE, F.col("insert_seq")).alias("feed_seq")
     return store.current("reviews").select(*KEY, "rating", "helpful_vote", "timestamp", feed_seq)
@@ -45,7 +48,7 @@ def stream_monthly_trends(
 ) -> DataFrame:
     """Keep the monthly trends live while the review log grows, with late reviews and edits."""
     job = StreamJob(Database(spark, output_dir), MONTHLY_TRENDS)
-    log = follow_table(spark, tables_dir, "reviews")
+    log = follow_table(spark, tables_dir, "reviews", FILES_PER_BATCH)
     live_tables.keep_monthly_trends(job, log).awaitTermination()
     months = job.database.read(MONTHLY_TRENDS).where(F.col("review_count") > 0)
     return months.select(
@@ -63,7 +66,7 @@ def stream_product_stats(
 ) -> DataFrame:
     """Keep every product's count, mean rating and votes live, correcting them after edits."""
     job = StreamJob(Database(spark, output_dir), PRODUCT_TOTALS)
-    log = follow_table(spark, tables_dir, "reviews")
+    log = follow_table(spark, tables_dir, "reviews", FILES_PER_BATCH)
     live_tables.keep_product_totals(job, log).awaitTermination()
     return job.database.read(PRODUCT_TOTALS).drop("rating_sum")
 
@@ -73,7 +76,8 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Count the feed's deliveries, redeliveries, invalid and late records and images per hour."""
     job = StreamJob(Database(spark, output_dir), live_tables.FEED_HEALTH)
-    live_tables.monitor_feed(job, follow_table(spark, tables_dir, "review_feed")).awaitTermination()
+    feed = follow_table(spark, tables_dir, "review_feed", FILES_PER_BATCH)
+    live_tables.monitor_feed(job, feed).awaitTermination()
     return job.database.read(live_tables.FEED_HEALTH)
 
 

@@ -74,7 +74,8 @@ class StreamJob:
 
     def with_watermark(self, stream: DataFrame, column: str, delay_seconds: int) -> DataFrame:
         """`withWatermark`, except that `declare_end` moves the watermark past every row."""
-        timed = self.with_end_marker(stream, column).withWatermark(column, f"{delay_seconds} seconds")
+        marked = self.with_end_marker(stream, column)
+        timed = marked.withWatermark(column, f"{delay_seconds} seconds")
         return timed.where(F.col(column) < instant(_END_OF_TIME))
 
     def with_end_marker(self, stream: DataFrame, column: str) -> DataFrame:

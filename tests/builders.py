@@ -49,7 +49,8 @@ def review(**values) -> dict:
 
 def image(**values) -> dict:
     """A row of the image log, inserted after all that were built before."""
-    return _IDS | picture() | {"insert_seq": next(_sequence), "ingest_ts": at("2024-03-01")} | values
+    defaults = {"insert_seq": next(_sequence), "ingest_ts": at("2024-03-01")}
+    return _IDS | picture() | defaults | values
 
 
 def raw(**values) -> dict:

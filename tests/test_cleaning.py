@@ -112,4 +112,8 @@ def test_strictness_agrees_with_pythons_parser_on_mangled_lines(spark):
 def test_field_profile_takes_the_last_value_of_a_repeated_name(spark):
     texts = ['{"x": 1, "x": "1", "a\\"b": "[", "X": {"n": 1, "n": 2}}', '{"x": "true"}', "{x}"]
     profile = field_profile(as_dump(spark, texts)).where("json_type != 'absent'")
-    assert rows_of(profile) == [("X", "object", 1, 1), ('a"b', "string", 1, 1), ("x", "string", 2, 1)]
+    assert rows_of(profile) == [
+        ("X", "object", 1, 1),
+        ('a"b', "string", 1, 1),
+        ("x", "string", 2, 1),
+    ]

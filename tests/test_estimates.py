@@ -38,8 +38,8 @@ def test_overview_holds_once_the_sketches_are_full(spark):
 
 
 def test_rollup_counts_a_user_once_per_period(spark, tables):
-    periods = defaultdict(list)
-    for written, *ids in rows_of(read_current_reviews(spark, tables), "timestamp", "asin", "user_id"):
+    periods, reviews = defaultdict(list), read_current_reviews(spark, tables)
+    for written, *ids in rows_of(reviews, "timestamp", "asin", "user_id"):
         for period in [f"{written:%Y-%m}", f"{written:%Y}", "all"] if written else []:
             periods[period].append(ids)
     found = rows_of(jobs.approx_trend_rollup(spark, tables))

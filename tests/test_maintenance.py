@@ -39,8 +39,9 @@ def test_compacted_log_is_read_without_a_shuffle_until_it_grows(spark, awkward_t
 
 def test_trends_follow_edits_and_ignore_replays(spark, monkeypatch):
     def apply(*rows):
+        load = frame(spark, "reviews", list(rows))
         with database.change() as change:
-            trends = running_totals.update_monthly_trends(change, frame(spark, "reviews", list(rows)))
+            trends = running_totals.update_monthly_trends(change, load)
         return rows_of(trends, "month", "review_count", "avg_rating", "unique_users")
 
     monkeypatch.setattr(running_totals, "MAX_STATE_FOLDERS", 2)

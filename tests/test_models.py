@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from starledger.models import classifiers, jobs, offsets, recommender, segments, suspicion, topics
@@ -81,7 +80,10 @@ def test_recommendations_beat_the_most_popular_families(spark, sample_tables):
 
     audience = Counter(family for seen in before.values() for family in seen)
     popular = sorted(audience, key=lambda family: (-audience[family], family))
-    baseline = {user: set([f for f in popular if f not in seen][:10]) for user, seen in before.items()}
+    baseline = {
+        user: set([family for family in popular if family not in seen][:10])
+        for user, seen in before.items()
+    }
 
     def hits(lists):
         return sum(bool(families & after[user]) for user, families in lists.items())
@@ -132,7 +134,8 @@ def test_topics_are_subjects_and_not_stock_phrases(spark):
     rows += [review(text=text, rating=3) for text in ["", "would buy"] * 25]
     found = topics.review_topics(frame(spark, "reviews", rows), topics=5).collect()
     described = {
-        (frozenset(row.leading_words.split(", ")), row.review_share, row.avg_rating) for row in found
+        (frozenset(row.leading_words.split(", ")), row.review_share, row.avg_rating)
+        for row in found
     }
     expected = {(frozenset(words.split()), 0.16, stars) for stars, words in enumerate(subjects, 1)}
     assert described == expected | {(frozenset([""]), 0.2, 3)}

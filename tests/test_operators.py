@@ -31,7 +31,9 @@ def test_rank_all_numbers_rows_across_partitions(spark):
 def test_values_at_ranks_are_those_of_the_sorted_groups(spark):
     draw = random.Random(0)
     choices = [None, -(2**63), 2**63 - 1, *range(-40, 40), *range(0, 10**9, 10**8)]
-    rows = [(int(draw.expovariate(0.5)), draw.choice(choices), draw.randint(1, 3)) for _ in range(600)]
+    rows = [
+        (int(draw.expovariate(0.5)), draw.choice(choices), draw.randint(1, 3)) for _ in range(600)
+    ]
     groups = defaultdict(list)
     for group, value, weight in rows:
         if value is not None:
@@ -60,7 +62,8 @@ def test_overlaps_are_those_of_comparing_every_two_sets(spark, monkeypatch, min_
     monkeypatch.setattr(overlaps, "OWNERS_PER_GRID_LINE", 7)
     draw = random.Random(min_shared)
     sets = {
-        owner: {int(draw.expovariate(0.2)) for _ in range(draw.randint(1, 9))} for owner in range(90)
+        owner: {int(draw.expovariate(0.2)) for _ in range(draw.randint(1, 9))}
+        for owner in range(90)
     }
     sets |= {100 + twin: sets[twin % 3] | {1000 + twin} for twin in range(12)}
     expected = {
@@ -88,14 +91,24 @@ def test_overlaps_are_those_of_comparing_every_two_sets(spark, monkeypatch, min_
 def test_overlaps_stay_linear_for_universal_items_and_identical_sets(spark):
     # Pairing all owners of an item would take 5 * 10^9 steps here.
     owner = F.col("id")
-    own_items = F.when(owner < 50_000, F.lit(-3)).otherwise(F.floor(owner / 2))
-    members = spark.range(100_000).select(owner, F.explode(F.array(F.lit(-1), F.lit(-2), own_items)))
+    third_item = F.when(owner < 50_000, F.lit(-3)).otherwise(F.floor(owner / 2))
+    items = F.array(F.lit(-1), F.lit(-2), third_item)
+    members = spark.range(100_000).select(owner, F.explode(items))
     _, pairs = overlaps.find_overlaps(members.toDF("owner", "item"), 3)
     assert pairs.count() == 1 + 25_000
 
 
 def test_fingerprints_ignore_order_but_not_repeats(spark):
-    contents = {"a": "xy", "b": "yx", "c": "xyy", "d": "xxy", "e": ["xy"], "f": [""], "g": [], "h": []}
+    contents = {
+        "original": ["x", "y"],
+        "reordered": ["y", "x"],
+        "x twice": ["x", "x", "y"],
+        "y twice": ["x", "y", "y"],
+        "joined": ["xy"],
+        "blank": [""],
+        "empty": [],
+        "also empty": [],
+    }
     lines = [(path, text) for path, texts in contents.items() for text in texts]
     found = fingerprints(
         columns(spark, file_path=list(contents)), pairs_frame(spark, lines, "file_path", "line")

@@ -24,7 +24,8 @@ AS_IF_LARGE = {
 @pytest.fixture
 def one_hot_key(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    return spark.range(90_000, numPartitions=8).select(key.alias("key"), F.hash("id").alias("value"))
+    rows = spark.range(90_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.hash("id").alias("value"))
 
 
 def test_lookup_join_is_split_even_between_aggregates_by_its_key(spark, one_hot_key):
@@ -68,7 +69,8 @@ def test_duplicates_are_dropped_before_the_shuffle_and_texts_are_not_read(spark,
 
 
 @pytest.mark.parametrize(
-    "job", ["review_correlations", "duplicate_audit", "reviews_column_profile", "review_edit_history"]
+    "job",
+    ["review_correlations", "duplicate_audit", "reviews_column_profile", "review_edit_history"],
 )
 def test_texts_that_are_only_measured_or_compared_are_not_shuffled(spark, sample_tables, job):
     plan = plan_of(JOBS[job](spark, sample_tables))

@@ -1,6 +1,7 @@
 """Streams give the same result in many batches, and across stops, as the SQL does in one go."""
 
 import random
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,7 +65,7 @@ def test_windows_close_as_the_feed_moves_on_and_when_it_ends(spark, tmp_path, jo
     assert_matches_sql(final, plain_sql()[job], folder)
 
 
-@pytest.mark.parametrize(("ahead", "behind"), [("reviews", "review_images"), ("review_images", "reviews")])
+@pytest.mark.parametrize(("ahead", "behind"), list(permutations(["reviews", "review_images"])))
 def test_pairs_are_found_whichever_log_runs_ahead(spark, tmp_path, ahead, behind):
     def in_load_order(table):
         return thirds(sorted(TABLES[table], key=lambda row: row["ingest_ts"]))
