@@ -7,6 +7,7 @@ and returns the rows as written.
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.analytics import (
     estimates,
@@ -20,6 +21,7 @@ from starledger.analytics import (
     trends,
     wording,
 )
+from starledger.functions.measures import is_low_rated
 from starledger.operators.keys import flag_images
 from starledger.operators.versions import current_reviews, current_with_length
 from starledger.sources.database import Database
@@ -179,7 +181,10 @@ def sentiment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_complaint_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five words most typical of each family's bad reviews."""
-    return wording.complaint_terms(read_current_reviews(spark, tables_dir))
+    # Other rows must still compete for their key, but their texts need not be shuffled.
+    complaint = F.when(is_low_rated(), F.col("text"))
+    log = read_table(spark, tables_dir, "reviews").withColumn("text", complaint)
+    return wording.complaint_terms(current_reviews(log))
 
 
 def co_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:

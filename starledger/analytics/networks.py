@@ -6,32 +6,37 @@ from pyspark.sql import functions as F
 from starledger.functions.measures import or_zero
 from starledger.functions.times import utc_day
 from starledger.operators.components import both_ways, connected_components
-from starledger.operators.overlaps import find_overlaps
+from starledger.operators.overlaps import MAX_MUTED, Overlaps, find_overlaps
 from starledger.operators.ranking import top_per_group
 from starledger.operators.skew import lookup_join
 from starledger.operators.versions import dated
 from starledger.sources.scratch import materialize
 
 
-def co_reviewed_products(log: DataFrame, min_shared: int = 3, top: int = 10) -> DataFrame:
+def co_reviewed_products(
+    log: DataFrame, min_shared: int = 3, top: int = 10, prolific_above: int = 2_000
+) -> DataFrame:
     """For each family, the families with which it shares the most reviewers. Every user counts.
 
     Only distinct pairs of user and family matter, so the log's duplicates need no resolving.
+
+    A few prolific users who reviewed the same families would link every two of those. Such links
+    are therefore found in a second search over these users alone, in which most families are
+    twins. The best of both searches are exactly the best overall.
     """
     known = log.where((F.col("user_id") != "") & (F.col("parent_asin") != ""))
     audiences = materialize(known.select("parent_asin", "user_id").distinct().toDF("owner", "item"))
-    owners, pairs = find_overlaps(audiences, min_shared)
-
-    # Twins tie with each other, so only the first few of them can make a list. One spare entry
-    # is kept throughout, because a family is later struck from its own list.
-    first_twins = top_per_group(owners, ["leader"], ["owner"], top + 1)
-    partners = first_twins.select(F.col("leader").alias("right"), F.col("owner").alias("other"))
-    best_first = [F.desc("shared"), "other"]
-    options = lookup_join(both_ways(pairs), partners, ["right"])
-    lists = top_per_group(options, ["left"], best_first, top + 1)
-    offered = lookup_join(owners, lists.withColumnRenamed("left", "leader"), ["leader"])
-    others = offered.where(F.col("owner") != F.col("other"))
-    ranked = top_per_group(others, ["owner"], best_first, top)
+    busiest = audiences.groupBy("item").count().where(F.col("count") > prolific_above)
+    in_order = busiest.orderBy(F.desc("count"), F.desc("item"))
+    prolific = [row.item for row in in_order.take(MAX_MUTED)]
+    if len(prolific) < min_shared:
+        ranked = _best_partners(find_overlaps(audiences, min_shared), top)
+    else:
+        usual = find_overlaps(audiences, min_shared, muted=prolific)
+        others = find_overlaps(audiences.where(F.col("item").isin(prolific)), min_shared)
+        found = _best_partners(usual, top).union(_best_partners(others, top))
+        merged = found.groupBy("owner", "other").agg(F.max("shared").alias("shared"))
+        ranked = top_per_group(merged, ["owner"], [F.desc("shared"), "other"], top)
 
     sizes = audiences.groupBy("owner").count()
     for family in ("owner", "other"):
@@ -109,6 +114,20 @@ def reviewer_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
     )
 
 
+def _best_partners(overlaps: Overlaps, top: int) -> DataFrame:
+    """Each owner's first partners by `shared` items, as (owner, other, shared, rank)."""
+    owners, best_first = overlaps.owners, [F.desc("shared"), "other"]
+    # Twins tie with each other, so only the first few of them can make a list. One spare entry
+    # is kept throughout, because an owner is later struck from its own list.
+    first_twins = top_per_group(owners, ["leader"], ["owner"], top + 1)
+    partners = first_twins.select(F.col("leader").alias("right"), F.col("owner").alias("other"))
+    options = lookup_join(both_ways(overlaps.pairs), partners, ["right"])
+    lists = top_per_group(options, ["left"], best_first, top + 1)
+    offered = lookup_join(owners, lists.withColumnRenamed("left", "leader"), ["leader"])
+    others = offered.where(F.col("owner") != F.col("other")).select("owner", "other", "shared")
+    return top_per_group(others, ["owner"], best_first, top)
+
+
 def _agreeing_on_products(pairs: DataFrame, verdicts: DataFrame, min_products: int) -> DataFrame:
     """Drop the pairs whose shared verdicts are about too few different products."""
     of_smaller = lookup_join(pairs, verdicts.toDF("left", "item"), ["left"])

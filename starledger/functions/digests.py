@@ -13,6 +13,11 @@ def digest(*columns: Column | str) -> Column:
     return F.unhex(F.sha2(F.concat(*framed), 256))
 
 
+def bit(place: Column) -> Column:
+    """The 64-bit integer in which only bit number `place`, modulo 64, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def bag_fingerprint(value: Column | str) -> Column:
     """Aggregate: a fingerprint of a group's values that ignores their order but not repeats.
 

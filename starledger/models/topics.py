@@ -26,11 +26,13 @@ LEADING_WORDS = 8
 MIN_LIFT = 3
 # The share of its uses that a word must have in the families it describes.
 MIN_FOCUS = 0.3
+# Clusters whose centres are at least this alike are one topic.
+SAME_TOPIC_COSINE = 0.5
 # The topic of reviews that use no word of any topic.
 NO_TOPIC = -1
 
 
-def review_topics(reviews: DataFrame, topics: int = 16, seed: int = 0) -> DataFrame:
+def review_topics(reviews: DataFrame, max_topics: int = 24, seed: int = 0) -> DataFrame:
     """One row per topic of current reviews: leading words, review count, share and mean rating."""
     worded = materialize(
         reviews.select("parent_asin", "rating", distinct_terms("text").alias("terms"))
@@ -40,7 +42,7 @@ def review_topics(reviews: DataFrame, topics: int = 16, seed: int = 0) -> DataFr
     if vocabulary:
         best = top_per_group(typical, ["parent_asin"], [F.desc("surprise"), "term"], KEYWORDS)
         families = best.groupBy("parent_asin").agg(F.collect_list("term").alias("terms"))
-        k_means = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-3)
+        k_means = KMeans(k=max_topics, seed=seed, distanceMeasure="cosine", maxIter=10)
         assigned = _assign_topics(worded, materialize(families), vocabulary, k_means)
     else:
         assigned = worded.withColumns({"topic": F.lit(NO_TOPIC), "leading_words": F.lit("")})
@@ -58,10 +60,12 @@ def _assign_topics(
     encoder = CountVectorizerModel.from_vocabulary([*vocabulary, filler], "terms", "features")
     known_words = F.size(F.unwrap_udt(F.col("features"))["values"])
     model = k_means.fit(encoder.transform(families).where(known_words > 0))
-    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
+    topic_of_cluster, profiles = _merge_similar(model.clusterCenters(), model.summary.clusterSizes)
+    labels = [_label(profile, vocabulary) for profile in profiles]
 
     encoded = encoder.transform(worded.withColumn("terms", F.array_append("terms", filler)))
-    topic = F.when(known_words > 1, F.col("prediction")).otherwise(NO_TOPIC)
+    nearest = F.get(F.lit(topic_of_cluster), F.col("prediction"))
+    topic = F.when(known_words > 1, nearest).otherwise(NO_TOPIC)
     leading_words = F.coalesce(F.get(F.lit(labels), topic), F.lit(""))
     return model.transform(encoded).withColumns({"topic": topic, "leading_words": leading_words})
 
@@ -93,6 +97,23 @@ def _subject_words(typical: DataFrame) -> list[str]:
     return [row.term for row in subjects.orderBy(F.desc("families"), "term").take(VOCABULARY_SIZE)]
 
 
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = sorted(zip(-centre, vocabulary))[:LEADING_WORDS]
+def _merge_similar(
+    centres: list[np.ndarray], sizes: list[int]
+) -> tuple[list[int], list[np.ndarray]]:
+    """Reunite the subjects that k-means split. Gives each cluster's topic, and the topics."""
+    topic_of_cluster, profiles = [NO_TOPIC] * len(centres), []
+    for cluster in sorted(range(len(centres)), key=lambda cluster: -sizes[cluster]):
+        centre, weight = centres[cluster], max(sizes[cluster], 1)
+        likeness = [centre @ profile / np.linalg.norm(profile) for profile in profiles]
+        if max(likeness, default=0) < SAME_TOPIC_COSINE:
+            topic_of_cluster[cluster] = len(profiles)
+            profiles.append(weight * centre)
+        else:
+            topic_of_cluster[cluster] = int(np.argmax(likeness))
+            profiles[topic_of_cluster[cluster]] += weight * centre
+    return topic_of_cluster, profiles
+
+
+def _label(profile: np.ndarray, vocabulary: list[str]) -> str:
+    heaviest = sorted(zip(-profile, vocabulary))[:LEADING_WORDS]
     return ", ".join(word for weight, word in heaviest if weight)

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.functions.digests import bit
 from starledger.functions.measures import or_zero
 from starledger.schemas import KEY
 
@@ -39,10 +40,6 @@ def _word_no(word_count: Column) -> Column:
 
 
 def _mask() -> Column:
-    # Each six bits of a second hash choose one of the 64 places; a shift ignores higher bits.
-    choices = F.hash(*KEY)
-    bits = [
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(choices, 6 * index))
-        for index in range(_BITS_PER_KEY)
-    ]
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    # Each six bits of a second hash choose one of the 64 places.
+    places = (F.shiftright(F.hash(*KEY), 6 * index) for index in range(_BITS_PER_KEY))
+    return reduce(lambda mask, more: mask.bitwiseOR(more), map(bit, places))

@@ -11,12 +11,13 @@ none of them loses a pair:
 - The pairs that an item still proposes are spread over a grid of tasks.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.digests import bag_fingerprint
+from starledger.functions.digests import bag_fingerprint, bit
 from starledger.functions.measures import or_zero
 from starledger.operators.ranking import top_per_group
 from starledger.operators.skew import lookup_join, spread
@@ -25,6 +26,8 @@ from starledger.sources.scratch import materialize
 # The grid of an item has as many rows and columns as it takes to keep its cells this small.
 OWNERS_PER_GRID_LINE = 500
 MAX_GRID_LINES = 64
+# Muted items are the bits of one integer.
+MAX_MUTED = 63
 
 
 class Overlaps(NamedTuple):
@@ -39,16 +42,21 @@ class Overlaps(NamedTuple):
     pairs: DataFrame
 
 
-def find_overlaps(members: DataFrame, min_shared: int) -> Overlaps:
-    """Compare the sets given as distinct (owner, item) rows."""
-    if min_shared < 2:
-        raise ValueError("min_shared must be at least 2")
+def find_overlaps(members: DataFrame, min_shared: int, muted: Sequence = ()) -> Overlaps:
+    """Compare the sets given as distinct (owner, item) rows.
+
+    The commonest items can be `muted`. They then count like any other but propose no pairs, so
+    the pairs that share nothing else are left to the caller.
+    """
+    if min_shared < 2 or len(muted) > MAX_MUTED:
+        raise ValueError(f"min_shared must be at least 2, with at most {MAX_MUTED} muted items")
     weights = members.groupBy("item").agg(F.count("*").alias("weight")).where(F.col("weight") > 1)
     weighted = materialize(lookup_join(members, weights, ["item"]))
     owners = materialize(_group_twins(weighted, min_shared))
     leaders = owners.where(F.col("owner") == F.col("leader"))
 
-    pairs = _pair_up(materialize(_heads(weighted, leaders, min_shared - 1)))
+    heads = materialize(_heads(weighted, leaders, min_shared - 1))
+    pairs = _pair_up(_mute(heads, muted))
     held = weighted.select(F.col("owner").alias("right"), "item", F.lit(1).alias("held"))
     for unchecked in reversed(range(min_shared - 1)):
         asked = pairs.withColumn("item", F.col("tail")[unchecked])
@@ -87,6 +95,15 @@ def _heads(weighted: DataFrame, leaders: DataFrame, tail_length: int) -> DataFra
     return lookup_join(weighted, of_leaders, ["owner"]).where(commonness < F.col("border"))
 
 
+def _mute(heads: DataFrame, muted: Sequence) -> DataFrame:
+    """Replace an owner's rows of muted items by one bit each in the `mask` of its other rows."""
+    if not muted:
+        return heads.withColumn("mask", F.lit(0))
+    place = F.array_position(F.lit(list(muted)), F.col("item")).cast("int")
+    masks = heads.groupBy("owner").agg(F.bit_or(F.when(place > 0, bit(place))).alias("mask"))
+    return materialize(lookup_join(heads.where(place == 0), masks.fillna({"mask": 0}), ["owner"]))
+
+
 def _pair_up(heads: DataFrame) -> DataFrame:
     """Count the head items that two owners share.
 
@@ -101,6 +118,7 @@ def _pair_up(heads: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(0), lines - 1)).alias(other_axis),
             F.col("owner").alias(name),
             F.col("size").alias(f"{name}_size"),
+            F.col("mask").alias(f"{name}_mask"),
             F.struct("border", "owner").alias(f"{name}_order"),
             *carried,
         )
@@ -108,6 +126,7 @@ def _pair_up(heads: DataFrame) -> DataFrame:
 
     met = side("left", "x", "y", "tail").join(side("right", "y", "x"), ["item", "x", "y"])
     ordered = met.where(F.col("left_order") < F.col("right_order"))
+    muted_matches = F.bit_count(F.col("left_mask").bitwiseAND(F.col("right_mask")))
     return ordered.groupBy("left", "right", "left_size", "right_size", "tail").agg(
-        F.count("*").alias("shared")
+        (F.count("*") + F.max(muted_matches)).alias("shared")
     )

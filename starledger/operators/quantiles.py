@@ -7,7 +7,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.operators.skew import lookup_join
 from starledger.sources.scratch import materialize
 
 
@@ -43,9 +42,10 @@ def values_at_ranks(
     is_wanted = reduce(or_, (F.col(name).between(1, F.col("size")) for name in ranks))
     wanted = materialize(buckets.where(is_wanted).drop("size"))
 
-    inside = lookup_join(values, wanted, bucket)
-    counts = inside.groupBy(*bucket, *ranks, value).agg(size.alias("size"))
-    running = counts.withColumn("reached", size.over(Window.partitionBy(bucket).orderBy(value)))
+    # Spark moves the semi-join in front of the aggregate whenever it can broadcast the buckets.
+    counts = values.groupBy(*bucket, value).agg(size.alias("size"))
+    inside = counts.join(wanted, bucket, "left_semi").join(wanted, bucket)
+    running = inside.withColumn("reached", size.over(Window.partitionBy(bucket).orderBy(value)))
     reached = {name: F.col(name).between(1, F.col("reached")) for name in ranks}
     return running.groupBy(*group).agg(
         *(F.min(F.when(reached[name], F.col(value))).alias(name) for name in ranks)

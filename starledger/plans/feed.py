@@ -43,14 +43,14 @@ def upsert(store: ReviewStore, feed: DataFrame, table: str) -> DataFrame:
     with store.change() as change:
         entries, stored = feed_entries(feed, change.number), change.read(table)
         merged_before = stored.where(F.col("source") == FEED_SOURCE).select("insert_seq").distinct()
-        incoming = resolve(entries[table]).join(merged_before, "insert_seq", "left_anti")
+        offered = materialize(resolve(entries[table]))
+        incoming = offered.join(merged_before, "insert_seq", "left_anti")
         merged = change.replace(table, resolve(stored.unionByName(incoming)))
         _quarantine_once(change, entries["rejected_records"])
 
     has_won = F.col("load_no").eqNullSafe(change.number)
-    winners = merged.where(has_won)
     outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("outcome")
-    changed = flag_keys(winners, shared_keys(stored, winners), "was_stored")
+    changed = flag_keys(merged.where(has_won), shared_keys(stored, offered), "was_stored")
     kept = merged.where(~has_won).withColumn("outcome", F.lit("kept"))
     return kept.union(changed.select(*merged.columns, outcome))
 

@@ -102,16 +102,18 @@ def _due_files(
 
 
 def _load_readable_files(source: DumpSource, store: ReviewStore, files: DataFrame) -> None:
-    while not files.isEmpty():
+    left_out = set()
+    while not (left_out and files.isEmpty()):
         try:
             _load_files(source, store, files)
             break
         except Exception as error:
             unreadable = source.unreadable_file(error)
-            if unreadable is None:
+            if unreadable is None or unreadable in left_out:
                 logger.error("a load into %s failed and stored nothing", store.path)
                 raise
             logger.error("%s cannot be unpacked and is left out", unreadable)
+            left_out.add(unreadable)
             files = files.where(F.col("file_path") != unreadable)
 
 

@@ -10,6 +10,7 @@ from starledger.functions.digests import bag_fingerprint
 from starledger.functions.measures import or_zero, sums
 from starledger.functions.strict_json import field_types, is_one_object
 from starledger.operators.cleaning import accepted, clean_lines
+from starledger.operators.keys import distinct_keys
 from starledger.operators.parsing import RECORD_FIELDS
 from starledger.operators.skew import lookup_join
 from starledger.schemas import KEY
@@ -113,9 +114,11 @@ def key_overlap(lines: DataFrame) -> DataFrame:
 
 def reconcile(lines: DataFrame, log: DataFrame) -> DataFrame:
     """Per file, how many valid lines are new to the log, or newer, as old or older than it."""
-    valid = accepted(clean_lines(lines)).groupBy(*KEY, "file_path", "timestamp").count()
+    valid = accepted(clean_lines(lines))
+    offered = materialize(valid.groupBy(*KEY, "file_path", "timestamp").count())
     # Wrapped in a struct, a null timestamp equals null and is older than any other.
-    stored = log.groupBy(KEY).agg(F.struct(F.max("timestamp").alias("timestamp")).alias("stored"))
+    newest = log.groupBy(KEY).agg(F.struct(F.max("timestamp").alias("timestamp")).alias("stored"))
+    stored = newest.join(distinct_keys(offered), KEY, "left_semi")
     own, latest = F.struct("timestamp"), F.col("stored")
     verdicts = {
         "new_lines": latest.isNull(),
@@ -127,4 +130,4 @@ def reconcile(lines: DataFrame, log: DataFrame) -> DataFrame:
         F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name)
         for name, applies in verdicts.items()
     )
-    return lookup_join(valid, stored, KEY, "left").groupBy("file_path").agg(*totals)
+    return lookup_join(offered, stored, KEY, "left").groupBy("file_path").agg(*totals)

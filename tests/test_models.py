@@ -132,7 +132,7 @@ def test_topics_are_subjects_and_not_stock_phrases(spark):
         for _ in range(10)
     ]
     rows += [review(text=text, rating=3) for text in ["", "would buy"] * 25]
-    found = topics.review_topics(frame(spark, "reviews", rows), topics=5).collect()
+    found = topics.review_topics(frame(spark, "reviews", rows)).collect()
     described = {
         (frozenset(row.leading_words.split(", ")), row.review_share, row.avg_rating)
         for row in found

@@ -117,7 +117,7 @@ def test_fingerprints_ignore_order_but_not_repeats(spark):
     def copies(path):
         return [other for other in contents if sorted(contents[other]) == sorted(contents[path])]
 
-    assert rows_of(found, "file_path", "line_count", "first_copy", "copies") == [
+    assert rows_of(found, "file_path", "line_count", "first_copy", "copies") == sorted(
         (path, len(texts), min(copies(path)), len(copies(path))) for path, texts in contents.items()
-    ]
+    )
     assert found.select("fingerprint").distinct().count() == 6

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starledger.analytics.networks import co_reviewed_products
 from starledger.analytics.timeline import rating_timeline
 from starledger.catalog import JOBS, plain_sql
 from starledger.operators.skew import by_group_size, lookup_join
@@ -61,6 +62,25 @@ def test_edit_history_is_the_same_when_keys_are_split(spark, awkward_tables):
     assert_matches_sql(history, plain_sql()["review_edit_history"], awkward_tables)
 
 
+@pytest.mark.parametrize("prolific_above", [10, 35])
+def test_co_reviews_are_the_same_when_prolific_users_are_set_apart(
+    spark, sample_tables, prolific_above
+):
+    log = read_table(spark, sample_tables, "reviews")
+    found = co_reviewed_products(log, prolific_above=prolific_above)
+    assert_matches_sql(found, plain_sql()["co_reviewed_products"], sample_tables)
+
+
+def test_bots_that_review_every_family_do_not_pair_them_all(spark):
+    # Every two of these families share five reviewers, which makes 450 million pairs.
+    log = spark.range(30_000).select(
+        F.format_string("%05d", "id").alias("parent_asin"),
+        F.explode(F.lit([f"bot{number}" for number in range(5)])).alias("user_id"),
+    )
+    partners = co_reviewed_products(log, top=1).groupBy("other_parent_asin", "shared_users").count()
+    assert rows_of(partners) == [("00000", 5, 29_999), ("00001", 5, 1)]
+
+
 def test_duplicates_are_dropped_before_the_shuffle_and_texts_are_not_read(spark, sample_tables):
     plan = plan_of(JOBS["product_popularity"](spark, sample_tables))
     assert re.search(r"row_number\(\), 1, Partial", plan)
