@@ -46,8 +46,7 @@ def is_intact(parsed: Column) -> Column:
 
 def is_one_object(line: Column) -> Column:
     """Whether a line is exactly one strict JSON object, whatever its fields hold."""
-    # Going through a one-element array lets the four checks share a single parse.
-    return F.exists(F.array(parse_object(line, {})), is_intact)
+    return parse_object(line, {}) == parse_object(F.lit("{}"), {})
 
 
 def field_types(line: Column) -> Column:

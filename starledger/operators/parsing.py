@@ -53,9 +53,9 @@ def _parsing_steps() -> tuple[Column, list[Column], list[Column]]:
     as_record = [
         *(F.col(name).cast("string") for name in _STRING_FIELDS),
         F.col("rating"),
-        _vote_text(F.col("helpful_vote")).alias("helpful_vote"),
+        _vote_text("helpful_vote").alias("helpful_vote"),
         F.col("verified_purchase"),
-        _epoch_millis(F.col("timestamp")).alias("timestamp"),
+        _epoch_millis("timestamp").alias("timestamp"),
         _first_image(F.col("images")).alias("images"),
         defect.alias("defect"),
     ]
@@ -63,30 +63,33 @@ def _parsing_steps() -> tuple[Column, list[Column], list[Column]]:
 
 
 def _has_wrong_type() -> Column:
-    def any_is_no_string(values: list[Column]) -> Column:
-        return reduce(or_, (~F.schema_of_variant(v).isin("STRING", "VOID") for v in values))
-
-    timestamp = F.col("timestamp")
+    no_strings = (~_type(name).isin("STRING", "VOID") for name in _STRING_FIELDS)
+    image_types = F.schema_of_variant(F.to_variant_object("images"))
     return (
-        any_is_no_string([F.col(name) for name in _STRING_FIELDS])
-        | F.schema_of_variant(F.col("helpful_vote")).rlike("^(BOOLEAN|ARRAY|OBJECT)")
-        | ~(F.schema_of_variant(timestamp).isin("BIGINT", "VOID") | _is_huge_integer(timestamp))
-        | F.exists("images", lambda image: any_is_no_string([image[n] for n in IMAGE_FIELDS]))
+        reduce(or_, no_strings)
+        | _type("helpful_vote").rlike("^(BOOLEAN|ARRAY|OBJECT)")
+        | ~(_type("timestamp").isin("BIGINT", "VOID") | _is_huge_integer("timestamp"))
+        | image_types.rlike(": (?!STRING|VOID)")
     )
 
 
-def _is_huge_integer(value: Column) -> Column:
-    return F.schema_of_variant(value).like("DECIMAL(%,0)") & value.try_cast("bigint").isNull()
+def _type(field: str) -> Column:
+    return F.schema_of_variant(F.col(field))
+
+
+def _is_huge_integer(field: str) -> Column:
+    return _type(field).like("DECIMAL(%,0)") & F.col(field).try_cast("bigint").isNull()
 
 
-def _epoch_millis(value: Column) -> Column:
+def _epoch_millis(field: str) -> Column:
     # An integer beyond 64 bits has the right type. It is refused later, for its range.
-    return F.coalesce(value.try_cast("bigint"), F.when(_is_huge_integer(value), _LARGEST_BIGINT))
+    too_large = F.when(_is_huge_integer(field), _LARGEST_BIGINT)
+    return F.coalesce(F.col(field).try_cast("bigint"), too_large)
 
 
-def _vote_text(value: Column) -> Column:
+def _vote_text(field: str) -> Column:
     # A variant prints 3.0 as "3", which would pass for an integer.
-    has_point = F.schema_of_variant(value).startswith("DECIMAL")
+    value, has_point = F.col(field), _type(field).startswith("DECIMAL")
     with_point = value.try_cast("double").cast("string")
     return F.when(has_point, with_point).otherwise(value.cast("string"))
 
