@@ -38,9 +38,11 @@ def review_topics(reviews: DataFrame, max_topics: int = 24, seed: int = 0) -> Da
         reviews.select("parent_asin", "rating", distinct_terms("text").alias("terms"))
     )
     typical = materialize(_typical_words(worded))
-    vocabulary = _subject_words(typical)
+    subjects = _subject_words(typical)
+    vocabulary = [row.term for row in subjects.collect()]
     if vocabulary:
-        best = top_per_group(typical, ["parent_asin"], [F.desc("surprise"), "term"], KEYWORDS)
+        known = typical.join(F.broadcast(subjects), "term", "left_semi")
+        best = top_per_group(known, ["parent_asin"], [F.desc("surprise"), "term"], KEYWORDS)
         families = best.groupBy("parent_asin").agg(F.collect_list("term").alias("terms"))
         k_means = KMeans(k=max_topics, seed=seed, distanceMeasure="cosine", maxIter=10)
         assigned = _assign_topics(worded, materialize(families), vocabulary, k_means)
@@ -58,12 +60,12 @@ def _assign_topics(
     # The cosine of an empty vector is undefined, so every review is given one filler word.
     filler = ""
     encoder = CountVectorizerModel.from_vocabulary([*vocabulary, filler], "terms", "features")
-    known_words = F.size(F.unwrap_udt(F.col("features"))["values"])
-    model = k_means.fit(encoder.transform(families).where(known_words > 0))
+    model = k_means.fit(encoder.transform(families))
     topic_of_cluster, profiles = _merge_similar(model.clusterCenters(), model.summary.clusterSizes)
     labels = [_label(profile, vocabulary) for profile in profiles]
 
     encoded = encoder.transform(worded.withColumn("terms", F.array_append("terms", filler)))
+    known_words = F.size(F.unwrap_udt(F.col("features"))["values"])
     nearest = F.get(F.lit(topic_of_cluster), F.col("prediction"))
     topic = F.when(known_words > 1, nearest).otherwise(NO_TOPIC)
     leading_words = F.coalesce(F.get(F.lit(labels), topic), F.lit(""))
@@ -71,30 +73,32 @@ def _assign_topics(
 
 
 def _typical_words(worded: DataFrame) -> DataFrame:
-    """The words that a family uses far above the usual rate, with their `count` and `surprise`."""
+    """The words that a family uses far above the usual rate, with their `count` and `surprise`.
+
+    The usual rate is the mean over families, so that a best-seller does not set it alone.
+    """
     mentions = worded.select("parent_asin", F.explode("terms").alias("term"))
-    uses = materialize(mentions.groupBy("parent_asin", "term").count())
-    used = F.col("count")
-    compared = uses.where(used > 1)
-    for name in ("parent_asin", "term"):
-        totals = uses.groupBy(name).agg(F.sum(used).alias(f"{name}_total"))
-        compared = lookup_join(compared, totals, [name])
-
-    usual_rate = F.col("term_total") / uses.agg(F.sum(used)).scalar()
-    lifted = compared.withColumn("lift", used / F.col("parent_asin_total") / usual_rate)
+    uses, used = mentions.groupBy("parent_asin", "term").count(), F.col("count")
+    sizes = worded.groupBy("parent_asin").agg(F.sum(F.size("terms")).alias("size"))
+    sized = lookup_join(uses, sizes, ["parent_asin"])
+    rates = materialize(sized.withColumn("rate", used / F.col("size")))
+    usual = rates.groupBy("term").agg(F.sum("rate").alias("rates"), F.sum(used).alias("all_uses"))
+    # The rates of each family add up to one, so their grand total counts the families.
+    lift = F.col("rate") / (F.col("rates") / rates.agg(F.sum("rate")).scalar())
+    lifted = lookup_join(rates.where(used > 1), usual, ["term"]).withColumn("lift", lift)
     return lifted.where(F.col("lift") >= MIN_LIFT).withColumn("surprise", used * F.ln("lift"))
 
 
-def _subject_words(typical: DataFrame) -> list[str]:
+def _subject_words(typical: DataFrame) -> DataFrame:
     """The words that are typical of several families and much used by those.
 
     A stock phrase stands out in a small family now and then, but most of its uses are elsewhere.
     """
     words = typical.groupBy("term").agg(
-        F.count("*").alias("families"), (F.sum("count") / F.max("term_total")).alias("focus")
+        F.count("*").alias("families"), (F.sum("count") / F.max("all_uses")).alias("focus")
     )
     subjects = words.where((F.col("families") > 1) & (F.col("focus") >= MIN_FOCUS))
-    return [row.term for row in subjects.orderBy(F.desc("families"), "term").take(VOCABULARY_SIZE)]
+    return subjects.orderBy(F.desc("families"), "term").limit(VOCABULARY_SIZE)
 
 
 def _merge_similar(

@@ -102,19 +102,18 @@ def _due_files(
 
 
 def _load_readable_files(source: DumpSource, store: ReviewStore, files: DataFrame) -> None:
-    left_out = set()
-    while not (left_out and files.isEmpty()):
+    """Load a portion, starting over without any file that turns out to be damaged."""
+    damaged: list[str] = []
+    while True:
         try:
-            _load_files(source, store, files)
-            break
+            return _load_files(source, store, files.where(~F.col("file_path").isin(damaged)))
         except Exception as error:
-            unreadable = source.unreadable_file(error)
-            if unreadable is None or unreadable in left_out:
+            culprit = source.unreadable_file(error)
+            if culprit is None or culprit in damaged:
                 logger.error("a load into %s failed and stored nothing", store.path)
                 raise
-            logger.error("%s cannot be unpacked and is left out", unreadable)
-            left_out.add(unreadable)
-            files = files.where(F.col("file_path") != unreadable)
+            logger.error("%s cannot be unpacked and is left out", culprit)
+            damaged.append(culprit)
 
 
 def _load_files(source: DumpSource, store: ReviewStore, files: DataFrame) -> None:

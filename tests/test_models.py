@@ -118,7 +118,7 @@ def test_identical_users_share_a_segment(spark):
     assert rows_of(found, "user_id", "segment") == [("a", 0), ("b", 0)]
 
 
-def test_topics_are_subjects_and_not_stock_phrases(spark):
+def test_topics_are_subjects_and_not_stock_phrases_even_beside_a_best_seller(spark):
     draw = random.Random(0)
     subjects = ["pan pot lid", "tent rope peg", "ink pen nib", "cat dog paw", "oar sail keel"]
     rows = [
@@ -129,16 +129,18 @@ def test_topics_are_subjects_and_not_stock_phrases(spark):
         )
         for stars, words in enumerate(subjects, 1)
         for family in range(4)
-        for _ in range(10)
+        for _ in range(260 if (stars, family) == (1, 0) else 10)
     ]
     rows += [review(text=text, rating=3) for text in ["", "would buy"] * 25]
-    found = topics.review_topics(frame(spark, "reviews", rows)).collect()
     described = {
         (frozenset(row.leading_words.split(", ")), row.review_share, row.avg_rating)
-        for row in found
+        for row in topics.review_topics(frame(spark, "reviews", rows)).collect()
     }
-    expected = {(frozenset(words.split()), 0.16, stars) for stars, words in enumerate(subjects, 1)}
-    assert described == expected | {(frozenset([""]), 0.2, 3)}
+    expected = {
+        (frozenset(words.split()), 0.58 if stars == 1 else 0.08, stars)
+        for stars, words in enumerate(subjects, 1)
+    }
+    assert described == expected | {(frozenset([""]), 0.1, 3)}
 
 
 def test_planted_fakes_outscore_all_honest_reviews(spark):
