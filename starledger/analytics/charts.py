@@ -56,7 +56,8 @@ def equal_width_histograms(fractions: DataFrame, count_name: str) -> DataFrame:
 
     A bin holds its lower edge, the last one both edges, and empty bins are listed. If all values
     are equal, the range is widened by a half each way. Bins are chosen in integer arithmetic, as
-    rounding would push values such as 7/20 off their edge.
+    rounding would push values such as 7/20 off their edge. It is meant for a report's top rows:
+    each measure's values meet in one task.
     """
     exact = F.struct(
         (F.col("numerator") / F.col("denominator")).alias("value"),

@@ -3,13 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from starledger.catalog import JOBS
-from starledger.operators.versions import RESOLVERS
 from starledger.plans import compaction, export, ingest, report
+from starledger.schemas import STORE_TABLES
 from starledger.session import build_session
 from starledger.sources.database import Database, MissingTableError
 from starledger.sources.dumps import DumpFolder
@@ -48,7 +48,7 @@ def parse_command(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="starledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., None]) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.add_argument("--data_folder", default="data", help="the dumps (default: data)")
         options.add_argument("--store", help=f"the store (default: DATA_FOLDER/{STORE_FOLDER})")
@@ -98,8 +98,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite both logs without their replaced rows."""
-    for table in RESOLVERS:
+    """Merge the store's small files, and drop the replaced rows of both logs."""
+    for table in STORE_TABLES:
         compaction.compact(ReviewStore(spark, args.store), table)
 
 

@@ -23,7 +23,7 @@ def predict_sentiment(training: DataFrame, later: DataFrame) -> DataFrame:
     """
     polar = training.where(m.is_low_rated() | m.is_high_rated())
     examples = _with_wording(polar).withColumns({"label": m.is_high_rated(), "count": F.lit(1)})
-    learner = LogisticRegression(maxIter=25, regParam=1e-4, standardization=False)
+    learner = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-3, standardization=False)
     scored = _learn_and_score(learner, examples, _with_wording(later), "p_positive")
     return scored.select(*KEY, "rating", "p_positive")
 

@@ -2,8 +2,9 @@
 
 The model is item-based: each family keeps the few families that people most often review shortly
 before or after it. A user's score for a family adds up those links from their own history, plus
-its popularity. Every step is linear in the number of reviews; no user is scored against the
-whole catalogue.
+its popularity. Families without a link rank by popularity alone, so the most popular unseen ones
+complete the candidates. The lists are thus the exact best of the whole catalogue under this score,
+at a cost that is linear in the number of reviews.
 """
 
 from pyspark.sql import DataFrame, Window

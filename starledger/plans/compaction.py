@@ -1,30 +1,38 @@
-"""Removing the replaced rows from a log for good."""
+"""Merging the many folders of an appended table, and dropping the replaced rows of a log."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from starledger.operators.skew import ROWS_PER_TASK, by_group_size
+from starledger.operators.skew import ROWS_PER_TASK, Transform, by_group_size
 from starledger.operators.versions import RESOLVERS
 from starledger.schemas import KEY
-from starledger.sources.store import ReviewStore
+from starledger.sources.database import Database
 
 logger = logging.getLogger(__name__)
 
 
-def compact(store: ReviewStore, table: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Rewrite `reviews` or `review_images` with one row per key, in key order.
+def compact(database: Database, table: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rewrite a table into one folder; `reviews` and `review_images` without their replaced rows.
 
     Readers see the old table until the new one is complete, and rows that are appended meanwhile
-    stay. Files hold ranges of the whole key, so a hot product is spread over several of them and
-    a filter on `asin` skips all others.
+    stay.
     """
-    resolve = RESOLVERS[table]
-    with store.change() as change:
-        # One range shuffle both sorts the table and gathers each key. Only keys with too many
-        # copies for one task are collapsed beforehand.
-        thinned = by_group_size(change.read(table), KEY, lambda rows: rows, resolve, rows_per_task)
-        in_key_order = resolve(thinned.repartitionByRange(*KEY)).sortWithinPartitions(KEY)
-        compacted = change.replace(table, in_key_order)
-    logger.info("compacted %s in %s", table, store.path)
+    with database.change() as change:
+        rows = change.read(table)
+        if table in RESOLVERS:
+            rows = _resolved_in_key_order(rows, RESOLVERS[table], rows_per_task)
+        compacted = change.replace(table, rows)
+    logger.info("compacted %s in %s", table, database.path)
     return compacted
+
+
+def _resolved_in_key_order(log: DataFrame, resolve: Transform, rows_per_task: int) -> DataFrame:
+    """One row per key, in ranges of the whole key.
+
+    A hot product is thus spread over several files, and a filter on `asin` skips all others. One
+    range shuffle both sorts the log and gathers each key; only keys with too many copies for one
+    task are collapsed beforehand.
+    """
+    thinned = by_group_size(log, KEY, lambda rows: rows, resolve, rows_per_task)
+    return resolve(thinned.repartitionByRange(*KEY)).sortWithinPartitions(KEY)

@@ -15,7 +15,7 @@ from starledger.operators.cleaning import clean_lines
 from starledger.operators.entries import dump_entries, load_stamp, without_duplicates
 from starledger.plans import manifest
 from starledger.schemas import LOAD_COUNTS
-from starledger.sources.database import Change
+from starledger.sources.database import Change, ConflictError
 from starledger.sources.dumps import DUMP_SUFFIX, DumpFolder, DumpSource
 from starledger.sources.scratch import materialize, scratch_scope
 from starledger.sources.store import ReviewStore
@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 # The `file_path` of the statistics row that sums up a run.
 TOTAL = "(total)"
 
+_PORTIONS_LOADED = "ingest.portions"
+
 
 def ingest_folder(
     spark: SparkSession, data_folder: str, store_dir: str | None = None, skip_copies: bool = False
@@ -41,17 +43,18 @@ def ingest(source: DumpSource, store: ReviewStore, skip_copies: bool = False) ->
 
     With `skip_copies`, a file also counts as done if its name and checksum were loaded from
     anywhere else. A file that cannot be unpacked is logged and stays due for the next run.
+    Of two runs at the same time, the slower one stops with a `ConflictError`.
     """
-    started, version_before = time.monotonic(), store.latest().number
+    started, before = time.monotonic(), store.latest()
     logger.info("ingest into %s started", store.path)
-    listing = source.listing()
-    portions = source.portions(_due_files(source, listing, store, skip_copies))
+    listing, marked = source.listing(), store.read("ingested_files", before)
+    portions = source.portions(_due_files(source, listing, marked, skip_copies))
     if not portions and listing.isEmpty():
         logger.warning("there are no %s files to load", DUMP_SUFFIX)
-    for portion in portions:
-        _load_readable_files(source, store, portion)
+    for turn, portion in enumerate(portions, before.bookmarks.get(_PORTIONS_LOADED, 0)):
+        _load_readable_files(source, store, portion, turn)
 
-    loaded = store.read("ingested_files").where(F.col("load_no") > version_before)
+    loaded = store.read("ingested_files").where(F.col("load_no") > before.number)
     stats = with_total(loaded)
     log_stats(stats, started)
     return stats
@@ -91,22 +94,23 @@ def log_stats(stats: DataFrame, started: float) -> None:
 
 
 def _due_files(
-    source: DumpSource, listing: DataFrame, store: ReviewStore, skip_copies: bool
+    source: DumpSource, listing: DataFrame, marked: DataFrame, skip_copies: bool
 ) -> DataFrame:
-    loaded = store.read("ingested_files")
-    due = materialize(manifest.not_yet_loaded(listing, loaded))
+    due = materialize(manifest.not_yet_loaded(listing, marked))
     if not skip_copies:
         return due
-    judged = manifest.with_status(source.with_checksums(due), loaded)
+    judged = manifest.with_status(source.with_checksums(due), marked)
     return materialize(judged.where("due").select(listing.columns))
 
 
-def _load_readable_files(source: DumpSource, store: ReviewStore, files: DataFrame) -> None:
+def _load_readable_files(
+    source: DumpSource, store: ReviewStore, files: DataFrame, turn: int
+) -> None:
     """Load a portion, starting over without any file that turns out to be damaged."""
     damaged: list[str] = []
     while True:
         try:
-            return _load_files(source, store, files.where(~F.col("file_path").isin(damaged)))
+            return _load_files(source, store, files.where(~F.col("file_path").isin(damaged)), turn)
         except Exception as error:
             culprit = source.unreadable_file(error)
             if culprit is None or culprit in damaged:
@@ -116,8 +120,11 @@ def _load_readable_files(source: DumpSource, store: ReviewStore, files: DataFram
             damaged.append(culprit)
 
 
-def _load_files(source: DumpSource, store: ReviewStore, files: DataFrame) -> None:
+def _load_files(source: DumpSource, store: ReviewStore, files: DataFrame, turn: int) -> None:
     with scratch_scope(store.spark), store.change() as change:
+        if change.bookmarks.get(_PORTIONS_LOADED, 0) != turn:
+            raise ConflictError(f"another run is loading files into {store.path}")
+        change.bookmarks[_PORTIONS_LOADED] = turn + 1
         records = materialize(clean_lines(source.lines(files)))
         load_records(change, records, change.number)
         marks = count_lines(files, records).withColumns(load_stamp(change.number))

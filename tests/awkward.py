@@ -35,6 +35,7 @@ _LOAD_TIMES = [
     at("2024-12-01"),
 ]
 _FILES = ["a.jsonl.gz", "b/a.jsonl.gz", "b/c d.jsonl.gz", "B.jsonl.gz", "e.JSONL.GZ", "f.txt"]
+_LOADED_FILES = [("B.jsonl.gz", "1"), ("a.jsonl.gz", None), ("gone", "2"), ("f.txt", "old")]
 # Deliberately corrupted lines.
 _BROKEN_LINES = ["", "null", "[{}]", '{"rating": 5', '{"rating": 5,}', "{'rating': 5}", "{}{}"]
 
@@ -51,7 +52,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "dump_files": _listing(draw),
         "ingested_files": [
             {"file_name": name, "checksum": checksum, "ingested_at": draw.choice(_LOAD_TIMES)}
-            for name, checksum in [("B.jsonl.gz", "1"), ("a.jsonl.gz", None), ("gone", "2")] * 2
+            for name, checksum in _LOADED_FILES * 2
         ],
     }
 
@@ -96,7 +97,12 @@ def _reviews(draw: random.Random) -> list[dict]:
         for user in ("pair0", "pair1")
         for asin, parent in [("twice", "old"), ("twice", "new"), ("once", "old")]
     ]
-    return rows + replays + chain + ring + no_ring
+    decline = [
+        review(asin="worse", user_id=f"{day}-{number}", rating=stars, timestamp=at(day))
+        for day, stars in [("2024-06-30", 5), ("2024-07-01", 2)]
+        for number in range(5)
+    ]
+    return rows + replays + chain + ring + no_ring + decline
 
 
 def _images(draw: random.Random, reviews: list[dict]) -> list[dict]:

@@ -7,7 +7,7 @@ import pytest
 from starledger.plans import ingest
 from starledger.quality.store_audits import file_contributions
 from starledger.sources import dumps
-from starledger.sources.database import Change
+from starledger.sources.database import Change, ConflictError
 from starledger.sources.dumps import DumpFolder
 from tests.builders import line, millis, picture, write_dump
 from tests.comparing import rows_of
@@ -89,11 +89,23 @@ def test_stopped_run_resumes_without_loss_or_repeat(spark, data, store, monkeypa
     assert store.read("reviews").count() == 4
 
 
+def test_run_that_is_overtaken_by_another_stores_nothing(spark, data, store):
+    class OvertakenFolder(DumpFolder):
+        def portions(self, files):
+            ingest.ingest_folder(spark, str(data), store.path)
+            return super().portions(files)
+
+    with pytest.raises(ConflictError):
+        ingest.ingest(OvertakenFolder(spark, str(data)), store)
+    assert rows_of(file_contributions(store)) == CONTRIBUTIONS
+
+
 def test_file_that_cannot_be_unpacked_stays_due(spark, data, store, caplog):
     intact = (data / ODD_PATH).read_bytes()
     (data / ODD_PATH).write_bytes(intact[:-20])
-    ingest.ingest_folder(spark, str(data), store.path)
-    assert f"{ODD_PATH} cannot be unpacked" in caplog.text
+    for _ in range(2):
+        ingest.ingest_folder(spark, str(data), store.path)
+    assert caplog.text.count(f"{ODD_PATH} cannot be unpacked") == 2
     assert rows_of(store.read("reviews").select("source").distinct()) == [("a.jsonl.gz",)]
 
     (data / ODD_PATH).write_bytes(intact)
