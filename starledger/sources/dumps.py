@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from starledger.functions.digests import bag_fingerprint
 from starledger.operators.ranking import rank_all
 from starledger.operators.skew import lookup_join
-from starledger.sources.filesystem import FileSystem, literal_path
+from starledger.sources.filesystem import FILES_OF_ANY_AGE, FileSystem, literal_path
 from starledger.sources.scratch import materialize
 
 DUMP_SUFFIX = ".jsonl.gz"
@@ -122,7 +122,8 @@ class DumpFolder:
 
     def watch(self) -> DataFrame:
         """A stream of the numbered lines of every dump, present or still to come."""
-        text = self._scan(self.spark.readStream.option("maxFilesPerTrigger", self.files_per_load))
+        reader = self.spark.readStream.options(**FILES_OF_ANY_AGE)
+        text = self._scan(reader.option("maxFilesPerTrigger", self.files_per_load))
         return _numbered(text, PACKED_BYTES_PER_TASK)
 
     def unreadable_file(self, error: Exception) -> str | None:

@@ -8,6 +8,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# By default a file stream silently skips a file dated a week before the newest that it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take it for a glob pattern."""

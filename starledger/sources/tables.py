@@ -15,7 +15,7 @@ from starledger.functions.times import instant
 from starledger.operators.versions import current_reviews
 from starledger.schemas import INPUT_TABLES, STORE_TABLES
 from starledger.sources.database import MissingTableError
-from starledger.sources.filesystem import FileSystem, literal_path
+from starledger.sources.filesystem import FILES_OF_ANY_AGE, FileSystem, literal_path
 from starledger.sources.store import ReviewStore
 
 
@@ -51,7 +51,7 @@ def follow_table(
 
     By default a batch takes all waiting files, so their order among each other does not matter.
     """
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a single file only when a pattern names it.

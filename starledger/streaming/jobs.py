@@ -1,7 +1,7 @@
 """The streams as jobs that work off a folder of tables and return the table that they wrote.
 
 Started again with the same `store_dir` or `output_dir`, a job takes only the files that were
-added since. The three jobs with event-time windows close all of them at the end, unless
+added since. The three jobs with event-time windows close all of them for good at the end, unless
 `more_to_come` says that the input will go on.
 """
 

@@ -1,5 +1,6 @@
 """Streams give the same result in many batches, and across stops, as the SQL does in one go."""
 
+import os
 import random
 from itertools import permutations
 
@@ -88,6 +89,8 @@ def test_watched_folder_ignores_the_order_of_arrival(spark, tmp_path, store):
     write_dump(data / "z/later.jsonl.gz", line(rating=1, images=[picture("z")]), "{oops")
     watch()
     write_dump(data / "a.jsonl.gz", line(rating=2, images=[picture("a")]), line(user_id="V"))
+    # A file that is moved into the folder keeps the time at which it was written.
+    os.utime(data / "a.jsonl.gz", (10**9, 10**9))
     watch()
     loaded = store.latest()
     watch()
