@@ -90,7 +90,8 @@ def reviewer_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
         ~F.col("verified_purchase") & (F.col("user_id") != "") & (F.col("asin") != "")
     )
     verdict = F.struct("asin", "rating", utc_day("timestamp").alias("day"))
-    verdicts = materialize(suspects.select("user_id", verdict).distinct().toDF("owner", "item"))
+    everyone = materialize(suspects.select("user_id", verdict).distinct().toDF("owner", "item"))
+    verdicts = materialize(_of_linkable_users(everyone, min_products))
     owners, pairs = find_overlaps(verdicts, min_products)
     links = materialize(_agreeing_on_products(pairs, verdicts, min_products))
 
@@ -128,6 +129,18 @@ def _best_partners(overlaps: Overlaps, top: int) -> DataFrame:
     return top_per_group(others, ["owner"], best_first, top)
 
 
+def _of_linkable_users(verdicts: DataFrame, min_products: int) -> DataFrame:
+    """Keep the users who agree with anybody at all on enough different products.
+
+    This drops the crowd that coincides only on a best-seller, however often.
+    """
+    common = verdicts.groupBy("item").count().where(F.col("count") > 1)
+    agreed = lookup_join(verdicts, common, ["item"], "left_semi")
+    users = agreed.groupBy("owner").agg(F.count_distinct("item.asin").alias("products"))
+    linkable = users.where(F.col("products") >= min_products)
+    return lookup_join(verdicts, linkable, ["owner"], "left_semi")
+
+
 def _agreeing_on_products(pairs: DataFrame, verdicts: DataFrame, min_products: int) -> DataFrame:
     """Drop the pairs whose shared verdicts are about too few different products."""
     of_smaller = lookup_join(pairs, verdicts.toDF("left", "item"), ["left"])

@@ -84,9 +84,9 @@ def test_watched_folder_ignores_the_order_of_arrival(spark, tmp_path, store):
     def watch():
         watch_folder(StreamJob(store, "watch"), DumpFolder(spark, str(data))).awaitTermination()
 
-    data = tmp_path / "data"
+    data, odd_path = tmp_path / "data [1]", "z=1/50% + [ü]#.jsonl.gz"
     # The second line is deliberately corrupted.
-    write_dump(data / "z/later.jsonl.gz", line(rating=1, images=[picture("z")]), "{oops")
+    write_dump(data / odd_path, line(rating=1, images=[picture("z")]), "{oops")
     watch()
     write_dump(data / "a.jsonl.gz", line(rating=2, images=[picture("a")]), line(user_id="V"))
     # A file that is moved into the folder keeps the time at which it was written.
@@ -98,7 +98,7 @@ def test_watched_folder_ignores_the_order_of_arrival(spark, tmp_path, store):
     assert store.latest() == loaded
     assert rows_of(store.current("reviews"), "user_id", "rating") == [("U", 1), ("V", 5)]
     assert rows_of(store.current("review_images"), "large_image_url") == [("z-large",)]
-    assert rows_of(store.read("rejected_lines"), "line_no", "line") == [(2, "{oops")]
+    assert rows_of(store.read("rejected_lines"), "file_path", "line_no") == [(odd_path, 2)]
 
 
 @pytest.mark.parametrize("stop", ["before the commit", "after the commit"])
