@@ -4,5 +4,5 @@ SELECT asin, count(*) AS review_count,
        sum(least(helpful_vote, 0))::BIGINT AS total_negative_votes,
        count(DISTINCT user_id) AS unique_reviewers
 FROM current_reviews
-GROUP BY asin
-QUALIFY review_count >= 5 AND row_number() OVER (ORDER BY review_count DESC, asin) <= 100
+GROUP BY asin HAVING review_count >= 5
+ORDER BY review_count DESC, asin LIMIT 100

@@ -7,5 +7,5 @@ SELECT user_id, count(*) AS total_reviews,
        verified_purchases / total_reviews AS verified_ratio,
        total_helpful_votes::DOUBLE AS helpfulness_ratio
 FROM current_reviews
-GROUP BY user_id
-QUALIFY total_reviews >= 3 AND row_number() OVER (ORDER BY total_reviews DESC, user_id) <= 1000
+GROUP BY user_id HAVING total_reviews >= 3
+ORDER BY total_reviews DESC, user_id LIMIT 1000

@@ -92,9 +92,13 @@ class StreamJob:
 @contextmanager
 def _default_settings(spark: SparkSession) -> Iterator[None]:
     """Apply `STREAM_SETTINGS` for as long as a starting query needs to copy the session."""
-    unset = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
+    defaults, context = dict(STREAM_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never merged, and on one machine 200 of them outweigh the data.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STREAM_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
