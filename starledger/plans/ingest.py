@@ -106,18 +106,20 @@ def _due_files(
 def _load_readable_files(
     source: DumpSource, store: ReviewStore, files: DataFrame, turn: int
 ) -> None:
-    """Load a portion, starting over without any file that turns out to be damaged."""
-    damaged: list[str] = []
+    """Load a portion, starting over without the files that turn out to be damaged."""
+    left_out: set[str] = set()
     while True:
+        readable = files.where(~F.col("file_path").isin(left_out))
         try:
-            return _load_files(source, store, files.where(~F.col("file_path").isin(damaged)), turn)
+            return _load_files(source, store, readable, turn)
         except Exception as error:
-            culprit = source.unreadable_file(error)
-            if culprit is None or culprit in damaged:
+            damaged = source.damaged_files(readable, error) - left_out
+            if not damaged:
                 logger.error("a load into %s failed and stored nothing", store.path)
                 raise
-            logger.error("%s cannot be unpacked and is left out", culprit)
-            damaged.append(culprit)
+            for path in sorted(damaged):
+                logger.error("%s cannot be unpacked and is left out", path)
+            left_out |= damaged
 
 
 def _load_files(source: DumpSource, store: ReviewStore, files: DataFrame, turn: int) -> None:

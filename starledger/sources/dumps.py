@@ -4,9 +4,12 @@ They come either as a folder tree or, already unpacked, as a pair of archive tab
 listing and the numbered lines of chosen files, so every load works on either.
 """
 
+import gzip
+import io
 import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 import numpy as np
@@ -26,6 +29,8 @@ DUMP_SUFFIX = ".jsonl.gz"
 FILES_PER_LOAD = 50_000
 # A file of up to this packed size is always parsed by the task that unpacks it.
 PACKED_BYTES_PER_TASK = 4 * 2**20
+# A file of up to this packed size is tested in memory; a larger one only by loading it.
+MAX_TESTED_BYTES = 128 * 2**20
 
 _ALL_DUMPS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DUMP_SUFFIX}"}
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
@@ -60,9 +65,9 @@ class DumpArchive:
         """The files as they are: the listing has the checksums that their file store reported."""
         return files
 
-    def unreadable_file(self, error: Exception) -> str | None:
+    def damaged_files(self, files: DataFrame, error: Exception) -> set[str]:
         """None: the lines are unpacked already, so no single dump can be to blame for an error."""
-        return None
+        return set()
 
 
 class DumpFolder:
@@ -85,8 +90,7 @@ class DumpFolder:
 
     def listing(self) -> DataFrame:
         """One row per dump, from file metadata alone; `checksum` is therefore null."""
-        reader = self.spark.read.format("binaryFile").options(**_ALL_DUMPS)
-        return reader.load(literal_path(self.path)).select(
+        return self._packed_files().select(
             self._relative_path(),
             F.substring_index(self._relative_path(), "/", -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
@@ -105,11 +109,9 @@ class DumpFolder:
 
     def lines(self, files: DataFrame, **read_options: str) -> DataFrame:
         """The (file_path, line_no, line) of one portion of files. No other file is opened."""
-        sizes = dict(files.select(F.xxhash64("file_path"), "size_bytes").collect())
+        sizes = _sizes_by_id(files)
         fair_share = sum(sizes.values()) // self.spark.sparkContext.defaultParallelism
-        text = self._scan(self.spark.read.options(**read_options))
-        # Naming the files to the reader instead would cost one listing task for each.
-        wanted = text.where(f"file_id IN ({', '.join(map(str, sizes)) or 'NULL'})")
+        wanted = self._scan(self.spark.read.options(**read_options)).where(_has_id_in(sizes))
         return _numbered(wanted, max(fair_share, PACKED_BYTES_PER_TASK))
 
     def with_checksums(self, files: DataFrame) -> DataFrame:
@@ -126,23 +128,36 @@ class DumpFolder:
         text = self._scan(reader.option("maxFilesPerTrigger", self.files_per_load))
         return _numbered(text, PACKED_BYTES_PER_TASK)
 
-    def unreadable_file(self, error: Exception) -> str | None:
-        """The dump that Spark failed to unpack, if that is what the error reports."""
+    def damaged_files(self, files: DataFrame, error: Exception) -> set[str]:
+        """If `error` reports a dump that cannot be unpacked: it, and the portion's others like it.
+
+        Spark stops at the first such file. Testing the rest in one pass spares the load from
+        starting over for each of them.
+        """
         named = _READ_FAILURE.search(str(error))
         path = unquote(re.sub(_SCHEME_AND_HOST, "", named[1])) if named else ""
-        is_own_dump = path.startswith(self._prefix) and path.endswith(DUMP_SUFFIX)
-        return path.removeprefix(self._prefix) if is_own_dump else None
+        if not (path.startswith(self._prefix) and path.endswith(DUMP_SUFFIX)):
+            return set()
+        fitting = self._packed_files().where(F.col("length") <= MAX_TESTED_BYTES)
+        packed = fitting.select(self._relative_path(), self._file_id(), "content")
+        broken = packed.where(_has_id_in(_sizes_by_id(files))).where(~_unpacks(F.col("content")))
+        others = {row.file_path for row in broken.select("file_path").collect()}
+        return {path.removeprefix(self._prefix), *others}
+
+    def _packed_files(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(**_ALL_DUMPS)
+        return reader.load(literal_path(self.path))
 
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """All lines with their file's metadata. A filter on that skips files while planning."""
         reader = reader.schema("line string").options(lineSep="\n", **_ALL_DUMPS)
         return reader.text(literal_path(self.path)).select(
-            self._relative_path(),
-            F.xxhash64(self._relative_path()).alias("file_id"),
-            "_metadata.file_size",
-            "line",
+            self._relative_path(), self._file_id(), "_metadata.file_size", "line"
         )
 
+    def _file_id(self) -> Column:
+        return F.xxhash64(self._relative_path()).alias("file_id")
+
     def _relative_path(self) -> Column:
         encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -152,6 +167,34 @@ class DumpFolder:
 DumpSource = DumpArchive | DumpFolder
 
 
+def _sizes_by_id(files: DataFrame) -> dict[int, int]:
+    """The packed sizes of one portion of files, which is few enough for one machine to hold."""
+    return dict(files.select(F.xxhash64("file_path"), "size_bytes").collect())
+
+
+def _has_id_in(file_ids: Iterable[int]) -> Column:
+    # Naming the files to the reader instead would cost one listing task for each.
+    return F.expr(f"file_id IN ({', '.join(map(str, file_ids)) or 'NULL'})")
+
+
+def _unpacks(content: Column) -> Column:
+    """Whether some bytes are a complete gzip file. The unpacked data is never held as a whole."""
+
+    def is_complete(packed: bytes) -> bool:
+        try:
+            with gzip.open(io.BytesIO(packed)) as file:
+                file.seek(0, io.SEEK_END)
+        except (OSError, EOFError, zlib.error):
+            return False
+        return True
+
+    @F.pandas_udf("boolean")
+    def test_each(contents: pd.Series) -> pd.Series:
+        return contents.map(is_complete)
+
+    return test_each(content)
+
+
 def _numbered(text: DataFrame, bytes_per_task: int) -> DataFrame:
     """A scan as (file_path, line_no, line).
 

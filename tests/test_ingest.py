@@ -4,6 +4,7 @@ import logging
 
 import pytest
 
+from starledger.operators.cleaning import clean_lines
 from starledger.plans import ingest
 from starledger.quality.store_audits import file_contributions
 from starledger.sources import dumps
@@ -113,6 +114,23 @@ def test_file_that_cannot_be_unpacked_stays_due(spark, data, store, caplog):
     assert rows_of(file_contributions(store)) == CONTRIBUTIONS
 
 
+def test_many_damaged_files_cost_one_new_start(spark, data, store, monkeypatch, caplog):
+    def count_starts(lines):
+        starts.append(lines)
+        return clean_lines(lines)
+
+    intact = (data / ODD_PATH).read_bytes()
+    wrong_checksum = intact[:-8] + bytes(4) + intact[-4:]
+    for number, content in enumerate([intact[:-20], intact[:30], wrong_checksum, b"plain text"]):
+        (data / f"damaged{number}.jsonl.gz").write_bytes(content)
+    starts = []
+    monkeypatch.setattr(ingest, "clean_lines", count_starts)
+    ingest.ingest_folder(spark, str(data), store.path)
+
+    assert len(starts) == 2 and caplog.text.count("cannot be unpacked") == 4
+    assert rows_of(file_contributions(store)) == CONTRIBUTIONS
+
+
 def test_copies_are_skipped_by_name_and_content(spark, tmp_path, store):
     data, lines = tmp_path / "data", [line(user_id="one"), line(user_id="two")]
     write_dump(data / "monday/x.jsonl.gz", *lines)
