@@ -16,6 +16,7 @@ from starledger.analytics import (
     overview,
     product_trends,
     products,
+    rating_dynamics,
     reviewers,
     timeline,
     trends,
@@ -25,7 +26,12 @@ from starledger.functions.measures import is_low_rated
 from starledger.operators.keys import flag_images
 from starledger.operators.versions import current_reviews, current_with_length
 from starledger.sources.database import Database
-from starledger.sources.tables import read_current_reviews, read_recent_log, read_table
+from starledger.sources.tables import (
+    read_current_reviews,
+    read_recent_log,
+    read_reviews_and_log,
+    read_table,
+)
 
 HALVES_OF_2024 = product_trends.Periods(
     start=datetime(2024, 1, 1, tzinfo=UTC),
@@ -64,7 +70,8 @@ def dashboard_cube(
 
 def product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most reviewed products, with their ratings, votes and reviewers."""
-    return products.product_popularity(read_current_reviews(spark, tables_dir))
+    reviews, log = read_reviews_and_log(spark, tables_dir)
+    return products.product_popularity(reviews, log=log)
 
 
 def sample_rated_products(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -85,6 +92,11 @@ def product_family_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.family_rollup(read_current_reviews(spark, tables_dir))
 
 
+def variant_rating_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each variant is rated beside the rest of its family, to spot a faulty size or model."""
+    return products.variant_gaps(read_current_reviews(spark, tables_dir))
+
+
 def weighted_product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole catalogue ranked by a mean rating that distrusts products with few reviews."""
     return products.weighted_ranking(read_current_reviews(spark, tables_dir))
@@ -146,9 +158,25 @@ def daily_trends_smoothed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.daily_trends(read_current_reviews(spark, tables_dir))
 
 
+def review_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review volume and rating by month of the year, weekday and hour."""
+    return trends.seasonality(read_current_reviews(spark, tables_dir))
+
+
+def monthly_rating_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a month's rating moved because opinions changed or other products were reviewed."""
+    return rating_dynamics.rating_drivers(read_current_reviews(spark, tables_dir))
+
+
+def rating_by_product_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How reviews and ratings develop in the months after a product's first review."""
+    return rating_dynamics.rating_by_product_age(read_current_reviews(spark, tables_dir))
+
+
 def user_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 1000 most active reviewers, with their ratings, votes and verified purchases."""
-    return reviewers.user_behavior(read_current_reviews(spark, tables_dir))
+    reviews, log = read_reviews_and_log(spark, tables_dir)
+    return reviewers.user_behavior(reviews, log=log)
 
 
 def reviewer_profiles(

@@ -4,13 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions import measures as m
-from starledger.operators.ranking import rank_all, top_per_group
+from starledger.operators.ranking import rank_all, top_per_group, top_with_detail
+from starledger.operators.skew import lookup_join
 from starledger.operators.versions import version_order
 from starledger.sources.scratch import materialize
 
 
-def product_popularity(reviews: DataFrame, min_reviews: int = 5, top: int = 100) -> DataFrame:
-    """The most reviewed products, with their ratings, votes and distinct reviewers."""
+def product_popularity(
+    reviews: DataFrame, min_reviews: int = 5, top: int = 100, log: DataFrame | None = None
+) -> DataFrame:
+    """The most reviewed products, with their ratings, votes and distinct reviewers.
+
+    Reviewers are counted in a second scan. The `log` behind the reviews has the same keys, so
+    passing it saves resolving the duplicates again.
+    """
     products = reviews.groupBy("asin").agg(
         m.review_count(),
         m.avg_rating(),
@@ -18,10 +25,11 @@ def product_popularity(reviews: DataFrame, min_reviews: int = 5, top: int = 100)
         F.max("rating").alias("max_rating"),
         m.total_helpful_votes(),
         m.total_negative_votes(),
-        F.count_distinct("user_id").alias("unique_reviewers"),
     )
     eligible = products.where(F.col("review_count") >= min_reviews)
-    return eligible.orderBy(F.desc("review_count"), "asin").limit(top)
+    pairs = (reviews if log is None else log).select("asin", "user_id")
+    reviewers = F.count_distinct("user_id").alias("unique_reviewers")
+    return top_with_detail(eligible, "asin", "review_count", top, pairs, reviewers)
 
 
 def sample_rated_products(
@@ -93,6 +101,44 @@ def family_rollup(reviews: DataFrame) -> DataFrame:
     )
 
 
+def variant_gaps(reviews: DataFrame, min_each: int = 5, weak_below: float = -3.0) -> DataFrame:
+    """Each variant's mean stars beside those of the rest of its family, where both have enough.
+
+    `z_score` is the gap in standard errors, were the family's ratings dealt to its variants at
+    random; it is null if they are all equal. At the default bound, chance alone makes about one
+    variant in 700 `is_weak`. Lost ids ('') are no product.
+    """
+    known = reviews.where((F.col("asin") != "") & (F.col("parent_asin") != ""))
+    starred = known.where(m.has_star_rating())
+    squares = F.sum(F.col("rating") * F.col("rating")).alias("squares")
+    variants = materialize(
+        starred.groupBy("parent_asin", "asin").agg(m.review_count(), m.rating_sum(), squares)
+    )
+    count, stars = F.col("review_count"), F.col("rating_sum")
+    families = variants.groupBy("parent_asin").agg(
+        F.sum(count).alias("family_count"),
+        F.sum(stars).alias("family_sum"),
+        (F.sum("squares") / F.sum(count) - (F.sum(stars) / F.sum(count)) ** 2).alias("variance"),
+    )
+    siblings = F.col("family_count") - count
+    sibling_mean = F.try_divide(F.col("family_sum") - stars, siblings)
+    error = F.sqrt(F.col("variance") * F.try_divide("family_count", siblings) / count)
+    comparable = lookup_join(variants, families, ["parent_asin"]).where(
+        F.least(count, siblings) >= min_each
+    )
+    z_score = F.try_divide(stars / count - sibling_mean, error)
+    return comparable.select(
+        "parent_asin",
+        "asin",
+        count,
+        (stars / count).alias("avg_rating"),
+        siblings.alias("sibling_count"),
+        sibling_mean.alias("sibling_avg_rating"),
+        z_score.alias("z_score"),
+        (m.or_zero(F.round(z_score, 9)) < weak_below).alias("is_weak"),
+    )
+
+
 def weighted_ranking(reviews: DataFrame, prior_reviews: int = 10) -> DataFrame:
     """All products ranked by their mean stars after adding `prior_reviews` average reviews.
 

@@ -5,33 +5,44 @@ from pyspark.sql import functions as F
 
 from starledger.functions import measures as m
 from starledger.functions.times import month_number, utc_day, utc_month
+from starledger.operators.ranking import top_with_detail
 from starledger.operators.skew import lookup_join
 from starledger.operators.versions import dated
 from starledger.sources.scratch import materialize
 
 
-def user_behavior(reviews: DataFrame, min_reviews: int = 3, top: int = 1000) -> DataFrame:
+def user_behavior(
+    reviews: DataFrame, min_reviews: int = 3, top: int = 1000, log: DataFrame | None = None
+) -> DataFrame:
     """The most active reviewers, with their ratings, votes and verified purchases.
 
     `helpfulness_ratio` is what the report has always shown under that name: the helpful votes,
-    divided by one.
+    divided by one. Products are counted in a second scan, of the `log` behind the reviews if given.
     """
     users = reviews.groupBy("user_id").agg(
         F.count("*").alias("total_reviews"),
         m.avg_rating(),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
-        m.unique_products(),
         m.total_helpful_votes(),
         m.total_negative_votes(),
         F.count_if("verified_purchase").alias("verified_purchases"),
     )
     eligible = users.where(F.col("total_reviews") >= min_reviews)
-    return (
-        eligible.orderBy(F.desc("total_reviews"), "user_id")
-        .limit(top)
-        .withColumn("verified_ratio", F.col("verified_purchases") / F.col("total_reviews"))
-        .withColumn("helpfulness_ratio", F.col("total_helpful_votes").cast("double"))
+    pairs = (reviews if log is None else log).select("user_id", "asin")
+    listed = top_with_detail(eligible, "user_id", "total_reviews", top, pairs, m.unique_products())
+    return listed.select(
+        "user_id",
+        "total_reviews",
+        "avg_rating",
+        "min_rating",
+        "max_rating",
+        "unique_products",
+        "total_helpful_votes",
+        "total_negative_votes",
+        "verified_purchases",
+        (F.col("verified_purchases") / F.col("total_reviews")).alias("verified_ratio"),
+        F.col("total_helpful_votes").cast("double").alias("helpfulness_ratio"),
     )
 
 

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions import measures as m
-from starledger.functions.times import month_number, utc_day, utc_month
+from starledger.functions.times import (
+    HOUR,
+    is_in_seconds,
+    month_number,
+    period_number,
+    utc_day,
+    utc_month,
+)
 from starledger.operators.versions import dated
 from starledger.sources.scratch import materialize
 
@@ -89,3 +96,28 @@ def daily_trends(reviews: DataFrame) -> DataFrame:
     return calendar.join(trailing, "day", "left").fillna(
         0, ["review_count", "count_7d", "active_users_28d"]
     )
+
+
+def seasonality(reviews: DataFrame) -> DataFrame:
+    """Volume and mean rating over each `cycle` of the UTC calendar, to tell season from trend.
+
+    `position` is the 'month' from 1, the 'weekday' from 1 for Monday, or the 'hour' from 0.
+    `volume_index` is 1 for a position that holds an even share of the reviews. Times that were
+    given in seconds are left out.
+    """
+    day = utc_day("timestamp")
+    positions = {
+        "month": F.month(day),
+        "weekday": F.weekday(day) + 1,
+        "hour": F.pmod(period_number("timestamp", HOUR), F.lit(24)).cast("int"),
+    }
+    timed = reviews.where(~is_in_seconds("timestamp")).withColumns(positions)
+    totals = (
+        timed.unpivot("rating", list(positions), "cycle", "position")
+        .groupBy("cycle", "position")
+        .agg(m.review_count(), m.avg_rating())
+    )
+    cycle, count = F.col("cycle"), F.col("review_count")
+    length = F.when(cycle == "month", 12).when(cycle == "weekday", WEEK_DAYS).otherwise(24)
+    everything = F.sum(count).over(Window.partitionBy(cycle))
+    return totals.withColumn("volume_index", count * length / everything)

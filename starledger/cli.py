@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from starledger.catalog import JOBS
-from starledger.plans import compaction, export, ingest, report
+from starledger.parameters import parse_settings, settable
+from starledger.plans import compaction, export, ingest, recovery, report
 from starledger.schemas import STORE_TABLES
 from starledger.session import build_session
 from starledger.sources.database import Database, MissingTableError
@@ -27,6 +28,9 @@ STORE_FOLDER = "_store"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own, and return the exit status."""
     args = parse_command(argv)
+    if args.command == "jobs":
+        _print_jobs()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starledger").setLevel(logging.INFO)
     try:
@@ -65,20 +69,38 @@ def parse_command(argv: Sequence[str] | None) -> argparse.Namespace:
         "--interval", help='keep watching, for example every "5 minutes" (default: look once)'
     )
     command("compact", _compact)
+    command("recover", _recover)
     sql = command("sql", _sql)
     sql.add_argument("query")
     run = command("run", _run)
-    run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of: %(choices)s")
+    run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="a name that `jobs` lists")
     run.add_argument("--tables", help="a folder of Parquet tables to read instead of the store")
     run.add_argument("--output", help="a folder that keeps the result and the job's own tables")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
+    commands.add_parser("jobs", help=_print_jobs.__doc__)
     for options in (sql, run):
         options.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
 
     args = parser.parse_args(argv)
-    args.store = args.store or f"{args.data_folder}/{STORE_FOLDER}"
+    if "store" in args:
+        args.store = args.store or f"{args.data_folder}/{STORE_FOLDER}"
+    if "job" in args:
+        try:
+            args.parameters = parse_settings(JOBS[args.job], args.set)
+        except ValueError as error:
+            run.error(str(error))
     return args
 
 
+def _print_jobs() -> None:
+    """List the jobs that `run` takes, with their parameters."""
+    for name, job in sorted(JOBS.items()):
+        print(name, *(f"[--set {parameter}=...]" for parameter in settable(job)))
+        print("   ", inspect.getdoc(job).splitlines()[0])
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the dumps that have not been loaded yet."""
     ingest.ingest_folder(spark, args.data_folder, args.store, args.skip_copies)
@@ -103,6 +125,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         compaction.compact(ReviewStore(spark, args.store), table)
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend and store the quarantined feed records whose defect is harmless."""
+    recovery.recover(ReviewStore(spark, args.store))
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a query over the current rows of reviews and review_images."""
     store = ReviewStore(spark, args.store)
@@ -114,7 +141,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an analysis, audit, model or other job by name."""
     job = JOBS[args.job]
     folders = inspect.signature(job).parameters.keys() & {"output_dir", "store_dir"}
-    result = job(spark, args.tables or args.store, **dict.fromkeys(folders, args.output))
+    arguments = dict.fromkeys(folders, args.output) | args.parameters
+    result = job(spark, args.tables or args.store, **arguments)
     if args.output:
         output, table = Database(spark, args.output), f"{args.job}_result"
         result = output.publish(table, result)

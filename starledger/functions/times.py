@@ -46,3 +46,8 @@ def utc_year(timestamp: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """A running number of the date's month: consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day)
+
+
+def is_in_seconds(timestamp: Column | str) -> Column:
+    """Whether a time lies in January 1970, as epoch seconds do when read as milliseconds."""
+    return F.unix_seconds(timestamp).between(0, 31 * DAY - 1)

@@ -26,6 +26,19 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> D
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def top_with_detail(
+    totals: DataFrame, key: str, by: str, count: int, rows: DataFrame, detail: Column
+) -> DataFrame:
+    """The `count` keys with the greatest total `by`, each with an aggregate over its `rows`.
+
+    An exact distinct count would shuffle nearly every row. Here only the rows of the listed keys
+    are shuffled; the list that picks them is broadcast, and has at most `count` entries.
+    """
+    order = [F.desc(by), key]
+    leaders = F.broadcast(totals.orderBy(*order).limit(count))
+    return rows.join(leaders, key).groupBy(totals.columns).agg(detail).orderBy(*order).limit(count)
+
+
 def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 as `rank`, by an order without ties.
 

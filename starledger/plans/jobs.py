@@ -10,12 +10,24 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.analytics.charts import user_histograms
+from starledger.analytics.reviewers import user_behavior
 from starledger.functions.times import instant
 from starledger.operators import bloom
 from starledger.operators.cleaning import clean_lines
 from starledger.operators.keys import feed_keys
 from starledger.operators.versions import current_images
-from starledger.plans import compaction, export, feed, ingest, manifest, report, running_totals
+from starledger.plans import (
+    compaction,
+    export,
+    feed,
+    ingest,
+    manifest,
+    recovery,
+    report,
+    running_totals,
+)
+from starledger.quality.history import changes_between
 from starledger.schemas import IMAGE_FIELDS, KEY, REVIEW_FIELDS, REVIEW_IMAGES, REVIEWS
 from starledger.sources.database import Database
 from starledger.sources.dumps import DumpArchive, is_dump
@@ -23,11 +35,14 @@ from starledger.sources.scratch import materialize
 from starledger.sources.store import ReviewStore
 from starledger.sources.tables import (
     read_current_reviews,
+    read_reviews_and_log,
     read_table,
     store_copied_from,
     store_over,
 )
 
+# The load time from which the incremental jobs take rows, unless they are given another.
+LAST_REFRESH = datetime(2024, 12, 1, tzinfo=UTC)
 # What `adhoc_sql_query` asks by default: how many reviews of each year and rating have media.
 MEDIA_BY_YEAR_AND_RATING = """
 SELECT year(date_from_unix_date(int(floor(unix_seconds(timestamp) / 86400)))) AS year,
@@ -118,6 +133,20 @@ def insert_new_reviews(
     return inserted.select(*KEY, *REVIEW_FIELDS)
 
 
+def recover_rejected_records(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Mend and store the quarantined feed records whose defect is harmless, such as padded votes.
+
+    If the store has not loaded any feed yet, the feed is appended first.
+    """
+    store = ReviewStore(spark, store_dir).create()
+    if not store.locations("rejected_records"):
+        feed.append(store, read_table(spark, tables_dir, "review_feed"))
+    recovered = recovery.recover(store)
+    return recovered.select(F.col("insert_seq").alias("feed_seq"), *KEY, *REVIEW_FIELDS)
+
+
 def existing_review_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which keys of the feed the review log or the image log holds already."""
     names = ["review_feed", "reviews", "review_images"]
@@ -169,15 +198,16 @@ def report_user_histograms(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the report's three histograms over its most active users."""
-    reviews = read_current_reviews(spark, tables_dir)
-    return report.write_chart(reviews, "user_histograms", output_dir)
+    reviews, log = read_reviews_and_log(spark, tables_dir)
+    histograms = user_histograms(user_behavior(reviews, log=log))
+    return Database(spark, output_dir).publish("user_histograms", histograms)
 
 
 def refresh_monthly_trends(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str | None = None,
-    since: datetime = datetime(2024, 12, 1, tzinfo=UTC),
+    since: datetime = LAST_REFRESH,
 ) -> DataFrame:
     """Update the stored monthly trends with the rows loaded `since`, and show what changed.
 
@@ -207,6 +237,18 @@ def export_reviews_with_images(
     return export.export_with_images(reviews, images, Database(spark, output_dir))
 
 
+def export_review_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    since: datetime = LAST_REFRESH,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Publish just the reviews that are new or changed `since`, to keep another copy in step."""
+    changes = changes_between(read_table(spark, tables_dir, "reviews"), since, until)
+    return Database(spark, output_dir).publish("review_changes", changes)
+
+
 def adhoc_sql_query(
     spark: SparkSession, tables_dir: str, query: str = MEDIA_BY_YEAR_AND_RATING
 ) -> DataFrame:

@@ -85,9 +85,8 @@ def summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _write_analyses(change: Change, reviews: DataFrame, names: list[str]) -> dict[str, DataFrame]:
     with scratch_scope(reviews.sparkSession):
-        if len(names) > 1:
-            reviews = materialize(reviews.select(_ANALYSED_COLUMNS))
-        return change.replace_all({name: ANALYSES[name](reviews) for name in names})
+        resolved = materialize(reviews.select(_ANALYSED_COLUMNS))
+        return change.replace_all({name: ANALYSES[name](resolved) for name in names})
 
 
 def _chart(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from starledger.functions.digests import digest
 from starledger.functions.times import DAY, instant, period_number
 from starledger.operators.skew import ROWS_PER_TASK, by_group_size
-from starledger.operators.versions import dated, insert_order, latest_per_key, version_order
-from starledger.schemas import KEY
+from starledger.operators.versions import (
+    current_reviews,
+    dated,
+    insert_order,
+    latest_per_key,
+    version_order,
+)
+from starledger.schemas import KEY, REVIEW_FIELDS
 
 
 def edit_history(log: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -49,6 +55,45 @@ def as_of(log: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def changes_between(log: DataFrame, since: datetime, until: datetime | None = None) -> DataFrame:
+    """The reviews that the loads from `since` to just before `until` 'inserted' or 'updated'.
+
+    Applying them to a copy of the earlier table gives the later one. Replays and late older
+    versions change nothing and are left out. Of the earlier rows, only a digest is shuffled.
+    """
+    loaded = F.col("ingest_ts")
+    if until:
+        log = log.where(loaded < instant(until))
+    figures = [name for name in REVIEW_FIELDS if name not in ("title", "text")]
+    content = F.struct(digest("title", "text").alias("wording"), *figures)
+    rows = log.withColumns({"place": F.struct(*version_order(log)), "content": content})
+    arrivals = current_reviews(rows.where(loaded >= instant(since)))
+    holders = current_reviews(rows.where(loaded < instant(since))).select(
+        *KEY, F.struct("place", "content").alias("before")
+    )
+    before = F.col("before")
+    is_updated = (F.col("place") > before["place"]) & (F.col("content") != before["content"])
+    change = F.when(before.isNull(), "inserted").when(is_updated, "updated").alias("change")
+    compared = arrivals.join(holders, KEY, "left").select(*KEY, *REVIEW_FIELDS, change)
+    return compared.where(F.col("change").isNotNull())
+
+
+def rating_transitions(log: DataFrame) -> DataFrame:
+    """Edited reviews by their first and their current rating, with the mean days between the two.
+
+    A review counts as edited if its dated rows have more than one timestamp.
+    """
+    second, inserted = F.unix_seconds("timestamp"), insert_order(log)
+    by_review = dated(log).groupBy(KEY)
+    spans = by_review.agg(
+        F.max_by("rating", F.struct(-second, *inserted)).alias("first_rating"),
+        F.max_by("rating", F.struct(second, *inserted)).alias("current_rating"),
+        ((F.max(second) - F.min(second)) / DAY).alias("days"),
+    )
+    edited = spans.where(F.col("days") > 0).groupBy("first_rating", "current_rating")
+    return edited.agg(F.count("*").alias("review_count"), F.avg("days").alias("avg_days"))
+
+
 def _chain_per_key(rows: DataFrame) -> DataFrame:
     # Partitioning by the key up front lets both windows share one shuffle.
     versions = latest_per_key(rows.repartition(*KEY), [*KEY, "timestamp"], insert_order(rows))

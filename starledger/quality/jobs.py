@@ -6,10 +6,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.quality import dump_audits, history, store_audits
+from starledger.quality import dump_audits, history, plausibility, store_audits
 from starledger.sources.dumps import is_dump
 from starledger.sources.scratch import materialize
-from starledger.sources.tables import read_table
+from starledger.sources.tables import read_current_reviews, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +49,23 @@ def reconcile_dump_with_store(spark: SparkSession, tables_dir: str) -> DataFrame
     return dump_audits.reconcile(_dump_lines(spark, tables_dir), log)
 
 
+def dump_timestamp_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which dumps hold loadable records that are undated, dated in seconds or in the future."""
+    files, lines = _dump_files(spark, tables_dir), _dump_lines(spark, tables_dir)
+    return plausibility.doubtful_times(files, lines)
+
+
+def dump_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which dumps have ratings so unlike the stored ones that they need a look before loading."""
+    reviews = read_current_reviews(spark, tables_dir)
+    return plausibility.rating_drift(_dump_lines(spark, tables_dir), reviews)
+
+
+def id_spelling_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids that are a commoner id in another case or with padding, and what they should be."""
+    return plausibility.misspelled_ids(read_table(spark, tables_dir, "reviews"))
+
+
 def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys that the review log or the image log still holds more than once."""
     images = read_table(spark, tables_dir, "review_images")
@@ -76,6 +93,11 @@ def review_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.edit_history(read_table(spark, tables_dir, "reviews"))
 
 
+def rating_edit_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From which rating to which customers move when they edit a review, and how long after."""
+    return history.rating_transitions(read_table(spark, tables_dir, "reviews"))
+
+
 def reviews_as_of(
     spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2024, 7, 1, tzinfo=UTC)
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starledger.operators.versions import RESOLVERS
 from starledger.schemas import STORE_TABLES
-from starledger.sources.database import Database, is_freshly_replaced
+from starledger.sources.database import Database, Version, is_freshly_replaced
 
 
 class ReviewStore(Database):
@@ -23,12 +23,12 @@ class ReviewStore(Database):
                 change.create(table, schema)
         return self
 
-    def current(self, table: str) -> DataFrame:
+    def current(self, table: str, version: Version | None = None) -> DataFrame:
         """`reviews` or `review_images` with one row per review key.
 
         A log is only ever replaced by resolved rows, so after a compaction or merge this is a
         plain scan without a shuffle.
         """
-        version = self.latest()
+        version = version or self.latest()
         log = self.read(table, version)
         return log if is_freshly_replaced(version, table) else RESOLVERS[table](log)

@@ -29,10 +29,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review log with its duplicates resolved: what nearly every analysis starts from."""
+    reviews, _ = read_reviews_and_log(spark, tables_dir)
+    return reviews
+
+
+def read_reviews_and_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current reviews and the log that they come from, both as of the same moment."""
     store = ReviewStore(spark, tables_dir)
-    if store.latest().number:
-        return store.current("reviews")
-    return current_reviews(read_table(spark, tables_dir, "reviews"))
+    version = store.latest()
+    if version.number:
+        return store.current("reviews", version), store.read("reviews", version)
+    log = _read_parquet(spark, tables_dir, "reviews", INPUT_TABLES["reviews"])
+    return current_reviews(log), log
 
 
 def read_recent_log(spark: SparkSession, tables_dir: str, since: datetime) -> DataFrame:

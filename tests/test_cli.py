@@ -3,9 +3,10 @@
 import pytest
 
 from starledger import cli
+from starledger.catalog import JOBS
 from starledger.sources.database import Database
 from starledger.sources.store import ReviewStore
-from tests.builders import line, write_dump
+from tests.builders import at, line, review, write_dump, write_tables
 from tests.comparing import rows_of
 
 
@@ -40,3 +41,33 @@ def test_unknown_command_is_refused(capsys):
 def test_missing_input_is_reported_with_a_failing_status(spark, tmp_path, command, caplog):
     assert cli.main([command, "--data_folder", str(tmp_path / "nowhere")]) == 1
     assert "nowhere" in caplog.text
+
+
+def test_job_takes_its_parameters_from_the_command_line(spark, tmp_path):
+    loads = [review(rating=stars, ingest_ts=at(f"2024-0{stars}-01")) for stars in (1, 2, 3)]
+    tables, output = write_tables(tmp_path / "tables", reviews=loads), str(tmp_path / "out")
+    command = ["run", "reviews_as_of", "--tables", tables, "--output", output]
+    assert cli.main([*command, "--set", "cutoff=2024-03-01"]) == 0
+    assert rows_of(Database(spark, output).read("reviews_as_of_result"), "rating") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "setting", "complaint"),
+    [
+        ("reviews_as_of", "seed=1", "no parameter 'seed'"),
+        ("reviews_as_of", "cutoff=soon", "cutoff: "),
+        ("trending_products", "periods=2024-07-01,2024-01-01,2025-01-01", "three rising times"),
+        ("stream_reviewer_sessions", "more_to_come=yes", "true or false"),
+    ],
+)
+def test_unsuitable_parameter_is_refused(capsys, job, setting, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(["run", job, "--set", setting])
+    assert complaint in capsys.readouterr().err
+
+
+def test_every_job_is_listed_with_its_parameters(capsys):
+    assert cli.main(["jobs"]) == 0
+    headings = capsys.readouterr().out.splitlines()[::2]
+    assert [heading.split()[0] for heading in headings] == sorted(JOBS)
+    assert "export_review_changes [--set since=...] [--set until=...]" in headings

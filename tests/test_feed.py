@@ -5,7 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.plans import feed
+from starledger.plans import feed, recovery
 from starledger.sources.database import Change
 from tests.builders import delivery, frame, millis, picture
 from tests.comparing import rows_of
@@ -73,3 +73,22 @@ def test_insert_only_skips_stored_keys_even_if_newer(store, batch, caplog):
     assert feed.insert_new(store, records).isEmpty()
     assert rows_of(store.read("reviews"), "user_id", "rating") == [("known", 1), ("new", 5)]
     assert rows_of(store.read("review_images"), "user_id") == [("new",)]
+
+
+def test_recovery_moves_only_mendable_records_and_only_once(store, batch):
+    # Deliberately malformed records; the first one is delivered twice.
+    mendable = [
+        *[delivery(user_id="thousands", helpful_vote="1,204")] * 2,
+        delivery(user_id="padded", helpful_vote=" +7 "),
+        delivery(user_id="gap", text=None, images=[None, picture("second")]),
+    ]
+    hopeless = [delivery(helpful_vote="1,20"), delivery(helpful_vote=" 7 ", rating=None)]
+    feed.append(store, batch(*mendable, *hopeless))
+
+    recovered = rows_of(recovery.recover(store), "user_id", "helpful_vote")
+    assert recovered == [("gap", 0), ("padded", 7), ("thousands", 1204)]
+    assert recovery.recover(store).isEmpty()
+    assert rows_of(store.read("reviews"), "user_id", "helpful_vote") == recovered
+    assert rows_of(store.read("review_images"), "large_image_url") == [("second-large",)]
+    left = rows_of(store.read("rejected_records"), "helpful_vote", "reason")
+    assert left == [(" 7 ", "bad_rating"), ("1,20", "bad_helpful_vote")]

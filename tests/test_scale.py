@@ -102,3 +102,11 @@ def test_texts_that_are_only_measured_or_compared_are_not_shuffled(spark, sample
 def test_lower_time_bound_reaches_the_scan(spark, sample_tables):
     plan = plan_of(JOBS["trending_products"](spark, sample_tables))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)
+
+
+@pytest.mark.parametrize("job", ["product_popularity", "user_behavior"])
+def test_top_list_counts_distinct_ids_only_for_its_own_rows(spark, sample_tables, job):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(JOBS[job](spark, sample_tables))
+    assert re.search(r"BroadcastExchange \(\d+\)\n(.*Filter.*\n)?.*TakeOrderedAndProject", plan)
+    assert plan.count("row_number(), 1, Final") == 1
