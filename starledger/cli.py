@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from starledger.catalog import JOBS
 from starledger.parameters import parse_settings, settable
 from starledger.plans import compaction, export, ingest, recovery, report
-from starledger.schemas import STORE_TABLES
 from starledger.session import build_session
 from starledger.sources.database import Database, MissingTableError
 from starledger.sources.dumps import DumpFolder
@@ -121,8 +120,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the store's small files, and drop the replaced rows of both logs."""
-    for table in STORE_TABLES:
-        compaction.compact(ReviewStore(spark, args.store), table)
+    compaction.compact_all(Database(spark, args.store))
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,12 +6,24 @@ from pyspark.sql import functions as F
 from starledger.operators.cleaning import or_empty
 from starledger.schemas import KEY
 
+# Enough for about a million keys.
+MAX_BROADCAST_BYTES = 256 * 2**20
+# A broadcast holds each key twice, and needs about this much more for offsets, padding and slots.
+_BYTES_PER_BROADCAST_ROW = 128
+
 
 def distinct_keys(rows: DataFrame) -> DataFrame:
     """Each review key once."""
     return rows.select(KEY).distinct()
 
 
+def broadcast_keys(rows: DataFrame) -> DataFrame | None:
+    """The rows' distinct keys, marked for broadcast; None if they are measured as too many."""
+    size = F.sum(2 * F.octet_length(F.concat(*KEY)) + _BYTES_PER_BROADCAST_ROW)
+    fits = (rows.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.broadcast(distinct_keys(rows)) if fits else None
+
+
 def feed_keys(feed: DataFrame) -> DataFrame:
     """Each key of the raw feed records once, valid or not, with '' for a missing id."""
     return feed.select(*(or_empty(name) for name in KEY)).distinct()

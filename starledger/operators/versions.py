@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.keys import broadcast_keys
 from starledger.operators.ranking import top_per_group
+from starledger.operators.skew import Transform
 from starledger.schemas import INSERT_ORDER, KEY
 
 
@@ -39,6 +41,19 @@ def current_images(log: DataFrame) -> DataFrame:
     return latest_per_key(log, KEY, insert_order(log))
 
 
+def resolve_onto(resolved: DataFrame, added: DataFrame, resolve: Transform) -> DataFrame:
+    """Resolve a table that has one row per key already together with rows `added` since.
+
+    If the added keys are measured as small enough to broadcast, only the rows that they compete
+    with are shuffled, however large the table is. Otherwise all rows are.
+    """
+    touched = broadcast_keys(added)
+    if touched is None:
+        return resolve(resolved.unionByName(added))
+    contested = added.unionByName(resolved.join(touched, KEY, "left_semi"))
+    return resolve(contested).unionByName(resolved.join(touched, KEY, "left_anti"))
+
+
 def current_with_length(log: DataFrame) -> DataFrame:
     """Current reviews with `text_length`, measured first so that no text has to be shuffled."""
     return current_reviews(log.withColumn("text_length", F.length("text")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from starledger.operators.skew import ROWS_PER_TASK, Transform, by_group_size
 from starledger.operators.versions import RESOLVERS
 from starledger.schemas import KEY
-from starledger.sources.database import Database
+from starledger.sources.database import Database, MissingTableError
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +27,16 @@ def compact(database: Database, table: str, rows_per_task: int = ROWS_PER_TASK)
     return compacted
 
 
+def compact_all(database: Database) -> None:
+    """Compact the logs, and every other table that has several folders, such as a stream's."""
+    folders = database.latest().folders
+    if not folders:
+        raise MissingTableError(f"there are no tables in {database.path}")
+    for table in folders:
+        if table in RESOLVERS or len(folders[table]) > 1:
+            compact(database, table)
+
+
 def _resolved_in_key_order(log: DataFrame, resolve: Transform, rows_per_task: int) -> DataFrame:
     """One row per key, in ranges of the whole key.
 

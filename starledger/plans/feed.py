@@ -39,13 +39,12 @@ def upsert(store: ReviewStore, feed: DataFrame, table: str) -> DataFrame:
     The merged table is returned with each row's `outcome`: 'inserted', 'updated' or 'kept'. A
     record that the table holds already is passed over, so a repeated merge changes nothing.
     """
-    resolve = RESOLVERS[table]
     with store.change() as change:
         entries, stored = feed_entries(feed, change.number), change.read(table)
         merged_before = stored.where(F.col("source") == FEED_SOURCE).select("insert_seq").distinct()
-        offered = materialize(resolve(entries[table]))
+        offered = materialize(RESOLVERS[table](entries[table]))
         incoming = offered.join(merged_before, "insert_seq", "left_anti")
-        merged = change.replace(table, resolve(stored.unionByName(incoming)))
+        merged = change.replace(table, store.current(table, change.base, incoming))
         _quarantine_once(change, entries["rejected_records"])
 
     has_won = F.col("load_no").eqNullSafe(change.number)

@@ -51,8 +51,10 @@ def ingest(source: DumpSource, store: ReviewStore, skip_copies: bool = False) ->
     portions = source.portions(_due_files(source, listing, marked, skip_copies))
     if not portions and listing.isEmpty():
         logger.warning("there are no %s files to load", DUMP_SUFFIX)
-    for turn, portion in enumerate(portions, before.bookmarks.get(_PORTIONS_LOADED, 0)):
-        _load_readable_files(source, store, portion, turn)
+    earlier_turns = before.bookmarks.get(_PORTIONS_LOADED, 0)
+    for done, portion in enumerate(portions):
+        _load_readable_files(source, store, portion, earlier_turns + done)
+        logger.info("portion %d of %d is stored", done + 1, len(portions))
 
     loaded = store.read("ingested_files").where(F.col("load_no") > before.number)
     stats = with_total(loaded)

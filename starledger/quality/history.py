@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.digests import digest
 from starledger.functions.times import DAY, instant, period_number
+from starledger.operators.keys import broadcast_keys
 from starledger.operators.skew import ROWS_PER_TASK, by_group_size
 from starledger.operators.versions import (
     current_reviews,
@@ -59,7 +60,8 @@ def changes_between(log: DataFrame, since: datetime, until: datetime | None = No
     """The reviews that the loads from `since` to just before `until` 'inserted' or 'updated'.
 
     Applying them to a copy of the earlier table gives the later one. Replays and late older
-    versions change nothing and are left out. Of the earlier rows, only a digest is shuffled.
+    versions change nothing and are left out. Earlier texts are shuffled as digests, and after small
+    loads only for the keys that these touch.
     """
     loaded = F.col("ingest_ts")
     if until:
@@ -67,15 +69,17 @@ def changes_between(log: DataFrame, since: datetime, until: datetime | None = No
     figures = [name for name in REVIEW_FIELDS if name not in ("title", "text")]
     content = F.struct(digest("title", "text").alias("wording"), *figures)
     rows = log.withColumns({"place": F.struct(*version_order(log)), "content": content})
-    arrivals = current_reviews(rows.where(loaded >= instant(since)))
-    holders = current_reviews(rows.where(loaded < instant(since))).select(
-        *KEY, F.struct("place", "content").alias("before")
-    )
+    earlier, later = rows.where(loaded < instant(since)), rows.where(loaded >= instant(since))
+    touched = broadcast_keys(later)
+    if touched is not None:
+        earlier = earlier.join(touched, KEY, "left_semi")
+
+    holders = current_reviews(earlier).select(*KEY, F.struct("place", "content").alias("before"))
     before = F.col("before")
     is_updated = (F.col("place") > before["place"]) & (F.col("content") != before["content"])
     change = F.when(before.isNull(), "inserted").when(is_updated, "updated").alias("change")
-    compared = arrivals.join(holders, KEY, "left").select(*KEY, *REVIEW_FIELDS, change)
-    return compared.where(F.col("change").isNotNull())
+    compared = current_reviews(later).join(holders, KEY, "left")
+    return compared.select(*KEY, *REVIEW_FIELDS, change).where(F.col("change").isNotNull())
 
 
 def rating_transitions(log: DataFrame) -> DataFrame:

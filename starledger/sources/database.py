@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -39,6 +39,12 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     bookmarks: dict[str, int] = field(default_factory=dict)
 
+    def split(self, table: str) -> tuple["Version", "Version"]:
+        """Two views of a table: as it was last replaced, and what has been appended besides."""
+        whole = [folder for folder in self.folders.get(table, []) if folder.endswith("-whole")]
+        added = [folder for folder in self.folders.get(table, []) if folder not in whole]
+        return replace(self, folders={table: whole}), replace(self, folders={table: added})
+
 
 class Database:
     """The tables below `path`; without a path, a new database in scratch space."""
@@ -178,11 +184,5 @@ class Change:
         return _read_parquet(self.database.spark, schema, location)
 
 
-def is_freshly_replaced(version: Version, table: str) -> bool:
-    """Whether nothing has been appended to a table since it was last replaced."""
-    folders = version.folders[table]
-    return len(folders) == 1 and folders[0].endswith("-whole")
-
-
 def _read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*map(literal_path, locations)).select(schema.names)

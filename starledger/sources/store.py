@@ -8,9 +8,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from starledger.operators.versions import RESOLVERS
+from starledger.operators.versions import RESOLVERS, resolve_onto
 from starledger.schemas import STORE_TABLES
-from starledger.sources.database import Database, Version, is_freshly_replaced
+from starledger.sources.database import Database, Version
 
 
 class ReviewStore(Database):
@@ -23,12 +23,20 @@ class ReviewStore(Database):
                 change.create(table, schema)
         return self
 
-    def current(self, table: str, version: Version | None = None) -> DataFrame:
-        """`reviews` or `review_images` with one row per review key.
+    def current(
+        self, table: str, version: Version | None = None, incoming: DataFrame | None = None
+    ) -> DataFrame:
+        """`reviews` or `review_images` with one row per review key, counting `incoming` rows too.
 
-        A log is only ever replaced by resolved rows, so after a compaction or merge this is a
-        plain scan without a shuffle.
+        A log is only ever replaced by resolved rows. After a compaction or merge this is therefore
+        a plain scan, and after a small load on top of that, only the keys it touched are shuffled.
         """
-        version = version or self.latest()
-        log = self.read(table, version)
-        return log if is_freshly_replaced(version, table) else RESOLVERS[table](log)
+        whole, rest = (version or self.latest()).split(table)
+        added, resolve = self.read(table, rest), RESOLVERS[table]
+        if incoming is not None:
+            added = added.unionByName(incoming)
+        elif not rest.folders[table]:
+            return self.read(table, whole)
+        if not whole.folders[table]:
+            return resolve(added)
+        return resolve_onto(self.read(table, whole), added, resolve)

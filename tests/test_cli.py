@@ -37,7 +37,7 @@ def test_unknown_command_is_refused(capsys):
     assert "invalid choice" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", ["ingest", "generate_report"])
+@pytest.mark.parametrize("command", ["ingest", "generate_report", "compact", "recover"])
 def test_missing_input_is_reported_with_a_failing_status(spark, tmp_path, command, caplog):
     assert cli.main([command, "--data_folder", str(tmp_path / "nowhere")]) == 1
     assert "nowhere" in caplog.text

@@ -6,6 +6,7 @@ import pytest
 
 from starledger.analytics.products import variant_gaps
 from starledger.analytics.rating_dynamics import rating_by_product_age, rating_drivers
+from starledger.operators import keys
 from starledger.operators.versions import current_reviews, latest_per_key
 from starledger.quality import history, plausibility
 from starledger.schemas import KEY, REVIEW_FIELDS
@@ -90,7 +91,11 @@ def test_misspelled_ids_point_to_the_spelling_with_most_reviews(reviews):
     assert rows_of(found) == [("asin", "b01", 1, "B01", 2), ("user_id", " one", 1, "one", 1)]
 
 
-def test_consecutive_changes_add_up_to_the_current_table(spark, awkward_tables):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_consecutive_changes_add_up_to_the_current_table(
+    spark, awkward_tables, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
     log = read_table(spark, awkward_tables, "reviews")
     borders = [at("2024-01-01"), at("2024-01-08T01:00"), at("2024-07-01"), None]
     first, second, third = (

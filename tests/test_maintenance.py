@@ -5,12 +5,14 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from starledger.plans import running_totals
-from starledger.plans.compaction import compact
+from starledger.operators import keys, versions
+from starledger.operators.entries import feed_entries
+from starledger.plans import feed, running_totals
+from starledger.plans.compaction import compact, compact_all
 from starledger.schemas import KEY
 from starledger.sources.database import Database
-from starledger.sources.tables import store_over
-from tests.builders import at, frame, review
+from starledger.sources.tables import read_table, store_over
+from tests.builders import at, columns, frame, review
 from tests.comparing import plan_of, rows_of, settings
 
 
@@ -37,6 +39,41 @@ def test_compacted_log_is_read_without_a_shuffle_until_it_grows(spark, awkward_t
     assert store.current("reviews").count() == compacted.count()
 
 
+@pytest.mark.parametrize("table", ["reviews", "review_images"])
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_load_on_a_compacted_log_is_broadcast_only_while_it_is_small(
+    spark, awkward_tables, monkeypatch, table, broadcast_bytes
+):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    store = store_over(spark, awkward_tables, table)
+    compact(store, table)
+    records = read_table(spark, awkward_tables, "review_feed")
+    feed.append(store, records.where("feed_seq % 2 = 0"))
+    resolve, current = versions.RESOLVERS[table], store.current(table)
+
+    assert ("BroadcastHashJoin LeftAnti" in plan_of(current)) == bool(broadcast_bytes)
+    assert rows_of(current) == rows_of(resolve(store.read(table)))
+
+    later = records.where("feed_seq % 2 = 1")
+    entries = feed_entries(later, store.latest().number + 1)[table]
+    expected = resolve(store.read(table).union(entries)).drop("ingest_ts")
+    assert rows_of(feed.upsert(store, later, table), *expected.columns) == rows_of(expected)
+
+
+def test_compacting_everything_merges_only_tables_of_several_folders(spark):
+    database = Database(spark)
+    database.publish("export", columns(spark, n=[1], year=[2024]), partitionBy="year")
+    for number in (1, 2):
+        with database.change() as change:
+            change.append("alerts", columns(spark, n=[number]))
+    exported = database.locations("export")
+    compact_all(database)
+
+    assert database.locations("export") == exported
+    assert len(database.locations("alerts")) == 1
+    assert rows_of(database.read("alerts")) == [(1,), (2,)]
+
+
 def test_trends_follow_edits_and_ignore_replays(spark, monkeypatch):
     def apply(*rows):
         load = frame(spark, "reviews", list(rows))
