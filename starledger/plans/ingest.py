@@ -67,6 +67,16 @@ def load_records(change: Change, records: DataFrame, load_no: int) -> dict[str,
     return change.append_all(without_duplicates(dump_entries(records, load_no)))
 
 
+def mark_done(change: Change, files: DataFrame, records: DataFrame, load_no: int) -> DataFrame:
+    """Add listed files to the manifest, with the counts of their cleaned lines.
+
+    Two changes at the same time could both find a file due, so the later one is made to fail.
+    """
+    change.bookmarks[_PORTIONS_LOADED] = change.bookmarks.get(_PORTIONS_LOADED, 0) + 1
+    marks = count_lines(files, records).withColumns(load_stamp(load_no))
+    return change.append("ingested_files", marks.withColumnRenamed("ingest_ts", "ingested_at"))
+
+
 def count_lines(files: DataFrame, records: DataFrame) -> DataFrame:
     """Add the `LOAD_COUNTS` of their cleaned lines to listed files, before duplicates collapse."""
     is_valid = F.col("reason").isNull()
@@ -128,8 +138,6 @@ def _load_files(source: DumpSource, store: ReviewStore, files: DataFrame, turn:
     with scratch_scope(store.spark), store.change() as change:
         if change.bookmarks.get(_PORTIONS_LOADED, 0) != turn:
             raise ConflictError(f"another run is loading files into {store.path}")
-        change.bookmarks[_PORTIONS_LOADED] = turn + 1
         records = materialize(clean_lines(source.lines(files)))
         load_records(change, records, change.number)
-        marks = count_lines(files, records).withColumns(load_stamp(change.number))
-        change.append("ingested_files", marks.withColumnRenamed("ingest_ts", "ingested_at"))
+        mark_done(change, files, records, change.number)

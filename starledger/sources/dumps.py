@@ -90,13 +90,7 @@ class DumpFolder:
 
     def listing(self) -> DataFrame:
         """One row per dump, from file metadata alone; `checksum` is therefore null."""
-        return self._packed_files().select(
-            self._relative_path(),
-            F.substring_index(self._relative_path(), "/", -1).alias("file_name"),
-            F.col("length").alias("size_bytes"),
-            F.lit(None).cast("string").alias("checksum"),
-            F.col("modificationTime").alias("arrived_at"),
-        )
+        return _as_listing(self._packed_files().select(self._file_facts()))
 
     def portions(self, files: DataFrame) -> list[DataFrame]:
         """Listed files in path order, `files_per_load` at a time."""
@@ -123,10 +117,13 @@ class DumpFolder:
         return files.drop("checksum").join(known, "file_path", "left").fillna({"checksum": ""})
 
     def watch(self) -> DataFrame:
-        """A stream of the numbered lines of every dump, present or still to come."""
+        """A stream of the numbered lines of every dump, present or still to come.
+
+        They carry their file's size and time of arrival, for `files_of`.
+        """
         reader = self.spark.readStream.options(**FILES_OF_ANY_AGE)
         text = self._scan(reader.option("maxFilesPerTrigger", self.files_per_load))
-        return _numbered(text, PACKED_BYTES_PER_TASK)
+        return _numbered(text, PACKED_BYTES_PER_TASK, "size_bytes", "arrived_at")
 
     def damaged_files(self, files: DataFrame, error: Exception) -> set[str]:
         """If `error` reports a dump that cannot be unpacked: it, and the portion's others like it.
@@ -151,9 +148,15 @@ class DumpFolder:
     def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """All lines with their file's metadata. A filter on that skips files while planning."""
         reader = reader.schema("line string").options(lineSep="\n", **_ALL_DUMPS)
-        return reader.text(literal_path(self.path)).select(
-            self._relative_path(), self._file_id(), "_metadata.file_size", "line"
-        )
+        text = reader.text(literal_path(self.path))
+        return text.select(*self._file_facts(), self._file_id(), "line")
+
+    def _file_facts(self) -> list[Column]:
+        return [
+            self._relative_path(),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+        ]
 
     def _file_id(self) -> Column:
         return F.xxhash64(self._relative_path()).alias("file_id")
@@ -167,6 +170,21 @@ class DumpFolder:
 DumpSource = DumpArchive | DumpFolder
 
 
+def files_of(watched: DataFrame) -> DataFrame:
+    """The listing of the files that some rows of `DumpFolder.watch` come from."""
+    return _as_listing(watched).distinct()
+
+
+def _as_listing(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "file_path",
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        "size_bytes",
+        F.lit(None).cast("string").alias("checksum"),
+        "arrived_at",
+    )
+
+
 def _sizes_by_id(files: DataFrame) -> dict[int, int]:
     """The packed sizes of one portion of files, which is few enough for one machine to hold."""
     return dict(files.select(F.xxhash64("file_path"), "size_bytes").collect())
@@ -195,14 +213,14 @@ def _unpacks(content: Column) -> Column:
     return test_each(content)
 
 
-def _numbered(text: DataFrame, bytes_per_task: int) -> DataFrame:
+def _numbered(text: DataFrame, bytes_per_task: int, *carried: str) -> DataFrame:
     """A scan as (file_path, line_no, line).
 
     Only one task can unpack a gzip file. The lines of oversized files are spread out afterwards,
     so that parsing, the costly part, runs in parallel.
     """
-    columns = ["file_path", _running_count(F.col("file_id")).alias("line_no"), "line"]
-    is_oversized = F.col("file_size") > bytes_per_task
+    columns = ["file_path", _running_count(F.col("file_id")).alias("line_no"), "line", *carried]
+    is_oversized = F.col("size_bytes") > bytes_per_task
     spread_out = text.where(is_oversized).select(columns).repartition("line_no")
     return text.where(~is_oversized).select(columns).union(spread_out)
 

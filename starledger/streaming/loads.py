@@ -9,10 +9,12 @@ from starledger.operators.cleaning import accepted, clean_feed, clean_lines
 from starledger.operators.entries import feed_entries, without_duplicates
 from starledger.operators.keys import unknown_to
 from starledger.operators.ranking import top_per_group
-from starledger.plans.ingest import load_records
+from starledger.operators.skew import lookup_join
+from starledger.plans.ingest import load_records, mark_done
+from starledger.plans.manifest import not_yet_loaded
 from starledger.schemas import KEY
 from starledger.sources.database import Change
-from starledger.sources.dumps import DumpFolder
+from starledger.sources.dumps import DumpFolder, files_of
 from starledger.sources.scratch import materialize
 from starledger.streaming.runner import StreamJob
 
@@ -22,10 +24,17 @@ FIRST_SEEN = "first_seen_reviews"
 
 
 def watch_folder(job: StreamJob, folder: DumpFolder) -> StreamingQuery:
-    """Load every dump that is or arrives in a folder into the job's review store."""
+    """Load every dump that is or arrives in a folder into the job's review store.
 
-    def load(change: Change, records: DataFrame) -> None:
-        _log_counts(job, load_records(change, records, job.load_no(change)))
+    The stream keeps the same manifest as a batch load, so neither repeats the other's files.
+    """
+
+    def load(change: Change, arrivals: DataFrame) -> None:
+        due = materialize(not_yet_loaded(files_of(arrivals), change.read("ingested_files")))
+        records = lookup_join(arrivals, due.select("file_path"), ["file_path"], "left_semi")
+        written = load_records(change, records, job.load_no(change))
+        marks = mark_done(change, due, records, job.load_no(change))
+        _log_counts(job, written | {"ingested_files": marks})
 
     return job.start(clean_lines(folder.watch()), load)
 

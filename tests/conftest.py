@@ -15,7 +15,8 @@ def spark():
     """A local session in a zone with an odd offset and summer time, on which nothing may depend."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

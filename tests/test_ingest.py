@@ -3,6 +3,8 @@
 import logging
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from starledger.operators.cleaning import clean_lines
 from starledger.plans import ingest
@@ -10,6 +12,8 @@ from starledger.quality.store_audits import file_contributions
 from starledger.sources import dumps
 from starledger.sources.database import Change, ConflictError
 from starledger.sources.dumps import DumpFolder
+from starledger.streaming.loads import watch_folder
+from starledger.streaming.runner import StreamJob
 from tests.builders import line, millis, picture, write_dump
 from tests.comparing import rows_of
 
@@ -101,6 +105,39 @@ def test_run_that_is_overtaken_by_another_stores_nothing(spark, data, store):
     assert rows_of(file_contributions(store)) == CONTRIBUTIONS
 
 
+@pytest.mark.parametrize("watch_first", [True, False])
+def test_stream_and_batch_load_do_not_repeat_each_other(spark, data, store, watch_first):
+    def watch():
+        watch_folder(StreamJob(store, "watch"), folder).awaitTermination()
+
+    def load():
+        ingest.ingest(folder, store)
+
+    folder = DumpFolder(spark, str(data))
+    for run in (watch, load) if watch_first else (load, watch):
+        run()
+    assert rows_of(file_contributions(store)) == CONTRIBUTIONS
+    assert store.read("reviews").count() == 2
+
+
+def test_load_survives_tasks_that_fail_once(spark, data, store, monkeypatch, tmp_path):
+    @F.udf("boolean")
+    def on_second_attempt():
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise ConnectionError("made-up loss of an executor")
+        return True
+
+    def fail_once(change, table, rows):
+        return append(change, table, rows.where(on_second_attempt.asNondeterministic()()))
+
+    append = Change.append
+    monkeypatch.setattr(Change, "append", fail_once)
+    ingest.ingest_folder(spark, str(data), store.path)
+    assert (tmp_path / "failed").exists()
+    assert rows_of(file_contributions(store)) == CONTRIBUTIONS
+
+
 def test_file_that_cannot_be_unpacked_stays_due(spark, data, store, caplog):
     intact = (data / ODD_PATH).read_bytes()
     (data / ODD_PATH).write_bytes(intact[:-20])
