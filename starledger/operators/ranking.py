@@ -55,3 +55,22 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return placed.join(F.broadcast(offsets), "_partition").select(
         *rows.columns, (F.col("_place") + F.col("_offset")).alias("rank")
     )
+
+
+def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
+    """Lay all rows end to end in an order, and add as `offset` the total `size` of those before.
+
+    Each range of the order is summed up on its own. Only the ranges' totals, one row each, are
+    accumulated centrally and sent back.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ranges.groupBy("_range").agg(F.sum(size).alias(size))
+    range_start = F.sum(size).over(so_far.orderBy("_range")) - F.col(size)
+    starts = totals.select("_range", range_start.alias("_start"))
+    in_range = F.sum(size).over(so_far.partitionBy("_range").orderBy(*order)) - F.col(size)
+    return ranges.join(F.broadcast(starts), "_range").select(
+        *rows.columns, (F.col("_start") + in_range).alias("offset")
+    )

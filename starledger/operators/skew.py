@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A group with no more rows than this is always left to one task.
 ROWS_PER_TASK = 25_000
+# So many rows of a few numbers each may be sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _SLOTS = 2**14
 
@@ -28,6 +30,11 @@ def lookup_join(
     return left.join(right, ["_hash", *on], how).drop("_hash")
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast, unless it is counted as too long."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
 def by_group_size(
     rows: DataFrame,
     key: Sequence[str],

@@ -37,6 +37,11 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that must not exist yet."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(bytearray(content))
+
     def claim(self, path: str, text: str) -> bool:
         """Create a small file together with its folder, unless another writer was first.
 
@@ -45,8 +50,7 @@ class FileSystem:
         """
         folder, name = posixpath.split(path)
         draft = posixpath.join(posixpath.dirname(folder), f".{uuid.uuid4().hex}")
-        with closing(self._fs.create(self._path(posixpath.join(draft, name)), False)) as stream:
-            stream.write(bytearray(text.encode()))
+        self.write_bytes(posixpath.join(draft, name), text.encode())
         self._fs.rename(self._path(draft), self._path(folder))
         return self.read_text(path) == text
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,8 +15,12 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, in this application's folder below `spark.checkpoint.dir`."""
-    folder = _scope_folder.get() or f"{_shared_root(spark)}/{spark.sparkContext.applicationId}"
-    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder for what must last as long as the application, whatever the scope."""
+    return f"{_shared_root(spark)}/{spark.sparkContext.applicationId}"
 
 
 @contextmanager
@@ -43,6 +47,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a computation returns, and remove the scratch tables that led to it."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint. Unlike `materialize`, it keeps the row order and takes any schema."""
     context = rows.sparkSession.sparkContext

@@ -2,8 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.times import instant
+from starledger.session import default_settings
 from starledger.sources.database import Change, Database
 from starledger.sources.filesystem import literal_path
 from starledger.sources.scratch import materialize, scratch_scope
@@ -65,7 +65,8 @@ class StreamJob:
             logger.info("%s: batch %d is done", self.name, batch_no)
 
         writer = stream.writeStream.foreachBatch(apply).trigger(**self._trigger)
-        with _starting, _default_settings(spark):
+        # A starting query copies the session, so the settings need not outlast the start.
+        with _starting, default_settings(spark, _stream_settings(spark)):
             return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
 
     def load_no(self, change: Change) -> int:
@@ -89,18 +90,9 @@ class StreamJob:
         self.database.files.claim(f"{self._folder}/end/signal.txt", "end")
 
 
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply `STREAM_SETTINGS` for as long as a starting query needs to copy the session."""
-    defaults, context = dict(STREAM_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # State partitions are never merged, and on one machine 200 of them outweigh the data.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STREAM_SETTINGS
+    # State partitions are never merged, and on one machine 200 of them outweigh the data.
+    return STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
