@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.times import instant
-from starledger.models import classifiers, offsets, recommender, segments, suspicion, topics
+from starledger.models import (
+    classifiers,
+    forecast,
+    offsets,
+    recommender,
+    segments,
+    suspicion,
+    topics,
+)
 from starledger.operators.keys import flag_images
 from starledger.operators.skew import Transform
 from starledger.operators.versions import current_reviews, current_with_length
@@ -55,6 +63,13 @@ def recommend_products(
     return recommender.recommend(training)
 
 
+def forecast_review_volume(
+    spark: SparkSession, tables_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """Each product family's expected reviews in the next twelve months, beside the real ones."""
+    return forecast.forecast_volume(read_current_reviews(spark, tables_dir), train_until)
+
+
 def reviewer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active reviewers in five segments by activity, generosity, verified share and votes."""
     return segments.reviewer_segments(read_current_reviews(spark, tables_dir))

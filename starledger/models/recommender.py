@@ -7,7 +7,7 @@ complete the candidates. The lists are thus the exact best of the whole catalogu
 at a cost that is linear in the number of reviews.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.components import both_ways
@@ -61,15 +61,16 @@ def _catalogue(visits: DataFrame) -> DataFrame:
 
 def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each family's best (neighbour, affinity, popularity)."""
-    # A history too long to sort in one task is dealt into parts, each linked on its own.
-    part = F.pmod(F.xxhash64("parent_asin"), "parts")
-    in_order = Window.partitionBy("user_id", part).orderBy("timestamp", "parent_asin")
-    following = [F.lead("parent_asin", step).over(in_order) for step in range(1, REACH + 1)]
-    links = history.withColumn("following", F.array_compact(F.array(*following))).select(
+    # Numbering all visits in one order lets a history of any length be linked by a plain join.
+    ranked = rank_all(history, ["user_id", "timestamp", "parent_asin"])
+    earlier = ranked.select(
+        "user_id",
         F.col("parent_asin").alias("left"),
-        F.explode("following").alias("right"),
-        (1 / F.least(F.col("visits") - 1, F.lit(2 * REACH))).alias("weight"),
+        F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + REACH)).alias("rank"),
+        (1 / F.least(F.greatest(F.col("visits") - 1, F.lit(1)), F.lit(2 * REACH))).alias("weight"),
     )
+    later = ranked.select("user_id", "rank", F.col("parent_asin").alias("right"))
+    links = earlier.join(later, ["user_id", "rank"]).select("left", "right", "weight")
     strengths = both_ways(links).groupBy("left", "right").agg(F.sum("weight").alias("strength"))
     sources = catalogue.select(F.col("parent_asin").alias("left"), "audience")
     targets = catalogue.select(F.col("parent_asin").alias("right"), "popularity")

@@ -30,8 +30,8 @@ SIGNAL_WEIGHTS = {
 # What remains of a score when the author evidently has the product.
 VERIFIED_FACTOR = 0.4
 IMAGE_FACTOR = 0.7
-# Shorter texts are too often the same by chance.
-MIN_WORDS_OF_COPY = 12
+# Two users may write the same so many words by chance, and with each word less four times as many.
+WORDS_SHARED_BY_CHANCE = 6
 
 _BASELINE_DAYS = 28
 
@@ -40,13 +40,13 @@ def suspicion_scores(log: DataFrame, images: DataFrame) -> DataFrame:
     """Every current review with its signals and a `score` from 0 (harmless) to 1.
 
     - `product_burst`: non-buyers gave the product this rating on this day, far above its pace.
-    - `copied_text`: other users posted the same words.
+    - `copied_text`: more users posted the same words than chance explains at their length.
     - `author_spree`: the author wrote many reviews on this day.
     - `one_sided_author`: the author mostly gives one or five stars without buying.
     - `rating_outlier`: the rating is far from what the product's other reviews give.
     """
     words = F.col("words")
-    wording = F.when(F.size(words) >= MIN_WORDS_OF_COPY, F.xxhash64(words))
+    wording = F.struct(F.xxhash64(words).alias("hash"), F.size(words).alias("words"))
     hashed = log.withColumn("words", terms("text")).withColumn("wording", wording)
     reviews = materialize(
         flag_images(current_reviews(hashed), images).select(
@@ -101,8 +101,10 @@ def _rating_outliers(reviews: DataFrame) -> DataFrame:
 
 
 def _copied_texts(reviews: DataFrame) -> DataFrame:
-    texts = reviews.where(F.col("wording").isNotNull()).groupBy("wording")
-    return texts.agg(_strength(F.count_distinct("user_id")).alias("copied_text"))
+    texts = reviews.where(F.col("wording.words") > 0).groupBy("wording")
+    usual = 1 + F.pow(4.0, WORDS_SHARED_BY_CHANCE - F.col("wording.words"))
+    counted = texts.agg(F.count_distinct("user_id").alias("users"))
+    return counted.select("wording", _strength(F.col("users") / usual).alias("copied_text"))
 
 
 def _author_sprees(reviews: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 Reviews are too short to cluster one by one: their stock phrases would outweigh their subject.
 So they are pooled by product family, each family is described by the words that it uses far more
 than others do, and those descriptions are clustered. Each review then joins the topic that its
-own words are closest to.
+own words are closest to. Words are hashed for clustering and otherwise stay in tables, so there
+may be any number of them.
 """
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,8 @@ from starledger.operators.ranking import top_per_group
 from starledger.operators.skew import lookup_join
 from starledger.sources.scratch import materialize
 
-# Words that describe a family, that the model knows, and that name a topic.
-KEYWORDS = 12
-VOCABULARY_SIZE = 5_000
+# Families are clustered in so many dimensions, and so many words name a topic.
+HASHED_FEATURES = 2**14
 LEADING_WORDS = 8
 # A word describes a family only if the family uses it at least this many times the usual rate.
 MIN_LIFT = 3
@@ -34,42 +34,52 @@ NO_TOPIC = -1
 
 def review_topics(reviews: DataFrame, max_topics: int = 24, seed: int = 0) -> DataFrame:
     """One row per topic of current reviews: leading words, review count, share and mean rating."""
-    worded = materialize(
-        reviews.select("parent_asin", "rating", distinct_terms("text").alias("terms"))
-    )
+    columns = ["parent_asin", "rating", distinct_terms("text").alias("terms")]
+    worded = materialize(reviews.select(*columns, F.monotonically_increasing_id().alias("review")))
     typical = materialize(_typical_words(worded))
-    subjects = _subject_words(typical)
-    vocabulary = [row.term for row in subjects.collect()]
-    if vocabulary:
-        known = typical.join(F.broadcast(subjects), "term", "left_semi")
-        best = top_per_group(known, ["parent_asin"], [F.desc("surprise"), "term"], KEYWORDS)
-        families = best.groupBy("parent_asin").agg(F.collect_list("term").alias("terms"))
-        k_means = KMeans(k=max_topics, seed=seed, distanceMeasure="cosine", maxIter=10)
-        assigned = _assign_topics(worded, materialize(families), vocabulary, k_means)
-    else:
+    described = materialize(lookup_join(typical, _subject_words(typical), ["term"], "left_semi"))
+    if described.isEmpty():
         assigned = worded.withColumns({"topic": F.lit(NO_TOPIC), "leading_words": F.lit("")})
+    else:
+        k_means = KMeans(k=max_topics, seed=seed, distanceMeasure="cosine", maxIter=10)
+        assigned = _assign_topics(worded, materialize(_topic_words(described, k_means)))
     return assigned.groupBy("topic", "leading_words").agg(
         m.review_count(), (F.count("*") / worded.count()).alias("review_share"), m.avg_rating()
     )
 
 
-def _assign_topics(
-    worded: DataFrame, families: DataFrame, vocabulary: list[str], k_means: KMeans
-) -> DataFrame:
-    """Cluster the families, and give each review the nearest `topic` and its `leading_words`."""
-    # The cosine of an empty vector is undefined, so every review is given one filler word.
-    filler = ""
-    encoder = CountVectorizerModel.from_vocabulary([*vocabulary, filler], "terms", "features")
-    model = k_means.fit(encoder.transform(families))
-    topic_of_cluster, profiles = _merge_similar(model.clusterCenters(), model.summary.clusterSizes)
-    labels = [_label(profile, vocabulary) for profile in profiles]
-
-    encoded = encoder.transform(worded.withColumn("terms", F.array_append("terms", filler)))
-    known_words = F.size(F.unwrap_udt(F.col("features"))["values"])
-    nearest = F.get(F.lit(topic_of_cluster), F.col("prediction"))
-    topic = F.when(known_words > 1, nearest).otherwise(NO_TOPIC)
-    leading_words = F.coalesce(F.get(F.lit(labels), topic), F.lit(""))
-    return model.transform(encoded).withColumns({"topic": topic, "leading_words": leading_words})
+def _topic_words(described: DataFrame, k_means: KMeans) -> DataFrame:
+    """Cluster the families. Gives (topic, term, weight), each topic's weights being of length 1."""
+    # Pooling the words of a slot first bounds a family's list by the number of features.
+    slots = described.groupBy("parent_asin", F.pmod(F.hash("term"), F.lit(HASHED_FEATURES))).agg(
+        F.array_repeat(F.min("term"), F.ceil(F.log1p(F.sum("surprise"))).cast("int")).alias("terms")
+    )
+    families = slots.groupBy("parent_asin").agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    encoder = HashingTF(numFeatures=HASHED_FEATURES, inputCol="terms", outputCol="features")
+    encoded = encoder.transform(materialize(families))
+    model = k_means.fit(encoded)
+    topic_of_cluster = _merge_similar(model.clusterCenters(), model.summary.clusterSizes)
+    topic = F.get(F.lit(topic_of_cluster), F.col("prediction")).alias("topic")
+
+    topics = model.transform(encoded).select("parent_asin", topic)
+    by_topic = lookup_join(described, topics, ["parent_asin"]).groupBy("topic", "term")
+    words = materialize(by_topic.agg(F.sum(F.log1p("surprise")).alias("weight")))
+    norms = words.groupBy("topic").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    weight = F.round(F.col("weight") / F.col("norm"), 12).alias("weight")
+    return words.join(F.broadcast(norms), "topic").select("topic", "term", weight)
+
+
+def _assign_topics(worded: DataFrame, words: DataFrame) -> DataFrame:
+    """Give each review the `topic` in which its words weigh most, with its `leading_words`."""
+    mentions = worded.select("review", F.explode("terms").alias("term"))
+    weights = lookup_join(mentions, words, ["term"]).groupBy("review", "topic")
+    totals = weights.agg(F.round(F.sum("weight"), 9).alias("weight"))
+    nearest = top_per_group(totals, ["review"], [F.desc("weight"), "topic"], 1)
+    leading = top_per_group(words, ["topic"], [F.desc("weight"), "term"], LEADING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    labels = leading.groupBy("topic").agg(F.array_join(in_order, ", ").alias("leading_words"))
+    assigned = worded.join(nearest.join(F.broadcast(labels), "topic"), "review", "left")
+    return assigned.fillna({"topic": NO_TOPIC, "leading_words": ""})
 
 
 def _typical_words(worded: DataFrame) -> DataFrame:
@@ -97,14 +107,11 @@ def _subject_words(typical: DataFrame) -> DataFrame:
     words = typical.groupBy("term").agg(
         F.count("*").alias("families"), (F.sum("count") / F.max("all_uses")).alias("focus")
     )
-    subjects = words.where((F.col("families") > 1) & (F.col("focus") >= MIN_FOCUS))
-    return subjects.orderBy(F.desc("families"), "term").limit(VOCABULARY_SIZE)
+    return words.where((F.col("families") > 1) & (F.col("focus") >= MIN_FOCUS))
 
 
-def _merge_similar(
-    centres: list[np.ndarray], sizes: list[int]
-) -> tuple[list[int], list[np.ndarray]]:
-    """Reunite the subjects that k-means split. Gives each cluster's topic, and the topics."""
+def _merge_similar(centres: list[np.ndarray], sizes: list[int]) -> list[int]:
+    """Reunite the subjects that k-means split. Gives each cluster's topic."""
     topic_of_cluster, profiles = [NO_TOPIC] * len(centres), []
     for cluster in sorted(range(len(centres)), key=lambda cluster: -sizes[cluster]):
         centre, weight = centres[cluster], max(sizes[cluster], 1)
@@ -115,9 +122,4 @@ def _merge_similar(
         else:
             topic_of_cluster[cluster] = int(np.argmax(likeness))
             profiles[topic_of_cluster[cluster]] += weight * centre
-    return topic_of_cluster, profiles
-
-
-def _label(profile: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = sorted(zip(-profile, vocabulary))[:LEADING_WORDS]
-    return ", ".join(word for weight, word in heaviest if weight)
+    return topic_of_cluster

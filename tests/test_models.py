@@ -6,6 +6,7 @@ All review texts in this file are made up for the tests.
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import batched, product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -96,6 +97,7 @@ def test_user_who_reviewed_nearly_everything_gets_what_is_left(spark):
     rows += [review(user_id="casual", parent_asin=family) for family in ("f0", "rare", "unique")]
     found = recommender.recommend(frame(spark, "reviews", rows), rows_per_task=7)
     assert rows_of(found.where("user_id = 'busy'"), "parent_asin") == [("rare",), ("unique",)]
+    assert rows_of(found) == rows_of(recommender.recommend(frame(spark, "reviews", rows)))
     ranks, scores = zip(*rows_of(found.where("user_id = 'casual'"), "rank", "score"))
     assert list(ranks) == list(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
 
@@ -143,6 +145,35 @@ def test_topics_are_subjects_and_not_stock_phrases_even_beside_a_best_seller(spa
     assert described == expected | {(frozenset([""]), 0.1, 3)}
 
 
+def test_topics_use_every_subject_word_however_many_there_are(spark):
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=4)]
+    rows = [
+        review(parent_asin=f"{subject}-{family}", text=" ".join(some))
+        for subject, family, _ in product(range(4), range(2), range(2))
+        for some in batched(words[subject::4], 50)
+    ]
+    found = rows_of(topics.review_topics(frame(spark, "reviews", rows)), "topic", "review_share")
+    assert found == [(topic, 0.25) for topic in range(4)]
+
+
+def test_forecast_beats_last_years_counts(spark, sample_tables):
+    reviews = rows_of(read_current_reviews(spark, sample_tables), "parent_asin", "timestamp")
+    counts = Counter((family, when.year, when.month) for family, when in reviews if when)
+    rows = rows_of(jobs.forecast_review_volume(spark, sample_tables))
+    assert all(real == counts[family, 2024, month.month] for family, month, real, _ in rows)
+    baseline = [real - counts[family, 2023, month.month] for family, month, real, _ in rows]
+    assert np.linalg.norm([row[2] - row[3] for row in rows]) <= 0.85 * np.linalg.norm(baseline)
+
+
+def test_short_text_counts_as_copied_when_enough_accounts_post_it(spark):
+    texts = ["buy it right now"] * 200 + ["good"] * 20
+    rows = [review(user_id=f"u{n}", text=text) for n, text in enumerate(texts)]
+    scores = suspicion.suspicion_scores(
+        frame(spark, "reviews", rows), frame(spark, "review_images", [])
+    )
+    assert Counter(value > 0.9 for (value,) in rows_of(scores, "copied_text")) == {1: 200, 0: 20}
+
+
 def test_planted_fakes_outscore_all_honest_reviews(spark):
     draw = random.Random(0)
     honest = [
