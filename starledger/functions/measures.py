@@ -40,13 +40,13 @@ def avg_rating() -> Column:
 
 
 def total_helpful_votes() -> Column:
-    """Aggregate: the sum of the positive net votes."""
-    return F.sum(positive_votes()).alias("total_helpful_votes")
+    """Aggregate: the sum of the positive net votes; null if it exceeds 64 bits."""
+    return F.try_sum(positive_votes()).alias("total_helpful_votes")
 
 
 def total_negative_votes() -> Column:
-    """Aggregate: the sum of the negative net votes, which is at most 0."""
-    return F.sum(negative_votes()).alias("total_negative_votes")
+    """Aggregate: the sum of the negative net votes, at most 0; null if it exceeds 64 bits."""
+    return F.try_sum(negative_votes()).alias("total_negative_votes")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -70,5 +70,5 @@ def unique_users() -> Column:
 
 
 def sums(*columns: str) -> list[Column]:
-    """Aggregates: the sum of each column, under its own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    """Aggregates: the sum of each column, under its own name; null if it exceeds 64 bits."""
+    return [F.try_sum(column).alias(column) for column in columns]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.measures import has_star_rating
+from starledger.functions.measures import has_star_rating, or_zero
 from starledger.functions.times import is_in_seconds
 from starledger.operators.cleaning import accepted, clean_lines
 from starledger.operators.keys import distinct_keys
@@ -47,6 +47,7 @@ def rating_drift(lines: DataFrame, reviews: DataFrame, min_distance: float = 0.1
     `distance` is the share of its lines that would need another rating to match the store. A file
     has `drifted` if that reaches `min_distance` and the `chi_square` test rules out chance. Every
     class is given one more stored review, so that a rating new to the store has a finite weight.
+    The statistic is the likelihood-ratio one, which a single line of a rare class does not inflate.
     """
     rating_class = F.when(has_star_rating(), F.col("rating")).otherwise(0)
     histogram = F.array(*(F.count_if(rating_class == number) for number in _RATING_CLASSES))
@@ -58,7 +59,8 @@ def rating_drift(lines: DataFrame, reviews: DataFrame, min_distance: float = 0.1
     size = F.col("valid_lines")
     gaps = [F.col("counts")[number] / size - shares[number] for number in _RATING_CLASSES]
     distance = sum(map(F.abs, gaps)) / 2
-    chi_square = size * sum(gap * gap / share for gap, share in zip(gaps, shares))
+    observed = (F.col("counts")[number] for number in _RATING_CLASSES)
+    chi_square = 2 * sum(or_zero(n * F.ln(n / size / share)) for n, share in zip(observed, shares))
     return files.select(
         "file_path",
         size,

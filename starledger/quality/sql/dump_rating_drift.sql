@@ -13,7 +13,7 @@ WITH stored AS (
     FROM files JOIN stored USING (stars)
 )
 SELECT file_path, valid_lines, sum(abs(observed - expected)) / valid_lines / 2 AS distance,
-       sum((observed - expected) ^ 2 / expected) AS chi_square,
+       2 * sum(observed * ln(greatest(observed, 1) / expected)) AS chi_square,
        distance >= 0.1 AND chi_square > 20.515 AS drifted
 FROM cells
 GROUP BY file_path, valid_lines

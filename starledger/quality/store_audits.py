@@ -139,8 +139,20 @@ def file_contributions(store: ReviewStore) -> DataFrame:
     return files.fillna(0)
 
 
+def load_outcomes(store: ReviewStore) -> DataFrame:
+    """Per file that a load has met: whether it ever `failed` and is `loaded`, and with what."""
+    marks = store.read("ingested_files").groupBy("file_path")
+    loaded = marks.agg(F.lit(True).alias("loaded"), F.sum("total_inserted").alias("inserted"))
+    failed = store.read("unreadable_files").select("file_path", F.lit(True).alias("failed"))
+    files = loaded.join(file_contributions(store), "file_path")
+    met = files.join(failed.distinct(), "file_path", "full").fillna(False).fillna(0)
+    return met.select("file_path", "failed", "loaded", "inserted", "quarantined", "stored_reviews")
+
+
 def _duplicates(table: str, log: DataFrame, fields: list[str]) -> DataFrame:
-    content = digest(*(F.col(name).cast("string") for name in fields))
+    # As local text, two instants would read alike in the hour when the clocks go back.
+    values = (F.unix_micros(name) if name == "timestamp" else F.col(name) for name in fields)
+    content = digest(*(value.cast("string") for value in values))
     versions = log.groupBy(*KEY, content.alias("content")).agg(
         F.count("*").alias("copies"),
         F.min("ingest_ts").alias("first_ingest_ts"),
