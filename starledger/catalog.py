@@ -19,6 +19,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+# The jobs that look at the tables `dump_files` and `dump_lines` without loading them.
+DUMP_JOBS = {name for name in JOBS if "dump" in name} | {
+    "detect_new_files",
+    "file_fingerprints",
+    "ingest_stats",
+    "manifest_audit",
+}
 
 _PACKAGE = Path(__file__).parent
 _SHARED_VIEWS = _PACKAGE / "operators" / "sql"

@@ -5,23 +5,28 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starledger.catalog import JOBS
+from starledger.catalog import DUMP_JOBS, JOBS
 from starledger.parameters import parse_settings, settable
 from starledger.plans import compaction, export, ingest, recovery, report
+from starledger.quality import folder_audit
 from starledger.session import build_session
 from starledger.sources.database import Database, MissingTableError
 from starledger.sources.dumps import DumpFolder
 from starledger.sources.scratch import scratch_scope
-from starledger.sources.store import ReviewStore
+from starledger.sources.store import STORE_FOLDER, ReviewStore
 from starledger.streaming.loads import watch_folder
-from starledger.streaming.runner import StreamJob
+from starledger.streaming.runner import StreamEndedError, StreamJob
 
 logger = logging.getLogger(__name__)
 
-# Where the store lies below the data folder by default. The underscore keeps loads out of it.
-STORE_FOLDER = "_store"
+_EXPECTED_ERRORS = (
+    FileNotFoundError,
+    MissingTableError,
+    StreamEndedError,
+    ingest.UnreadableFilesError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starledger").setLevel(logging.INFO)
     try:
         execute(build_session(), args)
-    except (FileNotFoundError, MissingTableError) as error:
+    except _EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -71,6 +76,9 @@ def parse_command(argv: Sequence[str] | None) -> argparse.Namespace:
     command("recover", _recover)
     sql = command("sql", _sql)
     sql.add_argument("query")
+    sql.add_argument("--output", help="a new folder that gets the whole answer as Parquet")
+    audit = command("audit", _audit)
+    audit.add_argument("--output", help="a folder that keeps the tables dump_files and dump_lines")
     run = command("run", _run)
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="a name that `jobs` lists")
     run.add_argument("--tables", help="a folder of Parquet tables to read instead of the store")
@@ -79,7 +87,7 @@ def parse_command(argv: Sequence[str] | None) -> argparse.Namespace:
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
     )
     commands.add_parser("jobs", help=_print_jobs.__doc__)
-    for options in (sql, run):
+    for options in (sql, audit, run):
         options.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
 
     args = parser.parse_args(argv)
@@ -102,7 +110,13 @@ def _print_jobs() -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the dumps that have not been loaded yet."""
-    ingest.ingest_folder(spark, args.data_folder, args.store, args.skip_copies)
+    folder, store = DumpFolder(spark, args.data_folder), ReviewStore(spark, args.store)
+    ingest.record_run(store, ingest.ingest(folder, store.create(), args.skip_copies))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check every file of the data folder without loading any."""
+    _show(folder_audit.audit_folder(spark, args.data_folder, args.output), args)
 
 
 def _generate_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +146,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a query over the current rows of reviews and review_images."""
     store = ReviewStore(spark, args.store)
     answer = export.run_sql(args.query, store.current("reviews"), store.current("review_images"))
-    answer.show(args.rows, truncate=60)
+    if args.output:
+        answer.write.parquet(args.output)
+    _show(answer, args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,9 +156,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     folders = inspect.signature(job).parameters.keys() & {"output_dir", "store_dir"}
     arguments = dict.fromkeys(folders, args.output) | args.parameters
-    result = job(spark, args.tables or args.store, **arguments)
+    tables = args.tables or args.store
+    if args.job in DUMP_JOBS and not args.tables:
+        tables = folder_audit.beside_store(spark, args.data_folder, args.store).path
+    result = job(spark, tables, **arguments)
     if args.output:
         output, table = Database(spark, args.output), f"{args.job}_result"
         result = output.publish(table, result)
         logger.info("%s: %s", table, *output.locations(table))
-    result.show(args.rows, truncate=60)
+    _show(result, args)
+
+
+def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+    rows.show(args.rows, truncate=False)

@@ -10,8 +10,8 @@ from starledger.operators.cleaning import accepted, clean_feed, refused, refused
 from starledger.operators.versions import RESOLVERS
 from starledger.schemas import STORE_TABLES
 
-# The `source` of rows that came from the record feed. Rows from a dump carry its path.
-FEED_SOURCE = "feed"
+# The `source` of rows that came from the record feed. It sorts after the path of every dump.
+FEED_SOURCE = "\U0010ffff feed"
 
 
 def dump_entries(records: DataFrame, load_no: int) -> dict[str, DataFrame]:
@@ -21,9 +21,12 @@ def dump_entries(records: DataFrame, load_no: int) -> dict[str, DataFrame]:
     return _as_declared(**_log_rows(stamped), rejected_lines=refused(stamped))
 
 
-def feed_entries(feed: DataFrame, load_no: int) -> dict[str, DataFrame]:
-    """Raw feed records as review rows, image rows and quarantined records, by table."""
-    stamp = load_stamp(load_no)
+def feed_entries(feed: DataFrame) -> dict[str, DataFrame]:
+    """Raw feed records as review rows, image rows and quarantined records, by table.
+
+    They get no load number, so a record that is delivered again never outranks a later one.
+    """
+    stamp = load_stamp(None)
     origin = {"source": F.lit(FEED_SOURCE), "insert_seq": F.col("feed_seq")}
     return _as_declared(
         **_log_rows(clean_feed(feed).withColumns(origin | stamp)),
@@ -36,7 +39,7 @@ def without_duplicates(entries: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return entries | {table: resolve(entries[table]) for table, resolve in RESOLVERS.items()}
 
 
-def load_stamp(load_no: int) -> dict[str, Column]:
+def load_stamp(load_no: int | None) -> dict[str, Column]:
     """The `load_no` and `ingest_ts` of a batch. As literals they are the same in every table."""
     now = datetime.now(UTC).replace(microsecond=0)
     return {"load_no": F.lit(load_no).cast("bigint"), "ingest_ts": instant(now)}

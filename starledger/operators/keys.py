@@ -1,5 +1,7 @@
 """Checking review keys against another table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from starledger.schemas import KEY
 
 # Enough for about a million keys.
 MAX_BROADCAST_BYTES = 256 * 2**20
+# So many hashes of keys take about as much.
+MAX_BROADCAST_HASHES = 5_000_000
 # A broadcast holds each key twice, and needs about this much more for offsets, padding and slots.
 _BYTES_PER_BROADCAST_ROW = 128
 
@@ -29,13 +33,22 @@ def feed_keys(feed: DataFrame) -> DataFrame:
     return feed.select(*(or_empty(name) for name in KEY)).distinct()
 
 
-def shared_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The keys of a batch with one row per key that also occur in `stored`, each once.
+def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """The stored rows that may have a key of a batch: all that do, and very rarely another.
 
-    When Spark knows the batch to be small, it filters the store's scan with it and shuffles
-    only the matches. Otherwise the copies of a stored key are collapsed before the join.
+    The scan is filtered by the hashes of the batch's keys, so no stored row is shuffled unless the
+    batch is counted as too large to broadcast even those.
     """
-    return distinct_keys(stored).join(batch.select(KEY), KEY, "left_semi")
+    key_hash = F.xxhash64(*key)
+    hashes = batch.select(key_hash.alias("_batch_hash"))
+    if hashes.count() <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    return stored.join(hashes, key_hash == F.col("_batch_hash"), "left_semi")
+
+
+def shared_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The keys of a batch with one row per key that also occur in `stored`, each once."""
+    return distinct_keys(touched_by(stored, batch)).join(batch.select(KEY), KEY, "left_semi")
 
 
 def unknown_to(stored: DataFrame, batch: DataFrame) -> DataFrame:

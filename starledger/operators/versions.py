@@ -64,5 +64,6 @@ def dated(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("timestamp").isNotNull())
 
 
-# How each log is reduced to one row per review key.
+# How each log is reduced to one row per review key, and by which columns.
 RESOLVERS = {"reviews": current_reviews, "review_images": current_images}
+ORDERS = {"reviews": version_order, "review_images": insert_order}

@@ -8,10 +8,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.entries import FEED_SOURCE, feed_entries, without_duplicates
-from starledger.operators.keys import feed_keys, flag_keys, shared_keys, unknown_to
+from starledger.operators.entries import feed_entries, without_duplicates
+from starledger.operators.keys import feed_keys, shared_keys, touched_by, unknown_to
 from starledger.operators.skew import lookup_join
-from starledger.operators.versions import RESOLVERS
+from starledger.operators.versions import ORDERS, RESOLVERS
 from starledger.schemas import KEY
 from starledger.sources.database import Change
 from starledger.sources.scratch import materialize
@@ -25,7 +25,7 @@ MAX_ROWS_PER_CHUNK = 50_000
 def append(store: ReviewStore, feed: DataFrame, chunk_rows: int = MAX_ROWS_PER_CHUNK) -> DataFrame:
     """Append every valid record, without a shuffle, and return the review rows written."""
     with store.change() as change:
-        entries = feed_entries(feed, change.number)
+        entries = feed_entries(feed)
         if not feed.isEmpty():
             entries = change.append_all(entries, maxRecordsPerFile=chunk_rows)
     inserted, rejected = entries["reviews"], entries["rejected_records"]
@@ -34,34 +34,35 @@ def append(store: ReviewStore, feed: DataFrame, chunk_rows: int = MAX_ROWS_PER_C
 
 
 def upsert(store: ReviewStore, feed: DataFrame, table: str) -> DataFrame:
-    """Rewrite `reviews` or `review_images` with the records merged in, one row per key.
+    """Merge records into `reviews` or `review_images`, writing only those that win their key.
 
-    The merged table is returned with each row's `outcome`: 'inserted', 'updated' or 'kept'. A
-    record that the table holds already is passed over, so a repeated merge changes nothing.
+    The current rows are returned, each with its `outcome`: 'inserted', 'updated' or 'kept'. A
+    record never wins against itself or a later one, so a repeated merge changes nothing.
     """
+    resolve = RESOLVERS[table]
     with store.change() as change:
-        entries, stored = feed_entries(feed, change.number), change.read(table)
-        merged_before = stored.where(F.col("source") == FEED_SOURCE).select("insert_seq").distinct()
-        offered = materialize(RESOLVERS[table](entries[table]))
-        incoming = offered.join(merged_before, "insert_seq", "left_anti")
-        merged = change.replace(table, store.current(table, change.base, incoming))
-        _quarantine_once(change, entries["rejected_records"])
+        entries, stored = feed_entries(feed), change.read(table)
+        standing = F.struct(*ORDERS[table](stored))
+        offered = materialize(resolve(entries[table]))
+        holders = resolve(touched_by(stored, offered)).select(*KEY, standing.alias("holder"))
+        contests, is_new = offered.join(materialize(holders), KEY, "left"), F.col("holder").isNull()
+        winners = contests.where(is_new | (standing > F.col("holder")))
+        rejected = not_quarantined(change, entries["rejected_records"])
+        change.append_all({table: winners.drop("holder"), "rejected_records": rejected})
 
-    has_won = F.col("load_no").eqNullSafe(change.number)
-    outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("outcome")
-    changed = flag_keys(merged.where(has_won), shared_keys(stored, offered), "was_stored")
-    kept = merged.where(~has_won).withColumn("outcome", F.lit("kept"))
-    return kept.union(changed.select(*merged.columns, outcome))
+    outcome = F.when(is_new, "inserted").otherwise("updated").alias("outcome")
+    merged = store.current(table, change.applied_to(change.base))
+    return merged.join(winners.select(*KEY, outcome), KEY, "left").fillna({"outcome": "kept"})
 
 
 def insert_new(store: ReviewStore, feed: DataFrame) -> DataFrame:
     """Insert the latest record of each key that is not stored yet, and return those rows."""
     with store.change() as change:
-        entries = without_duplicates(feed_entries(feed, change.number))
+        entries = without_duplicates(feed_entries(feed))
         new = unknown_to(change.read("reviews"), materialize(entries["reviews"]))
         inserted = change.append("reviews", new)
         change.append("review_images", entries["review_images"].join(inserted, KEY, "left_semi"))
-        _quarantine_once(change, entries["rejected_records"])
+        change.append("rejected_records", not_quarantined(change, entries["rejected_records"]))
         # Two such loads at once could both find a key missing. This makes the later one fail.
         change.bookmarks["insert_new"] = change.number
     count = inserted.count()
@@ -77,6 +78,7 @@ def existing_keys(feed: DataFrame, reviews: DataFrame, images: DataFrame) -> Dat
     return in_reviews.join(in_images, KEY, "full").fillna(False)
 
 
-def _quarantine_once(change: Change, rejected: DataFrame) -> None:
-    known = change.read("rejected_records").select("feed_seq").distinct()
-    change.append("rejected_records", lookup_join(rejected, known, ["feed_seq"], "left_anti"))
+def not_quarantined(change: Change, rejected: DataFrame) -> DataFrame:
+    """Those of some rejected records that no earlier delivery has put into quarantine."""
+    known = touched_by(change.read("rejected_records"), rejected, ["feed_seq"])
+    return lookup_join(rejected, known.select("feed_seq").distinct(), ["feed_seq"], "left_anti")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from starledger.functions.measures import or_zero
 from starledger.operators.cleaning import clean_lines
 from starledger.operators.entries import dump_entries, load_stamp, without_duplicates
-from starledger.plans import manifest
-from starledger.schemas import LOAD_COUNTS
-from starledger.sources.database import Change, ConflictError
+from starledger.operators.ranking import top_per_group
+from starledger.operators.skew import lookup_join
+from starledger.schemas import DUMP_FILES, LOAD_COUNTS
+from starledger.sources.database import Change, ConflictError, Database, Version
 from starledger.sources.dumps import DUMP_SUFFIX, DumpFolder, DumpSource
 from starledger.sources.scratch import materialize, scratch_scope
 from starledger.sources.store import ReviewStore
@@ -28,6 +29,10 @@ TOTAL = "(total)"
 _PORTIONS_LOADED = "ingest.portions"
 
 
+class UnreadableFilesError(OSError):
+    """A load has stored all that it could, but had to leave out some files."""
+
+
 def ingest_folder(
     spark: SparkSession, data_folder: str, store_dir: str | None = None, skip_copies: bool = False
 ) -> ReviewStore:
@@ -39,42 +44,107 @@ def ingest_folder(
 
 
 def ingest(source: DumpSource, store: ReviewStore, skip_copies: bool = False) -> DataFrame:
-    """Load the dumps that are not marked as done, and return the counts per file and in total.
+    """Load the dumps that are due, and return every dump's `action` and counts; see `judge`.
 
-    With `skip_copies`, a file also counts as done if its name and checksum were loaded from
-    anywhere else. A file that cannot be unpacked is logged and stays due for the next run.
-    Of two runs at the same time, the slower one stops with a `ConflictError`.
+    A file that cannot be unpacked is reported and stays due for the next run. Of two runs at the
+    same time, the slower one stops with a `ConflictError`.
     """
     started, before = time.monotonic(), store.latest()
     logger.info("ingest into %s started", store.path)
-    listing, marked = source.listing(), store.read("ingested_files", before)
-    portions = source.portions(_due_files(source, listing, marked, skip_copies))
-    if not portions and listing.isEmpty():
+    files = judge(source, source.listing(), store.read("ingested_files", before), skip_copies)
+    portions = source.portions(due(files))
+    if not portions and files.isEmpty():
         logger.warning("there are no %s files to load", DUMP_SUFFIX)
-    earlier_turns = before.bookmarks.get(_PORTIONS_LOADED, 0)
+    with store.change() as change:
+        report_unreadable(change, files)
     for done, portion in enumerate(portions):
-        _load_readable_files(source, store, portion, earlier_turns + done)
-        logger.info("portion %d of %d is stored", done + 1, len(portions))
+        with scratch_scope(store.spark), store.change() as change:
+            if _turn(change.base) != _turn(before) + done:
+                raise ConflictError(f"another run is loading files into {store.path}")
+            load_files(change, source, portion)
+        log_batch(f"portion {done + 1} of {len(portions)}", change)
 
     loaded = store.read("ingested_files").where(F.col("load_no") > before.number)
-    stats = with_total(loaded)
-    log_stats(stats, started)
-    return stats
+    log_stats(with_total(loaded), started)
+    counts = loaded.select("file_path", *LOAD_COUNTS)
+    return files.join(counts, "file_path", "left").fillna(0, LOAD_COUNTS)
+
+
+def run_log(store: ReviewStore) -> Database:
+    """Where `record_run` keeps the table `files`, apart from the store's own tables."""
+    return Database(store.spark, f"{store.path}/_runs")
+
+
+def record_run(store: ReviewStore, files: DataFrame) -> None:
+    """Keep what `ingest` returned under the next `run` number, and fail if it left a file out."""
+    with run_log(store).change() as change:
+        recorded = change.append("files", files.withColumn("run", F.lit(change.number)))
+    if left_out := recorded.where(F.col("action") == "unreadable").count():
+        raise UnreadableFilesError(f"{left_out} files could not be unpacked and were left out")
+
+
+def judge(
+    source: DumpSource, listing: DataFrame, marked: DataFrame, skip_copies: bool = False
+) -> DataFrame:
+    """Listed dumps with their `checksum` and `action`. Times and sizes play no part.
+
+    A file is 'skipped' if its path and checksum are `marked` together; with `skip_copies`, if its
+    name and checksum are, or come first under another path. Otherwise it is 'unreadable', or due
+    as 'changed' if its name is marked and else as 'new'.
+    """
+    files = source.with_checksums(listing)
+    identity = ["file_name" if skip_copies else "file_path", "checksum"]
+    fresh = lookup_join(files, marked.select(identity).distinct(), identity, "left_anti")
+    if skip_copies:
+        fresh = top_per_group(fresh, identity, ["file_path"], 1)
+    tested = source.with_readable(fresh.select(files.columns)).select("file_path", "readable")
+    names = marked.select("file_name", F.lit(True).alias("known")).distinct()
+    action = (
+        F.when(F.col("readable").isNull(), "skipped")
+        .when(~F.col("readable"), "unreadable")
+        .when(F.col("known"), "changed")
+        .otherwise("new")
+    )
+    judged = lookup_join(files.join(tested, "file_path", "left"), names, ["file_name"], "left")
+    return materialize(judged.select(*DUMP_FILES.names, action.alias("action")))
+
 
+def due(judged: DataFrame) -> DataFrame:
+    """The judged files that a run loads."""
+    return judged.where(F.col("action").isin("new", "changed")).drop("action")
 
-def load_records(change: Change, records: DataFrame, load_no: int) -> dict[str, DataFrame]:
-    """Write cleaned dump lines: one review and image per key, and invalid lines to quarantine."""
-    return change.append_all(without_duplicates(dump_entries(records, load_no)))
 
+def report_unreadable(change: Change, judged: DataFrame) -> None:
+    """Log each file that cannot be unpacked, and list its content once in `unreadable_files`."""
+    unreadable, count = judged.where(F.col("action") == "unreadable").drop("action"), 0
+    for count, file in enumerate(unreadable.toLocalIterator(), start=1):
+        logger.error("%s cannot be unpacked and is left out", file.file_path)
+    if count:
+        known = change.read("unreadable_files")
+        new = unreadable.join(known, ["file_path", "checksum"], "left_anti")
+        change.append("unreadable_files", new)
 
-def mark_done(change: Change, files: DataFrame, records: DataFrame, load_no: int) -> DataFrame:
-    """Add listed files to the manifest, with the counts of their cleaned lines.
+
+def load_files(change: Change, source: DumpSource, files: DataFrame) -> None:
+    """Write the rows of listed files, and add the files to the manifest with their counts.
 
     Two changes at the same time could both find a file due, so the later one is made to fail.
     """
-    change.bookmarks[_PORTIONS_LOADED] = change.bookmarks.get(_PORTIONS_LOADED, 0) + 1
-    marks = count_lines(files, records).withColumns(load_stamp(load_no))
-    return change.append("ingested_files", marks.withColumnRenamed("ingest_ts", "ingested_at"))
+    records = materialize(clean_lines(source.lines(files)))
+    marks = count_lines(files, records).withColumns(load_stamp(change.number))
+    entries = without_duplicates(dump_entries(records, change.number))
+    entries["ingested_files"] = marks.withColumnRenamed("ingest_ts", "ingested_at")
+    change.append_all(entries)
+    change.bookmarks[_PORTIONS_LOADED] = _turn(change.base) + 1
+
+
+def log_batch(name: str, change: Change) -> None:
+    """Log the counts of the files that a committed change has loaded."""
+    if logger.isEnabledFor(logging.INFO):
+        marks = change.read("ingested_files").where(F.col("load_no") == change.number)
+        totals = marks.agg(*(or_zero(F.sum(count)) for count in LOAD_COUNTS)).first()
+        counts = ", ".join(f"{count}={total}" for count, total in zip(LOAD_COUNTS, totals))
+        logger.info("%s is stored: %s", name, counts)
 
 
 def count_lines(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -105,39 +175,5 @@ def log_stats(stats: DataFrame, started: float) -> None:
     logger.info("finished in %.1f s", time.monotonic() - started)
 
 
-def _due_files(
-    source: DumpSource, listing: DataFrame, marked: DataFrame, skip_copies: bool
-) -> DataFrame:
-    due = materialize(manifest.not_yet_loaded(listing, marked))
-    if not skip_copies:
-        return due
-    judged = manifest.with_status(source.with_checksums(due), marked)
-    return materialize(judged.where("due").select(listing.columns))
-
-
-def _load_readable_files(
-    source: DumpSource, store: ReviewStore, files: DataFrame, turn: int
-) -> None:
-    """Load a portion, starting over without the files that turn out to be damaged."""
-    left_out: set[str] = set()
-    while True:
-        readable = files.where(~F.col("file_path").isin(left_out))
-        try:
-            return _load_files(source, store, readable, turn)
-        except Exception as error:
-            damaged = source.damaged_files(readable, error) - left_out
-            if not damaged:
-                logger.error("a load into %s failed and stored nothing", store.path)
-                raise
-            for path in sorted(damaged):
-                logger.error("%s cannot be unpacked and is left out", path)
-            left_out |= damaged
-
-
-def _load_files(source: DumpSource, store: ReviewStore, files: DataFrame, turn: int) -> None:
-    with scratch_scope(store.spark), store.change() as change:
-        if change.bookmarks.get(_PORTIONS_LOADED, 0) != turn:
-            raise ConflictError(f"another run is loading files into {store.path}")
-        records = materialize(clean_lines(source.lines(files)))
-        load_records(change, records, change.number)
-        mark_done(change, files, records, change.number)
+def _turn(version: Version) -> int:
+    return version.bookmarks.get(_PORTIONS_LOADED, 0)

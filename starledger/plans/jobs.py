@@ -5,7 +5,7 @@ database at `output_dir`; both default to a new folder in scratch space.
 """
 
 import time
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,12 @@ from starledger.analytics.reviewers import user_behavior
 from starledger.functions.times import instant
 from starledger.operators import bloom
 from starledger.operators.cleaning import clean_lines
+from starledger.operators.entries import dump_entries, without_duplicates
 from starledger.operators.keys import feed_keys
 from starledger.operators.versions import current_images
 from starledger.plans import (
     compaction,
+    erasure,
     export,
     feed,
     ingest,
@@ -85,8 +87,11 @@ def ingest_rejects(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """Load all dump lines, and return those that went into quarantine with their reason."""
     records = materialize(clean_lines(read_table(spark, tables_dir, "dump_lines").where(is_dump())))
     with ReviewStore(spark, store_dir).create().change() as change:
-        written = ingest.load_records(change, records, change.number)
-    return written["rejected_lines"].select("file_path", "line_no", "reason", "line")
+        entries = without_duplicates(dump_entries(records, change.number))
+        identity, known = ["file_path", "line_no", "line"], change.read("rejected_lines")
+        entries["rejected_lines"] = entries["rejected_lines"].join(known, identity, "left_anti")
+        change.append_all(entries)
+    return change.read("rejected_lines").select("file_path", "line_no", "reason", "line")
 
 
 def ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,6 +184,26 @@ def compact_review_images(
     return compaction.compact(store, "review_images").select(REVIEW_IMAGES.names)
 
 
+def erase_reviewers(
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    day: datetime = datetime(2025, 1, 15, tzinfo=UTC),
+) -> DataFrame:
+    """Write both logs without any row of the users who sent a feed record on a `day`."""
+    received, end = F.col("received_at"), day + timedelta(days=1)
+    request = read_table(spark, tables_dir, "review_feed").where(
+        (received >= instant(day)) & (received < instant(end))
+    )
+    logs = ["reviews", "review_images"]
+    store = erasure.erase(store_over(spark, tables_dir, *logs), request, store_dir)
+    reviews, images = (
+        store.read(log).select(F.lit(log).alias("table_name"), "insert_seq", *KEY, "ingest_ts")
+        for log in logs
+    )
+    return reviews.union(images)
+
+
 def generate_report(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

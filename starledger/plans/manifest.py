@@ -9,7 +9,7 @@ from starledger.sources.dumps import is_dump
 _IDENTITY = ["file_name", "checksum"]
 
 
-def not_yet_loaded(listing: DataFrame, manifest: DataFrame) -> DataFrame:
+def new_or_modified(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     """The files that were not loaded from this very path, with this size and time of arrival."""
     return listing.join(manifest, ["file_path", "size_bytes", "arrived_at"], "left_anti")
 

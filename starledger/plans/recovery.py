@@ -20,14 +20,14 @@ _WRITTEN_INTEGER = r"\A[+-]?(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+)\z"
 def recover(store: ReviewStore) -> DataFrame:
     """Move the records that `repaired` makes valid from quarantine to the logs, each once.
 
-    Returns the review rows added. They compete for their keys like those of any new load. Since
+    Returns the review rows added. They compete for their keys by their place in the feed. Since
     they leave the quarantine in the same step, a second run adds nothing; the other records stay
     there as they were delivered.
     """
     with scratch_scope(store.spark), store.change() as change:
         quarantined = change.read("rejected_records")
         records = quarantined.select(REVIEW_FEED.names).distinct()
-        entries = feed_entries(materialize(repaired(records)), change.number)
+        entries = feed_entries(materialize(repaired(records)))
         del entries["rejected_records"]
         recovered = change.append_all(entries)["reviews"]
         remaining = change.replace("rejected_records", _beyond_repair(quarantined))

@@ -9,12 +9,15 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starledger.functions import measures as m
 from starledger.functions.times import utc_month
-from starledger.operators.versions import current_reviews, dated, version_order
+from starledger.operators.keys import touched_by
+from starledger.operators.versions import current_reviews, dated, latest_per_key, version_order
 from starledger.schemas import KEY
-from starledger.sources.database import Change
+from starledger.sources.database import Change, Database
+from starledger.sources.scratch import materialize
 
 MONTHLY_TRENDS = "monthly_trends"
 MONTHLY_TRENDS_SCHEMA = (
@@ -23,7 +26,7 @@ MONTHLY_TRENDS_SCHEMA = (
 )
 PRODUCT_TOTALS = "product_totals"
 PRODUCT_TOTALS_SCHEMA = (
-    "asin string, review_count bigint, rating_sum bigint, avg_rating double,"
+    "asin string, review_count bigint, rating_sum bigint, avg_rating double, version bigint,"
     " total_helpful_votes bigint, total_negative_votes bigint, last_review timestamp"
 )
 # A state table is condensed once it has been appended to this many times.
@@ -47,7 +50,7 @@ def update_monthly_trends(change: Change, log_rows: DataFrame) -> DataFrame:
     moves = per_member(monthly.unpivot(["month", *amounts], ["asin", "user_id"], "kind", "id"))
     earlier, moves = remember(change, "monthly_trends_members", moves, per_member)
 
-    touched = earlier.join(moves, member, "left_semi")
+    touched = touched_by(earlier, moves, member)
     counts_before = touched.groupBy(member).agg(F.sum("review_count").alias("before"))
     before, is_product = m.or_zero("before"), F.col("kind") == "asin"
     entered = (before + F.col("review_count") > 0).cast("bigint") - (before > 0).cast("bigint")
@@ -63,7 +66,7 @@ def update_monthly_trends(change: Change, log_rows: DataFrame) -> DataFrame:
 
 
 def update_product_totals(change: Change, log_rows: DataFrame) -> DataFrame:
-    """Apply log rows to the table `product_totals` and return it."""
+    """Add to the table `product_totals` a new version of the products that log rows change."""
     signed = _signed_changes(change, "product_totals_reviews", log_rows, "rating", "helpful_vote")
     deltas = signed.select(
         "asin",
@@ -72,16 +75,26 @@ def update_product_totals(change: Change, log_rows: DataFrame) -> DataFrame:
         (F.col("sign") * m.negative_votes()).alias("total_negative_votes"),
         F.col("timestamp").alias("last_review"),
     )
+    deltas = materialize(deltas)
+    change.create(PRODUCT_TOTALS, StructType.fromDDL(PRODUCT_TOTALS_SCHEMA))
+    before = _latest_totals(touched_by(change.read(PRODUCT_TOTALS), deltas, ["asin"]))
     # A displaced row is never later than its successor, so the maximum needs no taking back.
     figures = (
-        with_stored(change, PRODUCT_TOTALS, deltas)
+        deltas.union(before.select(deltas.columns))
         .groupBy("asin")
         .agg(
             *m.sums("review_count", "rating_sum", "total_helpful_votes", "total_negative_votes"),
             F.max("last_review").alias("last_review"),
+            F.lit(change.number).cast("bigint").alias("version"),
         )
     )
-    return change.replace(PRODUCT_TOTALS, _with_mean(figures))
+    _, written = remember(change, PRODUCT_TOTALS, _with_mean(figures), _latest_totals)
+    return written
+
+
+def read_product_totals(database: Database) -> DataFrame:
+    """Every product's totals as they stand."""
+    return _latest_totals(database.read(PRODUCT_TOTALS)).drop("version")
 
 
 def remember(
@@ -102,12 +115,16 @@ def with_stored(change: Change, table: str, deltas: DataFrame) -> DataFrame:
     return deltas.union(change.read(table).select(deltas.columns))
 
 
+def _latest_totals(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["asin"], ["version"])
+
+
 def _signed_changes(change: Change, state: str, log_rows: DataFrame, *values: str) -> DataFrame:
     """The rows that now win their key with `sign` 1, and those that they displace with -1."""
     columns = [*version_order(log_rows), *values]
     arrivals = current_reviews(log_rows).select(*KEY, *columns)
     earlier, arrivals = remember(change, state, arrivals, current_reviews)
-    holders = current_reviews(earlier.join(arrivals, KEY, "left_semi"))
+    holders = current_reviews(touched_by(earlier, arrivals))
 
     new, old = F.col("new"), F.col("old")
     contests = arrivals.select(*KEY, F.struct(*columns).alias("new")).join(

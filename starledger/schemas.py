@@ -19,9 +19,10 @@ REVIEW_FIELDS = ["title", "text", "rating", "helpful_vote", "verified_purchase",
 IMAGE_URLS = ["small_image_url", "medium_image_url", "large_image_url"]
 IMAGE_FIELDS = [*IMAGE_URLS, "attachment_type"]
 
-# The order in which stored rows count as inserted: by load, then by source, then by the place in
-# that source (line number, feed sequence number, or position in an imported log).
-INSERT_ORDER = ["load_no", "source", "insert_seq"]
+# The order in which stored rows count as inserted, whenever and however often they were loaded:
+# imported rows (no source), dump lines by path, then feed records. `load_no` tells the versions of
+# one dump file apart; `insert_seq` is the position in the imported log, the file or the feed.
+INSERT_ORDER = ["source", "load_no", "insert_seq"]
 # What a load counts for each dump file.
 LOAD_COUNTS = ["lines_read", "total_inserted", "images_processed", "errors"]
 
@@ -85,6 +86,7 @@ STORE_TABLES = {
     "rejected_lines": _struct(DUMP_LINES, reason=StringType(), ingest_ts=TimestampType()),
     "rejected_records": _struct(REVIEW_FEED, reason=StringType(), ingest_ts=TimestampType()),
     "ingested_files": _struct(DUMP_FILES, _COUNTS, load_no=LongType(), ingested_at=TimestampType()),
+    "unreadable_files": DUMP_FILES,
 }
 
 

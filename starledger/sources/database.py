@@ -63,6 +63,10 @@ class Database:
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        return self.version(number)
+
+    def version(self, number: int) -> Version:
+        """The version with a number; for 0, the empty database."""
         if not number:
             return Version()
         return Version(**json.loads(self.files.read_text(self._version_file(number))))
@@ -81,6 +85,15 @@ class Database:
         locations = self.locations(table, version)
         return _read_parquet(self.spark, StructType.fromJson(version.schemas[table]), *locations)
 
+    def read_added(self, table: str, after: int, version: Version) -> DataFrame:
+        """The rows appended to a table since version number `after`; for 0, all of `version`."""
+        if not after:
+            return self.read(table, version)
+        steps = (self.version(number) for number in range(after + 1, version.number + 1))
+        added = {folder for step in steps for folder in step.split(table)[1].folders[table]}
+        new = sorted(added - set(self.version(after).folders[table]))
+        return self.read(table, replace(version, folders={table: new}))
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Gather writes and make them visible in one step, unless the block raises."""

@@ -5,36 +5,32 @@ listing and the numbered lines of chosen files, so every load works on either.
 """
 
 import gzip
+import hashlib
 import io
 import math
-import re
 import zlib
-from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from starledger.functions.digests import bag_fingerprint
 from starledger.operators.ranking import rank_all
 from starledger.operators.skew import lookup_join
-from starledger.sources.filesystem import FILES_OF_ANY_AGE, FileSystem, literal_path
+from starledger.sources.filesystem import FileSystem
+from starledger.sources.listing import list_files, watch_files
 from starledger.sources.scratch import materialize
+from starledger.sources.workers import open_file, ship_package
 
 DUMP_SUFFIX = ".jsonl.gz"
 # Files that one load takes from a folder. It bounds the work that a stop can undo.
 FILES_PER_LOAD = 50_000
-# A file of up to this packed size is always parsed by the task that unpacks it.
-PACKED_BYTES_PER_TASK = 4 * 2**20
-# A file of up to this packed size is tested in memory; a larger one only by loading it.
-MAX_TESTED_BYTES = 128 * 2**20
+# A task unpacks files of about this packed size together, and up to it also parses their lines.
+PACKED_BYTES_PER_TASK = 16 * 2**20
 
-_ALL_DUMPS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{DUMP_SUFFIX}"}
-_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
-_READ_FAILURE = re.compile(r"\[FAILED_READ_FILE\S* Encountered error while reading file (\S+)\.")
+_CHUNK_BYTES = 8 * 2**20
 
 
 def is_dump() -> Column:
@@ -65,16 +61,16 @@ class DumpArchive:
         """The files as they are: the listing has the checksums that their file store reported."""
         return files
 
-    def damaged_files(self, files: DataFrame, error: Exception) -> set[str]:
-        """None: the lines are unpacked already, so no single dump can be to blame for an error."""
-        return set()
+    def with_readable(self, files: DataFrame) -> DataFrame:
+        """The files with `readable`, which all are, since their lines are unpacked already."""
+        return files.withColumn("readable", F.lit(True))
 
 
 class DumpFolder:
-    """The dumps in `path` and all its subfolders.
+    """The dumps in `path` and all its subfolders, whatever their names and sizes.
 
-    As everywhere in Spark, names that begin with `_` or `.` mark unfinished uploads and are not
-    seen.
+    Spark's own file readers hide empty files and names that begin with `_` or `.`, and fail on
+    names with a colon. So the tree is listed once, and tasks stream the files through Arrow.
     """
 
     def __init__(
@@ -83,14 +79,18 @@ class DumpFolder:
         files = FileSystem(spark, path)
         if not files.exists(path):
             raise FileNotFoundError(f"the data folder {path} does not exist")
+        ship_package(spark)
         self.spark = spark
         self.path = files.qualified(path).rstrip("/")
         self.files_per_load = files_per_load
-        self._prefix = re.sub(_SCHEME_AND_HOST, "", f"{self.path}/")
 
-    def listing(self) -> DataFrame:
-        """One row per dump, from file metadata alone; `checksum` is therefore null."""
-        return _as_listing(self._packed_files().select(self._file_facts()))
+    def listing(self, suffix: str = DUMP_SUFFIX) -> DataFrame:
+        """One row per file with an ending, from metadata alone; `checksum` is therefore null."""
+        return _as_listing(list_files(self.spark, self.path, suffix))
+
+    def watch(self) -> DataFrame:
+        """A stream that delivers the whole `listing` whenever a dump is added or replaced."""
+        return _as_listing(watch_files(self.spark, self.path, DUMP_SUFFIX))
 
     def portions(self, files: DataFrame) -> list[DataFrame]:
         """Listed files in path order, `files_per_load` at a time."""
@@ -101,80 +101,52 @@ class DumpFolder:
         portion = F.ceil(F.col("rank") / self.files_per_load)
         return [ranked.where(portion == number).drop("rank") for number in range(1, count + 1)]
 
-    def lines(self, files: DataFrame, **read_options: str) -> DataFrame:
-        """The (file_path, line_no, line) of one portion of files. No other file is opened."""
-        sizes = _sizes_by_id(files)
-        fair_share = sum(sizes.values()) // self.spark.sparkContext.defaultParallelism
-        wanted = self._scan(self.spark.read.options(**read_options)).where(_has_id_in(sizes))
-        return _numbered(wanted, max(fair_share, PACKED_BYTES_PER_TASK))
-
     def with_checksums(self, files: DataFrame) -> DataFrame:
-        """Listed files with the fingerprint of their lines as `checksum`; '' without any."""
-        known = files.select("file_path", "checksum").limit(0)
-        for portion in self.portions(files):
-            by_file = self.lines(portion, ignoreCorruptFiles="true").groupBy("file_path")
-            known = known.union(materialize(by_file.agg(bag_fingerprint("line").alias("checksum"))))
-        return files.drop("checksum").join(known, "file_path", "left").fillna({"checksum": ""})
+        """Listed files with the SHA-256 of all their bytes, readable or not, as `checksum`."""
+        return materialize(self._inspected(files, "checksum", _checksum, "string"))
 
-    def watch(self) -> DataFrame:
-        """A stream of the numbered lines of every dump, present or still to come.
+    def with_readable(self, files: DataFrame) -> DataFrame:
+        """Listed files with `readable`: whether they can be unpacked to their end."""
+        return self._inspected(files, "readable", _unpacks, "boolean")
 
-        They carry their file's size and time of arrival, for `files_of`.
-        """
-        reader = self.spark.readStream.options(**FILES_OF_ANY_AGE)
-        text = self._scan(reader.option("maxFilesPerTrigger", self.files_per_load))
-        return _numbered(text, PACKED_BYTES_PER_TASK, "size_bytes", "arrived_at")
-
-    def damaged_files(self, files: DataFrame, error: Exception) -> set[str]:
-        """If `error` reports a dump that cannot be unpacked: it, and the portion's others like it.
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The (file_path, line_no, line) of readable files. No other file is opened.
 
-        Spark stops at the first such file. Testing the rest in one pass spares the load from
-        starting over for each of them.
+        Only one task can unpack a gzip file. The lines of one that is more than a core's share
+        are spread out afterwards, so that parsing, the costly part, runs in parallel.
         """
-        named = _READ_FAILURE.search(str(error))
-        path = unquote(re.sub(_SCHEME_AND_HOST, "", named[1])) if named else ""
-        if not (path.startswith(self._prefix) and path.endswith(DUMP_SUFFIX)):
-            return set()
-        fitting = self._packed_files().where(F.col("length") <= MAX_TESTED_BYTES)
-        packed = fitting.select(self._relative_path(), self._file_id(), "content")
-        broken = packed.where(_has_id_in(_sizes_by_id(files))).where(~_unpacks(F.col("content")))
-        others = {row.file_path for row in broken.select("file_path").collect()}
-        return {path.removeprefix(self._prefix), *others}
-
-    def _packed_files(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(**_ALL_DUMPS)
-        return reader.load(literal_path(self.path))
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """All lines with their file's metadata. A filter on that skips files while planning."""
-        reader = reader.schema("line string").options(lineSep="\n", **_ALL_DUMPS)
-        text = reader.text(literal_path(self.path))
-        return text.select(*self._file_facts(), self._file_id(), "line")
-
-    def _file_facts(self) -> list[Column]:
-        return [
-            self._relative_path(),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-        ]
-
-    def _file_id(self) -> Column:
-        return F.xxhash64(self._relative_path()).alias("file_id")
-
-    def _relative_path(self) -> Column:
-        encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self._prefix) + 1)).alias("file_path")
+        tasks, total, largest = self._measure(files)
+        limit = max(total // self.spark.sparkContext.defaultParallelism, PACKED_BYTES_PER_TASK)
+
+        def read(chosen: Column) -> DataFrame:
+            paths = files.where(chosen).select("file_path").repartition(tasks)
+            schema = "file_path string, line_no bigint, line binary"
+            return paths.mapInArrow(partial(_read_lines, self.path), schema)
+
+        lines = read(F.col("size_bytes") <= limit)
+        if largest > limit:
+            lines = lines.union(read(F.col("size_bytes") > limit).repartition("line_no"))
+        return lines.withColumn("line", F.col("line").cast("string"))
+
+    def _measure(self, files: DataFrame) -> tuple[int, int, int]:
+        """The tasks that listed files are worth, their total size, and the largest size."""
+        figures = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
+        count, total, largest = (figure or 0 for figure in figures)
+        tasks = max(total // PACKED_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return max(1, min(count, tasks)), total, largest
+
+    def _inspected(
+        self, files: DataFrame, name: str, inspect: Callable[[str], object], kind: str
+    ) -> DataFrame:
+        # Not being deterministic keeps Spark from opening a file twice, or before it is dealt out.
+        finding = F.udf(inspect, kind, useArrow=True).asNondeterministic()
+        location = F.concat(F.lit(f"{self.path}/"), "file_path")
+        return files.repartition(self._measure(files)[0]).withColumn(name, finding(location))
 
 
 DumpSource = DumpArchive | DumpFolder
 
 
-def files_of(watched: DataFrame) -> DataFrame:
-    """The listing of the files that some rows of `DumpFolder.watch` come from."""
-    return _as_listing(watched).distinct()
-
-
 def _as_listing(rows: DataFrame) -> DataFrame:
     return rows.select(
         "file_path",
@@ -185,61 +157,28 @@ def _as_listing(rows: DataFrame) -> DataFrame:
     )
 
 
-def _sizes_by_id(files: DataFrame) -> dict[int, int]:
-    """The packed sizes of one portion of files, which is few enough for one machine to hold."""
-    return dict(files.select(F.xxhash64("file_path"), "size_bytes").collect())
-
+def _checksum(location: str) -> str:
+    with open_file(location) as file:
+        return hashlib.file_digest(file, "sha256").hexdigest()
 
-def _has_id_in(file_ids: Iterable[int]) -> Column:
-    # Naming the files to the reader instead would cost one listing task for each.
-    return F.expr(f"file_id IN ({', '.join(map(str, file_ids)) or 'NULL'})")
 
+def _unpacks(location: str) -> bool:
+    """A failure of the storage is no verdict on the file, so that is left to fail the task."""
+    try:
+        with open_file(location) as packed, gzip.open(packed) as file:
+            file.seek(0, io.SEEK_END)
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        return False
+    return True
 
-def _unpacks(content: Column) -> Column:
-    """Whether some bytes are a complete gzip file. The unpacked data is never held as a whole."""
-
-    def is_complete(packed: bytes) -> bool:
-        try:
-            with gzip.open(io.BytesIO(packed)) as file:
-                file.seek(0, io.SEEK_END)
-        except (OSError, EOFError, zlib.error):
-            return False
-        return True
-
-    @F.pandas_udf("boolean")
-    def test_each(contents: pd.Series) -> pd.Series:
-        return contents.map(is_complete)
-
-    return test_each(content)
-
-
-def _numbered(text: DataFrame, bytes_per_task: int, *carried: str) -> DataFrame:
-    """A scan as (file_path, line_no, line).
-
-    Only one task can unpack a gzip file. The lines of oversized files are spread out afterwards,
-    so that parsing, the costly part, runs in parallel.
-    """
-    columns = ["file_path", _running_count(F.col("file_id")).alias("line_no"), "line", *carried]
-    is_oversized = F.col("size_bytes") > bytes_per_task
-    spread_out = text.where(is_oversized).select(columns).repartition("line_no")
-    return text.where(~is_oversized).select(columns).union(spread_out)
-
-
-def _running_count(file_id: Column) -> Column:
-    """Number the rows of each file as they leave the scan.
-
-    One task reads a gzip file from front to back, so this needs no shuffle. Only the file's id
-    goes to Python; the lines stay in the JVM.
-    """
 
-    @F.pandas_udf("bigint")
-    def count_along(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        last_id, last_number = None, 0
-        for ids in batches:
-            carried = np.where(ids == last_id, last_number, 0)
-            numbers = ids.groupby(ids, sort=False).cumcount() + 1 + carried
-            last_id, last_number = ids.iloc[-1], numbers.iloc[-1]
-            yield numbers
-
-    # The count depends on the rows before, so no filter may be moved in front of it.
-    return count_along.asNondeterministic()(file_id)
+def _read_lines(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        with open_file(f"{folder}/{path}") as packed, gzip.open(packed) as file:
+            read = 0
+            while chunk := file.read(_CHUNK_BYTES) + file.readline():
+                lines = pa.array(chunk.removesuffix(b"\n").split(b"\n"), pa.binary())
+                numbers, read = np.arange(len(lines)) + read + 1, read + len(lines)
+                yield pa.record_batch(
+                    {"file_path": pa.repeat(path, len(lines)), "line_no": numbers, "line": lines}
+                )

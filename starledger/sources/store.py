@@ -12,6 +12,9 @@ from starledger.operators.versions import RESOLVERS, resolve_onto
 from starledger.schemas import STORE_TABLES
 from starledger.sources.database import Database, Version
 
+# Where the store lies below the data folder by default.
+STORE_FOLDER = "_store"
+
 
 class ReviewStore(Database):
     """A database with the tables of `STORE_TABLES`."""
@@ -28,8 +31,8 @@ class ReviewStore(Database):
     ) -> DataFrame:
         """`reviews` or `review_images` with one row per review key, counting `incoming` rows too.
 
-        A log is only ever replaced by resolved rows. After a compaction or merge this is therefore
-        a plain scan, and after a small load on top of that, only the keys it touched are shuffled.
+        A log is only ever replaced by resolved rows. After a compaction this is therefore a plain
+        scan, and after a small load on top of that, only the keys it touched are shuffled.
         """
         whole, rest = (version or self.latest()).split(table)
         added, resolve = self.read(table, rest), RESOLVERS[table]

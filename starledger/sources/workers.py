@@ -58,4 +58,9 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
 
 def storage_of(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and path for a qualified Hadoop path."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", quote(location, safe=":/@")))
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(location))
+
+
+def arrow_uri(location: str) -> str:
+    """A qualified Hadoop path as a URI that Arrow understands."""
+    return re.sub(r"^s3a:", "s3:", quote(location, safe=":/@"))

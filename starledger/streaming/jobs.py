@@ -1,8 +1,8 @@
 """The streams as jobs that work off a folder of tables and return the table that they wrote.
 
 Started again with the same `store_dir` or `output_dir`, a job takes only the files that were
-added since. The three jobs with event-time windows close all of them for good at the end, unless
-`more_to_come` says that the input will go on.
+added since. The three jobs with event-time windows leave the last ones open in a kept
+`output_dir`, until `end` says that the input is complete. After that, new input is an error.
 """
 
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.entries import FEED_SOURCE
-from starledger.plans.running_totals import MONTHLY_TRENDS, PRODUCT_TOTALS
+from starledger.plans.running_totals import MONTHLY_TRENDS, PRODUCT_TOTALS, read_product_totals
 from starledger.schemas import KEY
 from starledger.sources.database import Database
 from starledger.sources.tables import follow_table, read_table, store_copied_from
@@ -48,7 +48,7 @@ def stream_monthly_trends(
 ) -> DataFrame:
     """Keep the monthly trends live while the review log grows, with late reviews and edits."""
     job = StreamJob(Database(spark, output_dir), MONTHLY_TRENDS)
-    log = follow_table(spark, tables_dir, "reviews", FILES_PER_BATCH)
+    log = _growing_log(spark, tables_dir)
     live_tables.keep_monthly_trends(job, log).awaitTermination()
     months = job.database.read(MONTHLY_TRENDS).where(F.col("review_count") > 0)
     return months.select(
@@ -66,9 +66,9 @@ def stream_product_stats(
 ) -> DataFrame:
     """Keep every product's count, mean rating and votes live, correcting them after edits."""
     job = StreamJob(Database(spark, output_dir), PRODUCT_TOTALS)
-    log = follow_table(spark, tables_dir, "reviews", FILES_PER_BATCH)
+    log = _growing_log(spark, tables_dir)
     live_tables.keep_product_totals(job, log).awaitTermination()
-    return job.database.read(PRODUCT_TOTALS).drop("rating_sum")
+    return read_product_totals(job.database).drop("rating_sum")
 
 
 def stream_load_monitor(
@@ -82,20 +82,22 @@ def stream_load_monitor(
 
 
 def stream_low_rating_alerts(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, more_to_come: bool = False
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, end: bool = False
 ) -> DataFrame:
     """Raise an alert when several users rate a product badly within six hours."""
-    job = _windowed_job(Database(spark, output_dir), windows.ALERTS, more_to_come)
+    job = StreamJob(Database(spark, output_dir), windows.ALERTS)
+    _admit_input(job, end or not output_dir, tables_dir, "review_feed")
     feed = follow_table(spark, tables_dir, "review_feed")
     windows.alert_on_low_ratings(job, feed).awaitTermination()
     return job.database.read(windows.ALERTS)
 
 
 def stream_reviewer_sessions(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, more_to_come: bool = False
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, end: bool = False
 ) -> DataFrame:
     """Group each user's incoming reviews into sittings, to see who writes many in one go."""
-    job = _windowed_job(Database(spark, output_dir), windows.SESSIONS, more_to_come)
+    job = StreamJob(Database(spark, output_dir), windows.SESSIONS)
+    _admit_input(job, end or not output_dir, tables_dir, "review_feed")
     feed = follow_table(spark, tables_dir, "review_feed")
     read_feed = partial(read_table, spark, tables_dir, "review_feed")
     windows.track_sessions(job, feed, read_feed).awaitTermination()
@@ -103,18 +105,27 @@ def stream_reviewer_sessions(
 
 
 def stream_pair_images_with_reviews(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, more_to_come: bool = False
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, end: bool = False
 ) -> DataFrame:
     """Pair each image row with the review rows that were loaded within an hour of it."""
-    job = _windowed_job(Database(spark, output_dir), pairing.IMAGE_PAIRS, more_to_come)
+    job = StreamJob(Database(spark, output_dir), pairing.IMAGE_PAIRS)
+    _admit_input(job, end or not output_dir, tables_dir, "review_images", "reviews")
     images = follow_table(spark, tables_dir, "review_images")
     reviews = follow_table(spark, tables_dir, "reviews")
     pairing.pair_images_with_reviews(job, images, reviews).awaitTermination()
     return job.database.read(pairing.IMAGE_PAIRS)
 
 
-def _windowed_job(database: Database, name: str, more_to_come: bool) -> StreamJob:
-    job = StreamJob(database, name)
-    if not more_to_come:
-        job.declare_end()
-    return job
+def _growing_log(spark: SparkSession, tables_dir: str) -> DataFrame | Database:
+    store = Database(spark, tables_dir)
+    if store.latest().number:
+        return store
+    return follow_table(spark, tables_dir, "reviews", FILES_PER_BATCH)
+
+
+def _admit_input(job: StreamJob, is_complete: bool, tables_dir: str, *tables: str) -> None:
+    """Refuse input beyond a declared end. The tables only grow, so their sizes describe them."""
+    state = str([read_table(job.database.spark, tables_dir, name).count() for name in tables])
+    job.require_open_for(state)
+    if is_complete:
+        job.declare_end(state)

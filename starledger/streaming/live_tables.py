@@ -1,5 +1,7 @@
 """Streams that keep a summary table current. Rows may come in any order; none is too late."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starledger.functions.measures import sums
 from starledger.functions.times import DAY, MICROS, utc_hour
 from starledger.operators.cleaning import clean_feed
+from starledger.operators.keys import touched_by
 from starledger.operators.versions import version_order
 from starledger.plans import running_totals
 from starledger.schemas import KEY
-from starledger.sources.database import Change
+from starledger.sources.database import Change, Database
+from starledger.sources.listing import watch_files
 from starledger.streaming.runner import StreamJob
 
 FEED_HEALTH = "feed_health"
@@ -26,18 +30,16 @@ _COUNTERS = [
 ]
 
 
-def keep_monthly_trends(job: StreamJob, log: DataFrame) -> StreamingQuery:
-    """Keep the table `monthly_trends` in step with a stream of review log rows."""
+def keep_monthly_trends(job: StreamJob, log: DataFrame | Database) -> StreamingQuery:
+    """Keep the table `monthly_trends` in step with a stream of review log rows, or a store."""
     job.database.create_table(running_totals.MONTHLY_TRENDS, running_totals.MONTHLY_TRENDS_SCHEMA)
-    needed = log.select(*KEY, *version_order(log), "rating")
-    return job.start(needed, running_totals.update_monthly_trends)
+    return _follow(job, log, running_totals.update_monthly_trends)
 
 
-def keep_product_totals(job: StreamJob, log: DataFrame) -> StreamingQuery:
-    """Keep the table `product_totals` in step with a stream of review log rows."""
+def keep_product_totals(job: StreamJob, log: DataFrame | Database) -> StreamingQuery:
+    """Keep the table `product_totals` in step with a stream of review log rows, or a store."""
     job.database.create_table(running_totals.PRODUCT_TOTALS, running_totals.PRODUCT_TOTALS_SCHEMA)
-    needed = log.select(*KEY, *version_order(log), "rating", "helpful_vote")
-    return job.start(needed, running_totals.update_product_totals)
+    return _follow(job, log, running_totals.update_product_totals)
 
 
 def monitor_feed(job: StreamJob, feed: DataFrame) -> StreamingQuery:
@@ -59,6 +61,21 @@ def monitor_feed(job: StreamJob, feed: DataFrame) -> StreamingQuery:
     return job.start(deliveries, _count_deliveries)
 
 
+def _follow(
+    job: StreamJob, log: DataFrame | Database, update: Callable[[Change, DataFrame], object]
+) -> StreamingQuery:
+    """Pass new log rows to `update`. A store is followed by its commits, never by loose files."""
+    if isinstance(log, DataFrame):
+        return job.start(log.select(*KEY, *version_order(log), "rating", "helpful_vote"), update)
+
+    def catch_up(change: Change, _commits: DataFrame) -> None:
+        bookmark, latest = f"{job.name}.store_version", log.latest()
+        update(change, log.read_added("reviews", change.bookmarks.get(bookmark, 0), latest))
+        change.bookmarks[bookmark] = latest.number
+
+    return job.start(watch_files(log.spark, f"{log.path}/_versions", ".json"), catch_up)
+
+
 def _count_deliveries(change: Change, deliveries: DataFrame) -> None:
     earlier, records = running_totals.remember(
         change,
@@ -66,7 +83,7 @@ def _count_deliveries(change: Change, deliveries: DataFrame) -> None:
         deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("deliveries")),
         lambda rows: rows.dropDuplicates(["feed_seq"]),
     )
-    repeats = earlier.join(records, "feed_seq", "left_semi").groupBy("feed_seq").count()
+    repeats = touched_by(earlier, records, ["feed_seq"]).groupBy("feed_seq").count()
     is_first = F.col("count").isNull()
 
     def once(condition: Column) -> Column:

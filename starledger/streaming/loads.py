@@ -5,16 +5,16 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starledger.operators.cleaning import accepted, clean_feed, clean_lines
+from starledger.operators.cleaning import accepted, clean_feed
 from starledger.operators.entries import feed_entries, without_duplicates
 from starledger.operators.keys import unknown_to
 from starledger.operators.ranking import top_per_group
-from starledger.operators.skew import lookup_join
-from starledger.plans.ingest import load_records, mark_done
-from starledger.plans.manifest import not_yet_loaded
+from starledger.plans import ingest
+from starledger.plans.feed import not_quarantined
+from starledger.plans.manifest import new_or_modified
 from starledger.schemas import KEY
 from starledger.sources.database import Change
-from starledger.sources.dumps import DumpFolder, files_of
+from starledger.sources.dumps import DumpFolder
 from starledger.sources.scratch import materialize
 from starledger.streaming.runner import StreamJob
 
@@ -26,17 +26,22 @@ FIRST_SEEN = "first_seen_reviews"
 def watch_folder(job: StreamJob, folder: DumpFolder) -> StreamingQuery:
     """Load every dump that is or arrives in a folder into the job's review store.
 
-    The stream keeps the same manifest as a batch load, so neither repeats the other's files.
+    The stream keeps the same manifest as a batch load, so neither repeats the other's files. A
+    file that cannot be unpacked is reported, and tried again whenever the folder changes. Unlike a
+    batch load, the stream does not open a loaded file again while its size and time stay the same.
     """
 
-    def load(change: Change, arrivals: DataFrame) -> None:
-        due = materialize(not_yet_loaded(files_of(arrivals), change.read("ingested_files")))
-        records = lookup_join(arrivals, due.select("file_path"), ["file_path"], "left_semi")
-        written = load_records(change, records, job.load_no(change))
-        marks = mark_done(change, due, records, job.load_no(change))
-        _log_counts(job, written | {"ingested_files": marks})
+    def load(change: Change, listing: DataFrame) -> None:
+        marked = change.read("ingested_files")
+        files = ingest.judge(folder, new_or_modified(listing, marked), marked)
+        ingest.report_unreadable(change, files)
+        for portion in folder.portions(ingest.due(files)):
+            ingest.load_files(change, folder, portion)
 
-    return job.start(clean_lines(folder.watch()), load)
+    def log_counts(change: Change) -> None:
+        ingest.log_batch(job.name, change)
+
+    return job.start(folder.watch(), load, log_counts)
 
 
 def upsert_feed(job: StreamJob, feed: DataFrame) -> StreamingQuery:
@@ -47,7 +52,8 @@ def upsert_feed(job: StreamJob, feed: DataFrame) -> StreamingQuery:
     """
 
     def merge(change: Change, records: DataFrame) -> None:
-        entries = without_duplicates(feed_entries(records, job.load_no(change)))
+        entries = without_duplicates(feed_entries(records))
+        entries["rejected_records"] = not_quarantined(change, entries["rejected_records"])
         _log_counts(job, change.append_all(entries))
 
     return job.start(feed, merge)

@@ -32,6 +32,10 @@ _END_OF_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 _starting = threading.Lock()
 
 
+class StreamEndedError(RuntimeError):
+    """New input has reached a stream whose windows were closed for good."""
+
+
 class StreamJob:
     """A named streaming job whose checkpoint lives inside the database that it writes.
 
@@ -44,11 +48,15 @@ class StreamJob:
         self.name = name
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._folder = f"{database.path}/_streams/{name}"
+        self._end_signal = f"{self._folder}/end/signal.txt"
 
     def start(
-        self, stream: DataFrame, write: Callable[[Change, DataFrame], object]
+        self,
+        stream: DataFrame,
+        write: Callable[[Change, DataFrame], object],
+        when_stored: Callable[[Change], None] | None = None,
     ) -> StreamingQuery:
-        """Pass each non-empty batch to `write`.
+        """Pass each non-empty batch to `write`, and its change to `when_stored` once committed.
 
         The batch's number is committed together with the writes. When Spark repeats a batch
         after a failure, it is recognised by that number and skipped.
@@ -62,6 +70,8 @@ class StreamJob:
                 if batch_no > change.bookmarks.get(self.name, -1) and not rows.isEmpty():
                     write(change, rows)
                     change.bookmarks[self.name] = batch_no
+            if when_stored:
+                when_stored(change)
             logger.info("%s: batch %d is done", self.name, batch_no)
 
         writer = stream.writeStream.foreachBatch(apply).trigger(**self._trigger)
@@ -69,10 +79,6 @@ class StreamJob:
         with _starting, default_settings(spark, _stream_settings(spark)):
             return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
 
-    def load_no(self, change: Change) -> int:
-        """One load number for all batches, so that their order never decides which row wins."""
-        return change.bookmarks.setdefault(f"{self.name}.load_no", change.number)
-
     def with_watermark(self, stream: DataFrame, column: str, delay_seconds: int) -> DataFrame:
         """`withWatermark`, except that `declare_end` moves the watermark past every row."""
         marked = self.with_end_marker(stream, column)
@@ -85,9 +91,15 @@ class StreamJob:
         fillers = [F.lit(0).cast(field.dataType).alias(field.name) for field in stream.schema]
         return stream.union(signal.select(fillers).withColumn(column, instant(_END_OF_TIME)))
 
-    def declare_end(self) -> None:
-        """State that the next batch is the last, so that all open windows close after it."""
-        self.database.files.claim(f"{self._folder}/end/signal.txt", "end")
+    def declare_end(self, input_state: str) -> None:
+        """State that the input, described in one line, is complete, so that all windows close."""
+        self.database.files.claim(self._end_signal, input_state)
+
+    def require_open_for(self, input_state: str) -> None:
+        """Raise `StreamEndedError` if the end was declared for another input than this."""
+        files = self.database.files
+        if files.exists(self._end_signal) and files.read_text(self._end_signal) != input_state:
+            raise StreamEndedError(f"{self.name} in {self.database.path} has ended; start it anew")
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

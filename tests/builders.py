@@ -101,7 +101,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def write_dump(path: Path, *lines: str) -> None:
     """Write lines as a gzip file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress("".join(f"{text}\n" for text in lines).encode()))
+    path.write_bytes(gzip.compress("".join(f"{text}\n" for text in lines).encode(), mtime=0))
 
 
 def _arrow(table: str, rows: list[dict]) -> pa.Table:

@@ -24,13 +24,25 @@ def test_commands_work_on_one_data_folder(spark, tmp_path, capsys):
 
     run("compact")
     assert ReviewStore(spark, str(tmp_path / "_store")).read("reviews").count() == 2
-    run("sql", "SELECT sum(rating) * 111 AS stars FROM reviews")
+    run("sql", "SELECT sum(rating) * 111 AS stars FROM reviews", "--output", f"{tmp_path}/answer")
     assert "666" in capsys.readouterr().out
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(666,)]
+    jobs = ["validate_dump_files", "detect_new_files", "stream_monthly_trends"]
+    for job, value in zip(jobs, ["true", "done", "3.0"]):
+        run("run", job)
+        assert f"|{value}" in capsys.readouterr().out
     run("run", "product_stats_table", "--output", str(tmp_path / "out"))
     stats = Database(spark, str(tmp_path / "out")).read("product_stats")
     assert rows_of(stats, "asin", "avg_rating") == [("A", 3.0)]
 
 
+def test_file_that_is_left_out_fails_the_command_but_not_the_others(spark, tmp_path):
+    write_dump(tmp_path / "good.jsonl.gz", line())
+    (tmp_path / "bad.jsonl.gz").write_text("deliberately no gzip file")
+    assert cli.main(["ingest", "--data_folder", str(tmp_path)]) == 1
+    assert ReviewStore(spark, str(tmp_path / "_store")).read("reviews").count() == 1
+
+
 def test_unknown_command_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["drop_everything"])
@@ -57,7 +69,7 @@ def test_job_takes_its_parameters_from_the_command_line(spark, tmp_path):
         ("reviews_as_of", "seed=1", "no parameter 'seed'"),
         ("reviews_as_of", "cutoff=soon", "cutoff: "),
         ("trending_products", "periods=2024-07-01,2024-01-01,2025-01-01", "three rising times"),
-        ("stream_reviewer_sessions", "more_to_come=yes", "true or false"),
+        ("stream_reviewer_sessions", "end=yes", "true or false"),
     ],
 )
 def test_unsuitable_parameter_is_refused(capsys, job, setting, complaint):

@@ -49,14 +49,23 @@ def test_merging_twice_changes_no_stored_value(store, batch, table):
     assert rows_of(store.read(table)) == merged
 
 
+@pytest.mark.parametrize("table", ["reviews", "review_images"])
+def test_redelivered_record_neither_wins_nor_is_written(store, batch, table):
+    old, new = (delivery(images=[picture(name)]) for name in ("old", "new"))
+    for record in (old, new, old):
+        merged = feed.upsert(store, batch(record), table)
+    assert rows_of(merged, "insert_seq", "outcome") == [(new["feed_seq"], "kept")]
+    assert store.read(table).count() == 2
+
+
 def test_stopped_merge_leaves_the_old_table(store, batch, monkeypatch):
     def write_and_stop(change, table, rows):
-        replace(change, table, rows)
+        append(change, table, rows)
         raise InterruptedError
 
     feed.append(store, batch(delivery(rating=1.0)))
-    replace = Change.replace
-    monkeypatch.setattr(Change, "replace", write_and_stop)
+    append = Change.append
+    monkeypatch.setattr(Change, "append", write_and_stop)
     with pytest.raises(InterruptedError):
         feed.upsert(store, batch(delivery(rating=2.0)), "reviews")
     assert rows_of(store.current("reviews"), "rating") == [(1,)]

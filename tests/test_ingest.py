@@ -1,6 +1,8 @@
 """Loading folders of gzip files. All records are made up, and some deliberately corrupted."""
 
+import gzip
 import logging
+import os
 
 import pytest
 from pyspark import TaskContext
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.cleaning import clean_lines
 from starledger.plans import ingest
-from starledger.quality.store_audits import file_contributions
+from starledger.quality.store_audits import file_contributions, load_outcomes
 from starledger.sources import dumps
 from starledger.sources.database import Change, ConflictError
 from starledger.sources.dumps import DumpFolder
@@ -46,7 +48,7 @@ def data(tmp_path):
 @pytest.mark.parametrize("files_per_load", [10, 1])
 def test_folder_is_loaded_without_duplicates(spark, data, store, files_per_load, caplog):
     caplog.set_level(logging.INFO, "starledger")
-    stats = ingest.ingest(DumpFolder(spark, str(data), files_per_load), store)
+    stats = ingest.with_total(ingest.ingest(DumpFolder(spark, str(data), files_per_load), store))
 
     assert rows_of(store.current("reviews"), "user_id", "rating") == [("newer", 2), ("tie", 4)]
     assert rows_of(store.current("review_images"), "large_image_url") == [("late-large",)]
@@ -59,20 +61,23 @@ def test_folder_is_loaded_without_duplicates(spark, data, store, files_per_load,
         ("empty.jsonl.gz", 1, 0, 0, 0, 0),
         (ODD_PATH, 1, 3, 3, 1, 0),
     ]
-    for message in ("started", "(total): files_processed=3", "finished in"):
+    for message in ("started", "stored: lines_read=", "(total): files_processed=3", "finished in"):
         assert message in caplog.text
 
 
 def test_second_run_loads_only_what_changed(spark, data, store):
     ingest.ingest_folder(spark, str(data), store.path)
     loaded = store.latest()
+    os.utime(data / "a.jsonl.gz", (10**9, 10**9))
     ingest.ingest_folder(spark, str(data), store.path)
     assert store.latest() == loaded
 
-    write_dump(data / "a.jsonl.gz", line(user_id="tie", rating=0))
-    ingest.ingest_folder(spark, str(data), store.path)
-    assert rows_of(store.current("reviews"), "user_id", "rating") == [("newer", 2), ("tie", 0)]
-    assert store.read("ingested_files").count() == 4
+    for stars in (1, 2):
+        (data / ODD_PATH).write_bytes(gzip.compress(line(user_id="tie", rating=stars).encode(), 0))
+        os.utime(data / ODD_PATH, (10**9, 10**9))
+        ingest.ingest_folder(spark, str(data), store.path)
+    assert rows_of(store.current("reviews"), "user_id", "rating") == [("newer", 2), ("tie", 2)]
+    assert store.read("ingested_files").where("checksum IS NOT NULL").count() == 5
 
 
 @pytest.mark.parametrize("failing_table", ["review_images", "ingested_files"])
@@ -88,7 +93,7 @@ def test_stopped_run_resumes_without_loss_or_repeat(spark, data, store, monkeypa
         ingest.ingest(folder, store)
     assert store.read("ingested_files").count() == 2
 
-    stats = ingest.ingest(folder, store)
+    stats = ingest.with_total(ingest.due(ingest.ingest(folder, store)))
     assert rows_of(stats, "file_path") == [("(total)",), (ODD_PATH,)]
     assert rows_of(file_contributions(store)) == CONTRIBUTIONS
     assert store.read("reviews").count() == 4
@@ -151,7 +156,7 @@ def test_file_that_cannot_be_unpacked_stays_due(spark, data, store, caplog):
     assert rows_of(file_contributions(store)) == CONTRIBUTIONS
 
 
-def test_many_damaged_files_cost_one_new_start(spark, data, store, monkeypatch, caplog):
+def test_damaged_files_cost_no_new_start(spark, data, store, monkeypatch, caplog):
     def count_starts(lines):
         starts.append(lines)
         return clean_lines(lines)
@@ -164,16 +169,30 @@ def test_many_damaged_files_cost_one_new_start(spark, data, store, monkeypatch,
     monkeypatch.setattr(ingest, "clean_lines", count_starts)
     ingest.ingest_folder(spark, str(data), store.path)
 
-    assert len(starts) == 2 and caplog.text.count("cannot be unpacked") == 4
+    assert len(starts) == 1 and caplog.text.count("cannot be unpacked") == 4
     assert rows_of(file_contributions(store)) == CONTRIBUTIONS
 
 
+def test_watching_loads_any_name_and_retries_a_cut_off_file(spark, tmp_path, store):
+    data, job = tmp_path / "data", StreamJob(store, "watch")
+    names = [f"{stem}.jsonl.gz" for stem in (".c", "10:00", "_2024/d", "_b", "cut", "zero")]
+    for name in names:
+        write_dump(data / name, line(user_id=name))
+    (data / "zero.jsonl.gz").write_bytes(b"")
+    intact = (data / "cut.jsonl.gz").read_bytes()
+    for content in (intact[:40], intact):
+        (data / "cut.jsonl.gz").write_bytes(content)
+        watch_folder(job, DumpFolder(spark, str(data))).awaitTermination()
+    outcomes = rows_of(load_outcomes(store), "file_path", "failed", "loaded", "inserted")
+    assert outcomes == [(name, "cut" in name, True, int("zero" not in name)) for name in names]
+
+
 def test_copies_are_skipped_by_name_and_content(spark, tmp_path, store):
     data, lines = tmp_path / "data", [line(user_id="one"), line(user_id="two")]
     write_dump(data / "monday/x.jsonl.gz", *lines)
     write_dump(data / "tuesday/x.jsonl.gz", *lines)
     ingest.ingest_folder(spark, str(data), store.path, skip_copies=True)
-    write_dump(data / "repacked/x.jsonl.gz", *reversed(lines))
+    write_dump(data / "again/x.jsonl.gz", *lines)
     write_dump(data / "corrected/x.jsonl.gz", lines[0])
     ingest.ingest_folder(spark, str(data), store.path, skip_copies=True)
     loaded = rows_of(store.read("ingested_files"), "file_path")

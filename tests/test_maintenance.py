@@ -55,7 +55,7 @@ def test_load_on_a_compacted_log_is_broadcast_only_while_it_is_small(
     assert rows_of(current) == rows_of(resolve(store.read(table)))
 
     later = records.where("feed_seq % 2 = 1")
-    entries = feed_entries(later, store.latest().number + 1)[table]
+    entries = feed_entries(later)[table]
     expected = resolve(store.read(table).union(entries)).drop("ingest_ts")
     assert rows_of(feed.upsert(store, later, table), *expected.columns) == rows_of(expected)
 

@@ -15,7 +15,7 @@ from starledger.streaming import pairing, runner
 from starledger.streaming.loads import watch_folder
 from starledger.streaming.runner import StreamJob
 from tests import awkward
-from tests.builders import line, picture, review, write_dump, write_tables
+from tests.builders import delivery, line, picture, review, write_dump, write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
 TABLES = awkward.tables(seed=2)
@@ -60,11 +60,23 @@ def test_windows_close_as_the_feed_moves_on_and_when_it_ends(spark, tmp_path, jo
     output = str(tmp_path / "output")
     for part in thirds(TABLES["review_feed"]):
         folder = write_tables(tmp_path / "tables", review_feed=part)
-        closed = JOBS[job](spark, folder, output, more_to_come=True)
-    final = JOBS[job](spark, folder, output)
+        closed = JOBS[job](spark, folder, output)
+    final = JOBS[job](spark, folder, output, end=True)
     assert set() < set(rows_of(closed)) < set(rows_of(final))
     assert_matches_sql(final, plain_sql()[job], folder)
 
+    write_tables(tmp_path / "tables", review_feed=[delivery()])
+    with pytest.raises(runner.StreamEndedError):
+        JOBS[job](spark, folder, output)
+
+
+def test_invalid_record_delivered_again_is_quarantined_once(spark, tmp_path, store):
+    invalid = delivery(rating=-1.0)
+    for _ in range(2):
+        folder = write_tables(tmp_path / "tables", review_feed=[invalid])
+        JOBS["stream_upsert_reviews"](spark, folder, store.path)
+    assert store.read("rejected_records").count() == 1
+
 
 @pytest.mark.parametrize(("ahead", "behind"), list(permutations(["reviews", "review_images"])))
 def test_pairs_are_found_whichever_log_runs_ahead(spark, tmp_path, ahead, behind):
@@ -74,10 +86,10 @@ def test_pairs_are_found_whichever_log_runs_ahead(spark, tmp_path, ahead, behind
     job, output = "stream_pair_images_with_reviews", str(tmp_path / "output")
     for early, late in zip([*in_load_order(ahead), []], [[], *in_load_order(behind)]):
         folder = write_tables(tmp_path / "tables", **{ahead: early, behind: late})
-        JOBS[job](spark, folder, output, more_to_come=True)
+        JOBS[job](spark, folder, output)
     waiting = Database(spark, output).read(pairing.WAITING_ROWS)
     assert waiting.select("ingest_ts").distinct().count() == 1
-    assert_matches_sql(JOBS[job](spark, folder, output), plain_sql()[job], folder)
+    assert_matches_sql(JOBS[job](spark, folder, output, end=True), plain_sql()[job], folder)
 
 
 def test_watched_folder_ignores_the_order_of_arrival(spark, tmp_path, store):
