@@ -8,7 +8,7 @@ crowds a shard. The task that sums up a shard also writes its file.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from starledger.sources.workers import ship_package
 # A shard, which one task sums up in memory, holds the n-grams of at most so much text.
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 
+# Counts that are passed down are stored already. Shuffling them in parts, one after the other,
+# keeps the disks from holding them all a second time.
+_PARTS_PASSED_DOWN = 2
 # The counts of an n-gram below the top order; see `CountTable`.
 _LOWER_WIDTH = 5
 _SPECTRUM_SIZE = 5
@@ -47,12 +50,12 @@ def train(
     path, shard_bits = new_folder(spark, path), shard_bits_for(text_bytes(texts), bytes_per_shard)
     ship_package(spark)
     with scratch_scope(spark):
-        counts = texts.mapInArrow(partial(_count_tokens, shard_bits), packed_schema(2))
+        counts = [texts.mapInArrow(partial(_count_tokens, shard_bits), packed_schema(2))]
         vocabulary, _ = _store(counts, _write_vocabulary, path, "vocabulary", shard_bits, width=2)
         share_with_workers(spark, f"{path}/{vocabulary.name}")
 
         count_top_order = partial(_count_ngrams, path, vocabulary, order)
-        counts, ngrams = texts.mapInArrow(count_top_order, packed_schema(order + 1)), []
+        counts, ngrams = [texts.mapInArrow(count_top_order, packed_schema(order + 1))], []
         for length in range(order, 0, -1):
             width = 1 if length == order else _LOWER_WIDTH
             passed_down = length - 1 + _LOWER_WIDTH if length > 1 else 0
@@ -65,14 +68,14 @@ def train(
 
 
 def _store(
-    counts: DataFrame,
+    parts: Sequence[DataFrame],
     write: Callable[[str, int, Columns], tuple[np.ndarray, list[pa.RecordBatch]]],
     path: str,
     label: str,
     shard_bits: int,
     width: int,
     columns_passed_down: int = 0,
-) -> tuple[lm.CountTable, DataFrame]:
+) -> tuple[lm.CountTable, list[DataFrame]]:
     """Shuffle packed counts to their shards and `write` each. Also returns what is passed down."""
     # Executors that need a copy of a table know it by its name alone.
     name = f"{label}-{uuid.uuid4().hex}"
@@ -89,14 +92,17 @@ def _store(
         return pa.concat_tables(map(pa.table, [*passed_down, summary]), promote_options="default")
 
     schema = f"{packed_schema(columns_passed_down)}, total bigint, spectrum array<bigint>"
-    written = stage(counts.groupBy("shard").applyInArrow(finish_shard, schema))
+    results = (stage(part.groupBy("shard").applyInArrow(finish_shard, schema)) for part in parts)
+    written = reduce(lambda earlier, result: earlier.union(result), results)
     is_summary = F.col("total").isNotNull()
     figures = [F.col("total"), *(F.col("spectrum")[n] for n in range(_SPECTRUM_SIZE))]
     sums = (F.coalesce(F.sum(figure), F.lit(0)) for figure in figures)
     shards, total, *spectrum = written.where(is_summary).agg(F.collect_set("shard"), *sums).first()
     empty = sorted(set(range(2**shard_bits)) - set(shards))
     table = lm.CountTable(name, shard_bits, width, empty, total, spectrum)
-    return table, written.where(~is_summary).drop("total", "spectrum")
+    lower = written.where(~is_summary).drop("total", "spectrum")
+    count = min(_PARTS_PASSED_DOWN, 2**shard_bits)
+    return table, [lower.where(F.col("shard") % count == part) for part in range(count)]
 
 
 def _count_tokens(shard_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
