@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.times import instant
 from starledger.models import (
+    aspects,
     classifiers,
     forecast,
     offsets,
@@ -80,6 +81,11 @@ def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.review_topics(read_current_reviews(spark, tables_dir))
 
 
+def product_aspect_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parts and qualities that each family's customers mention, praise and criticise."""
+    return aspects.aspect_sentiment(read_current_reviews(spark, tables_dir))
+
+
 def suspicious_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each review is to be fake, from its timing, wording, rating and author."""
     images = read_table(spark, tables_dir, "review_images")

@@ -11,7 +11,16 @@ from itertools import batched, product
 import numpy as np
 from pyspark.sql import functions as F
 
-from starledger.models import classifiers, jobs, offsets, recommender, segments, suspicion, topics
+from starledger.models import (
+    aspects,
+    classifiers,
+    jobs,
+    offsets,
+    recommender,
+    segments,
+    suspicion,
+    topics,
+)
 from starledger.sources.tables import read_current_reviews
 from tests.builders import at, frame, image, review
 from tests.comparing import rows_of
@@ -165,6 +174,14 @@ def test_forecast_beats_last_years_counts(spark, sample_tables):
     assert np.linalg.norm([row[2] - row[3] for row in rows]) <= 0.85 * np.linalg.norm(baseline)
 
 
+def test_a_mixed_review_praises_one_aspect_and_criticises_another(spark):
+    wordings = [("The lid is great. The pot is great.", 5), ("The lid is bad! The pot is bad", 1)]
+    rows = [review(text=text, rating=stars) for text, stars in wordings * 30]
+    rows += [review(parent_asin="mixed", text="The lid is great but the pot is bad.")] * 2
+    found = aspects.aspect_sentiment(frame(spark, "reviews", rows)).where("parent_asin = 'mixed'")
+    assert rows_of(found) == [("mixed", "lid", 2, 2, 0, 0), ("mixed", "pot", 2, 0, 2, 2)]
+
+
 def test_short_text_counts_as_copied_when_enough_accounts_post_it(spark):
     texts = ["buy it right now"] * 200 + ["good"] * 20
     rows = [review(user_id=f"u{n}", text=text) for n, text in enumerate(texts)]
