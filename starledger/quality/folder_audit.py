@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import or_zero
 from starledger.operators.cleaning import clean_lines
+from starledger.plans.report import OUTPUT_FOLDER
 from starledger.sources.database import Database
 from starledger.sources.dumps import DumpFolder, is_dump
 from starledger.sources.scratch import materialize
@@ -20,7 +21,7 @@ def audit_folder(spark: SparkSession, data_folder: str, output_dir: str | None =
 
     The status is 'ignored' (no dump), 'unreadable', 'malformed' (a line is no JSON object) or
     'passed'; the middle two are logged. `output_dir` gets the tables for the other dump audits.
-    The files of a store in its default place are not listed.
+    The files of the store and the report, in their default places, are not listed.
     """
     folder = DumpFolder(spark, data_folder)
     tables = ReviewStore(spark, output_dir)
@@ -64,8 +65,8 @@ def beside_store(spark: SparkSession, data_folder: str, store_dir: str) -> Datab
 
 def _unpack(folder: DumpFolder, tables: ReviewStore) -> DataFrame:
     """Write `dump_files` and `dump_lines`. Returns the files, the dumps with `readable`."""
-    is_stored = F.col("file_path").startswith(f"{STORE_FOLDER}/") & ~is_dump()
-    listing = folder.with_checksums(folder.listing(suffix="").where(~is_stored))
+    is_output = F.substring_index("file_path", "/", 1).isin(STORE_FOLDER, OUTPUT_FOLDER)
+    listing = folder.with_checksums(folder.listing(suffix="").where(is_dump() | ~is_output))
     dumps = materialize(folder.with_readable(listing.where(is_dump())))
     lines = folder.lines(dumps.where("readable"))
     with tables.create().change() as change:
