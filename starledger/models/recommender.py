@@ -1,94 +1,130 @@
 """Recommending product families from who reviewed what.
 
-The model is item-based: each family keeps the few families that people most often review shortly
-before or after it. A user's score for a family adds up those links from their own history, plus
-its popularity. Families without a link rank by popularity alone, so the most popular unseen ones
-complete the candidates. The lists are thus the exact best of the whole catalogue under this score,
-at a cost that is linear in the number of reviews.
+The model is a first-order Markov chain: how likely one family is to be reviewed right before or
+after another. It keeps every link that was ever seen. A user's score for a family is its
+popularity plus its strongest link from their history.
+
+So each family has a list of scored suggestions, and the catalogue by popularity is one more list
+that everybody holds. A user's lists are read from the top, ever deeper, for as long as the next
+entry could still be among their best (the threshold algorithm of Fagin, Lotem and Naor, PODS
+2001). That gives the exact best of the whole catalogue without scoring all of it.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.components import both_ways
 from starledger.operators.ranking import rank_all, top_per_group
 from starledger.operators.skew import ROWS_PER_TASK, lookup_join, spread
-from starledger.sources.scratch import materialize
+from starledger.sources.scratch import materialize, materialize_result
 
-# Two reviews of a user link their families if they are at most this many reviews apart.
-REACH = 4
-NEIGHBOURS = 10
-# Reviewers added to every family's count, so that the links of a rare family weigh little.
+# Taken off every link's count, so that a single coincidence weighs little.
+DISCOUNT = 0.75
+# Added to every family's count of links, so that those of a rare family weigh little.
 SHRINKAGE = 20
+# Each pass reads so many times more entries of the lists that are still open.
+DEPTH_GROWTH = 8
+
+# The list that everybody holds. No family that takes part has this id.
+_CATALOGUE = ""
 
 
 def recommend(reviews: DataFrame, count: int = 10, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """For every user of dated current reviews, the best `count` families they have not reviewed."""
+    """For every user of dated current reviews, the best `count` families they have not reviewed.
+
+    Equal scores go by id. `rows_per_task` changes how the work is dealt out, but not the result.
+    """
     known = reviews.where((F.col("user_id") != "") & (F.col("parent_asin") != ""))
-    visits = known.groupBy("user_id", "parent_asin").agg(F.min("timestamp").alias("timestamp"))
-    visits = materialize(visits)
-    users = visits.groupBy("user_id").agg(
-        F.count("*").alias("visits"), F.ceil(F.count("*") / rows_per_task).alias("parts")
-    )
-    history = materialize(lookup_join(visits, users, ["user_id"]))
-    catalogue = _catalogue(visits)
+    firsts = known.groupBy("user_id", "parent_asin").agg(F.min("timestamp").alias("timestamp"))
 
-    linked = lookup_join(history, _neighbours(history, catalogue), ["parent_asin"]).select(
-        "user_id", F.col("neighbour").alias("parent_asin"), "visits", "popularity", "affinity"
-    )
-    seen = history.select("user_id", "parent_asin", F.lit(True).alias("seen"))
-    evidence = linked
-    for more in (_popular_enough(users, catalogue, count), seen):
-        evidence = evidence.unionByName(more, allowMissingColumns=True)
-
-    prior = F.max(F.col("popularity") * F.sqrt("visits"))
-    # Rounding removes the noise of summing in varying order, so that ties break alike in every run.
-    score = F.round(F.coalesce(F.sum("affinity"), F.lit(0.0)) + prior, 12)
-    scored = evidence.groupBy("user_id", "parent_asin").agg(
-        score.alias("score"), F.count("seen").alias("seen")
-    )
-    unseen = scored.where(F.col("seen") == 0)
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "parent_asin"], count)
-    return best.select("user_id", "rank", "parent_asin", "score")
+    def search() -> DataFrame:
+        visits = materialize(firsts)
+        entries = materialize(_suggestions(visits))
+        cursors, depth = materialize(_cursors(visits, entries)), count
+        carried, finished = [], []
+        while True:
+            read = lookup_join(_positions(cursors, depth, rows_per_task), entries, ["position"])
+            unseen = read.join(visits, ["user_id", "parent_asin"], "left_anti")
+            best = materialize(_best([unseen, *carried], count))
+            advanced = cursors.withColumn("position", F.col("position") + depth)
+            cursors = materialize(_promising(advanced, entries, best.where(F.col("rank") == count)))
+            if cursors.isEmpty():
+                return reduce(DataFrame.unionByName, finished, best)
+            searching = cursors.select("user_id").distinct()
+            finished.append(best.join(searching, "user_id", "left_anti"))
+            carried, depth = [best.join(searching, "user_id", "left_semi")], depth * DEPTH_GROWTH
 
+    return materialize_result(reviews.sparkSession, search)
 
-def _catalogue(visits: DataFrame) -> DataFrame:
-    """Each family's `audience`, its share of all visits as `popularity`, and its `rank`."""
-    audiences = visits.groupBy("parent_asin").agg(F.count("*").alias("audience"))
-    shares = audiences.withColumn("popularity", F.col("audience") / max(visits.count(), 1))
-    return materialize(rank_all(shares, [F.desc("audience"), "parent_asin"]))
+
+def _suggestions(visits: DataFrame) -> DataFrame:
+    """All lists end to end, best entry first, as (list, parent_asin, score, position)."""
+    popularity = (F.count("*") / max(visits.count(), 1)).alias("popularity")
+    catalogue = visits.groupBy("parent_asin").agg(popularity)
+    linked = lookup_join(_links(visits), catalogue, ["parent_asin"])
+    unlinked = catalogue.withColumns({"list": F.lit(_CATALOGUE), "chance": F.lit(0.0)})
+    scored = linked.unionByName(unlinked).select(
+        "list", "parent_asin", (F.col("chance") + F.col("popularity")).alias("score")
+    )
+    ranked = rank_all(scored, ["list", F.desc("score"), "parent_asin"])
+    return ranked.withColumnRenamed("rank", "position")
 
 
-def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each family's best (neighbour, affinity, popularity)."""
+def _links(visits: DataFrame) -> DataFrame:
+    """The `chance` that `parent_asin` is reviewed next to the family `list`."""
     # Numbering all visits in one order lets a history of any length be linked by a plain join.
-    ranked = rank_all(history, ["user_id", "timestamp", "parent_asin"])
-    earlier = ranked.select(
-        "user_id",
-        F.col("parent_asin").alias("left"),
-        F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + REACH)).alias("rank"),
-        (1 / F.least(F.greatest(F.col("visits") - 1, F.lit(1)), F.lit(2 * REACH))).alias("weight"),
-    )
-    later = ranked.select("user_id", "rank", F.col("parent_asin").alias("right"))
-    links = earlier.join(later, ["user_id", "rank"]).select("left", "right", "weight")
-    strengths = both_ways(links).groupBy("left", "right").agg(F.sum("weight").alias("strength"))
-    sources = catalogue.select(F.col("parent_asin").alias("left"), "audience")
-    targets = catalogue.select(F.col("parent_asin").alias("right"), "popularity")
-    order = [F.round("strength", 9).desc(), F.desc("popularity"), "right"]
-    best = top_per_group(lookup_join(strengths, targets, ["right"]), ["left"], order, NEIGHBOURS)
-    return lookup_join(best, sources, ["left"]).select(
-        F.col("left").alias("parent_asin"),
-        F.col("right").alias("neighbour"),
-        (F.col("strength") / (F.col("audience") + SHRINKAGE)).alias("affinity"),
-        "popularity",
+    ranked = rank_all(visits, ["user_id", "timestamp", "parent_asin"])
+    earlier = ranked.select("user_id", F.col("rank") + 1, "parent_asin").toDF("user", "at", "left")
+    later = ranked.select("user_id", "rank", "parent_asin").toDF("user", "at", "right")
+    steps = both_ways(earlier.join(later, ["user", "at"]).select("left", "right"))
+    counts = steps.toDF("list", "parent_asin").groupBy("list", "parent_asin").count()
+    totals = counts.groupBy("list").agg(F.sum("count").alias("total"))
+    chance = (F.col("count") - DISCOUNT) / (F.col("total") + SHRINKAGE)
+    return lookup_join(counts, totals, ["list"]).select(
+        "list", "parent_asin", chance.alias("chance")
     )
 
 
-def _popular_enough(users: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
-    """For each user, so many of the most popular families that `count` of them are unseen."""
-    parts = users.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
-    ranks = F.sequence("part", F.col("visits") + count, "parts")
-    wanted = spread(parts, "user_id", "part").withColumn("rank", F.explode(ranks))
-    return lookup_join(wanted, catalogue, ["rank"]).select(
-        "user_id", "parent_asin", "visits", "popularity"
+def _cursors(visits: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each list that a user holds, the first and the `last` position."""
+    everybody = visits.select("user_id", F.lit(_CATALOGUE)).distinct()
+    held = visits.select("user_id", F.col("parent_asin").alias("list")).union(everybody)
+    bounds = entries.groupBy("list").agg(
+        F.min("position").alias("position"), F.max("position").alias("last")
     )
+    return lookup_join(held, bounds, ["list"]).drop("list")
+
+
+def _positions(cursors: DataFrame, depth: int, rows_per_task: int) -> DataFrame:
+    """(user_id, position) of the next `depth` entries at each cursor."""
+
+    def until(length: int) -> Column:
+        return F.least("last", F.col("position") + length - 1)
+
+    spans = cursors.withColumn("last", until(depth))
+    if depth > rows_per_task:
+        starts = F.explode(F.sequence("position", "last", F.lit(rows_per_task).cast("bigint")))
+        parts = spans.withColumn("position", starts).withColumn("last", until(rows_per_task))
+        spans = spread(parts, "user_id", "position")
+    return spans.select("user_id", F.explode(F.sequence("position", "last")).alias("position"))
+
+
+def _best(offers: list[DataFrame], count: int) -> DataFrame:
+    """Each user's first families by the highest score that any list gives them."""
+    scores = (rows.select("user_id", "parent_asin", "score") for rows in offers)
+    families = reduce(DataFrame.union, scores).groupBy("user_id", "parent_asin")
+    highest = families.agg(F.max("score").alias("score"))
+    best = top_per_group(highest, ["user_id"], [F.desc("score"), "parent_asin"], count)
+    return best.select("user_id", "rank", "parent_asin", "score")
+
+
+def _promising(cursors: DataFrame, entries: DataFrame, worst: DataFrame) -> DataFrame:
+    """The cursors whose entry comes before the `worst` of their user's best, if those are full."""
+    standing = F.struct((-F.col("score")).alias("rising"), "parent_asin")
+    unread = cursors.where(F.col("position") <= F.col("last"))
+    ahead = lookup_join(unread, entries.select("position", standing.alias("next")), ["position"])
+    bars = worst.select("user_id", standing.alias("bar"))
+    compared = lookup_join(ahead, bars, ["user_id"], "left")
+    return compared.where("bar IS NULL OR next < bar").select(cursors.columns)

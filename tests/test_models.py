@@ -3,12 +3,14 @@
 All review texts in this file are made up for the tests.
 """
 
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import batched, product
+from itertools import batched, pairwise, product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starledger.models import (
@@ -77,13 +79,15 @@ def test_unknown_user_and_product_get_the_mean_rating(spark):
     assert rows_of(offsets.predict_ratings(training, later), "predicted_rating") == [(3.5,)]
 
 
-def test_recommendations_beat_the_most_popular_families(spark, sample_tables):
+@pytest.mark.parametrize(("size", "lift"), [("sf0.01", 1), ("sf0.1", 1.1)])
+def test_recommendations_beat_the_most_popular_families(spark, size, lift):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], size)
     before, after, recommended = defaultdict(set), defaultdict(set), defaultdict(set)
-    reviews = read_current_reviews(spark, sample_tables)
+    reviews = read_current_reviews(spark, tables)
     for user, family, written in rows_of(reviews, "user_id", "parent_asin", "timestamp"):
         if user and family and written:
             (before if written < jobs.TRAIN_UNTIL else after)[user].add(family)
-    for user, _, family, _ in rows_of(jobs.recommend_products(spark, sample_tables)):
+    for user, _, family, _ in rows_of(jobs.recommend_products(spark, tables)):
         recommended[user].add(family)
     assert recommended.keys() == before.keys()
     assert all(len(recommended[user] - seen) == 10 for user, seen in before.items())
@@ -98,7 +102,40 @@ def test_recommendations_beat_the_most_popular_families(spark, sample_tables):
     def hits(lists):
         return sum(bool(families & after[user]) for user, families in lists.items())
 
-    assert hits(recommended) > hits(baseline)
+    assert hits(recommended) > lift * hits(baseline)
+
+
+def test_recommendations_are_those_of_scoring_every_family_by_every_link(spark):
+    draw = random.Random(0)
+    histories = {
+        f"u{user}": list(dict.fromkeys(f"f{int(draw.expovariate(0.08))}" for _ in range(length)))
+        for user, length in enumerate([1, 2, 3, 5, 8, 40, 300] * 12)
+    }
+    audience = Counter(family for history in histories.values() for family in history)
+    links = defaultdict(Counter)
+    for earlier, later in (step for history in histories.values() for step in pairwise(history)):
+        links[earlier][later] += 1
+        links[later][earlier] += 1
+
+    def score(history, family):
+        chances = (
+            (links[own][family] - recommender.DISCOUNT)
+            / (links[own].total() + recommender.SHRINKAGE)
+            for own in history
+        )
+        return max(0, *chances) + audience[family] / audience.total()
+
+    expected = []
+    for user, history in histories.items():
+        best = sorted((-score(history, family), family) for family in audience.keys() - history)
+        expected += [(user, rank, name, -value) for rank, (value, name) in enumerate(best[:3], 1)]
+    rows = [
+        review(user_id=user, parent_asin=family, timestamp=at("2020-01-01") + timedelta(day))
+        for user, history in histories.items()
+        for day, family in enumerate(history)
+    ]
+    found = recommender.recommend(frame(spark, "reviews", rows), count=3)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_user_who_reviewed_nearly_everything_gets_what_is_left(spark):
