@@ -92,8 +92,8 @@ def reviewer_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
     verdict = F.struct("asin", "rating", utc_day("timestamp").alias("day"))
     everyone = materialize(suspects.select("user_id", verdict).distinct().toDF("owner", "item"))
     verdicts = materialize(_of_linkable_users(everyone, min_products))
-    owners, pairs = find_overlaps(verdicts, min_products)
-    links = materialize(_agreeing_on_products(pairs, verdicts, min_products))
+    owners, pairs = find_overlaps(verdicts, min_products, once_per="asin")
+    links = materialize(pairs.select("left", "right"))
 
     group_sizes = owners.select(F.col("owner").alias("right"), "twins")
     own_group = (F.col("left") == F.col("right")).cast("int")
@@ -122,7 +122,10 @@ def _best_partners(overlaps: Overlaps, top: int) -> DataFrame:
     # is kept throughout, because an owner is later struck from its own list.
     first_twins = top_per_group(owners, ["leader"], ["owner"], top + 1)
     partners = first_twins.select(F.col("leader").alias("right"), F.col("owner").alias("other"))
-    options = lookup_join(both_ways(overlaps.pairs), partners, ["right"])
+    # A leader comes before its twins, so the best leaders suffice. They are picked in the tasks
+    # that count the pairs, and no other pair is shuffled.
+    best = top_per_group(both_ways(overlaps.pairs), ["left"], [F.desc("shared"), "right"], top + 1)
+    options = lookup_join(best.drop("rank"), partners, ["right"])
     lists = top_per_group(options, ["left"], best_first, top + 1)
     offered = lookup_join(owners, lists.withColumnRenamed("left", "leader"), ["leader"])
     others = offered.where(F.col("owner") != F.col("other")).select("owner", "other", "shared")
@@ -139,11 +142,3 @@ def _of_linkable_users(verdicts: DataFrame, min_products: int) -> DataFrame:
     users = agreed.groupBy("owner").agg(F.count_distinct("item.asin").alias("products"))
     linkable = users.where(F.col("products") >= min_products)
     return lookup_join(verdicts, linkable, ["owner"], "left_semi")
-
-
-def _agreeing_on_products(pairs: DataFrame, verdicts: DataFrame, min_products: int) -> DataFrame:
-    """Drop the pairs whose shared verdicts are about too few different products."""
-    of_smaller = lookup_join(pairs, verdicts.toDF("left", "item"), ["left"])
-    shared = lookup_join(of_smaller, verdicts.toDF("right", "item"), ["right", "item"], "left_semi")
-    products = shared.groupBy("left", "right").agg(F.count_distinct("item.asin").alias("products"))
-    return products.where(F.col("products") >= min_products).select("left", "right")

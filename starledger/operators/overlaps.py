@@ -1,81 +1,85 @@
-"""Exactly which sets share at least a given number of items, without pairing up all their owners.
+"""Exactly which sets share at least a given number of items, without shuffling all their pairs.
 
-Pairing all owners of each item is quadratic in the commonest item. Three steps avoid that, and
+Pairing all owners of each item is quadratic in the commonest item. Three steps tame that, and
 none of them loses a pair:
 
 - Items with a single owner are dropped. Owners left with equal sets are twins, and only their
   leader, the smallest of them, takes part.
 - Two sets that share k items share one that is not among the k - 1 commonest of either (the
-  prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). So those commonest items, a set's
-  tail, are never joined on; they are only looked up for pairs that rarer items have proposed.
-- The pairs that an item still proposes are spread over a grid of tasks.
+  prefix filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). So two owners never meet over an item
+  that both have among those commonest ones, their tails.
+- Owners are hashed into blocks, and every two blocks have a cell in a triangular grid. All that
+  two owners share is counted inside their cell, so the caller can filter or rank the pairs before
+  any of them is shuffled.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.digests import bag_fingerprint, bit
 from starledger.functions.measures import or_zero
 from starledger.operators.ranking import top_per_group
-from starledger.operators.skew import lookup_join, spread
+from starledger.operators.skew import ROWS_PER_TASK, lookup_join
 from starledger.sources.scratch import materialize
 
-# The grid of an item has as many rows and columns as it takes to keep its cells this small.
-OWNERS_PER_GRID_LINE = 500
-MAX_GRID_LINES = 64
+# There are as many blocks as it takes to keep a cell's work, and an item's owners in one block,
+# about this small.
+MEETINGS_PER_CELL = 2_000_000
+OWNERS_PER_GRID_LINE = 2_000
 # Muted items are the bits of one integer.
 MAX_MUTED = 63
 
+# Beyond so many cells, a task takes several.
+_MAX_TASKS = 100_000
+
 
 class Overlaps(NamedTuple):
     """The result of `find_overlaps`.
 
     `owners` has (owner, leader, twins, size), where `twins` counts the owners with that leader.
-    `pairs` has (left, right, shared) once for every two leaders that share enough items, `left`
-    having the smaller set. A leader is paired with itself if it stands for several owners.
+    `pairs` has (left, right, shared) once for every two leaders that share enough items, and is
+    computed anew by each reader. A leader is paired with itself if it stands for several owners.
     """
 
     owners: DataFrame
     pairs: DataFrame
 
 
-def find_overlaps(members: DataFrame, min_shared: int, muted: Sequence = ()) -> Overlaps:
+def find_overlaps(
+    members: DataFrame, min_shared: int, muted: Sequence = (), once_per: str | None = None
+) -> Overlaps:
     """Compare the sets given as distinct (owner, item) rows.
 
     The commonest items can be `muted`. They then count like any other but propose no pairs, so
-    the pairs that share nothing else are left to the caller.
+    the pairs that share nothing else are left to the caller. Alternatively, items that are structs
+    can be counted `once_per` value of one of their fields.
     """
     if min_shared < 2 or len(muted) > MAX_MUTED:
         raise ValueError(f"min_shared must be at least 2, with at most {MAX_MUTED} muted items")
+    if muted and once_per:
+        raise ValueError("muted items cannot be counted by a field")
     weights = members.groupBy("item").agg(F.count("*").alias("weight")).where(F.col("weight") > 1)
     weighted = materialize(lookup_join(members, weights, ["item"]))
-    owners = materialize(_group_twins(weighted, min_shared))
+    owners = materialize(_group_twins(weighted, min_shared, once_per))
     leaders = owners.where(F.col("owner") == F.col("leader"))
+    holdings = materialize(_holdings(weighted, leaders, min_shared - 1, muted))
+
+    pairs = leaders.where(F.col("twins") > 1).select("owner", "leader", "size")
+    for placed in _dealt_into_cells(holdings):
+        counted = _count_shared(_meetings(placed), min_shared - 1, once_per)
+        pairs = pairs.union(counted.where(F.col("shared") >= min_shared))
+    return Overlaps(owners, pairs.toDF("left", "right", "shared"))
+
 
-    heads = materialize(_heads(weighted, leaders, min_shared - 1))
-    pairs = _pair_up(_mute(heads, muted))
-    held = weighted.select(F.col("owner").alias("right"), "item", F.lit(1).alias("held"))
-    for unchecked in reversed(range(min_shared - 1)):
-        asked = pairs.withColumn("item", F.col("tail")[unchecked])
-        answered = lookup_join(asked, held, ["right", "item"], "left")
-        counted = answered.withColumn("shared", F.col("shared") + or_zero("held")).drop("held")
-        pairs = counted.where(F.col("shared") + unchecked >= min_shared)
-
-    ends = [
-        F.struct(F.col(f"{end}_size").alias("size"), F.col(end).alias("owner"))
-        for end in ("left", "right")
-    ]
-    between = pairs.select(F.least(*ends)["owner"], F.greatest(*ends)["owner"], "shared")
-    within = leaders.where(F.col("twins") > 1).select("owner", "leader", "size")
-    return Overlaps(owners, between.union(within).toDF("left", "right", "shared"))
-
-
-def _group_twins(weighted: DataFrame, min_size: int) -> DataFrame:
+def _group_twins(weighted: DataFrame, min_size: int, once_per: str | None) -> DataFrame:
+    size = F.count_distinct(F.col("item")[once_per]) if once_per else F.count("*")
     sets = weighted.groupBy("owner").agg(
-        F.count("*").alias("size"), bag_fingerprint("item").alias("content")
+        size.alias("size"), bag_fingerprint("item").alias("content")
     )
     large_enough = sets.where(F.col("size") >= min_size)
     groups = large_enough.groupBy("content").agg(
@@ -84,49 +88,109 @@ def _group_twins(weighted: DataFrame, min_size: int) -> DataFrame:
     return lookup_join(large_enough, groups, ["content"]).select("owner", "leader", "twins", "size")
 
 
-def _heads(weighted: DataFrame, leaders: DataFrame, tail_length: int) -> DataFrame:
-    """The items of each leader that are rarer than its `tail`, which begins at `border`."""
-    commonness = F.struct("weight", "item")
+def _holdings(
+    weighted: DataFrame, leaders: DataFrame, tail_length: int, muted: Sequence
+) -> DataFrame:
+    """The leaders' unmuted items, each with its owner's `size`, `tail` and `mask` of muted ones."""
+    place = F.array_position(F.lit(list(muted)), F.col("item")).cast("int") if muted else F.lit(0)
     commonest = top_per_group(weighted, ["owner"], [F.desc("weight"), F.desc("item")], tail_length)
-    tails = commonest.groupBy("owner").agg(
-        F.sort_array(F.collect_list("item")).alias("tail"), F.min(commonness).alias("border")
-    )
-    of_leaders = tails.join(leaders.select("owner", "size"), "owner")
-    return lookup_join(weighted, of_leaders, ["owner"]).where(commonness < F.col("border"))
+    tail = F.collect_list(F.when(place == 0, F.col("item"))).alias("tail")
+    traits = commonest.groupBy("owner").agg(tail).join(leaders.select("owner", "size"), "owner")
+    masks = weighted.where(place > 0).groupBy("owner").agg(F.bit_or(bit(place)).alias("mask"))
+    traits = traits.join(masks, "owner", "left").fillna({"mask": 0})
+    held = lookup_join(weighted.where(place == 0).drop("weight"), traits, ["owner"])
+    return held.withColumn("in_tail", F.array_contains("tail", F.col("item")))
+
 
+def _dealt_into_cells(holdings: DataFrame) -> list[DataFrame]:
+    """Each holding in every cell where it meets another, as tables that share no pair of owners.
+
+    An owner with more than a block's share of all rows would overload its cells. Such owners get
+    negative blocks, whose cells are left to be split by item and summed up afterwards.
+    """
+    hosts, guests = F.count_if(~F.col("in_tail")), F.count("*")
+    meetings = hosts * (guests - (hosts + 1) / 2)
+    items = holdings.groupBy("item").agg(
+        meetings.alias("meetings"), guests.alias("owners"), F.max("size").alias("size")
+    )
+    figures = items.where(F.col("meetings") > 0).agg(
+        F.sum("meetings"), F.sum("owners"), F.max("owners"), F.max("size")
+    )
+    work, rows, most_owners, largest_set = (figure or 0 for figure in figures.first())
+    cores = holdings.sparkSession.sparkContext.defaultParallelism
+    cells = max(math.ceil(work / MEETINGS_PER_CELL), cores)
+    blocks = math.ceil(max(math.sqrt(2 * cells), most_owners / OWNERS_PER_GRID_LINE))
+
+    fair_share, drawn = max(rows // blocks, ROWS_PER_TASK), F.pmod(F.hash("owner"), F.lit(blocks))
+    block = F.when(F.col("size") > fair_share, -1 - drawn).otherwise(drawn)
+    placed = _placed(holdings.withColumn("block", block))
+    whole = placed.where(F.col("x") >= 0).repartition(min(cells, _MAX_TASKS), "x", "y")
+    return [whole, placed.where(F.col("x") < 0)] if largest_set > fair_share else [whole]
+
+
+def _placed(holdings: DataFrame) -> DataFrame:
+    """Copy holdings to the cells (x, y) of their own block with the others that hold their item."""
+    block, in_tail = F.col("block"), F.col("in_tail")
+    items = holdings.groupBy("item").agg(
+        F.collect_set(F.when(~in_tail, block)).alias("head_blocks"),
+        F.collect_set(F.when(in_tail, block)).alias("tail_blocks"),
+    )
+    either = F.array_union("head_blocks", "tail_blocks")
+    facing = lookup_join(holdings, items.where(F.size("head_blocks") > 0), ["item"]).withColumn(
+        "other", F.explode(F.when(in_tail, F.col("head_blocks")).otherwise(either))
+    )
+    return facing.select(
+        F.least(block, "other").alias("x"),
+        F.greatest(block, "other").alias("y"),
+        "item",
+        F.struct("owner", "tail", "mask").alias("holder"),
+        "block",
+        "in_tail",
+    )
 
-def _mute(heads: DataFrame, muted: Sequence) -> DataFrame:
-    """Replace an owner's rows of muted items by one bit each in the `mask` of its other rows."""
-    if not muted:
-        return heads.withColumn("mask", F.lit(0))
-    place = F.array_position(F.lit(list(muted)), F.col("item")).cast("int")
-    masks = heads.groupBy("owner").agg(F.bit_or(F.when(place > 0, bit(place))).alias("mask"))
-    return materialize(lookup_join(heads.where(place == 0), masks.fillna({"mask": 0}), ["owner"]))
 
+def _meetings(placed: DataFrame) -> DataFrame:
+    """(x, y, item, host, guest) once for two owners of an item that is not in both their tails."""
 
-def _pair_up(heads: DataFrame) -> DataFrame:
-    """Count the head items that two owners share.
+    def holders(axis: str, in_tail: bool) -> Column:
+        chosen = (F.col("block") == F.col(axis)) & (F.col("in_tail") == in_tail)
+        return F.collect_list(F.when(chosen, F.col("holder")))
 
-    `left` is the owner whose tail begins first, so whatever else they share is in that tail.
-    """
-    lines = F.least(F.ceil(F.col("weight") / OWNERS_PER_GRID_LINE), F.lit(MAX_GRID_LINES))
-
-    def side(name: str, own_axis: str, other_axis: str, *carried: str) -> DataFrame:
-        placed = heads.select(
-            "item",
-            F.pmod(F.xxhash64("owner"), lines).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), lines - 1)).alias(other_axis),
-            F.col("owner").alias(name),
-            F.col("size").alias(f"{name}_size"),
-            F.col("mask").alias(f"{name}_mask"),
-            F.struct("border", "owner").alias(f"{name}_order"),
-            *carried,
-        )
-        return spread(placed, "item", "x", "y")
+    def party(hosts: Column, guests: Column, is_mutual: Column) -> Column:
+        return F.struct(hosts.alias("hosts"), guests.alias("guests"), is_mutual.alias("is_mutual"))
 
-    met = side("left", "x", "y", "tail").join(side("right", "y", "x"), ["item", "x", "y"])
-    ordered = met.where(F.col("left_order") < F.col("right_order"))
-    muted_matches = F.bit_count(F.col("left_mask").bitwiseAND(F.col("right_mask")))
-    return ordered.groupBy("left", "right", "left_size", "right_size", "tail").agg(
-        (F.count("*") + F.max(muted_matches)).alias("shared")
+    on_diagonal = F.col("x") == F.col("y")
+    parties = F.array(
+        party(holders("x", False), holders("y", False), on_diagonal),
+        party(holders("x", False), holders("y", True), F.lit(False)),
+        F.when(~on_diagonal, party(holders("y", False), holders("x", True), F.lit(False))),
     )
+    key = ["x", "y", "item"]
+    return (
+        placed.groupBy(key)
+        .agg(parties.alias("parties"))
+        .select(*key, F.inline("parties"))
+        .select(*key, "is_mutual", "guests", F.explode("hosts").alias("host"))
+        .select(*key, "is_mutual", "host", F.explode("guests").alias("guest"))
+        .where(~F.col("is_mutual") | (F.col("host.owner") < F.col("guest.owner")))
+    )
+
+
+def _count_shared(meetings: DataFrame, tail_length: int, once_per: str | None) -> DataFrame:
+    """(left, right, shared): the meetings of two owners, and what their tails and masks share."""
+    if once_per:
+        in_tails = F.array_distinct(F.array_intersect("host.tail", "guest.tail")[once_per])
+        value = F.col("item")[once_per]
+        met = F.count_distinct(F.when(~F.array_contains(in_tails, value), value))
+        unmet = F.size(in_tails)
+    else:
+        matches = (
+            or_zero((F.get("host.tail", first) == F.get("guest.tail", second)).cast("int"))
+            for first, second in product(range(tail_length), repeat=2)
+        )
+        met = F.count("*")
+        unmet = sum(matches, F.bit_count(F.col("host.mask").bitwiseAND(F.col("guest.mask"))))
+    ends = "host.owner", "guest.owner"
+    pair = F.least(*ends).alias("left"), F.greatest(*ends).alias("right")
+    counted = meetings.groupBy("x", "y", *pair).agg((met + F.max(unmet)).alias("shared"))
+    return counted.drop("x", "y")

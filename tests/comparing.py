@@ -1,11 +1,14 @@
 """Looking at a DataFrame's rows and plan, and comparing it with what a DuckDB query returns."""
 
 import io
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import mkdtemp
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +50,39 @@ def plan_of(frame: DataFrame) -> str:
     return output.getvalue()
 
 
+@dataclass
+class Traffic:
+    """The rows that Spark's tasks sent into shuffles and wrote to files."""
+
+    shuffled: int = 0
+    written: int = 0
+
+
+@contextmanager
+def traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
+    """Write a block's event log below a folder, and when it ends count the rows of all tasks."""
+    context, jvm, logs = spark.sparkContext._jsc.sc(), spark._jvm, Path(mkdtemp(dir=folder))
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri()), conf
+    )
+    counted = Traffic()
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield counted
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (logs / "events").read_bytes().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            counted.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            counted.written += metrics["Output Metrics"]["Records Written"]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -21,6 +21,21 @@ def pairs_frame(spark, pairs, first, second):
     return columns(spark, **dict(zip((first, second), map(list, zip(*pairs)))))
 
 
+def of_all_owners(found):
+    """The overlaps of leaders, of which each pair may come only once, extended to their twins."""
+    twins = defaultdict(list)
+    for owner, leader in rows_of(found.owners, "owner", "leader"):
+        twins[leader].append(owner)
+    leader_pairs = rows_of(found.pairs)
+    assert len({frozenset(pair[:2]) for pair in leader_pairs}) == len(leader_pairs)
+    return {
+        (min(a, b), max(a, b)): shared
+        for left, right, shared in leader_pairs
+        for a, b in itertools.product(twins[left], twins[right])
+        if a != b
+    }
+
+
 def test_rank_all_numbers_rows_across_partitions(spark):
     values = random.Random(0).sample(range(10**6), 2000)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -73,19 +88,30 @@ def test_overlaps_are_those_of_comparing_every_two_sets(spark, monkeypatch, min_
     }
 
     members = [(owner, item) for owner, items in sets.items() for item in items]
-    owners, pairs = overlaps.find_overlaps(pairs_frame(spark, members, "owner", "item"), min_shared)
-    twins = defaultdict(list)
-    for owner, leader in rows_of(owners, "owner", "leader"):
-        twins[leader].append(owner)
-    leader_pairs = rows_of(pairs)
-    found = {
-        (min(a, b), max(a, b)): shared
-        for left, right, shared in leader_pairs
-        for a, b in itertools.product(twins[left], twins[right])
-        if a != b
-    }
-    assert found == expected
-    assert len({frozenset(pair[:2]) for pair in leader_pairs}) == len(leader_pairs)
+    found = overlaps.find_overlaps(pairs_frame(spark, members, "owner", "item"), min_shared)
+    assert of_all_owners(found) == expected
+
+
+@pytest.mark.parametrize("once_per", [None, "kind"])
+def test_overlaps_are_exact_beside_owners_of_a_large_share_of_all_rows(
+    spark, monkeypatch, once_per
+):
+    monkeypatch.setattr(overlaps, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(overlaps, "MEETINGS_PER_CELL", 40)
+    draw, items = random.Random(0), list(itertools.product(range(40), range(5)))
+    sets = [set(draw.sample(items, 180)) for _ in range(2)]
+    sets += [set(draw.sample(items[:25], draw.randint(3, 9))) for _ in range(40)]
+    sets += sets[2:6]
+    expected = {}
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        shared = {item[0] if once_per else item for item in sets[a] & sets[b]}
+        expected |= {(a, b): len(shared)} if len(shared) >= 3 else {}
+
+    members = spark.createDataFrame(
+        [(owner, item) for owner, held in enumerate(sets) for item in held],
+        "owner int, item struct<kind: int, variant: int>",
+    )
+    assert of_all_owners(overlaps.find_overlaps(members, 3, once_per=once_per)) == expected
 
 
 def test_overlaps_stay_linear_for_universal_items_and_identical_sets(spark):

@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +12,12 @@ from starledger.catalog import JOBS, plain_sql
 from starledger.operators.skew import by_group_size, lookup_join
 from starledger.quality.history import edit_history
 from starledger.sources.tables import read_current_reviews, read_table
-from tests.comparing import assert_matches_sql, plan_of, rows_of, settings
+from tests.builders import columns
+from tests.comparing import assert_matches_sql, plan_of, rows_of, settings, traffic
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a few kilobytes count as a large table and a skewed partition.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+AS_IF_LARGE = NO_BROADCASTS | {
     "spark.sql.shuffle.partitions": "40",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
@@ -81,6 +83,23 @@ def test_bots_that_review_every_family_do_not_pair_them_all(spark):
     assert rows_of(partners) == [("00000", 5, 29_999), ("00001", 5, 1)]
 
 
+def test_users_who_each_review_half_the_families_do_not_shuffle_their_pairs(spark, tmp_path):
+    reviewed = np.random.default_rng(0).integers(2, size=(2000, 30))
+    shared = reviewed @ reviewed.T
+    np.fill_diagonal(shared, 0)
+    expected = [
+        (f"{family:04d}", rank, f"{other:04d}", counts[other])
+        for family, counts in enumerate(shared)
+        for rank, other in enumerate(np.argsort(-counts, kind="stable")[:10], 1)
+    ]
+    families, users = ([f"{number:04d}" for number in axis] for axis in reviewed.nonzero())
+    log = columns(spark, parent_asin=families, user_id=users)
+    with settings(spark, NO_BROADCASTS), traffic(spark, tmp_path) as rows:
+        found = rows_of(co_reviewed_products(log).drop("jaccard"))
+    assert found == expected
+    assert 0 < rows.shuffled < np.count_nonzero(np.triu(shared) >= 3) / 2
+
+
 def test_duplicates_are_dropped_before_the_shuffle_and_texts_are_not_read(spark, sample_tables):
     plan = plan_of(JOBS["product_popularity"](spark, sample_tables))
     assert re.search(r"row_number\(\), 1, Partial", plan)
