@@ -24,7 +24,7 @@ from starledger.analytics import (
 )
 from starledger.functions.measures import is_low_rated
 from starledger.operators.keys import flag_images
-from starledger.operators.versions import current_reviews, current_with_length
+from starledger.operators.versions import current_reviews, text_length
 from starledger.sources.database import Database
 from starledger.sources.tables import (
     read_current_reviews,
@@ -211,8 +211,7 @@ def product_complaint_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five words most typical of each family's bad reviews."""
     # Other rows must still compete for their key, but their texts need not be shuffled.
     complaint = F.when(is_low_rated(), F.col("text"))
-    log = read_table(spark, tables_dir, "reviews").withColumn("text", complaint)
-    return wording.complaint_terms(current_reviews(log))
+    return wording.complaint_terms(read_current_reviews(spark, tables_dir, {"text": complaint}))
 
 
 def co_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +245,7 @@ def approx_trend_rollup(
 
 def approx_review_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The approximate median and upper percentiles of length and votes for each rating."""
-    return estimates.approx_quantiles(current_with_length(read_table(spark, tables_dir, "reviews")))
+    return estimates.approx_quantiles(read_current_reviews(spark, tables_dir, text_length()))
 
 
 def approx_frequent_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,5 +254,5 @@ def approx_frequent_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _reviews_with_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = current_with_length(read_table(spark, tables_dir, "reviews"))
+    reviews = read_current_reviews(spark, tables_dir, text_length())
     return flag_images(reviews, read_table(spark, tables_dir, "review_images"))

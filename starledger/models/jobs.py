@@ -6,7 +6,7 @@ reviews can be checked against what really happened.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.times import instant
@@ -21,8 +21,7 @@ from starledger.models import (
     topics,
 )
 from starledger.operators.keys import flag_images
-from starledger.operators.skew import Transform
-from starledger.operators.versions import current_reviews, current_with_length
+from starledger.operators.versions import current_reviews, text_length
 from starledger.sources.tables import read_current_reviews, read_recent_log, read_table
 
 TRAIN_UNTIL = datetime(2024, 1, 1, tzinfo=UTC)
@@ -52,7 +51,7 @@ def predict_helpful_reviews(
 ) -> DataFrame:
     """How likely each newer review is to be found helpful, to order it before anyone has voted."""
     images = read_table(spark, tables_dir, "review_images")
-    training, later = _split(spark, tables_dir, train_until, current_with_length)
+    training, later = _split(spark, tables_dir, train_until, text_length())
     return classifiers.predict_helpful(flag_images(training, images), flag_images(later, images))
 
 
@@ -93,9 +92,9 @@ def suspicious_review_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split(
-    spark: SparkSession, tables_dir: str, moment: datetime, resolve: Transform = current_reviews
+    spark: SparkSession, tables_dir: str, moment: datetime, derived: dict[str, Column] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The current reviews written before a moment, and those since. Undated ones are in neither."""
-    current = resolve(read_table(spark, tables_dir, "reviews"))
-    earlier = current.where(F.col("timestamp") < instant(moment))
-    return earlier, resolve(read_recent_log(spark, tables_dir, moment))
+    current = read_current_reviews(spark, tables_dir, derived)
+    recent = read_recent_log(spark, tables_dir, moment).withColumns(derived or {})
+    return current.where(F.col("timestamp") < instant(moment)), current_reviews(recent)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.keys import broadcast_keys
@@ -54,9 +54,9 @@ def resolve_onto(resolved: DataFrame, added: DataFrame, resolve: Transform) -> D
     return resolve(contested).unionByName(resolved.join(touched, KEY, "left_anti"))
 
 
-def current_with_length(log: DataFrame) -> DataFrame:
-    """Current reviews with `text_length`, measured first so that no text has to be shuffled."""
-    return current_reviews(log.withColumn("text_length", F.length("text")))
+def text_length() -> dict[str, Column]:
+    """`text_length`, to be derived before duplicates are resolved so that no text is shuffled."""
+    return {"text_length": F.length("text")}
 
 
 def dated(reviews: DataFrame) -> DataFrame:

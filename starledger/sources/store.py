@@ -6,7 +6,7 @@ across loads are resolved when a log is read, and removed for good by compaction
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starledger.operators.versions import RESOLVERS, resolve_onto
 from starledger.schemas import STORE_TABLES
@@ -27,19 +27,17 @@ class ReviewStore(Database):
         return self
 
     def current(
-        self, table: str, version: Version | None = None, incoming: DataFrame | None = None
+        self, table: str, version: Version | None = None, derived: dict[str, Column] | None = None
     ) -> DataFrame:
-        """`reviews` or `review_images` with one row per review key, counting `incoming` rows too.
+        """`reviews` or `review_images` with one row per review key.
 
         A log is only ever replaced by resolved rows. After a compaction this is therefore a plain
-        scan, and after a small load on top of that, only the keys it touched are shuffled.
+        scan, and after a small load on top of that, only the keys it touched are shuffled. The
+        `derived` columns are computed before that shuffle.
         """
         whole, rest = (version or self.latest()).split(table)
-        added, resolve = self.read(table, rest), RESOLVERS[table]
-        if incoming is not None:
-            added = added.unionByName(incoming)
-        elif not rest.folders[table]:
-            return self.read(table, whole)
-        if not whole.folders[table]:
-            return resolve(added)
-        return resolve_onto(self.read(table, whole), added, resolve)
+        resolved = self.read(table, whole).withColumns(derived or {})
+        if not rest.folders[table]:
+            return resolved
+        added, resolve = self.read(table, rest).withColumns(derived or {}), RESOLVERS[table]
+        return resolve_onto(resolved, added, resolve) if whole.folders[table] else resolve(added)

@@ -7,7 +7,7 @@ the reviews and their images also take the folder of a review store.
 import posixpath
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,20 +27,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return _read_parquet(spark, tables_dir, name, INPUT_TABLES[name])
 
 
-def read_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The review log with its duplicates resolved: what nearly every analysis starts from."""
-    reviews, _ = read_reviews_and_log(spark, tables_dir)
+def read_current_reviews(
+    spark: SparkSession, tables_dir: str, derived: dict[str, Column] | None = None
+) -> DataFrame:
+    """The review log with its duplicates resolved: what nearly every analysis starts from.
+
+    The `derived` columns are computed first, so that what they are made of need not be shuffled.
+    """
+    reviews, _ = read_reviews_and_log(spark, tables_dir, derived)
     return reviews
 
 
-def read_reviews_and_log(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_reviews_and_log(
+    spark: SparkSession, tables_dir: str, derived: dict[str, Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The current reviews and the log that they come from, both as of the same moment."""
     store = ReviewStore(spark, tables_dir)
     version = store.latest()
     if version.number:
-        return store.current("reviews", version), store.read("reviews", version)
+        return store.current("reviews", version, derived=derived), store.read("reviews", version)
     log = _read_parquet(spark, tables_dir, "reviews", INPUT_TABLES["reviews"])
-    return current_reviews(log), log
+    return current_reviews(log.withColumns(derived or {})), log
 
 
 def read_recent_log(spark: SparkSession, tables_dir: str, since: datetime) -> DataFrame:
