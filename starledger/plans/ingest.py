@@ -6,8 +6,9 @@ become visible in one step, so wherever a run stops, the next one loses and repe
 
 import logging
 import time
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import or_zero
@@ -92,20 +93,24 @@ def judge(
     name and checksum are, or come first under another path. Otherwise it is 'unreadable', or due
     as 'changed' if its name is marked and else as 'new'.
     """
-    files = source.with_checksums(listing)
+    names = marked.select("file_name", F.lit(True).alias("known")).distinct()
+    named = lookup_join(listing, names, ["file_name"], "left")
+    # A file with a new name is tested while it is read for its checksum; others only if due.
+    files = source.examined(named, unpack=F.col("known").isNull())
     identity = ["file_name" if skip_copies else "file_path", "checksum"]
     fresh = lookup_join(files, marked.select(identity).distinct(), identity, "left_anti")
     if skip_copies:
         fresh = top_per_group(fresh, identity, ["file_path"], 1)
-    tested = source.with_readable(fresh.select(files.columns)).select("file_path", "readable")
-    names = marked.select("file_name", F.lit(True).alias("known")).distinct()
+    fresh, is_tested = fresh.select(files.columns), F.col("readable").isNotNull()
+    tested = fresh.where(is_tested).union(source.examined(fresh.where(~is_tested), unpack=True))
     action = (
         F.when(F.col("readable").isNull(), "skipped")
         .when(~F.col("readable"), "unreadable")
         .when(F.col("known"), "changed")
         .otherwise("new")
     )
-    judged = lookup_join(files.join(tested, "file_path", "left"), names, ["file_name"], "left")
+    outcomes = tested.select("file_path", "readable")
+    judged = files.drop("readable").join(outcomes, "file_path", "left")
     return materialize(judged.select(*DUMP_FILES.names, action.alias("action")))
 
 
@@ -117,7 +122,7 @@ def due(judged: DataFrame) -> DataFrame:
 def report_unreadable(change: Change, judged: DataFrame) -> None:
     """Log each file that cannot be unpacked, and list its content once in `unreadable_files`."""
     unreadable, count = judged.where(F.col("action") == "unreadable").drop("action"), 0
-    for count, file in enumerate(unreadable.toLocalIterator(), start=1):
+    for count, file in enumerate(_one_by_one(unreadable), start=1):
         logger.error("%s cannot be unpacked and is left out", file.file_path)
     if count:
         known = change.read("unreadable_files")
@@ -169,11 +174,16 @@ def with_total(counted_files: DataFrame) -> DataFrame:
 
 def log_stats(stats: DataFrame, started: float) -> None:
     """Log the rows of `with_total`, and the time since the monotonic clock read `started`."""
-    for row in stats.toLocalIterator():
+    for row in _one_by_one(stats):
         counts = ", ".join(f"{name}={row[name]}" for name in stats.columns[1:])
         logger.log(logging.WARNING if row.errors else logging.INFO, "%s: %s", row.file_path, counts)
     logger.info("finished in %.1f s", time.monotonic() - started)
 
 
+def _one_by_one(files: DataFrame) -> Iterator[Row]:
+    """Rows for the log. Each partition costs a job, so small ones are merged first."""
+    return files.hint("rebalance").toLocalIterator()
+
+
 def _turn(version: Version) -> int:
     return version.bookmarks.get(_PORTIONS_LOADED, 0)

@@ -10,7 +10,6 @@ from starledger.operators.cleaning import clean_lines
 from starledger.plans.report import OUTPUT_FOLDER
 from starledger.sources.database import Database
 from starledger.sources.dumps import DumpFolder, is_dump
-from starledger.sources.scratch import materialize
 from starledger.sources.store import STORE_FOLDER, ReviewStore
 
 logger = logging.getLogger(__name__)
@@ -66,9 +65,8 @@ def beside_store(spark: SparkSession, data_folder: str, store_dir: str) -> Datab
 def _unpack(folder: DumpFolder, tables: ReviewStore) -> DataFrame:
     """Write `dump_files` and `dump_lines`. Returns the files, the dumps with `readable`."""
     is_output = F.substring_index("file_path", "/", 1).isin(STORE_FOLDER, OUTPUT_FOLDER)
-    listing = folder.with_checksums(folder.listing(suffix="").where(is_dump() | ~is_output))
-    dumps = materialize(folder.with_readable(listing.where(is_dump())))
-    lines = folder.lines(dumps.where("readable"))
+    files = folder.examined(folder.listing(suffix="").where(is_dump() | ~is_output), is_dump())
+    lines = folder.lines(files.where("readable"))
     with tables.create().change() as change:
-        change.replace_all({"dump_files": listing, "dump_lines": lines})
-    return dumps.unionByName(listing.where(~is_dump()), allowMissingColumns=True)
+        change.replace_all({"dump_files": files.drop("readable"), "dump_lines": lines})
+    return files

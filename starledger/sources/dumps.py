@@ -6,10 +6,9 @@ listing and the numbered lines of chosen files, so every load works on either.
 
 import gzip
 import hashlib
-import io
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -57,12 +56,8 @@ class DumpArchive:
         """The (file_path, line_no, line) of the given files."""
         return lookup_join(self._lines, files.select("file_path"), ["file_path"], "left_semi")
 
-    def with_checksums(self, files: DataFrame) -> DataFrame:
-        """The files as they are: the listing has the checksums that their file store reported."""
-        return files
-
-    def with_readable(self, files: DataFrame) -> DataFrame:
-        """The files with `readable`, which all are, since their lines are unpacked already."""
+    def examined(self, files: DataFrame, unpack: Column | bool) -> DataFrame:
+        """The files, all `readable`, with the `checksum` that their file store reported."""
         return files.withColumn("readable", F.lit(True))
 
 
@@ -101,13 +96,22 @@ class DumpFolder:
         portion = F.ceil(F.col("rank") / self.files_per_load)
         return [ranked.where(portion == number).drop("rank") for number in range(1, count + 1)]
 
-    def with_checksums(self, files: DataFrame) -> DataFrame:
-        """Listed files with the SHA-256 of all their bytes, readable or not, as `checksum`."""
-        return materialize(self._inspected(files, "checksum", _checksum, "string"))
+    def examined(self, files: DataFrame, unpack: Column | bool) -> DataFrame:
+        """Listed files with the SHA-256 of all their bytes, readable or not, as `checksum`.
 
-    def with_readable(self, files: DataFrame) -> DataFrame:
-        """Listed files with `readable`: whether they can be unpacked to their end."""
-        return self._inspected(files, "readable", _unpacks, "boolean")
+        Those chosen by `unpack` are tested in the same reading: `readable` says whether they can
+        be unpacked to their end, and is null for the others.
+        """
+        tasks, _, _ = self._measure(files)
+        if not tasks:
+            return files.limit(0).withColumn("readable", F.lit(True))
+        # Not being deterministic keeps Spark from opening a file twice, or before it is dealt out.
+        examine = F.udf(_examine, "checksum string, readable boolean", useArrow=True)
+        location = F.concat(F.lit(f"{self.path}/"), "file_path")
+        finding = examine.asNondeterministic()(location, F.lit(unpack))
+        found = files.repartition(tasks).withColumn("finding", finding)
+        columns = {name: F.col("finding")[name] for name in ("checksum", "readable")}
+        return materialize(found.withColumns(columns).drop("finding"))
 
     def lines(self, files: DataFrame) -> DataFrame:
         """The (file_path, line_no, line) of readable files. No other file is opened.
@@ -119,7 +123,7 @@ class DumpFolder:
         limit = max(total // self.spark.sparkContext.defaultParallelism, PACKED_BYTES_PER_TASK)
 
         def read(chosen: Column) -> DataFrame:
-            paths = files.where(chosen).select("file_path").repartition(tasks)
+            paths = files.where(chosen).select("file_path").repartition(max(tasks, 1))
             schema = "file_path string, line_no bigint, line binary"
             return paths.mapInArrow(partial(_read_lines, self.path), schema)
 
@@ -133,15 +137,7 @@ class DumpFolder:
         figures = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
         count, total, largest = (figure or 0 for figure in figures)
         tasks = max(total // PACKED_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        return max(1, min(count, tasks)), total, largest
-
-    def _inspected(
-        self, files: DataFrame, name: str, inspect: Callable[[str], object], kind: str
-    ) -> DataFrame:
-        # Not being deterministic keeps Spark from opening a file twice, or before it is dealt out.
-        finding = F.udf(inspect, kind, useArrow=True).asNondeterministic()
-        location = F.concat(F.lit(f"{self.path}/"), "file_path")
-        return files.repartition(self._measure(files)[0]).withColumn(name, finding(location))
+        return min(count, tasks), total, largest
 
 
 DumpSource = DumpArchive | DumpFolder
@@ -157,16 +153,38 @@ def _as_listing(rows: DataFrame) -> DataFrame:
     )
 
 
-def _checksum(location: str) -> str:
+class _HashingReader:
+    """A file that hashes what is read from it."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file = file
+        self._digest = hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        data = self._file.read(size)
+        self._digest.update(data)
+        return data
+
+    def checksum(self) -> str:
+        """The hash of the whole file, of which the rest is read for it."""
+        while self.read(_CHUNK_BYTES):
+            pass
+        return self._digest.hexdigest()
+
+
+def _examine(location: str, unpack: bool) -> tuple[str, bool | None]:
     with open_file(location) as file:
-        return hashlib.file_digest(file, "sha256").hexdigest()
+        packed = _HashingReader(file)
+        readable = _unpacks(packed) if unpack else None
+        return packed.checksum(), readable
 
 
-def _unpacks(location: str) -> bool:
+def _unpacks(packed: _HashingReader) -> bool:
     """A failure of the storage is no verdict on the file, so that is left to fail the task."""
     try:
-        with open_file(location) as packed, gzip.open(packed) as file:
-            file.seek(0, io.SEEK_END)
+        with gzip.open(packed) as file:
+            while file.read(_CHUNK_BYTES):
+                pass
     except (gzip.BadGzipFile, EOFError, zlib.error):
         return False
     return True

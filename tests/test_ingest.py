@@ -1,6 +1,7 @@
 """Loading folders of gzip files. All records are made up, and some deliberately corrupted."""
 
 import gzip
+import hashlib
 import logging
 import os
 
@@ -156,6 +157,29 @@ def test_file_that_cannot_be_unpacked_stays_due(spark, data, store, caplog):
     assert rows_of(file_contributions(store)) == CONTRIBUTIONS
 
 
+@pytest.mark.parametrize("unpack", [True, False])
+def test_checksum_covers_all_bytes_even_where_unpacking_stops_early(spark, tmp_path, unpack):
+    # The second file is corrupted on purpose.
+    intact = gzip.compress(os.urandom(500_000))
+    contents = {"a.jsonl.gz": intact, "b.jsonl.gz": b"no gzip" + intact}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    folder = DumpFolder(spark, str(tmp_path))
+    found = folder.examined(folder.listing(), unpack)
+    assert rows_of(found, "file_path", "checksum", "readable") == [
+        (name, hashlib.sha256(content).hexdigest(), content == intact if unpack else None)
+        for name, content in contents.items()
+    ]
+
+
+def test_loaded_file_that_is_replaced_by_a_damaged_one_is_left_out(spark, data, store):
+    folder = DumpFolder(spark, str(data))
+    ingest.ingest(folder, store)
+    (data / ODD_PATH).write_bytes((data / ODD_PATH).read_bytes()[:-20])
+    judged = ingest.ingest(folder, store).where("action != 'skipped'")
+    assert rows_of(judged, "file_path", "action") == [(ODD_PATH, "unreadable")]
+
+
 def test_damaged_files_cost_no_new_start(spark, data, store, monkeypatch, caplog):
     def count_starts(lines):
         starts.append(lines)
