@@ -1,28 +1,30 @@
-"""Grouping documents whose sets of word shingles reach a Jaccard similarity.
+"""Joining and grouping documents whose sets of word shingles reach a Jaccard similarity.
 
 The result is exact, with shingles compared by 57-bit hashes. Equal sets are joined as one. Sets
 that share a signature (see `signatures`) are candidates, and their overlap is counted in full.
 
-A crowd of near copies is never expanded into all its pairs. First each signature's most typical
-set is compared with the others. What that has connected needs no more comparing, so the following
-passes take as pivots only sets outside a signature's largest component, ever more of them, until
-none is left. Each pass is made of aggregates and joins that Spark can split.
+For groups, a crowd of near copies is never expanded into its pairs. First each signature's most
+typical set is compared with the others. What that has connected needs no more comparing, so the
+following passes take as pivots only sets outside a signature's largest component, ever more of
+them, until none is left. Each pass is made of aggregates and joins that Spark can split.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StructType
 
+from starledger.functions.measures import or_zero
 from starledger.llm.documents import keyed_rows
 from starledger.llm.shingle_sets import ordered_sets
 from starledger.llm.signatures import COMBINED_FROM, prefix_signatures
 from starledger.llm.tasks import SLICE_BYTES, stage
-from starledger.operators.components import connected_components
+from starledger.operators.components import both_ways, connected_components
 from starledger.operators.ranking import top_per_group
 from starledger.operators.skew import broadcast_if_small, lookup_join
 from starledger.sources.scratch import materialize_result
@@ -31,6 +33,19 @@ from starledger.sources.scratch import materialize_result
 PIVOT_GROWTH = 32
 
 
+@dataclass(frozen=True)
+class SimilarityJoin:
+    """All links of a corpus. Documents with equal sets are one class, named after its smallest id.
+
+    `links` has (left_id, right_id, overlap, similarity) once for each two classes that link, the
+    smaller id first. `members` has (doc_id, n_shingles, class_id, n_links) for each document, where
+    `n_links` counts the other documents that it links with, its own copies included.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
 def similarity_groups(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -47,15 +62,11 @@ def similarity_groups(
     are ignored, and an empty table gives an empty result. The last two parameters change the work,
     but never the result.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    exact, may_link = _checked_threshold(shingle_words, threshold), _may_link()
 
     def group() -> DataFrame:
         sets = stage(ordered_sets(documents, shingle_words, exact, bytes_per_block))
-        may_link = F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
-        firsts = top_per_group(sets.where(may_link), ["digest"], ["doc_id"], 1).drop("rank")
-        distinct = stage(_with_signatures(firsts, exact, combined_from))
+        distinct = stage(_with_signatures(_first_of_equal(sets), exact, combined_from))
         components = distinct.select("digest", F.col("doc_id").alias("component"))
         for merged in _merges(distinct, exact):
             components = _renamed(components, merged)
@@ -68,6 +79,36 @@ def similarity_groups(
     return materialize_result(documents.sparkSession, group)
 
 
+def similarity_join(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    combined_from: Sequence[int] = COMBINED_FROM,
+) -> SimilarityJoin:
+    """Every link behind the `similarity_groups` of (doc_id, text), with its similarity.
+
+    Copies cost no pairs, but n different texts that are all alike have n * (n - 1) / 2 links; where
+    only their groups matter, `similarity_groups` avoids that work. Nulls, short texts and other
+    columns are treated as there. A repeated row is a copy, and an id that comes with different
+    texts can name several classes. An empty table gives two empty ones.
+    """
+    exact, may_link = _checked_threshold(shingle_words, threshold), _may_link()
+    sets = stage(ordered_sets(documents, shingle_words, exact, SLICE_BYTES))
+    distinct = stage(_with_signatures(_first_of_equal(sets), exact, combined_from))
+    shared = stage(_with_typical_pivots(_postings(distinct, exact, component="node")))
+    pairs = stage(_candidates(shared.withColumn("is_pivot", F.lit(True))))
+    links = stage(_similar(pairs, distinct, exact))
+
+    copies = sets.where(may_link).groupBy("digest").agg(F.count("*").alias("copies"))
+    named = distinct.select("digest", "node", F.col("doc_id").alias("class_id"))
+    classes = stage(named.join(copies, "digest"))
+    linked = lookup_join(sets.where(may_link), _with_link_counts(classes, links), ["digest"])
+    alone = sets.where(~may_link).withColumns({"class_id": F.col("doc_id"), "n_links": F.lit(0)})
+    member = ["doc_id", F.col("size").alias("n_shingles"), "class_id", "n_links"]
+    members = linked.select(member).union(alone.select(member))
+    return SimilarityJoin(_between_classes(links, classes), members)
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -84,6 +125,20 @@ def drop_near_duplicates(
     return firsts.dropDuplicates(["key"]).select("row.*")
 
 
+def _checked_threshold(shingle_words: int, threshold: float) -> Fraction:
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _may_link() -> Column:
+    return F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
+
+
+def _first_of_equal(sets: DataFrame) -> DataFrame:
+    return top_per_group(sets.where(_may_link()), ["digest"], ["doc_id"], 1).drop("rank")
+
+
 def _with_signatures(sets: DataFrame, threshold: Fraction, combined: Sequence[int]) -> DataFrame:
     """Add each set's `signatures`, and a number `node` that is fixed once the rows are stored."""
     signatures_of = partial(prefix_signatures, threshold=threshold, combined_from=combined)
@@ -99,14 +154,18 @@ def _with_signatures(sets: DataFrame, threshold: Fraction, combined: Sequence[in
     return sets.mapInArrow(sign, schema).withColumn("node", F.monotonically_increasing_id())
 
 
-def _merges(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
-    """For each pass that found links: the components that it merged, with their new names."""
+def _postings(sets: DataFrame, threshold: Fraction, component: str) -> DataFrame:
+    """A row for each signature of each set. Sets with equal values of `component` never pair."""
     signed = sets.select("*", F.explode("signatures").alias("signature", "reach"))
     # An overlap of `reach` is enough for a partner of at most `room` shingles.
     share = threshold / (1 + threshold)
     room = F.expr(f"reach * {share.denominator} DIV {share.numerator} - size").alias("room")
-    postings = signed.select("signature", "node", "size", room, F.col("doc_id").alias("component"))
+    return signed.select("signature", "node", "size", room, F.col(component).alias("component"))
 
+
+def _merges(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
+    """For each pass that found links: the components that it merged, with their new names."""
+    postings = _postings(sets, threshold, component="doc_id")
     postings, pivots = stage(_with_typical_pivots(postings)), 1
     while not postings.isEmpty():
         links = stage(_verified(stage(_candidates(postings)), sets, threshold))
@@ -161,6 +220,11 @@ def _candidates(postings: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The (left, right) components of those pairs whose sets are similar enough."""
+    return _similar(pairs, sets, threshold).select("left", "right")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `_verified` pairs with their `overlap` and `similarity`."""
     nodes = pairs.select(F.explode(F.array("left.node", "right.node")).alias("node"))
     needed = sets.join(broadcast_if_small(nodes), "node", "left_semi")
     for end in ("left", "right"):
@@ -168,8 +232,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         pairs = lookup_join(pairs.withColumn("node", F.col(f"{end}.node")), contents, ["node"])
     overlap = F.size(F.array_intersect("left_set.tokens", "right_set.tokens")).cast("bigint")
     sizes, share = F.col("left_set.size") + F.col("right_set.size"), threshold / (1 + threshold)
-    similar = pairs.where(overlap * share.denominator >= sizes * share.numerator)
-    return similar.select("left.component", "right.component").toDF("left", "right")
+    return pairs.where(overlap * share.denominator >= sizes * share.numerator).select(
+        *(F.col(end)["component"].alias(end) for end in ("left", "right")),
+        overlap.alias("overlap"),
+        (overlap / (sizes - overlap)).alias("similarity"),
+    )
+
+
+def _with_link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `n_links`: the other `copies` of a class, and all of the classes that it links with."""
+    sizes = classes.select(F.col("node").alias("right"), "copies")
+    partners = lookup_join(both_ways(links), sizes, ["right"]).groupBy(F.col("left").alias("node"))
+    counted = classes.join(partners.agg(F.sum("copies").alias("others")), "node", "left")
+    return counted.withColumn("n_links", F.col("copies") - 1 + or_zero("others"))
+
+
+def _between_classes(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links of nodes as links of their classes' ids."""
+    for end in ("left", "right"):
+        links = lookup_join(links, classes.select("node", "class_id").toDF(end, f"{end}_id"), [end])
+    ids = F.least("left_id", "right_id"), F.greatest("left_id", "right_id")
+    return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "overlap", "similarity")
 
 
 def _renamed(rows: DataFrame, merged: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The similarity join finds the components that comparing all pairs finds."""
+"""The similarity join finds the links and components that comparing all pairs finds."""
 
 import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -13,12 +14,14 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import assert_matches_sql, documents_of, odd_rows, prose, words_of
 
 
+def shingles_of(text, length):
+    words = words_of(text)
+    starts = range(max(len(words) - length + 1, 1) if words else 0)
+    return frozenset(tuple(words[start : start + length]) for start in starts)
+
+
 def brute_force(rows, length, threshold):
-    sets = []
-    for _, text in rows:
-        words = words_of(text)
-        starts = range(max(len(words) - length + 1, 1) if words else 0)
-        sets.append({tuple(words[start : start + length]) for start in starts})
+    sets = [shingles_of(text, length) for _, text in rows]
     names = {doc_id: doc_id for doc_id, _ in rows}
     named = [(doc_id, shingles) for (doc_id, _), shingles in zip(rows, sets) if doc_id is not None]
     for (one, ours), (other, theirs) in combinations(named, 2):
@@ -72,6 +75,36 @@ def test_groups_equal_brute_force(spark, monkeypatch, length, threshold, combine
     assert_same_rows(rows_of(groups), brute_force(rows, length, Fraction(threshold)))
 
 
+def test_links_and_their_counts_equal_brute_force(spark):
+    rows = drifting_texts("links", 200) + odd_rows()
+    sets = [(doc_id, shingles_of(text, 2)) for doc_id, text in rows]
+    ids = defaultdict(list)
+    for doc_id, shingles in sets:
+        if shingles and doc_id is not None:
+            ids[shingles].append(doc_id)
+    links, counts = [], {shingles: len(copies) - 1 for shingles, copies in ids.items()}
+    for ours, theirs in combinations(ids, 2):
+        overlap, union = len(ours & theirs), len(ours | theirs)
+        if 10 * overlap >= 7 * union:
+            links.append((*sorted([min(ids[ours]), min(ids[theirs])]), overlap, overlap / union))
+            counts[ours] += len(ids[theirs])
+            counts[theirs] += len(ids[ours])
+    members = [
+        (doc_id, len(own), *((min(ids[own]), counts[own]) if doc_id in ids[own] else (doc_id, 0)))
+        for doc_id, own in sets
+    ]
+
+    joined = jaccard.similarity_join(documents_of(spark, rows), 2, 0.7, combined_from=(4, 16))
+    assert len(links) > len(rows)
+    assert_same_rows(rows_of(joined.links), links)
+    assert_same_rows(rows_of(joined.members), members)
+
+
+def test_an_empty_table_has_no_links(spark):
+    joined = jaccard.similarity_join(documents_of(spark, []))
+    assert joined.links.isEmpty() and joined.members.isEmpty()
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     words, compared, verify = prose("crowd", 150).split(), [], jaccard._verified
     edited = (words[: n % 150] + [f"edit{n}"] + words[n % 150 + 1 :] for n in range(1500))
