@@ -3,19 +3,20 @@
 Captures are CDXJ lines, sorted by URL with the host reversed, so that a site's pages lie together.
 The lines are compressed in blocks. Each index file has a sparse directory with one line per block,
 and a small table lists the key range of each file. A lookup searches that list and one directory
-by bisection, and then reads only the blocks that can hold its key.
+by bisection, and then reads only the blocks that can hold its key. Since a folder, a host or a
+domain is a range of keys, it is looked up in the same way as one URL.
 """
 
 import gzip
 import re
 import uuid
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import batched, chain
 from operator import attrgetter
-from typing import NamedTuple
+from typing import Literal, NamedTuple, get_args
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -34,6 +35,12 @@ CAPTURE = (
 )
 LINES_PER_BLOCK = 1000
 
+Match = Literal["exact", "prefix", "host", "domain"]
+
+# It sorts after every character of a key.
+_BEYOND = "\x7f"
+# A task plans so many reads at a time, however many blocks a large site has.
+_READS_PER_BATCH = 10_000
 _DEFAULT_PORTS = {"http": "80", "https": "443"}
 _WEB_ADDRESS = re.compile(
     r"(?P<scheme>https?)://(?:[^/?#]*@)?(?:www\d*\.)?(?P<host>[^/?#]*?)\.?(?::(?P<port>\d*))?"
@@ -71,6 +78,22 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}{port}){path or '/'}{query}"
 
 
+def line_prefixes(url: str, match: Match = "exact") -> list[str]:
+    """How the index lines begin that match a URL.
+
+    'exact' asks for its key, 'prefix' for all keys that begin with it, 'host' for all pages of its
+    host on any port, and 'domain' for those of the subdomains too. The last two also take a bare
+    host name.
+    """
+    if match == "exact":
+        return [f"{url_key(url)} "]
+    if match == "prefix":
+        return [url_key(url)]
+    site = url_key(url if "://" in url else f"http://{url}").partition(")")[0]
+    host = re.sub(r":\d+$", "", site)
+    return [host + separator for separator in ("):" if match == "host" else "):,")]
+
+
 def write_index(
     captures: DataFrame, folder: str, timestamp: str, lines_per_block: int = LINES_PER_BLOCK
 ) -> None:
@@ -87,22 +110,32 @@ def write_index(
     files.write.parquet(f"{folder}/files")
 
 
-def find_captures(urls: DataFrame, folder: str) -> DataFrame:
-    """Each `CAPTURE` whose URL has the key of some `url`, once. Null finds nothing."""
+def find_captures(urls: DataFrame, folder: str, match: Match = "exact") -> DataFrame:
+    """Each `CAPTURE` that matches some `url`, once; see `line_prefixes`. Null and '' find none."""
+    if match not in get_args(Match):
+        raise ValueError(f"the match must be one of {', '.join(get_args(Match))}")
     spark = urls.sparkSession
     ship_package(spark)
+
+    @F.arrow_udf("array<string>")
+    def prefixes_of(given: pa.Array) -> pa.Array:
+        found = [line_prefixes(url, match) if url else [] for url in given.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
     # There is one index file for each partition that the index was written with.
     listed = spark.read.parquet(literal_path(f"{folder}/files")).collect()
     files = sorted(_Span(*row) for row in listed)
-    keys = urls.where(F.col("url").isNotNull()).select(_url_keys("url").alias("key")).distinct()
+    prefixes = urls.select(F.explode(prefixes_of("url")).alias("prefix")).distinct()
     # In key order, a task needs the directories of only a few files, one after the other.
-    in_order = materialize(keys).orderBy("key")
+    in_order = materialize(prefixes).orderBy("prefix")
     reads = in_order.mapInArrow(
         partial(_find_blocks, folder, files),
-        "file string, offset bigint, length bigint, keys array<string>",
+        "file string, offset bigint, length bigint, prefixes array<string>",
     )
     found = spread(reads, "file", "offset").mapInArrow(partial(_read_blocks, folder), "json string")
-    return found.select(F.inline(F.array(F.from_json("json", CAPTURE))))
+    # Different keys never share a line, but one range may lie inside another.
+    once = found if match == "exact" else found.distinct()
+    return once.select(F.inline(F.array(F.from_json("json", CAPTURE))))
 
 
 @F.arrow_udf(StringType())
@@ -143,29 +176,37 @@ def _find_blocks(
             entries = [line.split("\t") for line in file.read().decode().splitlines()]
         return [_Span(first, last, name, int(at), int(size)) for first, last, at, size in entries]
 
-    for batch in batches:
+    reads = (
+        (block, prefix)
+        for batch in batches
+        for prefix in batch["prefix"].to_pylist()
+        for index_file in _holding(files, prefix)
+        for block in _holding(directory_of(index_file.file), prefix)
+    )
+    for some_reads in batched(reads, _READS_PER_BATCH):
         wanted = defaultdict(list)
-        for key in batch["key"].to_pylist():
-            for index_file in _holding(files, key):
-                for block in _holding(directory_of(index_file.file), key):
-                    wanted[block.file, block.offset, block.length].append(key)
-        if wanted:
-            columns = [*map(list, zip(*wanted)), list(wanted.values())]
-            yield pa.record_batch(columns, names=["file", "offset", "length", "keys"])
+        for block, prefix in some_reads:
+            wanted[block.file, block.offset, block.length].append(prefix)
+        columns = [*map(list, zip(*wanted)), list(wanted.values())]
+        yield pa.record_batch(columns, names=["file", "offset", "length", "prefixes"])
+
+
+def _holding(spans: Sequence[_Span], prefix: str) -> Sequence[_Span]:
+    """Those of the sorted spans in which a line can begin with a prefix."""
+    first = bisect_left(spans, _key_of(prefix), key=attrgetter("last_key"))
+    return spans[first : bisect_left(spans, prefix + _BEYOND, key=attrgetter("first_key"))]
 
 
-def _holding(spans: Sequence[_Span], key: str) -> Sequence[_Span]:
-    """Those of the sorted spans whose range includes a key."""
-    first = bisect_left(spans, key, key=attrgetter("last_key"))
-    return spans[first : bisect_right(spans, key, key=attrgetter("first_key"))]
+def _beginning_with(lines: Sequence[str], prefix: str) -> Sequence[str]:
+    return lines[bisect_left(lines, prefix) : bisect_left(lines, prefix + _BEYOND)]
 
 
 def _read_blocks(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in zip(*batch.columns):
-            name, offset, length, keys = (value.as_py() for value in row)
+            name, offset, length, prefixes = (value.as_py() for value in row)
             with open_file(f"{folder}/{name}.cdx.gz") as file:
                 lines = gzip.decompress(file.read_at(length, offset)).decode().splitlines()
-            wanted = set(keys)
-            found = [line.split(" ", 2)[2] for line in lines if _key_of(line) in wanted]
+            wanted = (line for prefix in prefixes for line in _beginning_with(lines, prefix))
+            found = [line.split(" ", 2)[2] for line in wanted]
             yield pa.record_batch({"json": pa.array(found, pa.string())})

@@ -93,16 +93,17 @@ def write_archive(
         capture_index.write_index(captures, f"{path}/index", timestamp, lines_per_block)
 
 
-def fetch(urls: DataFrame, path: str) -> DataFrame:
+def fetch(urls: DataFrame, path: str, match: capture_index.Match = "exact") -> DataFrame:
     """(page_id, url, record_type, refers_to, payload) of each record of some `url` in an archive.
 
-    URLs match by `capture_index.url_key`, and each record comes once, however often it is asked
-    for. A revisit gets the payload of the response that it refers to, which is looked up in turn.
-    Only the index blocks and records in question are read.
+    A URL stands for itself or, by `match`, for a 'prefix', 'host' or 'domain'; see
+    `capture_index.line_prefixes`. Each record comes once, however often it is asked for. A revisit
+    gets the payload of the response that it refers to, which is looked up in turn. Only the index
+    blocks and records in question are read.
     """
     path = FileSystem(urls.sparkSession, path).qualified(path)
     is_response = F.col("record_type") == "response"
-    captures = stage(capture_index.find_captures(urls, f"{path}/index"))
+    captures = stage(capture_index.find_captures(urls, f"{path}/index", match))
     records = _read_records(captures.where(is_response), path)
     if not captures.where(~is_response).isEmpty():
         revisits = stage(_read_records(captures.where(~is_response), path).drop("payload"))

@@ -1,9 +1,10 @@
-"""Archives are valid WARC, and the index leads to exactly the records of a URL."""
+"""Archives are valid WARC, and the index leads to exactly the records of a URL or site."""
 
 import base64
 import gzip
 import hashlib
 import io
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -36,8 +37,9 @@ def expected(pages):
         yield page_id, *kind, (html or "").encode()
 
 
-def fetched(urls, path):
-    return rows_of(warc.fetch(urls, str(path)), "page_id", "record_type", "refers_to", "payload")
+def fetched(urls, path, match="exact"):
+    records = warc.fetch(urls, str(path), match)
+    return rows_of(records, "page_id", "record_type", "refers_to", "payload")
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,39 @@ def test_a_url_is_found_across_blocks_and_files_in_any_spelling(spark, archive):
     assert_same_rows(fetched(urls, archive), expected(page for page in PAGES if page[2] == HOT_URL))
 
 
+@pytest.mark.parametrize(
+    "url, matches",
+    [
+        ("https://www.example.org/docs", ["exact", "prefix", "host", "domain"]),
+        ("http://example.org/docs/intro", ["prefix", "host", "domain"]),
+        ("http://example.org:8080/docs", ["host", "domain"]),
+        ("http://blog.example.org/docs", ["domain"]),
+        ("http://example-shop.org/docs", []),
+        ("http://example.org.example.net/docs", []),
+    ],
+)
+def test_each_match_reaches_one_step_further(url, matches):
+    line = f"{capture_index.url_key(url)} 20250102000000 {{}}"
+    for match in ("exact", "prefix", "host", "domain"):
+        prefixes = capture_index.line_prefixes("http://example.org/docs", match)
+        assert line.startswith(tuple(prefixes)) == (match in matches)
+
+
+@pytest.mark.parametrize(
+    "match, asked, wanted",
+    [
+        ("prefix", ["http://site1.example.com/1", "http://site1.example.com/15"], r"site1\D+/1"),
+        ("host", ["example.org", "example.com", "http://site2.example.com/x"], r"\.org|site2"),
+        ("domain", ["example.com", "site3.example.com", "ample.net", "", None], r"\.com/"),
+    ],
+)
+def test_ranges_give_each_record_once_even_if_they_overlap(spark, archive, match, asked, wanted):
+    urls = spark.createDataFrame([(url,) for url in asked], "url string").coalesce(2)
+    pages = [page for page in PAGES if re.search(wanted, page[2] or "")]
+    assert len(pages) > 1
+    assert_same_rows(fetched(urls, archive, match), expected(pages))
+
+
 def test_files_are_valid_warc(archive):
     records = []
     for file in (archive / "warc").iterdir():
