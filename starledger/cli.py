@@ -145,10 +145,10 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a query over the current rows of reviews and review_images."""
     store = ReviewStore(spark, args.store)
-    answer = export.run_sql(args.query, store.current("reviews"), store.current("review_images"))
-    if args.output:
-        answer.write.parquet(args.output)
-    _show(answer, args)
+    version = store.latest()
+    reviews, images = (store.current(table, version) for table in ("reviews", "review_images"))
+    answer = export.over_reviews(args.query, reviews, images)
+    _show(export.write_answer(answer, args.output) if args.output else answer, args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

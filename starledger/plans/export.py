@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starledger.functions.times import utc_year
 from starledger.schemas import IMAGE_FIELDS, KEY, REVIEW_FIELDS
 from starledger.sources.database import Database
+from starledger.sources.filesystem import literal_path
 from starledger.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -29,14 +30,28 @@ def export_with_images(reviews: DataFrame, images: DataFrame, output: Database)
     return output.publish("reviews_with_images", wide, partitionBy="review_year")
 
 
-def run_sql(query: str, reviews: DataFrame, images: DataFrame) -> DataFrame:
-    """Answer a SQL query over the names `reviews` and `review_images`.
+def over_reviews(query: str, reviews: DataFrame, images: DataFrame) -> DataFrame:
+    """A SQL query over the names `reviews` and `review_images`, not yet computed.
 
-    The names exist only inside the query, and statements other than queries do not parse. The
-    answer is computed once, counted for the log, and returned.
+    The names exist only inside the query, and statements other than queries do not parse.
     """
     body = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     scoped = f"WITH reviews AS (TABLE {{reviews}}), review_images AS (TABLE {{images}}) ({body}\n)"
-    answer = checkpoint(reviews.sparkSession.sql(scoped, reviews=reviews, images=images))
+    return reviews.sparkSession.sql(scoped, reviews=reviews, images=images)
+
+
+def run_sql(query: str, reviews: DataFrame, images: DataFrame) -> DataFrame:
+    """The answer to a query `over_reviews`, kept as a checkpoint and counted for the log."""
+    return _logged(checkpoint(over_reviews(query, reviews, images)))
+
+
+def write_answer(answer: DataFrame, path: str) -> DataFrame:
+    """Write an answer straight to the new folder `path`. Returns its rows from there, in order."""
+    answer.write.parquet(path)
+    written = _logged(answer.sparkSession.read.parquet(literal_path(path)))
+    return written.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
+def _logged(answer: DataFrame) -> DataFrame:
     logger.info("the query returned %d rows", answer.count())
     return answer

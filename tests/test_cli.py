@@ -1,13 +1,17 @@
 """The command line, from a folder of made-up dumps to the report."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from starledger import cli
 from starledger.catalog import JOBS
 from starledger.sources.database import Database
+from starledger.sources.scratch import application_folder
 from starledger.sources.store import ReviewStore
 from tests.builders import at, line, review, write_dump, write_tables
-from tests.comparing import rows_of
+from tests.comparing import rows_of, settings
 
 
 def test_commands_work_on_one_data_folder(spark, tmp_path, capsys):
@@ -36,6 +40,18 @@ def test_commands_work_on_one_data_folder(spark, tmp_path, capsys):
     assert rows_of(stats, "asin", "avg_rating") == [("A", 3.0)]
 
 
+@pytest.mark.parametrize("kept", [True, False])
+def test_sql_prints_its_first_rows_and_leaves_no_checkpoint(spark, store, tmp_path, capsys, kept):
+    scratch = Path(urlparse(application_folder(spark)).path).parent
+    before, output = set(scratch.rglob("rdd-*")), ["--output", f"{tmp_path}/answer"] * kept
+    query = "SELECT id FROM range(5000) ORDER BY id DESC"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert cli.main(["sql", query, "--store", store.path, "--rows", "2", *output]) == 0
+    assert "|4999|\n|4998|" in capsys.readouterr().out
+    assert set(scratch.rglob("rdd-*")) == before
+    assert not kept or spark.read.parquet(f"{tmp_path}/answer").count() == 5000
+
+
 def test_file_that_is_left_out_fails_the_command_but_not_the_others(spark, tmp_path):
     write_dump(tmp_path / "good.jsonl.gz", line())
     (tmp_path / "bad.jsonl.gz").write_text("deliberately no gzip file")
