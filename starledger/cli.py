@@ -16,7 +16,7 @@ from starledger.sources.database import Database, MissingTableError
 from starledger.sources.dumps import DumpFolder
 from starledger.sources.scratch import scratch_scope
 from starledger.sources.store import STORE_FOLDER, ReviewStore
-from starledger.streaming.loads import watch_folder
+from starledger.streaming.loads import require_nothing_left_out, watch_folder
 from starledger.streaming.runner import StreamEndedError, StreamJob
 
 logger = logging.getLogger(__name__)
@@ -130,6 +130,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     folder = DumpFolder(spark, args.data_folder)
     job = StreamJob(ReviewStore(spark, args.store).create(), "watch_folder", args.interval)
     watch_folder(job, folder).awaitTermination()
+    require_nothing_left_out(job, folder)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

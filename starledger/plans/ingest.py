@@ -80,7 +80,12 @@ def record_run(store: ReviewStore, files: DataFrame) -> None:
     """Keep what `ingest` returned under the next `run` number, and fail if it left a file out."""
     with run_log(store).change() as change:
         recorded = change.append("files", files.withColumn("run", F.lit(change.number)))
-    if left_out := recorded.where(F.col("action") == "unreadable").count():
+    require_readable(recorded)
+
+
+def require_readable(judged: DataFrame) -> None:
+    """Raise `UnreadableFilesError` if any of the judged files cannot be unpacked."""
+    if left_out := judged.where(F.col("action") == "unreadable").count():
         raise UnreadableFilesError(f"{left_out} files could not be unpacked and were left out")
 
 

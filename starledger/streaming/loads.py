@@ -44,6 +44,17 @@ def watch_folder(job: StreamJob, folder: DumpFolder) -> StreamingQuery:
     return job.start(folder.watch(), load, log_counts)
 
 
+def require_nothing_left_out(job: StreamJob, folder: DumpFolder) -> None:
+    """Raise `UnreadableFilesError` if a file that a load had to leave out is still unreadable.
+
+    A stream meets such a file only when the folder changes, so its own batches cannot tell.
+    """
+    marked, failed = (job.database.read(table) for table in ("ingested_files", "unreadable_files"))
+    if not failed.isEmpty():
+        waiting = new_or_modified(folder.listing(), marked).join(failed, "file_path", "left_semi")
+        ingest.require_readable(ingest.judge(folder, waiting, marked))
+
+
 def upsert_feed(job: StreamJob, feed: DataFrame) -> StreamingQuery:
     """Merge a stream of feed records into the job's review store.
 

@@ -59,6 +59,16 @@ def test_file_that_is_left_out_fails_the_command_but_not_the_others(spark, tmp_p
     assert ReviewStore(spark, str(tmp_path / "_store")).read("reviews").count() == 1
 
 
+def test_watch_fails_for_as_long_as_a_file_is_left_out(spark, tmp_path):
+    watch = ["watch", "--data_folder", str(tmp_path)]
+    write_dump(tmp_path / "good.jsonl.gz", line())
+    (tmp_path / "bad.jsonl.gz").write_text("deliberately no gzip file")
+    assert [cli.main(watch), cli.main(watch)] == [1, 1]
+    write_dump(tmp_path / "bad.jsonl.gz", line(user_id="mended"))
+    assert cli.main(watch) == 0
+    assert ReviewStore(spark, str(tmp_path / "_store")).read("reviews").count() == 2
+
+
 def test_unknown_command_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["drop_everything"])
