@@ -21,7 +21,7 @@ from starledger.llm import (
     toxicity,
     warc,
 )
-from starledger.llm.known_licenses import built_in_licenses
+from starledger.llm.known_licenses import built_in_digests
 from starledger.llm.words import word_count
 from starledger.sources.filesystem import literal_path
 from starledger.sources.scratch import scratch_path
@@ -90,8 +90,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The known licences that each document is, or has as a paragraph or line."""
-    digests = licenses.license_digests(built_in_licenses(spark))
-    return licenses.scan_licenses(read_corpus_table(spark, tables_dir), digests).select(
+    documents = read_corpus_table(spark, tables_dir)
+    return licenses.scan_licenses(documents, built_in_digests(spark)).select(
         "doc_id",
         F.size("licenses").alias("n_licenses"),
         F.array_join("licenses", ",").alias("licenses"),

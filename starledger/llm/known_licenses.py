@@ -1,4 +1,4 @@
-"""Tables of (license, text) for `licenses.license_digests`, named by SPDX identifiers."""
+"""The licences that `licenses.scan_licenses` looks for, named by SPDX identifiers."""
 
 from collections.abc import Iterator
 from importlib.resources import files
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.llm.licenses import license_digests
 from starledger.operators.skew import spread
 from starledger.sources.filesystem import literal_path
 
@@ -18,6 +19,9 @@ _SUBJECTS = ["", "This work is", "This file is", "This software is", "This proje
 _VERBS = ["licensed under", "released under", "distributed under", "available under"]
 _ARTICLES = ["", "the", "the terms of the"]
 
+# How a licence file may be headed, given a name of the licence and its identifier.
+_TITLES = ["{0}", "{0} License", "The {0} License", "{0} License ({1})", "The {0} License ({1})"]
+
 _UNVERSIONED_NAMES = {
     "BSD-2-Clause": ["2-Clause BSD", "Simplified BSD"],
     "BSD-3-Clause": ["3-Clause BSD", "New BSD"],
@@ -44,6 +48,33 @@ _VERSIONED_NAMES = {
     "MPL": ("Mozilla Public License", ["1.1", "2.0"]),
 }
 
+# The `digest` that a scan gives for the published text of each long licence. The Apache License
+# also circulates without its appendix, and without the line that ends its terms.
+_LONG_TEXTS = {
+    "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8": "Apache-2.0",
+    "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a": "Apache-2.0",
+    "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6": "Apache-2.0",
+    "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c": "Artistic-1.0-Perl",
+    "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3",
+    "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8": "GPL-1.0",
+    "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae": "GPL-2.0",
+    "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6": "GPL-3.0",
+    "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4": "LGPL-2.0",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "05473efb1d4b0d464200a7cc735a72d8cee99d3e146f1152d2b9007e1343b8cf": "MPL-1.1",
+    "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723": "MPL-2.0",
+}
+
+
+def built_in_digests(spark: SparkSession) -> DataFrame:
+    """The (digest, license) of the `built_in_licenses`, and of the entire texts of long ones."""
+    digests = [bytes.fromhex(digest) for digest in _LONG_TEXTS]
+    long_texts = pa.table({"digest": digests, "license": list(_LONG_TEXTS.values())})
+    return license_digests(built_in_licenses(spark)).unionByName(spark.createDataFrame(long_texts))
+
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
     """The common short licences, the standard headers of long ones, and one-line notices."""
@@ -59,13 +90,17 @@ def read_license_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _texts() -> Iterator[tuple[str, str]]:
-    """Each bundled text with and without its title, and of a header also its granting paragraph."""
+    """Each bundled text under any usual title or none, and of a header its first paragraph."""
     for file in (files(__package__) / "license_texts").iterdir():
         identifier, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         _title, _copyright, *paragraphs = text.split("\n\n")
         yield identifier, text
         yield identifier, "\n\n".join(paragraphs)
-        if identifier not in _UNVERSIONED_NAMES:
+        if identifier in _UNVERSIONED_NAMES:
+            names = [identifier, identifier.partition("-")[0], *_UNVERSIONED_NAMES[identifier]]
+            for title, name in product(_TITLES, names):
+                yield identifier, "\n\n".join([title.format(name, identifier), *paragraphs])
+        else:
             yield identifier, paragraphs[0]
 
 

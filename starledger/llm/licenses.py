@@ -1,9 +1,10 @@
 """Recognising licences by the digest of their canonical text.
 
 Texts are made canonical much as the SPDX matching guidelines ask: case, white space, punctuation,
-list markers, copyright lines and variant spellings do not count. Each entire text, paragraph and
-line is then hashed and joined to the digests of known licence texts and notices. A match is thus
-always the whole wording; a sentence that merely mentions or negates a licence is none.
+list markers, copyright lines, variant spellings and the holder's name in a disclaimer do not count.
+Each entire text, paragraph and line is then hashed and joined to the digests of known licence texts
+and notices. A match is thus always the whole wording; a sentence that merely mentions or negates a
+licence is none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,12 +44,20 @@ EQUIVALENT_SPELLINGS = {
 
 # What may stand before the words of a line, such as indentation and comment signs.
 _MARGIN = r"^[^\p{L}\p{N}\n©(]*+"
-# A line that claims copyright, unlike one in which a wrapped sentence goes on with that word.
+# A line that claims copyright, unlike one in which a wrapped sentence goes on with that word. Only
+# at the very start of a text does it need neither sign nor year.
 _COPYRIGHT_LINE = (
-    r"(?:copyright\h*+(?:\(c\)|[©\d\[<])|©|\(c\)\h*+\d)[^\n]*+\n?"
+    r"(?:copyright\h*+(?:\(c\)|[©\d\[<{])|©|\(c\)\h*+\d|\Acopyright\h)[^\n]*+\n?"
     rf"(?:{_MARGIN}all rights reserved[^\p{{L}}\n]*+$\n?)?"
 )
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
+# The canonical words between which licences of the BSD and MIT kind name their holder.
+_AROUND_HOLDER = {
+    "neitherthenameof": "maybeused",
+    "softwareisprovidedby": "asis",
+    "innoeventshall": "beliable",
+}
+_HOLDER = "|".join(f"(?<={left}).{{1,100}}?(?={right})" for left, right in _AROUND_HOLDER.items())
 _SCOPES = ["text", "paragraph", "line"]
 
 
@@ -67,9 +76,10 @@ def scan_licenses(documents: DataFrame, digests: DataFrame) -> DataFrame:
     """(doc_id, licenses, scope, digest) for each row of (doc_id, text), repeated or not.
 
     `licenses` has the sorted names of those found, and `scope` the largest unit that matched:
-    'text', 'paragraph', 'line' or null. `digest` is that of the entire canonical text, by which
-    unknown licences can be counted. A null text is empty and matches nothing. Other columns are
-    ignored, and an empty table gives an empty result.
+    'text', 'paragraph', 'line' or null. A text that is a licence gets that name alone, whatever
+    sample notices it quotes. `digest` is that of the entire canonical text, by which unknown
+    licences can be counted. A null text is empty and matches nothing. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     row = F.monotonically_increasing_id().alias("row")
     texts = documents.select("doc_id", row, canonical_lines("text").alias("lines"))
@@ -81,9 +91,11 @@ def scan_licenses(documents: DataFrame, digests: DataFrame) -> DataFrame:
     matched = hashed.drop("unit").join(broadcast_if_small(digests), "digest", "left")
     largest = F.min(F.when(F.col("license").isNotNull(), F.col("scope")))
     whole = F.max(F.when(F.col("scope") == 0, F.col("digest")))
+    itself = F.collect_set(F.when(F.col("scope") == 0, F.col("license")))
+    names = F.when(largest == 0, itself).otherwise(F.sort_array(F.collect_set("license")))
     found = matched.where("scope = 0 OR license IS NOT NULL").groupBy("row", "doc_id")
     return found.agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"),
+        names.alias("licenses"),
         F.get(F.lit(_SCOPES), largest).alias("scope"),
         F.lower(F.hex(whole)).alias("digest"),
     ).drop("row")
@@ -99,4 +111,7 @@ def canonical_lines(text: str) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    return F.unhex(F.sha2(F.replace(lines, F.lit("\n")), 256))
+    wording = F.replace(lines, F.lit("\n"))
+    # Hardly any text has a disclaimer, and the plain search spares all others the pattern.
+    unnamed = F.when(wording.contains("innoeventshall"), F.regexp_replace(wording, _HOLDER, ""))
+    return F.unhex(F.sha2(unnamed.otherwise(wording), 256))

@@ -2,11 +2,17 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from starledger.llm import jobs, known_licenses, licenses
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents_of, odd_rows, prose, sample_rows
 
+# Where Debian and its relatives keep the published texts of long licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def bundled(name):
     return (files("starledger.llm") / "license_texts" / f"{name}.txt").read_text()
@@ -16,12 +22,24 @@ def body(name):
     return bundled(name).split("\n\n", 2)[2]
 
 
-def test_variants_match_and_other_wordings_do_not(spark):
+@pytest.fixture(scope="module")
+def built_in(spark):
+    return known_licenses.built_in_digests(spark)
+
+
+def test_variants_match_and_other_wordings_do_not(spark, built_in):
     # The copyright holders are made up.
     british = body("MIT").replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS")
     bulleted = body("BSD-3-Clause").replace("1.", "*").replace("2.", "(b)").replace("3.", "iii)")
     header = textwrap.indent("Copyright 2020 Some Body\n\n" + body("Apache-2.0"), "# ", bool)
+    named = body("BSD-3-Clause").replace("the copyright holder", "Some Body, Inc.")
+    named = named.replace("THE COPYRIGHT HOLDERS", "SOME BODY").replace("COPYRIGHT HOLDER", "BODY")
     cases = [
+        (f"The MIT License (MIT)\n\nCopyright (c) 2015 A. Body\n\n{body('MIT')}", ["MIT"], "text"),
+        (f"Copyright Some Body and others\n\n{body('MIT')}", ["MIT"], "text"),
+        (f"BSD License\n\n{named}", ["BSD-3-Clause"], "text"),
+        (named.replace("without specific", "even without"), [], None),
+        (f"{body('MIT')}\nCopyright holders forbid any sale.", [], None),
         (bundled("MIT").replace("<year> <copyright holders>", "1999 A. Body"), ["MIT"], "text"),
         ("\r\n".join(["© Some Body", *textwrap.wrap(british.upper(), 31)]), ["MIT"], "text"),
         (f"Copyright (C) Some Body\nAll rights reserved.\n\n{bulleted}", ["BSD-3-Clause"], "text"),
@@ -38,13 +56,23 @@ def test_variants_match_and_other_wordings_do_not(spark):
         ("Copyright 2020 Some Body", [], None),
     ]
     rows = [(n, text) for n, (text, _, _) in enumerate(cases)] + odd_rows()
-    digests = licenses.license_digests(known_licenses.built_in_licenses(spark))
-    found = licenses.scan_licenses(documents_of(spark, rows), digests)
+    found = licenses.scan_licenses(documents_of(spark, rows), built_in)
     expected = [(n, *case[1:]) for n, case in enumerate(cases)]
     expected += [(doc_id, [], None) for doc_id, _ in odd_rows()]
     assert_same_rows(rows_of(found, "doc_id", "licenses", "scope"), expected)
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system keeps no licence texts")
+def test_published_texts_of_long_licenses_match_as_a_whole(spark, built_in):
+    names = {name: name for name in ("Apache-2.0", "GFDL-1.3", "LGPL-2.1", "MPL-2.0")}
+    names |= {"BSD": "BSD-3-Clause", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    texts = {(SYSTEM_LICENSES / file).read_text(): name for file, name in names.items()}
+    texts[next(iter(texts)).partition("APPENDIX:")[0]] = "Apache-2.0"
+    found = licenses.scan_licenses(documents_of(spark, enumerate(map(str.upper, texts))), built_in)
+    expected = [(n, [name], "text") for n, name in enumerate(texts.values())]
+    assert rows_of(found, "doc_id", "licenses", "scope") == expected
+
+
 def test_own_licenses_are_read_from_a_folder(spark, tmp_path):
     # The licence is made up.
     (tmp_path / "Own-1.0.txt").write_text("Copyright <year>\n\nShare & enjoy.\n\nNo warranty.\n")
