@@ -23,8 +23,6 @@ WINDOW_BYTES = 7
 MIN_BLOCK = 2
 # The block size aims at half to all of `PIECES`, and is halved while there are under `MIN_PIECES`.
 PIECES, MIN_PIECES = 96, 8
-# In a text with still more cuts, the last piece takes all the rest.
-MAX_PIECES = 256
 # Signatures are alike only if they have so many characters in a row in common.
 COMMON_RUN = 5
 
@@ -102,8 +100,7 @@ def _rolling_hashes(data: bytes) -> np.ndarray:
 def _signature(data: bytes, rolled: np.ndarray, block: int) -> str:
     """A character for each piece, leaving out repeats, which would crowd out the rest."""
     cuts = (np.flatnonzero(rolled[:-1] < 2**64 // block) + 1).tolist()
-    pieces = list({data[first:end]: None for first, end in pairwise([0, *cuts, len(data)])})
-    pieces[MAX_PIECES - 1 :] = [b"".join(pieces[MAX_PIECES - 1 :])]
+    pieces = dict.fromkeys(data[first:end] for first, end in pairwise([0, *cuts, len(data)]))
     return "".join([_ALPHABET[xxhash.xxh3_64_intdigest(piece) % 64] for piece in pieces if piece])
 
 

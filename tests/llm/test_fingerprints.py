@@ -41,6 +41,21 @@ def test_the_end_of_a_long_text_counts_like_its_beginning():
     assert 0.3 < likeness(prose(1, 20_000) + shared, prose(2, 20_000) + shared) < 0.8
 
 
+@pytest.mark.parametrize("replaced", [0, 1])
+def test_either_half_counts_in_a_text_with_very_many_cuts(replaced):
+    def half(seed):
+        # Made-up prose, joined by a window that triggers a cut at block sizes up to 8192.
+        return " the an ".join(prose((seed, n), 200) for n in range(600))[:375_000]
+
+    halves = [half(0), half(1)]
+    text = "".join(halves)
+    halves[replaced] = half(2)
+    assert len(text) == 750_000
+    assert likeness(text, "".join(halves)) == pytest.approx(0.5, abs=0.15)
+    _, fine, _ = fingerprints.fingerprint_bytes(text.encode()).split(":")
+    assert len(fine) > text.count(" the an ")
+
+
 def test_only_neighbouring_block_sizes_are_compared():
     text = prose(1, 8000)
     assert likeness(text, text[: len(text) // 2]) > 0.5
@@ -63,5 +78,5 @@ def test_columns_give_what_the_functions_give(spark):
         for doc_id, text in odd_rows()
     ]
     assert_same_rows(rows_of(compared), expected)
-    assert max(len(row[1]) for row in expected) < 3 * fingerprints.MAX_PIECES
+    assert max(len(row[1]) for row in expected) < 768
     assert rows_of(documents_of(spark, []).select(fingerprints.fingerprint("text"))) == []
