@@ -6,13 +6,13 @@ parts. One interpolated bigram model is estimated from toxic texts and one from
     P(piece | previous) = (count of the pair - D) / count of previous + rest * P(piece)
     P(piece)            = (pieces seen before it - D) / distinct pairs + rest * shared(piece)
 
-A class keeps its own count only for a telling expression, one that the classes use at clearly
-different rates. All others, above all the rare ones, leave their mass to `rest` and are smoothed
-through the continuation counts of both classes together. They are then about equally likely under
-either model, so that a few insults are not drowned in the chance differences of a long text.
+A class keeps the more of its own count, the more telling an expression is: the clearer it is that
+the classes use it at different rates. What it does not keep goes to `rest` and is smoothed through
+the continuation counts of both classes together. An insult that few texts use thus weighs less than
+a common one, but never nothing, and is not drowned in the chance differences of a long text.
 
-Only the difference of the two log-likelihoods is needed. The shared term cancels in it wherever
-nothing is telling, so the stored model is small, and scoring is a scan with three lookups.
+Only the difference of the two log-likelihoods is needed, so the model is stored as one log-ratio
+for each expression of the examples, and scoring is a scan with three lookups.
 """
 
 import math
@@ -31,23 +31,26 @@ from starledger.operators.skew import broadcast_if_small, lookup_join
 MAX_EXAMPLES = 5_000
 PIECE_LETTERS = 4
 DISCOUNT = 0.75
-# An expression is telling if documents of one class have it this many times as often, and the
-# G statistic of that reaches this value, as it does by chance once in a thousand.
-MIN_LIFT = 3
-MIN_EVIDENCE = 10.83
+# An expression is telling as far as documents of one class have it over this many times as often,
+# and its G statistic is over this value, as it is by chance once in a thousand. Both are midpoints
+# of a gradual weight.
+TELLING_LIFT = 3
+TELLING_EVIDENCE = 10.83
 # A score states the odds for a stretch of so many pieces, however long the text is.
 STRETCH_PIECES = 100
 
 _CLASSES = ("ordinary", "toxic")
 # A pair counts once after the same so many pieces, so that copies and boilerplate count once.
 _SURROUNDING_PIECES = 4
+# A lookup row is only two numbers, and a table that is not broadcast makes every piece shuffle.
+_MAX_BROADCAST_RATIOS = 3_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-ratios of the toxic to the ordinary model, as stored tables with a column `ratio`.
 
-    A telling pair has its own in `pairs`. Any other has that of the mass which its previous piece
+    A known pair has its own in `pairs`. Any other has that of the mass which its previous piece
     passes on (`backoffs`, else 0), plus that of its piece (`pieces`, else `neutral_ratio`).
     """
 
@@ -77,7 +80,9 @@ class ToxicityModel:
         tables = {"of_pair": self.pairs, "of_backoff": self.backoffs, "of_piece": self.pieces}
         for name, table in tables.items():
             lookup = F.xxhash64(*table.drop("ratio").columns)
-            ratios = broadcast_if_small(table.select(lookup, "ratio").toDF("lookup", name))
+            ratios = table.select(lookup, "ratio").toDF("lookup", name)
+            if ratios.count() <= _MAX_BROADCAST_RATIOS:
+                ratios = F.broadcast(ratios)
             read = read.withColumn("lookup", lookup).join(ratios, "lookup", "left")
         backed_off = or_zero("of_backoff") + F.coalesce("of_piece", F.lit(self.neutral_ratio))
         ratio = F.when(F.col("piece").isNull(), 0.0).otherwise(F.coalesce("of_pair", backed_off))
@@ -117,11 +122,11 @@ def train(
     sizes = uses.select("is_toxic", "doc_id").distinct().agg(*_document_counts()).first().asDict()
     pairs = stage(_counted(uses, sizes, "previous", "piece"))
     pieces, neutral_ratio = _piece_probabilities(pairs, _counted(uses, sizes, "piece"))
-    telling_pairs, backoffs = _pair_probabilities(pairs, pieces)
+    known_pairs, backoffs = _pair_probabilities(pairs, pieces)
     return ToxicityModel(
-        _ratios(telling_pairs, "previous", "piece"),
+        _ratios(known_pairs, "previous", "piece"),
         _ratios(backoffs, "previous"),
-        _ratios(pieces.where("telling"), "piece"),
+        _ratios(pieces, "piece"),
         neutral_ratio,
         math.log((toxic.count() + 0.5) / (ordinary.count() + 1)),
     )
@@ -156,7 +161,7 @@ def _document_counts() -> list[Column]:
 
 
 def _counted(uses: DataFrame, sizes: dict[str, int], *key: str) -> DataFrame:
-    """Each expression's uses in either class, and whether it is `telling`.
+    """Each expression's uses in either class, and how `telling` it is, from 0 to 1.
 
     That is judged by its documents among the classes' `sizes`, because the uses within one
     document are no independent evidence.
@@ -165,42 +170,63 @@ def _counted(uses: DataFrame, sizes: dict[str, int], *key: str) -> DataFrame:
     by_document = uses.groupBy(*key, "is_toxic", "doc_id").count()
     counted = by_document.groupBy(*key).agg(*counts, *_document_counts())
 
-    overall_rate = sum(map(F.col, sizes)) / max(sum(sizes.values()), 1)
-    rates = {name: F.col(name) / max(size, 1) for name, size in sizes.items()}
-    evidence = 2 * sum(or_zero(F.col(name) * F.ln(rates[name] / overall_rate)) for name in rates)
-    is_lifted = F.greatest(*rates.values()) >= MIN_LIFT * F.least(*rates.values())
-    telling = is_lifted & (evidence >= MIN_EVIDENCE)
+    telling = _telling(sizes) if all(sizes.values()) else F.lit(0.0)
     return counted.select(*key, *_CLASSES, telling.alias("telling"))
 
 
-def _kept(count: str) -> Column:
-    """What a class keeps of a count for the expression itself."""
-    return F.when(F.col("telling") & (F.col(count) > 0), F.col(count) - DISCOUNT).otherwise(0.0)
+def _telling(sizes: dict[str, int]) -> Column:
+    """The chance that the rates differ, times the chance that they do by `TELLING_LIFT` or more.
+
+    Half of a G statistic is a log-likelihood ratio, which serves as the log-odds of either.
+    """
+    ordinary, toxic = (F.col(name) / size for name, size in sizes.items())
+    lifted = {
+        name: size * F.when(leads, TELLING_LIFT).otherwise(1.0)
+        for (name, size), leads in zip(sizes.items(), (ordinary >= toxic, toxic > ordinary))
+    }
+    side = F.signum(F.greatest(ordinary, toxic) - TELLING_LIFT * F.least(ordinary, toxic))
+    margins = _evidence(sizes) - TELLING_EVIDENCE, side * _evidence(lifted)
+    return math.prod(1 / (1 + F.exp(-margin / 2)) for margin in margins)
+
+
+def _evidence(shares: dict[str, int | Column]) -> Column:
+    """The G statistic against an expression's documents falling to the classes by these shares."""
+    rate = sum(map(F.col, shares)) / sum(shares.values())
+    terms = (F.col(name) * F.ln(F.col(name) / (share * rate)) for name, share in shares.items())
+    return 2 * sum(map(or_zero, terms))
+
+
+def _discounted(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
 
 
 def _piece_probabilities(pairs: DataFrame, pieces: DataFrame) -> tuple[DataFrame, float]:
-    """Each piece's probability in either class, and the log-ratio of all that are not `telling`."""
+    """Each piece's probability in either class, and the log-ratio of an unknown piece."""
     continuations = pairs.groupBy("piece").agg(
         *(F.count_if(F.col(name) > 0).alias(f"{name}_after") for name in _CLASSES),
         F.count("*").alias("after"),
     )
     pieces = stage(pieces.select("piece", "telling").join(continuations, "piece"))
     # Every piece, and the unknown one, has one more shared count, so none is impossible in a class.
-    shared = F.when(F.col("telling"), 0).otherwise(F.col("after")) + 1
+    shared = (1 - F.col("telling")) * F.col("after") + 1
     shared_total = (pieces.agg(F.sum(shared)).first()[0] or 0) + 1
 
     probabilities, rests = {}, {}
     for name in _CLASSES:
-        own = _kept(f"{name}_after")
+        own = F.col("telling") * _discounted(f"{name}_after")
         kept, total = pieces.agg(F.sum(own), F.sum(f"{name}_after")).first()
         rests[name] = 1 - kept / total if total else 1.0
         probabilities[name] = own / (total or 1) + rests[name] * shared / shared_total
-    columns = pieces.withColumns(probabilities).select("piece", "telling", *_CLASSES)
+    columns = pieces.withColumns(probabilities).select("piece", *_CLASSES)
     return columns, math.log(rests["toxic"] / rests["ordinary"])
 
 
 def _pair_probabilities(pairs: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """By class: the probability of each telling pair, and the mass that its previous passes on."""
+    """By class: the probability of each pair, and the mass that its previous passes on.
+
+    A single use can make a pair thousands of times likelier than its piece alone, and even a small
+    share of that count would still do so. Hence it is the logarithm of this gain that is shrunk.
+    """
 
     def by_class(value: Callable[[str], Column]) -> Column:
         return F.struct(*(value(name).alias(name) for name in _CLASSES))
@@ -208,23 +234,26 @@ def _pair_probabilities(pairs: DataFrame, pieces: DataFrame) -> tuple[DataFrame,
     def total(name: str) -> Column:
         return F.greatest(F.sum(name), F.lit(1))
 
+    def kept(name: str) -> Column:
+        alone, own = F.col("alone")[name], _discounted(name) / F.col("total")[name]
+        return alone * F.expm1(F.col("telling") * F.log1p(own / alone))
+
     def rest(name: str) -> Column:
-        return 1 - F.sum(_kept(name)) / total(name)
+        return 1 - F.sum(F.col("kept")[name])
 
     def probability(name: str) -> Column:
-        return _kept(name) / F.col("total")[name] + F.col("rest")[name] * F.col("alone")[name]
-
-    telling = stage(pairs.where("telling"))
-    contexts = (
-        pairs.join(broadcast_if_small(telling.select("previous")), "previous", "left_semi")
-        .groupBy("previous")
-        .agg(by_class(total).alias("total"), by_class(rest).alias("rest"))
-    )
-    contexts, alone = stage(contexts), pieces.select("piece", by_class(F.col).alias("alone"))
-    telling = lookup_join(lookup_join(telling, contexts, ["previous"]), alone, ["piece"])
+        return F.col("kept")[name] + F.col("rest")[name] * F.col("alone")[name]
+
+    totals = stage(pairs.groupBy("previous").agg(by_class(total).alias("total")))
+    singles = pieces.select("piece", by_class(F.col).alias("alone"))
+    pairs = lookup_join(pairs, broadcast_if_small(totals), ["previous"])
+    pairs = lookup_join(pairs, broadcast_if_small(singles), ["piece"])
+    pairs = stage(pairs.select("previous", "piece", "alone", by_class(kept).alias("kept")))
+    rests = stage(pairs.groupBy("previous").agg(by_class(rest).alias("rest")))
+    pairs = lookup_join(pairs, broadcast_if_small(rests), ["previous"])
     return (
-        telling.withColumns({name: probability(name) for name in _CLASSES}),
-        contexts.select("previous", "rest.*"),
+        pairs.withColumns({name: probability(name) for name in _CLASSES}),
+        rests.select("previous", "rest.*"),
     )
 
 

@@ -34,19 +34,43 @@ def pieces_of(text):
     return list(zip(*(pieces[step:] for step in range(6))))
 
 
+def telling_of(first_uses, expression_of):
+    """Each expression's weight, from the document that has each use first in either class."""
+    sizes = [len(set(uses.values())) for uses in first_uses]
+    found = ({(expression_of(use), n) for use, n in uses.items()} for uses in first_uses)
+    documents = [Counter(expression for expression, _ in seen) for seen in found]
+
+    def weight(counts):
+        def likelihood(shares):
+            return math.prod((share / sum(shares)) ** n for share, n in zip(shares, counts))
+
+        rates, lifted = [n / size for n, size in zip(counts, sizes)], list(sizes)
+        lifted[rates.index(max(rates))] *= toxicity.TELLING_LIFT
+        differs = likelihood(counts) / likelihood(sizes) / math.exp(toxicity.TELLING_EVIDENCE / 2)
+        side = 1 if max(rates) > toxicity.TELLING_LIFT * min(rates) else -1
+        widely = (likelihood(counts) / likelihood(lifted)) ** side
+        return differs / (1 + differs) * widely / (1 + widely)
+
+    return {key: weight([seen[key] for seen in documents]) for key in documents[0] + documents[1]}
+
+
 def class_model(pairs, all_pairs, telling_pairs, telling_pieces):
     """One class's whole model, as a function of the previous piece and the piece."""
     after, shared = (Counter(piece for _, piece in seen) for seen in (pairs, all_pairs))
-    shared = {piece: 1 + count * (piece not in telling_pieces) for piece, count in shared.items()}
-    kept = {piece: after[piece] - toxicity.DISCOUNT for piece in telling_pieces if after[piece]}
+    shared = {piece: 1 + count * (1 - telling_pieces[piece]) for piece, count in shared.items()}
+    kept = {piece: telling_pieces[piece] * (after[piece] - toxicity.DISCOUNT) for piece in after}
+    rest = (len(pairs) - sum(kept.values())) / (sum(shared.values()) + 1)
+
+    def alone(piece):
+        return (kept.get(piece, 0) + rest * shared.get(piece, 1)) / len(pairs)
 
     def probability(previous, piece):
-        rest = (len(pairs) - sum(kept.values())) * shared.get(piece, 1) / (sum(shared.values()) + 1)
-        alone = (kept.get(piece, 0) + rest) / len(pairs)
-        seen = {pair: count for pair, count in pairs.items() if pair[0] == previous}
-        own = {pair: seen[pair] - toxicity.DISCOUNT for pair in telling_pairs & seen.keys()}
-        total = sum(seen.values()) or 1
-        return (own.get((previous, piece), 0) + (total - sum(own.values())) * alone) / total
+        seen = {pair[1]: count for pair, count in pairs.items() if pair[0] == previous}
+        total, own = sum(seen.values()), {}
+        for follower, count in seen.items():
+            gain = 1 + (count - toxicity.DISCOUNT) / total / alone(follower)
+            own[follower] = alone(follower) * (gain ** telling_pairs[previous, follower] - 1)
+        return own.get(piece, 0) + (1 - sum(own.values())) * alone(piece)
 
     return probability
 
@@ -58,16 +82,19 @@ def model(spark):
 
 
 def test_log_ratio_is_the_difference_of_two_proper_models(spark, model):
-    counts = [
-        Counter(use[-2:] for use in {use for text in texts for use in pieces_of(text)})
-        for texts in ([text for n, text in TRAINING if (n % 4 == 0) == toxic] for toxic in (0, 1))
+    first_uses = [
+        {use: n for n, text in TRAINING[::-1] if (n % 4 == 0) == toxic for use in pieces_of(text)}
+        for toxic in (0, 1)
     ]
+    counts = [Counter(use[-2:] for use in uses) for uses in first_uses]
     all_pairs = counts[0] + counts[1]
-    telling_pairs = set(rows_of(model.pairs, "previous", "piece"))
-    telling_pieces = {piece for (piece,) in rows_of(model.pieces, "piece")}
+    assert set(rows_of(model.pairs, "previous", "piece")) == all_pairs.keys()
+    telling_pairs = telling_of(first_uses, lambda use: use[-2:])
+    telling_pieces = telling_of(first_uses, lambda use: use[-1])
     ordinary, toxic = (class_model(c, all_pairs, telling_pairs, telling_pieces) for c in counts)
 
-    vocabulary, previous = {piece for _, piece in all_pairs} | {"?"}, min(telling_pairs)[0]
+    vocabulary = {piece for _, piece in all_pairs} | {"?"}
+    previous, _ = max(telling_pairs, key=telling_pairs.get)
     for probability in (ordinary, toxic):
         assert sum(probability(previous, piece) for piece in vocabulary) == pytest.approx(1)
     rows, expected = [(n, text_of(n)) for n in range(200, 208)], []
@@ -86,6 +113,18 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, model):
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted, _ in scores)
 
 
+def test_an_insult_that_few_examples_use_still_counts(spark):
+    def insulting(doc_id):
+        # A made-up insult, as of a language with few labels.
+        return " vexmuckpfy ".join(prose((doc_id, n), 12) for n in range(7))
+
+    rare = [(n, insulting(n)) for n in (120, 124, 128)]
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n, _ in TRAINING + rare])
+    model = toxicity.train(documents_of(spark, TRAINING + rare), labels)
+    scores = model.score(documents_of(spark, [(200, insulting(200)), (201, text_of(201))]))
+    assert rows_of(scores, "doc_id", "predicted") == [(200, 1), (201, 0)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     documents = documents_of(spark, TRAINING[:8])
     scores = toxicity.train(documents, labels_of(spark, [])).score(documents)
