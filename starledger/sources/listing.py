@@ -2,6 +2,7 @@
 
 import hashlib
 import sys
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,14 +11,32 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from starledger.sources.workers import arrow_uri
+from starledger.sources.scratch import materialize
+from starledger.sources.workers import arrow_uri, ship_package
 
 _COLUMNS = "file_path string, size_bytes bigint, arrived_at timestamp"
+# Several subtrees for each core even out their different sizes.
+_SUBTREES_PER_CORE = 4
+
+# A folder's path in its storage, and whether its subfolders are listed with it.
+_Part = tuple[str, bool]
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The files with an ending below a qualified folder, by their paths from there."""
-    return spark.createDataFrame(_walk(arrow_uri(folder), suffix), _COLUMNS)
+    """The files with an ending below a qualified folder, by their paths from there.
+
+    Tasks walk the subtrees. What they find is stored, so later changes to the folder do not show.
+    """
+    ship_package(spark)
+    uri = arrow_uri(folder)
+    shares = _share_out(uri, _most_tasks(spark))
+
+    def walk_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield from _walk(uri, suffix, shares[number])
+
+    numbers = spark.range(len(shares), numPartitions=len(shares))
+    return materialize(numbers.mapInArrow(walk_shares, _COLUMNS))
 
 
 def watch_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -25,19 +44,41 @@ def watch_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     # The process in which Spark polls a source does not get the packages of the application.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(_Listings)
-    return spark.readStream.format(_Listings.name()).load(uri=arrow_uri(folder), suffix=suffix)
+    reader = spark.readStream.format(_Listings.name())
+    return reader.load(uri=arrow_uri(folder), suffix=suffix, tasks=_most_tasks(spark))
 
 
-def _walk(uri: str, suffix: str) -> pa.Table:
+def _most_tasks(spark: SparkSession) -> int:
+    return _SUBTREES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def _share_out(uri: str, tasks: int) -> list[list[_Part]]:
+    """Divide a tree among at most so many tasks, opening only as many top folders as that takes."""
+    storage, root = pyarrow.fs.FileSystem.from_uri(uri)
+    opened, subtrees = [], deque([root])
+    while subtrees and len(subtrees) < tasks:
+        opened.append(subtrees.popleft())
+        selector = pyarrow.fs.FileSelector(opened[-1], allow_not_found=opened[-1] != root)
+        entries = storage.get_file_info(selector)
+        subtrees += (entry.path for entry in entries if entry.type == pyarrow.fs.FileType.Directory)
+    parts = [(path, False) for path in opened] + [(path, True) for path in subtrees]
+    return [parts[first::tasks] for first in range(min(tasks, len(parts)))]
+
+
+def _walk(uri: str, suffix: str, parts: list[_Part]) -> Iterator[pa.RecordBatch]:
+    """The files in some parts of a tree. A folder that has gone since the sharing out has none."""
     storage, root = pyarrow.fs.FileSystem.from_uri(uri)
-    entries = storage.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
-    files = [entry for entry in entries if entry.is_file and entry.path.endswith(suffix)]
-    columns = {
-        "file_path": pa.array([file.path[len(root) :].lstrip("/") for file in files], pa.string()),
-        "size_bytes": pa.array([file.size for file in files], pa.int64()),
-        "arrived_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-    }
-    return pa.table(columns).sort_by("file_path")
+    for path, recursive in parts:
+        selector = pyarrow.fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+        entries = storage.get_file_info(selector)
+        files = [entry for entry in entries if entry.is_file and entry.path.endswith(suffix)]
+        paths = [file.path[len(root) :].lstrip("/") for file in files]
+        columns = {
+            "file_path": pa.array(paths, pa.string()),
+            "size_bytes": pa.array([file.size for file in files], pa.int64()),
+            "arrived_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+        }
+        yield from pa.table(columns).to_batches(10_000)
 
 
 class _Listings(DataSource):
@@ -49,24 +90,29 @@ class _Listings(DataSource):
         return _COLUMNS
 
     def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _ListingReader(self.options["uri"], self.options["suffix"])
+        options = self.options
+        return _ListingReader(options["uri"], options["suffix"], int(options["tasks"]))
 
 
 class _ListingReader(DataSourceStreamReader):
     """Its offset is a digest of the listing, so an unchanged folder starts no batch."""
 
-    def __init__(self, uri: str, suffix: str) -> None:
-        self._place = uri, suffix
+    def __init__(self, uri: str, suffix: str, tasks: int) -> None:
+        self._uri, self._suffix, self._tasks = uri, suffix, tasks
 
     def initialOffset(self) -> dict:
         return {"listing": ""}
 
     def latestOffset(self) -> dict:
-        described = repr(_walk(*self._place).to_pydict())
-        return {"listing": hashlib.sha256(described.encode()).hexdigest()}
+        """A poll cannot start tasks, so it sums the files' hashes itself, one part at a time."""
+        parts = [part for share in _share_out(self._uri, self._tasks) for part in share]
+        batches = _walk(self._uri, self._suffix, parts)
+        described = (repr(file).encode() for batch in batches for file in batch.to_pylist())
+        digest = sum(int.from_bytes(hashlib.sha256(file).digest()) for file in described)
+        return {"listing": f"{digest:x}"}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(None)]
+        return [InputPartition(share) for share in _share_out(self._uri, self._tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        yield from _walk(*self._place).to_batches(10_000)
+        yield from _walk(self._uri, self._suffix, partition.value)
