@@ -1,11 +1,19 @@
 """The data set at a glance. Every function takes current reviews."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions import measures as m
 from starledger.functions.times import utc_year
 
+# A cell of the cube is one integer with a field for each dimension. A field holds 0 for null,
+# `_ALL` for a subtotal, or the value plus `_BIAS`, which leaves room for any year or rating.
+_FIELD_BITS = 21
+_ALL, _BIAS = 2**_FIELD_BITS - 1, 2 ** (_FIELD_BITS - 1)
+_SHIFTS = {"year": 0, "rating": _FIELD_BITS, "verified": 2 * _FIELD_BITS}
+
 
 def data_overview(reviews: DataFrame) -> DataFrame:
     """One row: the numbers of reviews, products and reviewers, and the range of dates."""
@@ -57,36 +65,67 @@ def dashboard_cube(reviews: DataFrame) -> DataFrame:
     """Review figures by year, rating and verified status, with 'all' for each subtotal.
 
     A plain cube with two distinct counts would copy every review 24 times before its shuffle.
-    Here each product and user is first reduced to its few finest cells, and those are rolled up
-    to the eight levels inside the task that holds them.
+    Here each product and user is reduced to one row with the set of its finest cells. That set is
+    rolled up to the eight levels within the row, so no task keeps a table of members by level.
     """
-    dimensions = {
-        "year": F.coalesce(utc_year("timestamp").cast("string"), F.lit("unknown")),
-        "stars": F.col("rating").cast("string"),
-        "verified": F.col("verified_purchase").cast("string"),
-    }
-    totals = ["review_count", "rating_sum", "total_helpful_votes"]
-    members = _per_entity(reviews.withColumns(dimensions), *dimensions, "rating", "helpful_vote")
-    cells = members.groupBy("entity", "id", *dimensions).agg(
-        m.review_count(), m.rating_sum(), m.total_helpful_votes()
+    cell = _cell(
+        year=utc_year("timestamp"), rating=F.col("rating"), verified=F.col("verified_purchase")
+    )
+    # Each finest cell is a member too. It carries the figures that simply add up.
+    members = (
+        reviews.select("asin", "user_id", "rating", "helpful_vote", cell.alias("cell"))
+        .withColumnsRenamed({"asin": "product", "user_id": "user"})
+        .withColumn("finest", F.col("cell").cast("string"))
+        .unpivot(["cell", "rating", "helpful_vote"], ["product", "user", "finest"], "entity", "id")
+    )
+    per_member = members.groupBy("entity", "id").agg(
+        F.collect_set("cell").alias("cells"),
+        m.review_count(),
+        m.rating_sum(),
+        m.total_helpful_votes(),
+    )
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("entity") == "finest", F.col(name)))
+
+    levels = per_member.withColumn("cell", F.explode(_with_subtotals("cells")))
+    figures = levels.groupBy("cell").agg(
+        total("review_count").alias("review_count"),
+        (total("rating_sum") / total("review_count")).alias("avg_rating"),
+        F.count_if(F.col("entity") == "product").alias("unique_products"),
+        F.count_if(F.col("entity") == "user").alias("unique_users"),
+        total("total_helpful_votes").alias("total_helpful_votes"),
     )
-    levels = cells.repartition("entity", "id")
-    for name in dimensions:
-        levels = levels.withColumn(name, F.explode(F.array(name, F.lit("all"))))
-    per_member = levels.groupBy("entity", "id", *dimensions).agg(*m.sums(*totals))
-
-    is_product = F.col("entity") == "product"
-    total = {name: F.sum(F.when(is_product, F.col(name))) for name in totals}
-    return per_member.groupBy("year", F.col("stars").alias("rating"), "verified").agg(
-        total["review_count"].alias("review_count"),
-        (total["rating_sum"] / total["review_count"]).alias("avg_rating"),
-        F.count_if(is_product).alias("unique_products"),
-        F.count_if(~is_product).alias("unique_users"),
-        total["total_helpful_votes"].alias("total_helpful_votes"),
+    return figures.select(
+        F.coalesce(_label("year", "int"), F.lit("unknown")).alias("year"),
+        _label("rating", "int").alias("rating"),
+        _label("verified", "boolean").alias("verified"),
+        *figures.columns[1:],
     )
 
 
-def _per_entity(reviews: DataFrame, *carried: str) -> DataFrame:
+def _cell(**values: Column) -> Column:
+    """The finest cell with these values of the dimensions."""
+    return sum(
+        F.shiftleft(m.or_zero(values[name].cast("bigint") + _BIAS), shift)
+        for name, shift in _SHIFTS.items()
+    )
+
+
+def _with_subtotals(cells: str) -> Column:
+    """An array of finest cells together with all cells that cover them, each once."""
+    levels = [sum(masks) for masks in product(*((0, _ALL << at) for at in _SHIFTS.values()))]
+    covering = F.transform(cells, lambda cell: F.array(*map(cell.bitwiseOR, levels)))
+    return F.array_distinct(F.flatten(covering))
+
+
+def _label(dimension: str, kind: str) -> Column:
+    """What the column `cell` says of a dimension, as a string."""
+    field = F.shiftright("cell", _SHIFTS[dimension]).bitwiseAND(_ALL)
+    return F.when(field == _ALL, "all").when(field > 0, (field - _BIAS).cast(kind).cast("string"))
+
+
+def _per_entity(reviews: DataFrame) -> DataFrame:
     """Each review twice, as (entity, id): once for its 'user' and once for its 'product'."""
     named = reviews.withColumnsRenamed({"user_id": "user", "asin": "product"})
-    return named.unpivot(list(carried), ["user", "product"], "entity", "id")
+    return named.unpivot([], ["user", "product"], "entity", "id")

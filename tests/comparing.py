@@ -52,10 +52,16 @@ def plan_of(frame: DataFrame) -> str:
 
 @dataclass
 class Traffic:
-    """The rows that Spark's tasks sent into shuffles and wrote to files."""
+    """The rows that Spark's tasks sent into shuffles and wrote to files.
+
+    The other figures are bytes: all that were shuffled, and the most that one task held or read.
+    """
 
     shuffled: int = 0
     written: int = 0
+    shuffled_bytes: int = 0
+    most_held: int = 0
+    most_read: int = 0
 
 
 @contextmanager
@@ -81,6 +87,9 @@ def traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
         if metrics := event.get("Task Metrics"):
             counted.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             counted.written += metrics["Output Metrics"]["Records Written"]
+            counted.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            counted.most_held = max(counted.most_held, metrics["Peak Execution Memory"])
+            counted.most_read = max(counted.most_read, metrics["Input Metrics"]["Bytes Read"])
 
 
 @contextmanager
