@@ -7,7 +7,7 @@ from starledger.functions.measures import or_zero
 from starledger.functions.times import utc_day
 from starledger.operators.components import both_ways, connected_components
 from starledger.operators.overlaps import MAX_MUTED, Overlaps, find_overlaps
-from starledger.operators.ranking import top_per_group
+from starledger.operators.ranking import number_values, top_per_group
 from starledger.operators.skew import lookup_join
 from starledger.operators.versions import dated
 from starledger.sources.scratch import materialize
@@ -25,8 +25,13 @@ def co_reviewed_products(
     twins. The best of both searches are exactly the best overall.
     """
     known = log.where((F.col("user_id") != "") & (F.col("parent_asin") != ""))
-    audiences = materialize(known.select("parent_asin", "user_id").distinct().toDF("owner", "item"))
-    busiest = audiences.groupBy("item").count().where(F.col("count") > prolific_above)
+    named = materialize(known.select("parent_asin", "user_id").distinct())
+    # Numbers stand in for the ids, of which the search copies several into many cells.
+    families = number_values(named, "parent_asin").toDF("parent_asin", "users", "owner")
+    users = number_values(named, "user_id").toDF("user_id", "count", "item")
+    numbered = lookup_join(lookup_join(named, users, ["user_id"]), families, ["parent_asin"])
+    audiences = materialize(numbered.select("owner", "item"))
+    busiest = users.where(F.col("count") > prolific_above)
     in_order = busiest.orderBy(F.desc("count"), F.desc("item"))
     prolific = [row.item for row in in_order.take(MAX_MUTED)]
     if len(prolific) < min_shared:
@@ -38,14 +43,13 @@ def co_reviewed_products(
         merged = found.groupBy("owner", "other").agg(F.max("shared").alias("shared"))
         ranked = top_per_group(merged, ["owner"], [F.desc("shared"), "other"], top)
 
-    sizes = audiences.groupBy("owner").count()
-    for family in ("owner", "other"):
-        ranked = lookup_join(ranked, sizes.toDF(family, f"{family}_users"), [family])
-    either = F.col("owner_users") + F.col("other_users") - F.col("shared")
+    partners = families.toDF("other_parent_asin", "other_users", "other")
+    ranked = lookup_join(lookup_join(ranked, families, ["owner"]), partners, ["other"])
+    either = F.col("users") + F.col("other_users") - F.col("shared")
     return ranked.select(
-        F.col("owner").alias("parent_asin"),
+        "parent_asin",
         "rank",
-        F.col("other").alias("other_parent_asin"),
+        "other_parent_asin",
         F.col("shared").alias("shared_users"),
         (F.col("shared") / either).alias("jaccard"),
     )

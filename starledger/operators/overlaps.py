@@ -24,18 +24,17 @@ from pyspark.sql import functions as F
 from starledger.functions.digests import bag_fingerprint, bit
 from starledger.functions.measures import or_zero
 from starledger.operators.ranking import top_per_group
-from starledger.operators.skew import ROWS_PER_TASK, lookup_join
+from starledger.operators.skew import ROWS_PER_TASK, lookup_join, tasks_for
 from starledger.sources.scratch import materialize
 
 # There are as many blocks as it takes to keep a cell's work, and an item's owners in one block,
-# about this small.
-MEETINGS_PER_CELL = 2_000_000
+# about this small. A task keeps a counter for every pair that meets in its cell.
+MEETINGS_PER_CELL = 500_000
 OWNERS_PER_GRID_LINE = 2_000
 # Muted items are the bits of one integer.
 MAX_MUTED = 63
 
-# Beyond so many cells, a task takes several.
-_MAX_TASKS = 100_000
+_CELL = ("task", "x", "y")
 
 
 class Overlaps(NamedTuple):
@@ -124,7 +123,11 @@ def _dealt_into_cells(holdings: DataFrame) -> list[DataFrame]:
     fair_share, drawn = max(rows // blocks, ROWS_PER_TASK), F.pmod(F.hash("owner"), F.lit(blocks))
     block = F.when(F.col("size") > fair_share, -1 - drawn).otherwise(drawn)
     placed = _placed(holdings.withColumn("block", block))
-    whole = placed.where(F.col("x") >= 0).repartition(min(cells, _MAX_TASKS), "x", "y")
+    # Hashing would put several cells into some tasks, and the more cells, the more in the fullest.
+    tasks = tasks_for(placed, blocks * (blocks + 1) // 2, per_task=1)
+    number = F.shiftright(F.col("y").cast("bigint") * (F.col("y") + 1), 1) + F.col("x")
+    placed = placed.withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    whole = placed.where(F.col("x") >= 0).repartitionById(tasks, "task")
     return [whole, placed.where(F.col("x") < 0)] if largest_set > fair_share else [whole]
 
 
@@ -150,7 +153,7 @@ def _placed(holdings: DataFrame) -> DataFrame:
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
-    """(x, y, item, host, guest) once for two owners of an item that is not in both their tails."""
+    """Cell, item, host and guest, once for two owners of an item that is not in both tails."""
 
     def holders(axis: str, in_tail: bool) -> Column:
         chosen = (F.col("block") == F.col(axis)) & (F.col("in_tail") == in_tail)
@@ -165,7 +168,7 @@ def _meetings(placed: DataFrame) -> DataFrame:
         party(holders("x", False), holders("y", True), F.lit(False)),
         F.when(~on_diagonal, party(holders("y", False), holders("x", True), F.lit(False))),
     )
-    key = ["x", "y", "item"]
+    key = [*_CELL, "item"]
     return (
         placed.groupBy(key)
         .agg(parties.alias("parties"))
@@ -192,5 +195,5 @@ def _count_shared(meetings: DataFrame, tail_length: int, once_per: str | None) -
         unmet = sum(matches, F.bit_count(F.col("host.mask").bitwiseAND(F.col("guest.mask"))))
     ends = "host.owner", "guest.owner"
     pair = F.least(*ends).alias("left"), F.greatest(*ends).alias("right")
-    counted = meetings.groupBy("x", "y", *pair).agg((met + F.max(unmet)).alias("shared"))
-    return counted.drop("x", "y")
+    counted = meetings.groupBy(*_CELL, *pair).agg((met + F.max(unmet)).alias("shared"))
+    return counted.drop(*_CELL)

@@ -57,6 +57,14 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def number_values(rows: DataFrame, column: str) -> DataFrame:
+    """Each value of a column with its `count` of rows and its `rank` from 1.
+
+    Ranks compare as their values do, so they can stand in for long ids in what is shuffled.
+    """
+    return rank_all(rows.groupBy(column).count(), [column])
+
+
 def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
     """Lay all rows end to end in an order, and add as `offset` the total `size` of those before.
 

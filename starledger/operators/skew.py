@@ -1,5 +1,6 @@
 """Tools for keys that hold a large share of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ ROWS_PER_TASK = 25_000
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SLOTS = 2**14
+# Beyond so many tasks, each takes more than its share.
+_MAX_TASKS = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -59,6 +62,12 @@ def by_group_size(
     return ordinary(rows.where(~is_hot)).unionByName(oversized(rows.where(is_hot)))
 
 
+def tasks_for(rows: DataFrame, work: float, per_task: int) -> int:
+    """How many tasks keep each one's share of some work on the rows small, and all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(math.ceil(work / per_task), _MAX_TASKS), cores)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Repartition few rows that will cause much work, which adaptive execution would merge."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -114,6 +114,17 @@ def test_overlaps_are_exact_beside_owners_of_a_large_share_of_all_rows(
     assert of_all_owners(overlaps.find_overlaps(members, 3, once_per=once_per)) == expected
 
 
+def test_no_task_counts_the_pairs_of_several_cells(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "MEETINGS_PER_CELL", 4000)
+    # All owners share three items. Two more, each shared with a neighbour, tell them apart.
+    items = F.array(F.lit(-1), F.lit(-2), F.lit(-3), "id", F.col("id") + 1)
+    members = spark.range(600).select("id", F.explode(items)).toDF("owner", "item")
+    pairs = overlaps.find_overlaps(members, 3).pairs
+    loads = [load for _, load in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 600 * 599 // 2
+    assert max(loads) < 1.5 * overlaps.MEETINGS_PER_CELL
+
+
 def test_overlaps_stay_linear_for_universal_items_and_identical_sets(spark):
     # Pairing all owners of an item would take 5 * 10^9 steps here.
     owner = F.col("id")
