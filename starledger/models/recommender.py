@@ -8,16 +8,20 @@ So each family has a list of scored suggestions, and the catalogue by popularity
 that everybody holds. A user's lists are read from the top, ever deeper, for as long as the next
 entry could still be among their best (the threshold algorithm of Fagin, Lotem and Naor, PODS
 2001). That gives the exact best of the whole catalogue without scoring all of it.
+
+The search handles several entries for every review, so it runs on numbers in place of the ids, and
+an entry is shuffled only once on its way from its list to the user.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.components import both_ways
-from starledger.operators.ranking import rank_all, top_per_group
-from starledger.operators.skew import ROWS_PER_TASK, lookup_join, spread
+from starledger.operators.ranking import number_values, rank_all, top_per_group
+from starledger.operators.skew import ROWS_PER_TASK, lookup_join, tasks_for
 from starledger.sources.scratch import materialize, materialize_result
 
 # Taken off every link's count, so that a single coincidence weighs little.
@@ -26,9 +30,13 @@ DISCOUNT = 0.75
 SHRINKAGE = 20
 # Each pass reads so many times more entries of the lists that are still open.
 DEPTH_GROWTH = 8
+# A task looks up or compares about so many of the entries that a pass reads.
+OFFERS_PER_TASK = 1_000_000
 
-# The list that everybody holds. No family that takes part has this id.
-_CATALOGUE = ""
+# The list that everybody holds. No family has this number.
+_CATALOGUE = 0
+# The score of a family that the user has reviewed, which overrides every offer of it.
+_SEEN = math.inf
 
 
 def recommend(reviews: DataFrame, count: int = 10, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -39,92 +47,115 @@ def recommend(reviews: DataFrame, count: int = 10, rows_per_task: int = ROWS_PER
     known = reviews.where((F.col("user_id") != "") & (F.col("parent_asin") != ""))
     firsts = known.groupBy("user_id", "parent_asin").agg(F.min("timestamp").alias("timestamp"))
 
-    def search() -> DataFrame:
-        visits = materialize(firsts)
-        entries = materialize(_suggestions(visits))
-        cursors, depth = materialize(_cursors(visits, entries)), count
-        carried, finished = [], []
-        while True:
-            read = lookup_join(_positions(cursors, depth, rows_per_task), entries, ["position"])
-            unseen = read.join(visits, ["user_id", "parent_asin"], "left_anti")
-            best = materialize(_best([unseen, *carried], count))
-            advanced = cursors.withColumn("position", F.col("position") + depth)
-            cursors = materialize(_promising(advanced, entries, best.where(F.col("rank") == count)))
-            if cursors.isEmpty():
-                return reduce(DataFrame.unionByName, finished, best)
-            searching = cursors.select("user_id").distinct()
-            finished.append(best.join(searching, "user_id", "left_anti"))
-            carried, depth = [best.join(searching, "user_id", "left_semi")], depth * DEPTH_GROWTH
-
-    return materialize_result(reviews.sparkSession, search)
+    def compute() -> DataFrame:
+        named = materialize(firsts)
+        users = number_values(named, "user_id").toDF("user_id", "history", "user")
+        families = number_values(named, "parent_asin").toDF("parent_asin", "audience", "family")
+        numbered = named.join(users, "user_id").join(families, "parent_asin")
+        best = _search(materialize(numbered.drop("user_id", "parent_asin")), count, rows_per_task)
+        found = best.join(families, "family").join(users, "user")
+        return found.select("user_id", "rank", "parent_asin", "score")
+
+    return materialize_result(reviews.sparkSession, compute)
+
+
+def _search(visits: DataFrame, count: int, rows_per_task: int) -> DataFrame:
+    """Each user's best families.
+
+    A visit has `user`, `family` and `timestamp`, and the numbers of visits of that user and that
+    family as `history` and `audience`.
+    """
+    entries = materialize(_suggestions(visits))
+    cursors = materialize(_cursors(visits, rows_per_task))
+    seen = visits.withColumn("score", F.lit(_SEEN))
+    carried, finished, first, depth = [seen], [], 0, count
+    visit_count, cursor_count = visits.count(), cursors.count()
+    while True:
+        tasks = tasks_for(cursors, cursor_count * depth + visit_count, OFFERS_PER_TASK)
+        offers = _offers(cursors, entries, range(first, first + depth), rows_per_task, tasks)
+        lanes = F.ceil(F.col("history") * (depth / rows_per_task))
+        best = _best([offers, *carried], count, lanes, tasks)
+        first, depth = first + depth, depth * DEPTH_GROWTH
+        ahead, worst = entries.where(F.col("place") == first), best.where(F.col("rank") == count)
+        cursors = materialize(_promising(cursors, ahead, worst))
+        if not (cursor_count := cursors.count()):
+            return reduce(DataFrame.unionByName, finished, best)
+        searching = cursors.select("user").distinct()
+        finished.append(best.join(searching, "user", "left_anti"))
+        carried = [lookup_join(rows, searching, ["user"], "left_semi") for rows in (best, seen)]
 
 
 def _suggestions(visits: DataFrame) -> DataFrame:
-    """All lists end to end, best entry first, as (list, parent_asin, score, position)."""
+    """All lists as (list, family, score, place), each with its best entry in place 0."""
     popularity = (F.count("*") / max(visits.count(), 1)).alias("popularity")
-    catalogue = visits.groupBy("parent_asin").agg(popularity)
-    linked = lookup_join(_links(visits), catalogue, ["parent_asin"])
+    catalogue = visits.groupBy("family").agg(popularity)
+    linked = lookup_join(_links(visits), catalogue, ["family"])
     unlinked = catalogue.withColumns({"list": F.lit(_CATALOGUE), "chance": F.lit(0.0)})
     scored = linked.unionByName(unlinked).select(
-        "list", "parent_asin", (F.col("chance") + F.col("popularity")).alias("score")
+        "list", "family", (F.col("chance") + F.col("popularity")).alias("score")
     )
-    ranked = rank_all(scored, ["list", F.desc("score"), "parent_asin"])
-    return ranked.withColumnRenamed("rank", "position")
+    ranked = rank_all(scored, ["list", F.desc("score"), "family"])
+    tops = ranked.groupBy("list").agg(F.min("rank").alias("top"))
+    place = (F.col("rank") - F.col("top")).alias("place")
+    return lookup_join(ranked, tops, ["list"]).select(*scored.columns, place)
 
 
 def _links(visits: DataFrame) -> DataFrame:
-    """The `chance` that `parent_asin` is reviewed next to the family `list`."""
+    """The `chance` that `family` is reviewed next to the family `list`."""
     # Numbering all visits in one order lets a history of any length be linked by a plain join.
-    ranked = rank_all(visits, ["user_id", "timestamp", "parent_asin"])
-    earlier = ranked.select("user_id", F.col("rank") + 1, "parent_asin").toDF("user", "at", "left")
-    later = ranked.select("user_id", "rank", "parent_asin").toDF("user", "at", "right")
+    order = ["user", "timestamp", "family"]
+    ranked = rank_all(visits.where(F.col("history") > 1).select(order), order)
+    earlier = ranked.select("user", F.col("rank") + 1, "family").toDF("user", "at", "left")
+    later = ranked.select("user", "rank", "family").toDF("user", "at", "right")
     steps = both_ways(earlier.join(later, ["user", "at"]).select("left", "right"))
-    counts = steps.toDF("list", "parent_asin").groupBy("list", "parent_asin").count()
+    counts = steps.toDF("list", "family").groupBy("list", "family").count()
     totals = counts.groupBy("list").agg(F.sum("count").alias("total"))
     chance = (F.col("count") - DISCOUNT) / (F.col("total") + SHRINKAGE)
-    return lookup_join(counts, totals, ["list"]).select(
-        "list", "parent_asin", chance.alias("chance")
-    )
-
-
-def _cursors(visits: DataFrame, entries: DataFrame) -> DataFrame:
-    """For each list that a user holds, the first and the `last` position."""
-    everybody = visits.select("user_id", F.lit(_CATALOGUE)).distinct()
-    held = visits.select("user_id", F.col("parent_asin").alias("list")).union(everybody)
-    bounds = entries.groupBy("list").agg(
-        F.min("position").alias("position"), F.max("position").alias("last")
-    )
-    return lookup_join(held, bounds, ["list"]).drop("list")
-
+    return lookup_join(counts, totals, ["list"]).select("list", "family", chance.alias("chance"))
 
-def _positions(cursors: DataFrame, depth: int, rows_per_task: int) -> DataFrame:
-    """(user_id, position) of the next `depth` entries at each cursor."""
 
-    def until(length: int) -> Column:
-        return F.least("last", F.col("position") + length - 1)
+def _cursors(visits: DataFrame, rows_per_task: int) -> DataFrame:
+    """Each `list` that a user holds. Its holders are divided into `crowd`s that suit one task."""
+    users = visits.select("user", "history").distinct()
+    everybody = users.withColumns({"family": F.lit(_CATALOGUE), "audience": F.lit(users.count())})
+    held = visits.drop("timestamp").unionByName(everybody)
+    crowd = F.col("user") % F.ceil(F.col("audience") / rows_per_task)
+    return held.select("user", "history", F.col("family").alias("list"), crowd.alias("crowd"))
 
-    spans = cursors.withColumn("last", until(depth))
-    if depth > rows_per_task:
-        starts = F.explode(F.sequence("position", "last", F.lit(rows_per_task).cast("bigint")))
-        parts = spans.withColumn("position", starts).withColumn("last", until(rows_per_task))
-        spans = spread(parts, "user_id", "position")
-    return spans.select("user_id", F.explode(F.sequence("position", "last")).alias("position"))
 
+def _offers(
+    cursors: DataFrame, entries: DataFrame, places: range, rows_per_task: int, tasks: int
+) -> DataFrame:
+    """The entries in some places of each cursor's list. They are sent once to a whole crowd."""
+    part = F.floor((F.col("place") - places.start) / rows_per_task)
+    stretch = entries.where(F.col("place").between(places.start, places.stop - 1))
+    crowds = cursors.select("list", "crowd").distinct()
+    copies = lookup_join(stretch.withColumn("part", part), crowds, ["list"])
+    parts = F.sequence(F.lit(0).cast("bigint"), F.lit((len(places) - 1) // rows_per_task))
+    readers, key = cursors.withColumn("part", F.explode(parts)), ["list", "crowd", "part"]
+    return readers.repartition(tasks, *key).join(copies.repartition(tasks, *key), key)
 
-def _best(offers: list[DataFrame], count: int) -> DataFrame:
-    """Each user's first families by the highest score that any list gives them."""
-    scores = (rows.select("user_id", "parent_asin", "score") for rows in offers)
-    families = reduce(DataFrame.union, scores).groupBy("user_id", "parent_asin")
-    highest = families.agg(F.max("score").alias("score"))
-    best = top_per_group(highest, ["user_id"], [F.desc("score"), "parent_asin"], count)
-    return best.select("user_id", "rank", "parent_asin", "score")
 
+def _best(offers: list[DataFrame], count: int, lanes: Column, tasks: int) -> DataFrame:
+    """Each user's first unseen families by the highest score that any list gives them.
 
-def _promising(cursors: DataFrame, entries: DataFrame, worst: DataFrame) -> DataFrame:
-    """The cursors whose entry comes before the `worst` of their user's best, if those are full."""
-    standing = F.struct((-F.col("score")).alias("rising"), "parent_asin")
-    unread = cursors.where(F.col("position") <= F.col("last"))
-    ahead = lookup_join(unread, entries.select("position", standing.alias("next")), ["position"])
-    bars = worst.select("user_id", standing.alias("bar"))
-    compared = lookup_join(ahead, bars, ["user_id"], "left")
+    A user's families are compared in so many `lanes`, which keeps a long history out of one task.
+    """
+    scores = (rows.select("user", "history", "family", "score") for rows in offers)
+    lane = F.col("family") % F.greatest(lanes, F.lit(1))
+    key = ["user", "history", "lane"]
+    dealt = reduce(DataFrame.union, scores).withColumn("lane", lane).repartition(tasks, *key)
+    highest = dealt.groupBy(*key, "family").agg(F.max("score").alias("score"))
+    best_first = [F.desc("score"), "family"]
+    unseen = highest.where(F.col("score") < _SEEN)
+    leading = materialize(top_per_group(unseen, key, best_first, count).drop("lane"))
+    merged = top_per_group(leading.where(lanes > 1), ["user"], best_first, count)
+    return leading.where(lanes <= 1).unionByName(materialize(merged))
+
+
+def _promising(cursors: DataFrame, ahead: DataFrame, worst: DataFrame) -> DataFrame:
+    """The cursors whose entry `ahead` beats the `worst` of their user's best, if those are full."""
+    standing = F.struct((-F.col("score")).alias("rising"), "family")
+    unread = cursors.join(ahead.select("list", standing.alias("next")), "list")
+    compared = unread.join(worst.select("user", standing.alias("bar")), "user", "left")
     return compared.where("bar IS NULL OR next < bar").select(cursors.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starledger.analytics.networks import co_reviewed_products
 from starledger.analytics.timeline import rating_timeline
 from starledger.catalog import JOBS, plain_sql
+from starledger.models.recommender import recommend
 from starledger.operators.skew import by_group_size, lookup_join
 from starledger.quality.history import edit_history
 from starledger.sources.tables import read_current_reviews, read_table
@@ -100,6 +101,17 @@ def test_users_who_each_review_half_the_families_do_not_shuffle_their_pairs(spar
     assert 0 < rows.shuffled < np.count_nonzero(np.triu(shared) >= 3) / 2
 
 
+def test_recommender_does_not_shuffle_the_ids_with_every_suggestion(spark, tmp_path):
+    reviews = spark.range(20_000).select(
+        F.sha2((F.col("id") % 1000).cast("string"), 256).alias("user_id"),
+        F.sha2(F.pmod(F.hash("id"), F.lit(2000)).cast("string"), 256).alias("parent_asin"),
+        F.timestamp_seconds("id").alias("timestamp"),
+    )
+    with settings(spark, NO_BROADCASTS), traffic(spark, tmp_path) as moved:
+        assert recommend(reviews).count() == 10_000
+    assert 0 < moved.shuffled_bytes / 20_000 < 1000
+
+
 def test_duplicates_are_dropped_before_the_shuffle_and_texts_are_not_read(spark, sample_tables):
     plan = plan_of(JOBS["product_popularity"](spark, sample_tables))
     assert re.search(r"row_number\(\), 1, Partial", plan)
