@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 
 from starledger.functions import measures as m
 from starledger.functions.text import term_pairs, terms
+from starledger.operators.skew import tasks_for
 from starledger.schemas import KEY
+from starledger.session import default_settings
 from starledger.sources.scratch import materialize, scratch_path
 
+# A learner's task caches about so many feature values, of 12 bytes each, and reads them every step.
+VALUES_PER_TASK = 3_000_000
+
 _HASHED_FEATURES = 2**17
+# A Parquet file can be split only between its row groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**20)}
 
 
 def predict_sentiment(training: DataFrame, later: DataFrame) -> DataFrame:
@@ -50,14 +57,21 @@ def _learn_and_score(
 
     Without examples of both labels, the chance is the smoothed share of the positive ones.
     """
-    examples = materialize(examples.select("features", F.col("label").cast("int"), "count"))
-    totals = (m.or_zero(F.sum(F.col("count") * factor)) for factor in (1, F.col("label")))
-    total, positive = examples.agg(*totals).first()
+    spark = rows.sparkSession
+    size = F.size(F.unwrap_udt("features")["values"]).alias("size")
+    label = F.col("label").cast("int")
+    with default_settings(spark, _SMALL_ROW_GROUPS):
+        examples = materialize(examples.select("features", label, "count", size))
+    amounts = "count", F.col("count") * F.col("label"), "size"
+    total, positive, values = examples.agg(*(m.or_zero(F.sum(each)) for each in amounts)).first()
     if positive in (0, total):
         return rows.withColumn(chance, F.lit((positive + 1) / (total + 2)))
     # A freshly fitted model refers to the session, which cannot always be sent to the executors.
-    path = scratch_path(rows.sparkSession, "model")
-    learner.setWeightCol("count").fit(examples).save(path)
+    path = scratch_path(spark, "model")
+    # Spark would split the files by their packed size, but cached vectors take several times more.
+    tasks = tasks_for(examples, values, VALUES_PER_TASK)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        learner.setWeightCol("count").fit(examples).save(path)
     model = LogisticRegressionModel.load(path).setRawPredictionCol("").setPredictionCol("")
     return model.transform(rows).withColumn(chance, vector_to_array("probability")[1])
 

@@ -23,9 +23,10 @@ from starledger.models import (
     suspicion,
     topics,
 )
+from starledger.session import default_settings
 from starledger.sources.tables import read_current_reviews
 from tests.builders import at, frame, image, review
-from tests.comparing import rows_of
+from tests.comparing import rows_of, traffic
 
 
 def area_under_curve(scored):
@@ -53,6 +54,30 @@ def test_sentiment_reads_negations_and_ignores_case_and_rating(spark):
     assert all(0 < chance < 1 for chance in unknown)
 
 
+def test_learner_deals_its_examples_out_by_their_unpacked_size(spark, monkeypatch, tmp_path):
+    filler = " ".join(map("".join, product("abcde", repeat=2)))
+    # The learner drops features that never vary, so the two texts differ in length.
+    happy = review(text=f"{filler} very good", rating=5)
+    unhappy = review(text=f"{filler} bad", rating=1)
+    later = frame(spark, "reviews", [happy, unhappy])
+    training = frame(spark, "reviews", [happy, happy, unhappy] * 2000).coalesce(1)
+    in_one_task = rows_of(classifiers.predict_sentiment(training, later), "p_positive")
+    assert in_one_task[0] < (0.5,) < in_one_task[1]
+
+    monkeypatch.setattr(classifiers, "VALUES_PER_TASK", 30_000, raising=False)
+    as_if_large = {
+        "parquet.block.size": "16384",
+        "spark.sql.files.openCostInBytes": "1k",
+        "spark.sql.leafNodeDefaultParallelism": "1",
+    }
+    with default_settings(spark, as_if_large), traffic(spark, tmp_path) as moved:
+        dealt_out = rows_of(classifiers.predict_sentiment(training, later), "p_positive")
+    assert np.allclose(dealt_out, in_one_task, rtol=1e-6, atol=0)
+    # 6000 examples of at least 50 values, at 12 bytes each.
+    unpacked = 6000 * 50 * 12
+    assert unpacked / 30 < moved.most_read < unpacked / 4
+
+
 def test_training_reviews_of_one_kind_give_a_constant(spark):
     happy = frame(spark, "reviews", [review(rating=5), review(rating=4)])
     assert rows_of(classifiers.predict_sentiment(happy, happy), "p_positive") == [(0.75,)] * 2
