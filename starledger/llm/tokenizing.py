@@ -1,22 +1,63 @@
 """Turning a slice of texts into token ids, inside a task."""
 
 import functools
+import json
 import os
 from array import array
-from itertools import batched
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starledger.llm.tasks import bounds_of
-from starledger.llm.words import split_words
+from starledger.llm.words import as_bytes, index_words
 
 # A worker remembers the ids of so many words.
 CACHED_WORDS = 400_000
 
 _TEXTS_PER_CALL = 256
 
+# A plain word has only letters of Latin-1, and after them perhaps some of these marks.
+_MARKS = '.,!?;:")'
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# How CLIP's tokenizers prepare a text. All they do to a plain word is to lower its case, part the
+# letters from the marks, and spell both in the model's alphabet of bytes.
+_CLIP_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {
+                    "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+                },
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+_CLIP_TOKENS = {"<|startoftext|>", "<|endoftext|>"}
+
 
 class Encoder:
     """Gives the ids of some texts, end to end, and the bounds between the texts."""
@@ -25,34 +66,71 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cached_words, self._cached_ids = pa.array([], pa.large_binary()), _lists([])
+        self._knows_plain_words = _prepares_like_clip(json.loads(definition))
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pass each whole text to the tokenizer."""
-        return _concatenated(self._encode(texts.fill_null("").cast(pa.large_binary()).to_pylist()))
+        coded = self._encode(texts.fill_null(""))
+        return coded.values.to_numpy(), coded.offsets.to_numpy()
 
     def encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pass only words that are new to the tokenizer, which must drop white space."""
-        words = split_words(texts)
-        coded = list(map(self._cache.get, words.distinct))
-        missing = [place for place, ids in enumerate(coded) if ids is None]
+        words, sizes = index_words(texts)
+        indices = words.indices.to_numpy()
+        uses = np.bincount(indices)
+        if self._knows_plain_words:
+            halves = _halves(words.dictionary)
+            coded = self._look_up(halves.dictionary, np.bincount(halves.indices, uses.repeat(2)))
+            paired = coded.take(halves.indices)
+            coded = pa.LargeListArray.from_arrays(paired.offsets.to_numpy()[::2], paired.values)
+        else:
+            coded = self._look_up(words.dictionary, uses)
+        in_text = coded.take(indices)
+        return in_text.values.to_numpy(), in_text.offsets.to_numpy()[bounds_of(sizes)]
+
+    def _look_up(self, distinct: pa.Array, uses: np.ndarray) -> pa.LargeListArray:
+        """The ids of each word, from the cache or else from the tokenizer."""
+        words, cached = distinct.cast(pa.large_binary()), len(self._cached_words)
+        # Only the slice's words are put into a hash table, as they are fewer than the cached ones.
+        found = pc.index_in(self._cached_words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+
+        missing = np.flatnonzero(places < 0)
+        is_bare = _matches(distinct.take(missing), f"[{_SMALL_LETTERS}]+") & self._knows_plain_words
+        bare, others = missing[is_bare], missing[~is_bare]
+        places[np.concatenate([bare, others])] = cached + np.arange(len(missing))
+        added = self._encode_bare(words.take(bare)), self._encode(words.take(others))
+        coded = pa.concat_arrays([self._cached_ids, *added]).take(places)
+
         # A word that comes only once in a slice is seldom worth its place in the cache.
-        recurs = (np.bincount(words.indices) > 1).tolist()
-        for place, ids in zip(missing, self._encode([words.distinct[at] for at in missing])):
-            coded[place] = ids
-            if recurs[place] and len(self._cache) < CACHED_WORDS:
-                self._cache[words.distinct[place]] = ids
-        ids, bounds = _concatenated(coded)
-        in_text = pa.LargeListArray.from_arrays(bounds, ids).take(words.indices)
-        return in_text.values.to_numpy(), in_text.offsets.to_numpy()[bounds_of(words.sizes)]
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        coded = []
-        for some in batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            coded += (array("I", encoding.ids).tobytes() for encoding in encodings)
+        kept = missing[uses[missing] > 1][: CACHED_WORDS - cached]
+        self._cached_words = pa.concat_arrays([self._cached_words, words.take(kept)])
+        self._cached_ids = pa.concat_arrays([self._cached_ids, coded.take(kept)])
         return coded
 
+    def _encode(self, texts: pa.Array) -> pa.LargeListArray:
+        def encode(some: tuple[str, ...]) -> list[list[int]]:
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            return [encoding.ids for encoding in encodings]
+
+        decoded = (text.decode(errors="replace") for text in as_bytes(texts))
+        return _lists(map(encode, batched(decoded, _TEXTS_PER_CALL)))
+
+    def _encode_bare(self, words: pa.Array) -> pa.LargeListArray:
+        """Pass words of small letters straight to the model. Preparing them would cost far more."""
+        spelled = b" ".join(as_bytes(words)).decode().split()
+        spelled = (word if word.isascii() else word.translate(self._spellings) for word in spelled)
+        tokens = map(self._tokenizer.model.tokenize, spelled)
+        return _lists(batched(tokens, _TEXTS_PER_CALL), attrgetter("id"))
+
+    @functools.cached_property
+    def _spellings(self) -> dict[int, str]:
+        """By code point, how the model spells each small letter."""
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): spell(letter)[0][0] for letter in _SMALL_LETTERS}
+
 
 @functools.lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
@@ -62,6 +140,32 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _concatenated(coded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, coded), np.int64) // 4
-    return np.frombuffer(b"".join(coded), np.uint32), bounds_of(sizes)
+def _prepares_like_clip(definition: dict) -> bool:
+    added = {token["content"] for token in definition.get("added_tokens", [])}
+    return added <= _CLIP_TOKENS and all(definition.get(k) == v for k, v in _CLIP_STEPS.items())
+
+
+def _halves(words: pa.Array) -> pa.DictionaryArray:
+    """Two strings per word: a plain one's letters in lower case and its marks, or it and ''."""
+    is_plain = _matches(words, f"[{_LETTERS}]+[{_MARKS}]*")
+    plain = words.filter(is_plain)
+    letters = pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS))
+    marks = pc.utf8_ltrim(plain, _SMALL_LETTERS + _SMALL_LETTERS.upper())
+    firsts = pc.replace_with_mask(words, is_plain, letters)
+    nothing = pa.repeat(pa.scalar("", words.type), len(words))
+    seconds = pc.replace_with_mask(nothing, is_plain, marks)
+    in_pairs = np.arange(2 * len(words)).reshape(2, len(words)).T.ravel()
+    return pa.concat_arrays([firsts, seconds]).dictionary_encode().take(in_pairs)
+
+
+def _matches(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, f"^{pattern}$").to_numpy(zero_copy_only=False)
+
+
+def _lists(batches: Iterable[Sequence[list]], id_of: Callable = int) -> pa.LargeListArray:
+    """The ids in some batches of token lists."""
+    ids, sizes = array("I"), array("q")
+    for batch in batches:
+        ids.extend(map(id_of, chain.from_iterable(batch)))
+        sizes.extend(map(len, batch))
+    return pa.LargeListArray.from_arrays(bounds_of(np.asarray(sizes)), np.asarray(ids))

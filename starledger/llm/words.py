@@ -33,18 +33,24 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("bigint")
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of the texts as they are written. A null text has none."""
+def index_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of the texts end to end, and how many each text has. A null text has none."""
     split = pc.ascii_split_whitespace(texts.fill_null(""))
     parts = split.flatten()
     is_word = pc.not_equal(pc.binary_length(parts), 0)
     owners = pc.list_parent_indices(split).filter(is_word).to_numpy()
-    encoded = parts.filter(is_word).dictionary_encode()
-    return Words(
-        encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(),
-        encoded.indices.to_numpy(),
-        np.bincount(owners, minlength=len(texts)),
-    )
+    return parts.filter(is_word).dictionary_encode(), np.bincount(owners, minlength=len(texts))
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The words of the texts as they are written. A null text has none."""
+    words, sizes = index_words(texts)
+    return Words(as_bytes(words.dictionary), words.indices.to_numpy(), sizes)
+
+
+def as_bytes(strings: pa.Array) -> list[bytes]:
+    """The bytes of each string, whether or not they are valid UTF-8."""
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def lower_words(texts: pa.Array) -> Words:
