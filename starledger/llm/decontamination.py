op6_benchmark_contamination: split texts into words more cheaply

Symptom: Looking for benchmark passages took 670 CPU seconds a GB, nearly all of it in the three scans that split the corpus into words.
Evidence: The scan that only counts words took 17 s of JVM CPU on 0.10 GB, the two that also hash and join 23 and 21 s. Java tries the ranges of a character class in turn for every character, and translate looks every character up in a map.
Fix: List the separators one by one, which Java tests with one table lookup, and lower all-ASCII texts with lower instead of translate. The words stay the same, also for decontaminate.
Effect: at 0.6 GB of input CPU 930 -> 358 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8422 -> 1873 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 18.21 GB, longest task 66 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 364 -> 252 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,8 +25,10 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 BYTES_PER_BROADCAST = 64 * 2**20
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word has ASCII letters and digits, and everything beyond ASCII. The separators are listed one
+# by one: Java looks those up in a table, but tries ranges in turn, which is several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 # About what a broadcast needs for a row, and for a word in it, besides the text.
 _ROW_BYTES, _WORD_BYTES = 64, 16
 
@@ -79,7 +81,10 @@ def decontaminate(
 
 
 def _words() -> Column:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    # `lower` is the cheaper one, but beyond ASCII it would change more than A to Z.
+    is_ascii = F.octet_length("text") == F.length("text")
+    translated = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower("text")).otherwise(translated)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 

@@ -1,6 +1,7 @@
 """The prefix join finds the benchmark passages that trying every place finds."""
 
 import math
+import re
 
 import pytest
 
@@ -66,6 +67,26 @@ def test_an_empty_benchmark_hits_nothing(spark):
     assert rows_of(found, "n_hit", "item_ids", "spans") == [(0, [], [])] * len(DOCUMENTS)
 
 
+def test_only_ascii_characters_part_words_or_lose_their_case(spark):
+    texts = [f"Ab{chr(code)}Cd".encode() for code in [*range(0x250), 0x3A3, 0x212A, 0x10400]]
+    # These bytes are made up not to be UTF-8.
+    texts += [b"Ab\x80Cd", b"Ab \xff\xfe I", b"Ab\xc3", b"Ab\xe2 Cd", b"", None]
+    raw = spark.createDataFrame(list(enumerate(texts)), "number int, bytes binary")
+    split = raw.withColumn("text", raw.bytes.cast("string")).select(
+        "number", decontamination._words()
+    )
+    assert [words for _, words in rows_of(split)] == [
+        None if text is None else words_of(text.decode(errors="replace"), WORD) for text in texts
+    ]
+
+
+def test_words_are_found_without_ranges_and_ascii_is_not_translated(spark):
+    plan = plan_of(documents_of(spark, DOCUMENTS).select(decontamination._words()))
+    (separators,) = re.findall(r"\[\^(.*?)\]\+", plan)
+    assert "-" not in separators
+    assert re.search(r"THEN lower\(text#\d+\) ELSE translate", plan)
+
+
 def test_sample_documents_match_the_plain_query(spark, sample_tables):
     found = jobs.benchmark_contamination(spark, sample_tables)
     query = plain_sql.BENCHMARK_CONTAMINATION
