@@ -2,7 +2,8 @@
 
 A new row that wins its key is added to the totals, and the row that it displaces is taken back.
 Rows may therefore come in any order and any number of times. An update shuffles only the new
-rows and what they touch; the remembered state is scanned, a few narrow columns of it.
+rows and what they touch; the remembered state is scanned, a few narrow columns of it. The first
+update, which brings the whole backlog, has no state to look anything up in and skips that.
 """
 
 from collections.abc import Callable
@@ -48,9 +49,11 @@ def update_monthly_trends(change: Change, log_rows: DataFrame) -> DataFrame:
     signed = dated(_signed_changes(change, "monthly_trends_reviews", log_rows, "rating"))
     monthly = signed.select(utc_month("timestamp").alias("month"), *KEY, *_signed_amounts())
     moves = per_member(monthly.unpivot(["month", *amounts], ["asin", "user_id"], "kind", "id"))
+    is_first = not change.has_files("monthly_trends_members")
     earlier, moves = remember(change, "monthly_trends_members", moves, per_member)
 
-    touched = touched_by(earlier, moves, member)
+    # Spark drops the join below if the plan itself says that this side is empty.
+    touched = earlier.limit(0) if is_first else touched_by(earlier, moves, member)
     counts_before = touched.groupBy(member).agg(F.sum("review_count").alias("before"))
     before, is_product = m.or_zero("before"), F.col("kind") == "asin"
     entered = (before + F.col("review_count") > 0).cast("bigint") - (before > 0).cast("bigint")
@@ -75,18 +78,16 @@ def update_product_totals(change: Change, log_rows: DataFrame) -> DataFrame:
         (F.col("sign") * m.negative_votes()).alias("total_negative_votes"),
         F.col("timestamp").alias("last_review"),
     )
-    deltas = materialize(deltas)
     change.create(PRODUCT_TOTALS, StructType.fromDDL(PRODUCT_TOTALS_SCHEMA))
-    before = _latest_totals(touched_by(change.read(PRODUCT_TOTALS), deltas, ["asin"]))
+    if change.has_files(PRODUCT_TOTALS):
+        deltas = materialize(deltas)
+        before = _latest_totals(touched_by(change.read(PRODUCT_TOTALS), deltas, ["asin"]))
+        deltas = deltas.union(before.select(deltas.columns))
     # A displaced row is never later than its successor, so the maximum needs no taking back.
-    figures = (
-        deltas.union(before.select(deltas.columns))
-        .groupBy("asin")
-        .agg(
-            *m.sums("review_count", "rating_sum", "total_helpful_votes", "total_negative_votes"),
-            F.max("last_review").alias("last_review"),
-            F.lit(change.number).cast("bigint").alias("version"),
-        )
+    figures = deltas.groupBy("asin").agg(
+        *m.sums("review_count", "rating_sum", "total_helpful_votes", "total_negative_votes"),
+        F.max("last_review").alias("last_review"),
+        F.lit(change.number).cast("bigint").alias("version"),
     )
     _, written = remember(change, PRODUCT_TOTALS, _with_mean(figures), _latest_totals)
     return written
@@ -123,7 +124,10 @@ def _signed_changes(change: Change, state: str, log_rows: DataFrame, *values: st
     """The rows that now win their key with `sign` 1, and those that they displace with -1."""
     columns = [*version_order(log_rows), *values]
     arrivals = current_reviews(log_rows).select(*KEY, *columns)
+    is_first = not change.has_files(state)
     earlier, arrivals = remember(change, state, arrivals, current_reviews)
+    if is_first:
+        return arrivals.select(*KEY, F.lit(1).alias("sign"), *columns)
     holders = current_reviews(touched_by(earlier, arrivals))
 
     new, old = F.col("new"), F.col("old")

@@ -140,6 +140,10 @@ class Change:
         """A table as it was when the change began, with the change's writes so far."""
         return self.database.read(table, self.applied_to(self.base))
 
+    def has_files(self, table: str) -> bool:
+        """Whether `read` would find any files of a table. Finding out takes no Spark job."""
+        return bool(self.applied_to(self.base).folders.get(table))
+
     def attach(self, table: str, path: str) -> None:
         """Add existing Parquet data to a table where it lies. Columns it lacks read as null."""
         location = FileSystem(self.database.spark, path).qualified(path)

@@ -52,11 +52,12 @@ def plan_of(frame: DataFrame) -> str:
 
 @dataclass
 class Traffic:
-    """The rows that Spark's tasks sent into shuffles and wrote to files.
+    """The rows that Spark's tasks read from files, sent into shuffles and wrote to files.
 
     The other figures are bytes: all that were shuffled, and the most that one task held or read.
     """
 
+    read: int = 0
     shuffled: int = 0
     written: int = 0
     shuffled_bytes: int = 0
@@ -85,6 +86,7 @@ def traffic(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
         listener.stop()
     for event in map(json.loads, (logs / "events").read_bytes().splitlines()):
         if metrics := event.get("Task Metrics"):
+            counted.read += metrics["Input Metrics"]["Records Read"]
             counted.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             counted.written += metrics["Output Metrics"]["Records Written"]
             counted.shuffled_bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]

@@ -8,7 +8,7 @@ from starledger.sources.database import Database
 from starledger.sources.tables import store_over
 from starledger.streaming import jobs as streams
 from tests.builders import at, delivery, frame, review, write_tables
-from tests.comparing import plan_of, settings, traffic
+from tests.comparing import plan_of, rows_of, settings, traffic
 
 SMALL, LARGE = 500, 5000
 # Half of a batch is about stored keys, and half about new ones.
@@ -63,6 +63,33 @@ def test_summary_update_costs_the_same_after_a_tenfold_log(spark, tmp_path, upda
     assert_flat(costs)
 
 
+@pytest.mark.parametrize(
+    ("update", "reads_per_row"),
+    # Each review is read back once, and for the months also its product's and its user's count.
+    [(running_totals.update_monthly_trends, 3), (running_totals.update_product_totals, 1)],
+)
+def test_first_summary_update_reads_what_it_remembers_once(spark, tmp_path, update, reads_per_row):
+    backlog = frame(spark, "reviews", [review(**ids(n)) for n in range(SMALL)])
+    with traffic(spark, tmp_path) as rows, Database(spark).change() as change:
+        update(change, backlog)
+    assert 0 < rows.read <= reads_per_row * SMALL
+
+
+@pytest.mark.parametrize(
+    "update", [running_totals.update_monthly_trends, running_totals.update_product_totals]
+)
+def test_first_summary_update_equals_one_after_an_empty_batch(spark, update):
+    nullable = ["asin", "user_id", "parent_asin", "rating", "helpful_vote", "timestamp"]
+    odd = [review(**ids(n) | {name: None}) for n, name in enumerate(nullable)]
+    edited = [review(), review(rating=1, helpful_vote=-2, timestamp=at("2023-09-01"))]
+    backlog = frame(spark, "reviews", odd + odd + edited)
+    with Database(spark).change() as change:
+        at_once = update(change, backlog)
+    with Database(spark).change() as change:
+        assert update(change, frame(spark, "reviews", [])).isEmpty()
+        assert rows_of(update(change, backlog)) == rows_of(at_once) != []
+
+
 @pytest.mark.parametrize("stream", [streams.stream_first_seen_reviews, streams.stream_load_monitor])
 def test_stream_batch_costs_the_same_after_a_tenfold_feed(spark, tmp_path, stream):
     costs = []
