@@ -26,16 +26,23 @@ def data_overview(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_distribution(reviews: DataFrame) -> DataFrame:
-    """The number and percentage of reviews for each rating that occurs."""
-    counts = reviews.groupBy("rating").count()
+def rating_distribution(reviews: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number and percentage of reviews for each rating that occurs.
+
+    With a `weight` column, each row stands for that many reviews.
+    """
+    counts = reviews.groupBy("rating").agg(_count(weight))
     total = counts.agg(F.sum("count")).scalar()
     return counts.withColumn("percentage", F.col("count") * 100.0 / total).orderBy("rating")
 
 
-def verified_vs_unverified(reviews: DataFrame) -> DataFrame:
-    """The number and mean rating of reviews with and without a verified purchase."""
-    return reviews.groupBy("verified_purchase").agg(F.count("*").alias("count"), m.avg_rating())
+def verified_vs_unverified(reviews: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number and mean rating of reviews with and without a verified purchase.
+
+    With a `weight` column, each row stands for that many reviews.
+    """
+    mean = _weighted_rating(weight) if weight else m.avg_rating()
+    return reviews.groupBy("verified_purchase").agg(_count(weight), mean)
 
 
 def review_concentration(reviews: DataFrame) -> DataFrame:
@@ -129,3 +136,12 @@ def _per_entity(reviews: DataFrame) -> DataFrame:
     """Each review twice, as (entity, id): once for its 'user' and once for its 'product'."""
     named = reviews.withColumnsRenamed({"user_id": "user", "asin": "product"})
     return named.unpivot([], ["user", "product"], "entity", "id")
+
+
+def _count(weight: str | None) -> Column:
+    return (F.sum(weight) if weight else F.count("*")).alias("count")
+
+
+def _weighted_rating(weight: str) -> Column:
+    rated = F.when(F.col("rating").isNotNull(), F.col(weight))
+    return (F.sum(F.col("rating") * rated) / F.sum(rated)).alias("avg_rating")

@@ -66,9 +66,13 @@ def parse_command(argv: Sequence[str] | None) -> argparse.Namespace:
     command("ingest", _ingest).add_argument(
         "--skip_copies", action="store_true", help="skip files whose name and content are known"
     )
-    command("generate_report", _generate_report).add_argument(
+    generate = command("generate_report", _generate_report)
+    generate.add_argument(
         "--output", help=f"the report's folder (default: DATA_FOLDER/{report.OUTPUT_FOLDER})"
     )
+    generate.add_argument(
+        "--count_loaded", action="store_true", help="also count each month's loaded reviews"
+    )
     command("watch", _watch).add_argument(
         "--interval", help='keep watching, for example every "5 minutes" (default: look once)'
     )
@@ -122,7 +126,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _generate_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the standard analyses and the data of their figures."""
     output = args.output or f"{args.data_folder}/{report.OUTPUT_FOLDER}"
-    report.report_on_store(ReviewStore(spark, args.store), output)
+    report.report_on_store(ReviewStore(spark, args.store), output, args.count_loaded)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.analytics import charts, overview, products, reviewers, trends
+from starledger.functions.times import utc_month
 from starledger.sources.database import Change, Database
 from starledger.sources.scratch import materialize, scratch_scope
 from starledger.sources.store import ReviewStore
@@ -15,6 +16,8 @@ logger = logging.getLogger(__name__)
 
 # The folder below the data folder that takes the report, unless another one is given.
 OUTPUT_FOLDER = "analysis_output"
+# (date, loaded_reviews) for each month with current reviews that came from a dump or the feed.
+LOADED_PER_MONTH = "loaded_per_month"
 
 ANALYSES = {
     "data_overview": overview.data_overview,
@@ -34,16 +37,21 @@ CHARTS = {
 }
 
 _ANALYSED_COLUMNS = ["asin", "user_id", "rating", "helpful_vote", "verified_purchase", "timestamp"]
+# These need no ids, so they share one small tally instead of each scanning the reviews.
+_FROM_TALLY = {"rating_distribution", "verified_vs_unverified"}
 
 
-def report_on_store(store: ReviewStore, output_dir: str | None = None) -> dict[str, DataFrame]:
+def report_on_store(
+    store: ReviewStore, output_dir: str | None = None, count_loaded: bool = False
+) -> dict[str, DataFrame]:
     """Write the whole report as tables of the database at `output_dir`, and return them by name.
 
+    `count_loaded` adds the table `LOADED_PER_MONTH`, without another pass over the reviews.
     Raises `MissingTableError` if the store has no reviews table.
     """
     reviews = store.current("reviews")
     with Database(store.spark, output_dir).change() as change:
-        tables = _write_analyses(change, reviews, list(ANALYSES))
+        tables = _write_analyses(change, reviews, list(ANALYSES), count_loaded)
         tables |= change.replace_all({name: _chart(name, tables) for name in CHARTS})
     for name in tables:
         logger.info("%s: %s", name, *change.database.locations(name))
@@ -83,10 +91,25 @@ def summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows
 
 
-def _write_analyses(change: Change, reviews: DataFrame, names: list[str]) -> dict[str, DataFrame]:
+def _write_analyses(
+    change: Change, reviews: DataFrame, names: list[str], count_loaded: bool = False
+) -> dict[str, DataFrame]:
+    month_if_loaded = F.when(F.col("source").isNotNull(), utc_month("timestamp"))
+    derived = {"date": month_if_loaded} if count_loaded else {}
+    tallied = _FROM_TALLY.intersection(names)
     with scratch_scope(reviews.sparkSession):
-        resolved = materialize(reviews.select(_ANALYSED_COLUMNS))
-        return change.replace_all({name: ANALYSES[name](resolved) for name in names})
+        resolved = materialize(reviews.withColumns(derived).select(*_ANALYSED_COLUMNS, *derived))
+        tally = resolved.groupBy("rating", "verified_purchase", *derived).count()
+        if len(tallied) > 1:
+            tally = materialize(tally)
+        tables = {
+            name: ANALYSES[name](tally, "count") if name in tallied else ANALYSES[name](resolved)
+            for name in names
+        }
+        if count_loaded:
+            months = tally.where(F.col("date").isNotNull()).groupBy("date")
+            tables[LOADED_PER_MONTH] = months.agg(F.sum("count").alias("loaded_reviews"))
+        return change.replace_all(tables)
 
 
 def _chart(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,16 +1,19 @@
 """The report, the export and ad-hoc SQL."""
 
 import logging
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from starledger.analytics.charts import equal_width_histograms
 from starledger.plans import jobs, report
+from starledger.plans.ingest import ingest_folder
 from starledger.sources.database import Database, MissingTableError
 from starledger.sources.store import ReviewStore
-from tests.builders import at, columns, review, write_tables
-from tests.comparing import assert_same_rows, rows_of
+from starledger.sources.tables import store_over
+from tests.builders import at, columns, line, review, write_dump, write_tables
+from tests.comparing import assert_same_rows, rows_of, traffic
 
 
 @pytest.fixture
@@ -31,6 +34,24 @@ def test_report_writes_every_analysis_and_chart(spark, awkward_tables, tmp_path)
     assert not any(written.read(table).isEmpty() for table in written.latest().schemas)
 
 
+def test_report_takes_its_plain_counts_in_one_scan(spark, tmp_path):
+    odd = [review(user_id=None), review(asin=None, rating=None), review(asin="B", timestamp=None)]
+    imported = [review(user_id=f"u{number}") for number in range(200)] + odd + odd
+    store = store_over(spark, write_tables(tmp_path / "tables", reviews=imported), "reviews")
+    edit, outdated = line(user_id="u0"), line(user_id="u1", timestamp=0)
+    write_dump(tmp_path / "dumps" / "new.jsonl.gz", edit, edit, outdated, line(user_id="new"))
+    ingest_folder(spark, str(tmp_path / "dumps"), store.path)
+    with traffic(spark, tmp_path) as rows:
+        written = report.report_on_store(store, count_loaded=True)
+
+    # One scan each for the log, the tally, the overview and the trends, and two for each top list.
+    assert rows.read < 8.5 * len(imported)
+    assert rows_of(written[report.LOADED_PER_MONTH]) == [(date(2025, 1, 1), 2)]
+    for name, analyse in report.ANALYSES.items():
+        direct = analyse(store.current("reviews"))
+        assert (written[name].dtypes, rows_of(written[name])) == (direct.dtypes, rows_of(direct))
+
+
 def test_report_without_a_store_fails_clearly(spark, tmp_path):
     with pytest.raises(MissingTableError, match="reviews"):
         report.report_on_store(ReviewStore(spark, str(tmp_path)))
